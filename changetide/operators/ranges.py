@@ -54,9 +54,14 @@ def global_positions(
         step = max(1, len(picked) // parts)
         bounds = sorted({tuple(picked[i]) for i in range(step, len(picked), step)})
     if bounds:
-        terms = [
-            F.when(key >= F.struct(*[F.lit(v) for v in b]), 1).otherwise(0) for b in bounds
-        ]
+        types = [df.schema[c].dataType for c in order_cols]
+
+        def bound(values):
+            return F.struct(
+                *[F.lit(v).cast(t).alias(c) for v, t, c in zip(values, types, order_cols)]
+            )
+
+        terms = [F.when(key >= bound(b), 1).otherwise(0) for b in bounds]
         rng = reduce(lambda a, b: a + b, terms)
     else:
         rng = F.lit(0)
@@ -104,14 +109,7 @@ def _ranges_frame(spark: SparkSession, bounds: list, key_type: T.DataType) -> Da
     )
 
 
-def distinct_key_bounds(keys: DataFrame, key: str, parallelism: int) -> list:
-    """Inner boundaries that cut the sorted distinct non-null keys into chunks.
-
-    With n distinct keys and c = n div P, boundary j is the key at position
-    j*c+1 (j = 1..P-1).  With fewer keys than P there is a single range.
-    """
-    distinct = keys.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-    n = distinct.count()
+def _bounds_of_distinct(distinct: DataFrame, n: int, parallelism: int) -> list:
     if n < parallelism:
         return []
     c = n // parallelism
@@ -122,16 +120,27 @@ def distinct_key_bounds(keys: DataFrame, key: str, parallelism: int) -> list:
     return [by_pos[p] for p in wanted]
 
 
+def distinct_key_bounds(keys: DataFrame, key: str, parallelism: int) -> list:
+    """Inner boundaries that cut the sorted distinct non-null keys into chunks.
+
+    With n distinct keys and c = n div P, boundary j is the key at position
+    j*c+1 (j = 1..P-1).  With fewer keys than P there is a single range.
+    """
+    distinct = (
+        keys.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct().persist()
+    )
+    try:
+        return _bounds_of_distinct(distinct, distinct.count(), parallelism)
+    finally:
+        distinct.unpersist()
+
+
 def range_stats(
-    ranges: DataFrame, keyed: DataFrame, rows: DataFrame, key: str, bounds: list
+    ranges: DataFrame, distinct: DataFrame, rows: DataFrame, key: str, bounds: list
 ) -> DataFrame:
-    """``ranges`` plus n_keys (distinct non-null keys of ``keyed``) and n_rows of ``rows``."""
-    n_keys = (
-        keyed.select(F.col(key).alias("__k"))
-        .where(F.col("__k").isNotNull())
-        .distinct()
-        .groupBy(assign_ranges(F.col("__k"), bounds).alias("range_no"))
-        .agg(F.count(F.lit(1)).alias("n_keys"))
+    """``ranges`` plus n_keys (rows of ``distinct``, column ``__k``) and n_rows of ``rows``."""
+    n_keys = distinct.groupBy(assign_ranges(F.col("__k"), bounds).alias("range_no")).agg(
+        F.count(F.lit(1)).alias("n_keys")
     )
     n_rows = rows.groupBy(assign_ranges(F.col(key), bounds).alias("range_no")).agg(
         F.count(F.lit(1)).alias("n_rows")
@@ -156,15 +165,28 @@ def key_ranges(
 
     ``key`` is a column name or an expression (for instance a cast to text,
     so ranges follow string order).  ``counted`` is the table whose rows are
-    counted per range; by default ``df`` itself.
+    counted per range; by default ``df`` itself.  The distinct keys are
+    computed once and reused for the count, the ranks and the key counts;
+    the result has ``parallelism`` rows and is returned materialised.
     """
+    spark = df.sparkSession
     expr = _col(key)
     keyed = df.select(expr.alias("__key"))
-    bounds = distinct_key_bounds(keyed, "__key", parallelism)
     key_type = keyed.schema["__key"].dataType
-    ranges = _ranges_frame(df.sparkSession, bounds, key_type)
-    rows = keyed if counted is None else counted.select(expr.alias("__key"))
-    return range_stats(ranges, keyed, rows, "__key", bounds)
+    distinct = (
+        keyed.select(F.col("__key").alias("__k"))
+        .where(F.col("__k").isNotNull())
+        .distinct()
+        .persist()
+    )
+    try:
+        bounds = _bounds_of_distinct(distinct, distinct.count(), parallelism)
+        ranges = _ranges_frame(spark, bounds, key_type)
+        rows = keyed if counted is None else counted.select(expr.alias("__key"))
+        stats = range_stats(ranges, distinct, rows, "__key", bounds)
+        return spark.createDataFrame(stats.orderBy("range_no").collect(), stats.schema)
+    finally:
+        distinct.unpersist()
 
 
 def ntile_ranges(df: DataFrame, key: str, tiles: int) -> DataFrame:

@@ -1,0 +1,18 @@
+"""Size checks that guard broadcasts.
+
+A broadcast ships one side of a join to every task, so it is only safe when
+that side has a proven bound.  ``broadcast_if_small`` measures the bound
+(counting at most ``max_rows + 1`` rows) and otherwise leaves the join to the
+planner, which then shuffles both sides.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
