@@ -1,0 +1,220 @@
+"""A change table consumed as a stream of transaction-aligned micro-batches.
+
+Structured Streaming schedules the triggers: a ``rate-micro-batch`` source
+ticks once per trigger and ``foreachBatch`` runs one step of the feed.  A step
+
+1. finds the batch end with a Spark job over the source (a fresh stream's
+   first batch is the smallest offset alone; later ones follow the row
+   budget of the ``SourceSpec``, never splitting a transaction),
+2. reads the rows ``cursor < offset <= end`` with the declared schema (the
+   bounds are pushed into the scan),
+3. hands ``(batch, batch_id)`` to the sink, and
+4. commits ``end`` for ``(app_name, table_name)`` in the progress store.
+
+The cursor starts from the stored progress, not from Spark's checkpoint, so
+a restart with an empty checkpoint folder resumes after the last committed
+batch.  Commit follows the apply, so delivery is at least once: the last
+batch may be replayed after a failure, which the ordered apply absorbs.  The
+cursor only moves forward.  When nothing follows the cursor the feed is idle
+and ``drain`` stops the query.
+"""
+
+from __future__ import annotations
+
+import threading
+from dataclasses import dataclass, field
+from typing import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.offsets import offset_to_text
+from ..operators.batching import next_offset
+from ..sinks.progress import ProgressStore
+from ..sources.changelog import between
+
+DEFAULT_MAX_EVENTS = 50000
+DEFAULT_POLL_SECONDS = 60
+
+
+@dataclass(frozen=True)
+class SourceSpec:
+    """How to stream a table that has an increasing offset column.
+
+    offset        -- column whose order is commit order; rows sharing a value
+                     form one transaction and are never split
+    max_events    -- row budget of a batch
+    rule          -- 'soft' (the last transaction is taken whole) or 'hard'
+                     (a transaction above the budget stalls the stream)
+    columns       -- projection of the source, or None for all columns
+    offset_text   -- renders an offset column for progress and logs
+    """
+
+    offset: str
+    max_events: int = DEFAULT_MAX_EVENTS
+    rule: str = "soft"
+    columns: tuple[str, ...] | None = None
+    offset_text: Callable[[Column], Column] = field(default=offset_to_text)
+
+
+class StalledStream(RuntimeError):
+    """A hard-capped stream met a transaction larger than its budget."""
+
+
+class ChangeFeed:
+    """A change source read in bounded, transaction-aligned batches.
+
+    ``source`` is a callable returning the (lazy) source DataFrame, so each
+    step re-reads the source and sees newly landed rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Callable[[], DataFrame],
+        spec: SourceSpec,
+        progress: ProgressStore | None = None,
+        app_name: str | None = None,
+        table_name: str | None = None,
+    ):
+        self.spark = spark
+        self.source = source
+        self.spec = spec
+        self.progress = progress
+        self.app_name = app_name
+        self.table_name = table_name
+        self.cursor = None
+        if progress is not None and app_name is not None:
+            self.cursor = progress.get(app_name, table_name)
+        self.idle = threading.Event()
+        self.halted = threading.Event()
+        self.batches: list[tuple[int, object, object, int]] = []
+        self._lock = threading.Lock()
+
+    def _rows(self) -> DataFrame:
+        df = self.source()
+        if self.spec.columns:
+            df = df.select(*self.spec.columns)
+        return df.where(F.col(self.spec.offset).isNotNull())
+
+    def next_end(self):
+        """The end offset of the next batch and its row count, or (None, 0)."""
+        rows = self._rows().select(self.spec.offset)
+        if self.cursor is None:
+            row = rows.agg(F.min(self.spec.offset).alias("m")).first()
+            if row["m"] is None:
+                return None, 0
+            end = row["m"]
+            return end, rows.where(F.col(self.spec.offset) == F.lit(end)).count()
+        end, n = next_offset(
+            rows, self.spec.offset, self.cursor, self.spec.max_events, rule=self.spec.rule
+        )
+        if end is None and self.spec.rule == "hard":
+            if rows.where(F.col(self.spec.offset) > F.lit(self.cursor)).limit(1).count():
+                raise StalledStream(
+                    f"a transaction after the cursor exceeds {self.spec.max_events} rows"
+                )
+        return end, n
+
+    def step(
+        self,
+        sink: Callable[[DataFrame, int], None],
+        batch_id: int,
+        halt_before_commit: Callable[[int], bool] | None = None,
+    ) -> bool:
+        """Deliver one batch; False when nothing follows the cursor.
+
+        ``halt_before_commit(batch_no)`` may return True to stop the feed
+        after the sink has applied a batch but before its offset is stored,
+        which is how a crash at the worst moment looks to the next run.
+        """
+        with self._lock:
+            if self.halted.is_set():
+                return False
+            end, n = self.next_end()
+            if end is None:
+                self.idle.set()
+                return False
+            self.idle.clear()
+            batch = between(self._rows(), self.spec.offset, self.cursor, end).persist()
+            try:
+                sink(batch, batch_id)
+            finally:
+                batch.unpersist()
+            self.batches.append((len(self.batches) + 1, self.cursor, end, int(n)))
+            if halt_before_commit is not None and halt_before_commit(len(self.batches)):
+                self.halted.set()
+                return False
+            if self.progress is not None and self.app_name is not None:
+                self.progress.commit(self.app_name, self.table_name, end)
+            self.cursor = end
+            return True
+
+    def start(
+        self,
+        sink: Callable[[DataFrame, int], None],
+        checkpoint: str,
+        poll_seconds: float | None = None,
+        query_name: str | None = None,
+        halt_before_commit: Callable[[int], bool] | None = None,
+    ):
+        """Start the streaming query; one feed step per trigger."""
+        ticks = (
+            self.spark.readStream.format("rate-micro-batch")
+            .option("rowsPerBatch", 1)
+            .option("numPartitions", 1)
+            .load()
+        )
+
+        def on_trigger(_ticks: DataFrame, batch_id: int) -> None:
+            self.step(sink, batch_id, halt_before_commit)
+
+        writer = ticks.writeStream.foreachBatch(on_trigger).option(
+            "checkpointLocation", checkpoint
+        )
+        if query_name:
+            writer = writer.queryName(query_name)
+        interval = DEFAULT_POLL_SECONDS if poll_seconds is None else poll_seconds
+        return writer.trigger(processingTime=f"{interval} seconds").start()
+
+
+def await_idle(queries: list, feeds: list[ChangeFeed], timeout: float = 3600.0) -> None:
+    """Wait until every feed has drained its source, then stop every query.
+
+    A query that fails stops all the others and re-raises its error.
+    """
+    import time
+
+    deadline = time.monotonic() + timeout
+    try:
+        while True:
+            for q in queries:
+                if not q.isActive:
+                    err = q.exception()
+                    if err is not None:
+                        raise err
+            if all(f.idle.is_set() or f.halted.is_set() for f in feeds):
+                return
+            if time.monotonic() > deadline:
+                raise TimeoutError("change feeds did not drain in time")
+            queries[0].awaitTermination(0.2)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
+def drain(
+    feed: ChangeFeed,
+    sink: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    poll_seconds: float = 0,
+    halt_before_commit: Callable[[int], bool] | None = None,
+) -> None:
+    """Run the feed as a streaming query until its source is drained (or it halts).
+
+    Draining is a catch-up run, so triggers follow each other without a
+    pause unless ``poll_seconds`` asks for one.
+    """
+    q = feed.start(sink, checkpoint, poll_seconds, halt_before_commit=halt_before_commit)
+    await_idle([q], [feed])
