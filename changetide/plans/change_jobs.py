@@ -183,3 +183,37 @@ SELECT row_number() OVER (ORDER BY cdc_start_lsn, cdc_seqval, cdc_operation) AS
        cdc_operation, client_id, bill_ent_id, adj_id
 FROM adjustment_changes ORDER BY row_pos
 """
+
+
+# Number of keys in the hot-key report.
+HOT_KEYS = 20
+
+
+def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjustment keys with the most change rows, with counts per operation.
+
+    A skew report: these keys dominate conflation and the rewrite of their
+    replica slices.  Counting is a partially aggregated group-by; the
+    top-k keeps only ``HOT_KEYS`` rows per task before the final merge.
+    Ties on the count are broken by the key so the report is stable.
+    """
+    op = F.col("cdc_operation")
+    counts = _adjustments(spark, data_dir).groupBy(*ADJUSTMENT_SPEC.keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(op == 1).alias("n_deletes"),
+        F.count_if(op == 2).alias("n_inserts"),
+        F.count_if(op == 4).alias("n_updates"),
+    )
+    return counts.orderBy(
+        F.col("n_rows").desc(), "client_id", "bill_ent_id", "adj_id"
+    ).limit(HOT_KEYS)
+
+
+HOT_KEYS_SQL = f"""
+SELECT client_id, bill_ent_id, adj_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE cdc_operation = 1) AS n_deletes,
+       count(*) FILTER (WHERE cdc_operation = 2) AS n_inserts,
+       count(*) FILTER (WHERE cdc_operation = 4) AS n_updates
+FROM adjustment_changes GROUP BY ALL
+ORDER BY n_rows DESC, client_id, bill_ent_id, adj_id LIMIT {HOT_KEYS}
+"""

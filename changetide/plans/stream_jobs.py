@@ -355,6 +355,8 @@ def fan_out_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
         (feed("fan-out-replica"), replica_sink(table, ADJUSTMENT_SPEC, f"{folder}/rejected")),
         (feed("fan-out-counts"), counts_sink(f"{folder}/counts", ADJUSTMENT_SPEC)),
     ]
+    for f, _ in plans:
+        f.draining = True
     queries = [
         f.start(s, f"{folder}/checkpoint-{i}", 0, query_name=f"fan_out_{i}")
         for i, (f, s) in enumerate(plans)

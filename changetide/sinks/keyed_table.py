@@ -59,6 +59,11 @@ class KeyedTable:
     n_slices: int
     bounds: list | None
     schema: T.StructType
+    # Newest version and its layout as last published by this process.  A
+    # table has one writer (the stream that owns it), so the writer never
+    # needs to re-read its own manifest.
+    _version: int | None = None
+    _current: dict | None = None
 
     # ---------------------------------------------------------------- layout
     def slice_of(self, df: DataFrame | None = None) -> Column:
@@ -98,7 +103,7 @@ class KeyedTable:
             null_key = null_key | F.col(k).isNull()
         copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
         checked = rows.withColumn(
-            "__reason",
+            "reject_reason",
             F.when(null_key, F.lit("null key")).when(copies > 1, F.lit("repeated key")),
         )
         meta = spark.createDataFrame(
@@ -114,13 +119,17 @@ class KeyedTable:
             _META,
         )
         meta.coalesce(1).write.mode("errorifexists").parquet(f"{table.path}/_table")
-        checked.where(F.col("__reason").isNotNull()).write.mode("errorifexists").parquet(
-            f"{table.path}/_rejected"
-        )
-        good = checked.where(F.col("__reason").isNull()).drop("__reason")
-        table._write_slices(good, 1)
+        checked = checked.persist()
+        try:
+            checked.where(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(
+                f"{table.path}/_rejected"
+            )
+            good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
+            table._write_slices(good, 1)
+        finally:
+            checked.unpersist()
         table._publish(1, {s: 1 for s in range(n_slices)})
-        rejected = spark.read.parquet(f"{table.path}/_rejected")
+        rejected = spark.read.schema(checked.schema).parquet(f"{table.path}/_rejected")
         return table, rejected
 
     @classmethod
@@ -139,14 +148,21 @@ class KeyedTable:
         return self.spark.read.schema(_MANIFEST).parquet(f"{self.path}/_manifest")
 
     def version(self) -> int:
-        row = self._manifest().agg(F.max("version").alias("v")).first()
-        return int(row["v"]) if row["v"] is not None else 0
+        if self._version is None:
+            row = self._manifest().agg(F.max("version").alias("v")).first()
+            self._version = int(row["v"]) if row["v"] is not None else 0
+        return self._version
 
     def _layout(self, version: int | None = None) -> dict[int, int]:
         """slice -> data version for ``version`` (default newest); n_slices rows."""
+        if version is None and self._current is not None:
+            return dict(self._current)
         v = self.version() if version is None else version
         rows = self._manifest().where(F.col("version") == v).collect()
-        return {r["slice"]: r["data_version"] for r in rows}
+        layout = {r["slice"]: r["data_version"] for r in rows}
+        if version is None:
+            self._current = dict(layout)
+        return layout
 
     def _write_slices(self, rows: DataFrame, data_version: int) -> None:
         (
@@ -162,6 +178,8 @@ class KeyedTable:
         self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_manifest"
         )
+        self._version = version
+        self._current = dict(layout)
 
     # ----------------------------------------------------------------- reads
     def read(self, slices=None, version: int | None = None) -> DataFrame:
@@ -187,22 +205,37 @@ class KeyedTable:
         return out
 
     # ---------------------------------------------------------------- writes
-    def apply(self, changes: DataFrame, spec: ChangeSpec, mode: str = "ordered") -> int:
+    def apply(
+        self,
+        changes: DataFrame,
+        spec: ChangeSpec,
+        mode: str = "ordered",
+        on_null_keys=None,
+    ) -> int:
         """Apply a batch of changes, rewriting only touched slices; return the new version.
 
-        The touched slices are at most ``n_slices`` numbers, so collecting
-        them is bounded.  A batch that touches nothing publishes nothing.
+        One job finds the touched slices (at most ``n_slices`` numbers, so
+        collecting them is bounded) and whether any row has a null key
+        column; such rows never match a key, and ``on_null_keys`` is called
+        to set them aside.  A batch that touches nothing publishes nothing.
         """
         relevant = ch.applied(changes, spec)
-        touched = sorted(
-            r[0] for r in relevant.select(self.slice_of().alias("s")).distinct().collect()
-        )
+        null_key = F.lit(False)
+        for k in spec.keys:
+            null_key = null_key | F.col(k).isNull()
+        found = relevant.select(
+            F.when(null_key, F.lit(-1)).otherwise(self.slice_of()).alias("s")
+        ).distinct().collect()
+        slices = {r["s"] for r in found}
+        if -1 in slices and on_null_keys is not None:
+            on_null_keys()
+        touched = sorted(s for s in slices if s is not None and s >= 0)
         if not touched:
             return self.version()
         layout = self._layout()
         version = self.version() + 1
         current = self.read(touched)
-        updated = apply_changes(current, relevant, spec, mode)
+        updated = apply_changes(current, relevant.where(~null_key), spec, mode)
         self._write_slices(updated, version)
         for s in touched:
             layout[s] = version

@@ -1,10 +1,10 @@
 """Stored replication progress: ``(app_name, table_name) -> last_offset``.
 
 The progress table is small (one row per replication job and table) and is
-kept as numbered, immutable versions ``v=N`` written by Spark.  A version is
-published by appending its number to ``_versions`` after its rows are
-written, so a failed commit leaves the previous version readable and a reader
-never sees half a table.  A commit upserts one row and never moves a stored offset backwards;
+kept as numbered, immutable versions ``v=N`` written by Spark, one write per
+commit.  Every version holds a marker row (all names null), so even an empty
+version is visible; a failed commit leaves the previous version readable and
+a reader never sees half a table.  A commit upserts one row and never moves a stored offset backwards;
 any write error propagates, which fails the batch that tried to commit.
 
 Offsets are stored as text, ``0x`` plus 20 lower-case hex digits, so they
@@ -13,6 +13,7 @@ compare as strings in commit order.  Names are compared exactly.
 
 from __future__ import annotations
 
+import re
 import threading
 
 from pyspark.errors import AnalysisException
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.offsets import bytes_to_text, offset_bytes, text_to_offset
+from ..functions.offsets import bytes_to_text, offset_bytes
 from ..sources.tables import PROGRESS
 
-_VERSIONS = T.StructType([T.StructField("v", T.IntegerType())])
+_OFFSET_TEXT = re.compile(r"0[xX][0-9a-fA-F]{20}")
+_VERSIONED = T.StructType(list(PROGRESS.fields) + [T.StructField("v", T.IntegerType())])
 
 
 class ProgressStore:
@@ -33,26 +35,48 @@ class ProgressStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self._lock = threading.Lock()
+        # Rows and version as last read or written by this process; the
+        # table is small (one row per job and table), so it fits the driver.
+        self._rows: dict | None = None
+        self._version: int | None = None
+
+    def _load(self) -> dict:
+        if self._rows is None:
+            v = self.version()
+            rows = self.read_version(v).collect() if v else []
+            self._rows = {(r["app_name"], r["table_name"]): r["last_offset"] for r in rows}
+            self._version = v
+        return self._rows
+
+    def read_version(self, v: int) -> DataFrame:
+        return (
+            self.spark.read.schema(PROGRESS)
+            .parquet(f"{self.path}/v={v}")
+            .where(F.col("app_name").isNotNull() | F.col("table_name").isNotNull())
+        )
 
     def version(self) -> int:
         """Newest published version number, 0 if the table does not exist yet."""
+        if self._version is not None:
+            return self._version
         try:
-            versions = self.spark.read.schema(_VERSIONS).parquet(f"{self.path}/_versions")
+            versions = self.spark.read.schema(_VERSIONED).parquet(self.path)
             row = versions.agg(F.max("v").alias("v")).first()
         except AnalysisException:
             return 0
-        return int(row["v"]) if row and row["v"] is not None else 0
+        self._version = int(row["v"]) if row and row["v"] is not None else 0
+        return self._version
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        rows.select(*PROGRESS.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.path}/v={version}"
-        )
-        self.spark.createDataFrame([(version,)], _VERSIONS).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.path}/_versions")
+        marker = self.spark.createDataFrame([(None, None, None)], PROGRESS)
+        rows.select(*PROGRESS.fieldNames()).unionByName(marker).coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{self.path}/v={version}")
+        self._version = version
+        self._rows = None
 
     def create_if_missing(self, seed: DataFrame | None = None) -> None:
         """Create version 1 (from ``seed`` rows, or empty) unless a version exists."""
@@ -67,27 +91,32 @@ class ProgressStore:
         v = self.version()
         if v == 0:
             return self.spark.createDataFrame([], PROGRESS)
-        return self.spark.read.schema(PROGRESS).parquet(f"{self.path}/v={v}")
+        return self.read_version(v)
 
     def get(self, app_name: str, table_name: str) -> bytes | None:
-        """The stored offset of ``(app_name, table_name)`` as bytes, or None."""
-        row = (
-            self.read()
-            .where((F.col("app_name") == app_name) & (F.col("table_name") == table_name))
-            .select(text_to_offset("last_offset").alias("o"))
-            .first()
-        )
-        return None if row is None or row["o"] is None else bytes(row["o"])
+        """The stored offset of ``(app_name, table_name)`` as bytes, or None if absent or unreadable."""
+        with self._lock:
+            text = self._load().get((app_name, table_name))
+        return _parse(text)
 
     def commit(self, app_name: str, table_name: str, offset) -> None:
         """Upsert the offset of ``(app_name, table_name)``; it only moves forward."""
         new = offset_bytes(offset)
         with self._lock:
-            v = self.version()
-            current = self.read() if v else self.spark.createDataFrame([], PROGRESS)
-            mine = (F.col("app_name") == app_name) & (F.col("table_name") == table_name)
-            old = current.where(mine).select(text_to_offset("last_offset").alias("o")).first()
-            if old is not None and old["o"] is not None and bytes(old["o"]) >= new:
+            rows = dict(self._load())
+            old = _parse(rows.get((app_name, table_name)))
+            if old is not None and old >= new:
                 return
-            row = self.spark.createDataFrame([(app_name, table_name, bytes_to_text(new))], PROGRESS)
-            self._write(current.where(~mine).unionByName(row), v + 1)
+            rows[(app_name, table_name)] = bytes_to_text(new)
+            frame = self.spark.createDataFrame(
+                [(a, t, o) for (a, t), o in sorted(rows.items())], PROGRESS
+            )
+            self._write(frame, self.version() + 1)
+            self._rows = rows
+
+
+def _parse(text: str | None) -> bytes | None:
+    """Stored offset text ('0x'/'0X' and 20 hex digits of either case) as bytes."""
+    if text is None or not _OFFSET_TEXT.fullmatch(text):
+        return None
+    return bytes.fromhex(text[2:])

@@ -3,9 +3,10 @@
 Structured Streaming schedules the triggers: a ``rate-micro-batch`` source
 ticks once per trigger and ``foreachBatch`` runs one step of the feed.  A step
 
-1. finds the batch end with a Spark job over the source (a fresh stream's
-   first batch is the smallest offset alone; later ones follow the row
-   budget of the ``SourceSpec``, never splitting a transaction),
+1. takes the next batch end from a plan cut by the row budget of the
+   ``SourceSpec`` (a fresh stream's first batch is the smallest offset
+   alone; no batch splits a transaction).  One bounded Spark job over the
+   per-transaction row counts after the cursor plans many batches at once,
 2. reads the rows ``cursor < offset <= end`` with the declared schema (the
    bounds are pushed into the scan),
 3. hands ``(batch, batch_id)`` to the sink, and
@@ -29,12 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.offsets import offset_to_text
-from ..operators.batching import next_offset
 from ..sinks.progress import ProgressStore
 from ..sources.changelog import between
 
 DEFAULT_MAX_EVENTS = 50000
 DEFAULT_POLL_SECONDS = 60
+# Transactions fetched by one batch-planning job.
+PLAN_AHEAD = 20000
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,8 @@ class ChangeFeed:
             self.cursor = progress.get(app_name, table_name)
         self.idle = threading.Event()
         self.halted = threading.Event()
+        self.draining = False
+        self._planned: list[tuple[object, int]] = []
         self.batches: list[tuple[int, object, object, int]] = []
         self._lock = threading.Lock()
 
@@ -97,24 +101,58 @@ class ChangeFeed:
             df = df.select(*self.spec.columns)
         return df.where(F.col(self.spec.offset).isNotNull())
 
+    def _plan(self) -> list[tuple[object, int]]:
+        """Ends of the next batches, from one bounded job over transaction sizes.
+
+        One job counts rows per offset after the cursor and returns the first
+        ``PLAN_AHEAD`` transactions (a bounded top-k); the budget rule then
+        cuts as many whole batches from them as are certain.  A batch whose
+        end might lie past the fetched window waits for the next planning
+        job.  Rows that land later inside a planned range are still read,
+        because batches are read by offset range.
+        """
+        off = self.spec.offset
+        rows = self._rows().select(off)
+        if self.cursor is not None:
+            rows = rows.where(F.col(off) > F.lit(self.cursor))
+        sizes = [
+            (r[0], int(r[1]))
+            for r in rows.groupBy(off)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(off)
+            .limit(PLAN_AHEAD)
+            .collect()
+        ]
+        complete = len(sizes) < PLAN_AHEAD
+        cap, soft = self.spec.max_events, self.spec.rule == "soft"
+        ends, i = [], 0
+        if self.cursor is None and sizes:
+            ends.append(sizes[0])
+            i = 1
+        while i < len(sizes):
+            before, j, last = 0, i, None
+            while j < len(sizes):
+                n = sizes[j][1]
+                if (before + 1 > cap) if soft else (before + n > cap):
+                    break
+                before += n
+                last = (sizes[j][0], before)
+                j += 1
+            if j == len(sizes) and not complete:
+                break
+            if last is None:
+                raise StalledStream(f"a transaction after the cursor exceeds {cap} rows")
+            ends.append(last)
+            i = j
+        return ends
+
     def next_end(self):
         """The end offset of the next batch and its row count, or (None, 0)."""
-        rows = self._rows().select(self.spec.offset)
-        if self.cursor is None:
-            row = rows.agg(F.min(self.spec.offset).alias("m")).first()
-            if row["m"] is None:
-                return None, 0
-            end = row["m"]
-            return end, rows.where(F.col(self.spec.offset) == F.lit(end)).count()
-        end, n = next_offset(
-            rows, self.spec.offset, self.cursor, self.spec.max_events, rule=self.spec.rule
-        )
-        if end is None and self.spec.rule == "hard":
-            if rows.where(F.col(self.spec.offset) > F.lit(self.cursor)).limit(1).count():
-                raise StalledStream(
-                    f"a transaction after the cursor exceeds {self.spec.max_events} rows"
-                )
-        return end, n
+        if not self._planned:
+            self._planned = self._plan()
+        if not self._planned:
+            return None, 0
+        return self._planned.pop(0)
 
     def step(
         self,
@@ -129,7 +167,7 @@ class ChangeFeed:
         which is how a crash at the worst moment looks to the next run.
         """
         with self._lock:
-            if self.halted.is_set():
+            if self.halted.is_set() or (self.draining and self.idle.is_set()):
                 return False
             end, n = self.next_end()
             if end is None:
@@ -216,5 +254,6 @@ def drain(
     Draining is a catch-up run, so triggers follow each other without a
     pause unless ``poll_seconds`` asks for one.
     """
+    feed.draining = True
     q = feed.start(sink, checkpoint, poll_seconds, halt_before_commit=halt_before_commit)
     await_idle([q], [feed])

@@ -71,7 +71,11 @@ def replicate_many(spark: SparkSession, jobs: list[Replication], drain: bool = T
     deployment passes ``drain=False`` and keeps each job's poll interval.
     Returns the feeds, whose ``batches`` record what each stream delivered.
     """
-    started = [replicate(spark, j, 0 if drain else None) for j in jobs]
+    started = []
+    for j in jobs:
+        feed, query = replicate(spark, j, 0 if drain else None)
+        feed.draining = drain
+        started.append((feed, query))
     feeds = [f for f, _ in started]
     queries = [q for _, q in started]
     if drain:

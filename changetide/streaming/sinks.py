@@ -32,7 +32,7 @@ def transformed(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink
 
 
 def _set_aside(bad: DataFrame, path: str | None, batch_id: int) -> None:
-    if path is not None and bad.limit(1).count():
+    if path is not None:
         bad.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
 
@@ -41,13 +41,13 @@ def replica_sink(table: KeyedTable, spec: ChangeSpec, rejected_path: str | None
 
     Rows with a null key column cannot be matched by key, so they are set
     aside (appended to ``rejected_path`` with their batch id) rather than
-    applied.
+    applied.  Whether there are any is learnt in the same job that finds the
+    touched slices.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_null_keys(batch, spec.keys)
-        _set_aside(bad, rejected_path, batch_id)
-        table.apply(good, spec)
+        _, bad = split_null_keys(batch, spec.keys)
+        table.apply(batch, spec, on_null_keys=lambda: _set_aside(bad, rejected_path, batch_id))
 
     return run
 
@@ -62,10 +62,11 @@ def split_sink(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_null_keys(batch, spec.keys)
-        _set_aside(bad, rejected_path, batch_id)
-        for table in tables.values():
-            table.apply(good, spec)
+        _, bad = split_null_keys(batch, spec.keys)
+        first, *rest = list(tables.values())
+        first.apply(batch, spec, on_null_keys=lambda: _set_aside(bad, rejected_path, batch_id))
+        for table in rest:
+            table.apply(batch, spec)
 
     return run
 

@@ -1,0 +1,67 @@
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from changetide.operators.apply import apply_changes
+from changetide.sinks.keyed_table import KeyedTable
+from changetide.sinks.progress import ProgressStore
+from changetide.sinks.storage import run_folder
+from changetide.spec import ChangeSpec
+from changetide.streaming.feed import ChangeFeed, SourceSpec, drain
+from changetide.streaming.sinks import append_sink, replica_sink
+from helpers import CHANGE_SCHEMA, PAYLOAD_SCHEMA, random_log, to_spark_rows
+
+SPEC = ChangeSpec(keys=("k1", "k2"), offset="lsn", sequence="seq", operation="op",
+                  metadata=("lsn", "seq", "op"))
+
+
+def _setup(spark, seed=21):
+    folder = run_folder(spark, "feed")
+    path = f"{folder}/source"
+    spark.createDataFrame(to_spark_rows(random_log(seed, n_events=90)), CHANGE_SCHEMA).write.parquet(path)
+    base = spark.createDataFrame([(0, "key0", Decimal("1"), "seed")], PAYLOAD_SCHEMA)
+    return folder, path, base
+
+
+def _dict(df):
+    return {(r.k1, r.k2): (r.amount, r.note) for r in df.collect()}
+
+
+def test_streamed_replica_equals_single_apply_and_batches_stay_whole(spark):
+    folder, path, base = _setup(spark)
+    source = lambda: spark.read.schema(CHANGE_SCHEMA).parquet(path)
+    table, _ = KeyedTable.create(spark, f"{folder}/replica", base, SPEC.keys, "k1", 4)
+    store = ProgressStore(spark, f"{folder}/progress")
+    store.create_if_missing()
+    feed = ChangeFeed(spark, source, SourceSpec("lsn", max_events=10), store, "app", "src")
+    drain(feed, replica_sink(table, SPEC), f"{folder}/checkpoint")
+    assert _dict(table.read()) == _dict(apply_changes(base, source(), SPEC))
+    assert len(feed.batches) > 3
+    assert feed.batches[0][1] is None
+    assert sum(b[3] for b in feed.batches) == source().count()
+    assert store.get("app", "src") == feed.batches[-1][2]
+
+
+def test_restart_with_empty_checkpoint_resumes_from_progress(spark):
+    folder, path, base = _setup(spark, seed=22)
+    source = lambda: spark.read.schema(CHANGE_SCHEMA).parquet(path)
+    table, _ = KeyedTable.create(spark, f"{folder}/replica", base, SPEC.keys, "k1", 4)
+    store = ProgressStore(spark, f"{folder}/progress")
+    store.create_if_missing()
+    first = ChangeFeed(spark, source, SourceSpec("lsn", max_events=10), store, "app", "src")
+    drain(first, replica_sink(table, SPEC), f"{folder}/ck1", halt_before_commit=lambda n: n == 3)
+    assert len(first.batches) == 3
+    assert store.get("app", "src") == first.batches[1][2]
+    second = ChangeFeed(spark, source, SourceSpec("lsn", max_events=10), store, "app", "src")
+    drain(second, replica_sink(table, SPEC), f"{folder}/ck2")
+    assert second.batches[0][2] == first.batches[2][2]
+    assert _dict(table.read()) == _dict(apply_changes(base, source(), SPEC))
+
+
+def test_append_log_keeps_every_row_and_copy(spark):
+    folder, path, _ = _setup(spark, seed=23)
+    source = lambda: spark.read.schema(CHANGE_SCHEMA).parquet(path)
+    feed = ChangeFeed(spark, source, SourceSpec("lsn", max_events=25))
+    drain(feed, append_sink(f"{folder}/log"), f"{folder}/checkpoint")
+    got = spark.read.schema(CHANGE_SCHEMA).parquet(f"{folder}/log")
+    assert got.exceptAll(source()).count() == 0 and source().exceptAll(got).count() == 0
