@@ -50,9 +50,19 @@ def global_positions(
         per_range = 64
         fraction = min(1.0, parts * per_range * 2.0 / n)
         sample = df.select(key.alias("__k")).sample(False, fraction, seed=20260302)
-        picked = [r["__k"] for r in sample.orderBy("__k").collect()]
+        # At most about parts * 128 rows: sorted on the driver, nulls first as in Spark.
+        picked = sorted(
+            (
+                tuple(bytes(v) if isinstance(v, bytearray) else v for v in r["__k"])
+                for r in sample.collect()
+            ),
+            key=lambda t: tuple((v is not None, v) for v in t),
+        )
         step = max(1, len(picked) // parts)
-        bounds = sorted({tuple(picked[i]) for i in range(step, len(picked), step)})
+        bounds = sorted(
+            {picked[i] for i in range(step, len(picked), step)},
+            key=lambda t: tuple((v is not None, v) for v in t),
+        )
     if bounds:
         types = [df.schema[c].dataType for c in order_cols]
 
