@@ -115,40 +115,80 @@ class Batch:
     n_rows: int
 
 
+# Transactions fetched by one planning job; bounds what reaches the driver.
+PLAN_AHEAD = 20000
+
+
+class StalledBudget(RuntimeError):
+    """A hard budget met a transaction larger than itself."""
+
+
+def cut_batches(sizes: list, cap: int, rule: str, first_alone: bool, complete: bool) -> list:
+    """Greedy batch ends ``(offset, n_rows)`` over ordered ``(offset, rows)`` pairs.
+
+    ``first_alone`` makes the first transaction a batch of its own (a fresh
+    stream).  When ``complete`` is False the pairs are only a window of what
+    follows, so a batch that could extend past the window is not cut.
+    """
+    soft = rule == "soft"
+    ends, i = [], 0
+    if first_alone and sizes:
+        ends.append((sizes[0][0], int(sizes[0][1])))
+        i = 1
+    while i < len(sizes):
+        before, j, last = 0, i, None
+        while j < len(sizes):
+            n = int(sizes[j][1])
+            if (before + 1 > cap) if soft else (before + n > cap):
+                break
+            before += n
+            last = (sizes[j][0], before)
+            j += 1
+        if j == len(sizes) and not complete:
+            break
+        if last is None:
+            raise StalledBudget(f"a transaction exceeds the budget of {cap} rows")
+        ends.append(last)
+        i = j
+    return ends
+
+
+def window_size(cap: int) -> int:
+    """Transactions per planning job: enough for at least one whole batch.
+
+    A batch takes at most ``cap`` transactions (each holds a row), so
+    ``cap + 1`` of them always decide where the next batch ends.
+    """
+    return max(PLAN_AHEAD, cap + 1)
+
+
+def plan_window(sizes: DataFrame, offset: str, after, limit: int = PLAN_AHEAD) -> list:
+    """The first ``limit`` ``(offset, rows)`` pairs after ``after``: one bounded top-k job."""
+    if after is not None:
+        sizes = sizes.where(F.col(offset) > F.lit(after))
+    return [(r[0], int(r[1])) for r in sizes.orderBy(offset).limit(limit).collect()]
+
+
 def plan_batches(
     sizes: DataFrame, offset: str, cap: int, rule: str = "soft", start=None
 ) -> list[Batch]:
     """Successive batch bounds over a per-transaction size table, as a stream drains.
 
     The first batch of a fresh stream (``start`` None) holds the smallest
-    offset alone.  Each later batch is one budget step; the loop stops when
-    nothing follows.  Each step is one bounded Spark job; callers should
-    persist ``sizes`` (or write it out) so steps do not rescan the source.
+    offset alone.  Each planning job fetches a bounded window of
+    transactions and cuts every batch that is certain inside it, so a drain
+    costs one job per ``PLAN_AHEAD`` transactions rather than one per batch.
+    Callers should persist ``sizes`` so the jobs do not rescan the source.
     """
     batches: list[Batch] = []
     cur = start
-    if cur is None:
-        row = sizes.agg(F.min(F.struct(offset, "n_rows")).alias("m")).first()["m"]
-        if row is None:
-            return batches
-        cur = row[offset]
-        batches.append(Batch(1, None, cur, int(row["n_rows"])))
     while True:
-        end, n = _next_from_sizes(sizes, offset, cur, cap, rule)
-        if end is None:
-            break
-        batches.append(Batch(len(batches) + 1, cur, end, int(n)))
-        cur = end
-    return batches
-
-
-def _next_from_sizes(sizes: DataFrame, offset: str, start, cap: int, rule: str):
-    head = sizes.where(F.col(offset) > F.lit(start)).orderBy(offset).limit(cap)
-    w = Window.orderBy(offset).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = head.withColumn("__upto", F.sum("n_rows").over(w))
-    if rule == "hard":
-        ok = running.where(F.col("__upto") <= cap)
-    else:
-        ok = running.where(F.col("__upto") - F.col("n_rows") + 1 <= cap)
-    m = ok.agg(F.max(F.struct(offset, "__upto")).alias("m")).first()["m"]
-    return (None, 0) if m is None else (m[offset], m["__upto"])
+        limit = window_size(cap)
+        window = plan_window(sizes, offset, cur, limit)
+        complete = len(window) < limit
+        ends = cut_batches(window, cap, rule, cur is None and not batches, complete)
+        for end, n in ends:
+            batches.append(Batch(len(batches) + 1, cur, end, n))
+            cur = end
+        if not ends or (complete and cur == window[-1][0]):
+            return batches

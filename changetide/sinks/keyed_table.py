@@ -3,8 +3,10 @@
 Plain Parquet has no MERGE, so the replica is kept as immutable versions:
 
     <path>/_table/       one row: key columns, slice column, slicing, schema
-    <path>/_manifest/    appended rows (version, slice, data_version)
-    <path>/data/v=N/     the slices rewritten by version N (``__slice=K/`` folders)
+    <path>/_manifest/    appended rows (version, slice, data folder)
+    <path>/data/v=N-ID/  the slices rewritten by version N (``__slice=K/`` folders);
+                         ID is unique per write attempt, so a retried write never
+                         meets the leftovers of a failed one
 
 A slice is either a hash bucket (``pmod(xxhash64(column), n)``) or a key
 range.  Applying a batch touches only the slices of the changed keys: they
@@ -18,6 +20,7 @@ the table, so a sink can look them up.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -45,7 +48,7 @@ _MANIFEST = T.StructType(
     [
         T.StructField("version", T.IntegerType()),
         T.StructField("slice", T.IntegerType()),
-        T.StructField("data_version", T.IntegerType()),
+        T.StructField("data_dir", T.StringType()),
     ]
 )
 
@@ -125,10 +128,10 @@ class KeyedTable:
                 f"{table.path}/_rejected"
             )
             good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-            table._write_slices(good, 1)
+            name = table._write_slices(good, 1)
         finally:
             checked.unpersist()
-        table._publish(1, {s: 1 for s in range(n_slices)})
+        table._publish(1, {s: name for s in range(n_slices)})
         rejected = spark.read.schema(checked.schema).parquet(f"{table.path}/_rejected")
         return table, rejected
 
@@ -153,27 +156,30 @@ class KeyedTable:
             self._version = int(row["v"]) if row["v"] is not None else 0
         return self._version
 
-    def _layout(self, version: int | None = None) -> dict[int, int]:
-        """slice -> data version for ``version`` (default newest); n_slices rows."""
+    def _layout(self, version: int | None = None) -> dict[int, str]:
+        """slice -> data folder for ``version`` (default newest); n_slices rows."""
         if version is None and self._current is not None:
             return dict(self._current)
         v = self.version() if version is None else version
         rows = self._manifest().where(F.col("version") == v).collect()
-        layout = {r["slice"]: r["data_version"] for r in rows}
+        layout = {r["slice"]: r["data_dir"] for r in rows}
         if version is None:
             self._current = dict(layout)
         return layout
 
-    def _write_slices(self, rows: DataFrame, data_version: int) -> None:
+    def _write_slices(self, rows: DataFrame, version: int) -> str:
+        """Write ``rows`` into a fresh data folder for ``version``; return its name."""
+        name = f"v={version}-{uuid.uuid4().hex[:12]}"
         (
             rows.withColumn(SLICE, self.slice_of())
             .hint("rebalance", SLICE)
             .write.mode("errorifexists")
             .partitionBy(SLICE)
-            .parquet(f"{self.path}/data/v={data_version}")
+            .parquet(f"{self.path}/data/{name}")
         )
+        return name
 
-    def _publish(self, version: int, layout: dict[int, int]) -> None:
+    def _publish(self, version: int, layout: dict[int, str]) -> None:
         rows = [(version, s, dv) for s, dv in sorted(layout.items())]
         self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_manifest"
@@ -186,16 +192,16 @@ class KeyedTable:
         """Current rows (or those of ``slices`` only), read with partition pruning."""
         layout = self._layout(version)
         wanted = set(layout) if slices is None else set(slices)
-        by_version: dict[int, list[int]] = {}
+        by_folder: dict[str, list[int]] = {}
         for s in sorted(wanted):
             if s in layout:
-                by_version.setdefault(layout[s], []).append(s)
+                by_folder.setdefault(layout[s], []).append(s)
         out = self.spark.createDataFrame([], self.schema)
-        for dv, ss in sorted(by_version.items()):
+        for folder, ss in sorted(by_folder.items()):
             try:
                 part = (
                     self.spark.read.schema(self._data_schema())
-                    .parquet(f"{self.path}/data/v={dv}")
+                    .parquet(f"{self.path}/data/{folder}")
                     .where(F.col(SLICE).isin(ss))
                     .drop(SLICE)
                 )
@@ -236,8 +242,8 @@ class KeyedTable:
         version = self.version() + 1
         current = self.read(touched)
         updated = apply_changes(current, relevant.where(~null_key), spec, mode)
-        self._write_slices(updated, version)
+        name = self._write_slices(updated, version)
         for s in touched:
-            layout[s] = version
+            layout[s] = name
         self._publish(version, layout)
         return version

@@ -2,9 +2,10 @@
 
 The progress table is small (one row per replication job and table) and is
 kept as numbered, immutable versions ``v=N`` written by Spark, one write per
-commit.  Every version holds a marker row (all names null), so even an empty
-version is visible; a failed commit leaves the previous version readable and
-a reader never sees half a table.  A commit upserts one row and never moves a stored offset backwards;
+commit, each attempt into its own ``attempt=ID`` folder so a retry never
+meets the leftovers of a failed write.  Every version holds a marker row (all
+names null), so even an empty version is visible; a failed commit leaves the
+previous version readable and a reader never sees half a table.  A commit upserts one row and never moves a stored offset backwards;
 any write error propagates, which fails the batch that tried to commit.
 
 Offsets are stored as text, ``0x`` plus 20 lower-case hex digits, so they
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import re
 import threading
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,10 @@ from ..functions.offsets import bytes_to_text, offset_bytes
 from ..sources.tables import PROGRESS
 
 _OFFSET_TEXT = re.compile(r"0[xX][0-9a-fA-F]{20}")
-_VERSIONED = T.StructType(list(PROGRESS.fields) + [T.StructField("v", T.IntegerType())])
+_VERSIONED = T.StructType(
+    list(PROGRESS.fields)
+    + [T.StructField("v", T.IntegerType()), T.StructField("attempt", T.StringType())]
+)
 
 
 class ProgressStore:
@@ -50,8 +55,9 @@ class ProgressStore:
 
     def read_version(self, v: int) -> DataFrame:
         return (
-            self.spark.read.schema(PROGRESS)
+            self.spark.read.schema(_VERSIONED)
             .parquet(f"{self.path}/v={v}")
+            .select(*PROGRESS.fieldNames())
             .where(F.col("app_name").isNotNull() | F.col("table_name").isNotNull())
         )
 
@@ -74,7 +80,7 @@ class ProgressStore:
         marker = self.spark.createDataFrame([(None, None, None)], PROGRESS)
         rows.select(*PROGRESS.fieldNames()).unionByName(marker).coalesce(1).write.mode(
             "errorifexists"
-        ).parquet(f"{self.path}/v={version}")
+        ).parquet(f"{self.path}/v={version}/attempt={uuid.uuid4().hex[:12]}")
         self._version = version
         self._rows = None
 

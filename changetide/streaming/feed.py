@@ -30,13 +30,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.offsets import offset_to_text
+from ..operators.batching import (
+    StalledBudget,
+    cut_batches,
+    plan_window,
+    transaction_sizes,
+    window_size,
+)
 from ..sinks.progress import ProgressStore
 from ..sources.changelog import between
 
 DEFAULT_MAX_EVENTS = 50000
 DEFAULT_POLL_SECONDS = 60
-# Transactions fetched by one batch-planning job.
-PLAN_AHEAD = 20000
 
 
 @dataclass(frozen=True)
@@ -105,46 +110,26 @@ class ChangeFeed:
         """Ends of the next batches, from one bounded job over transaction sizes.
 
         One job counts rows per offset after the cursor and returns the first
-        ``PLAN_AHEAD`` transactions (a bounded top-k); the budget rule then
+        ``window_size(max_events)`` transactions (a bounded top-k); the budget rule then
         cuts as many whole batches from them as are certain.  A batch whose
         end might lie past the fetched window waits for the next planning
         job.  Rows that land later inside a planned range are still read,
         because batches are read by offset range.
         """
         off = self.spec.offset
-        rows = self._rows().select(off)
-        if self.cursor is not None:
-            rows = rows.where(F.col(off) > F.lit(self.cursor))
-        sizes = [
-            (r[0], int(r[1]))
-            for r in rows.groupBy(off)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(off)
-            .limit(PLAN_AHEAD)
-            .collect()
-        ]
-        complete = len(sizes) < PLAN_AHEAD
-        cap, soft = self.spec.max_events, self.spec.rule == "soft"
-        ends, i = [], 0
-        if self.cursor is None and sizes:
-            ends.append(sizes[0])
-            i = 1
-        while i < len(sizes):
-            before, j, last = 0, i, None
-            while j < len(sizes):
-                n = sizes[j][1]
-                if (before + 1 > cap) if soft else (before + n > cap):
-                    break
-                before += n
-                last = (sizes[j][0], before)
-                j += 1
-            if j == len(sizes) and not complete:
-                break
-            if last is None:
-                raise StalledStream(f"a transaction after the cursor exceeds {cap} rows")
-            ends.append(last)
-            i = j
-        return ends
+        sizes = transaction_sizes(self._rows().select(off), off)
+        limit = window_size(self.spec.max_events)
+        window = plan_window(sizes, off, self.cursor, limit)
+        try:
+            return cut_batches(
+                window,
+                self.spec.max_events,
+                self.spec.rule,
+                first_alone=self.cursor is None,
+                complete=len(window) < limit,
+            )
+        except StalledBudget as err:
+            raise StalledStream(str(err)) from err
 
     def next_end(self):
         """The end offset of the next batch and its row count, or (None, 0)."""

@@ -75,3 +75,18 @@ def test_drain_plan_covers_every_row_once(spark):
     assert first.n_rows == sizes[min(sizes)]
     empty = first_offset(df.where(F.lit(False)), "lsn").first()
     assert empty.first_offset is None and empty.n_rows == 0
+
+
+def test_cut_batches_waits_for_a_certain_end_and_respects_rules():
+    from changetide.operators.batching import StalledBudget, cut_batches
+
+    sizes = [(1, 3), (2, 1), (3, 4), (4, 1), (5, 9)]
+    assert cut_batches(sizes, 5, "soft", True, True) == [(1, 3), (3, 5), (5, 10)]
+    assert cut_batches(sizes, 5, "soft", True, False) == [(1, 3), (3, 5)]
+    try:
+        cut_batches(sizes, 5, "hard", False, True)
+    except StalledBudget:
+        pass
+    else:
+        raise AssertionError("a hard budget must stall on the 9-row transaction")
+    assert cut_batches(sizes[:4], 5, "hard", False, True) == [(2, 4), (4, 5)]

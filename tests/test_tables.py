@@ -38,9 +38,10 @@ def test_apply_rewrites_only_touched_slices(spark):
     before = table._layout()
     version = table.apply(changes, SPEC)
     after = table._layout()
-    touched = {s for s in after if after[s] == version}
+    touched = {s for s in after if after[s] != before[s]}
     assert 1 <= len(touched) <= 2
-    assert all(after[s] == before[s] for s in after if s not in touched)
+    assert len({after[s] for s in touched}) == 1
+    assert version == 2
     rows = {r.k1: r.note for r in table.read().collect()}
     assert rows[3] == "changed" and 5 not in rows and len(rows) == 39
     assert table.read(version=1).count() == 40
