@@ -55,7 +55,7 @@ def _greedy(sizes, cap):
 
 
 def test_bounded_batches_match_greedy_drain(spark, sf, con):
-    sizes = con.sql(
+    sizes = con.execute(
         "SELECT cdc_start_lsn, count(*) FROM adjustment_changes GROUP BY 1 ORDER BY 1"
     ).fetchall()
     sizes = [(bytes(o), n) for o, n in sizes]
@@ -75,19 +75,19 @@ def test_bounded_batches_match_greedy_drain(spark, sf, con):
 
 
 def test_events_batches_and_markers_match_brute_force(spark, sf, con):
-    sizes = con.sql("SELECT ts, count(*) FROM events WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1").fetchall()
+    sizes = con.execute("SELECT ts, count(*) FROM events WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1").fetchall()
     want = [(k + 1, e, n) for k, (_, e, n) in enumerate(_greedy(sizes, 500))]
     got = offset_jobs.events_as_change_source(spark, sf).orderBy("batch_no").collect()
     assert [tuple(r) for r in got] == want
 
     lsn_sizes = [
         (bytes(o), n)
-        for o, n in con.sql(
+        for o, n in con.execute(
             "SELECT cdc_start_lsn, count(*) FROM adjustment_changes GROUP BY 1 ORDER BY 1"
         ).fetchall()
     ]
     ends = [e for _, e, _ in _greedy(lsn_sizes, 50000)]
-    markers = con.sql(
+    markers = con.execute(
         "SELECT adj_id, min(cdc_start_lsn) FROM adjustment_changes WHERE cdc_operation = 2 "
         "AND bill_ent_id = 99990 AND client_id = 990 GROUP BY 1"
     ).fetchall()
@@ -100,7 +100,7 @@ def test_events_batches_and_markers_match_brute_force(spark, sf, con):
 
 
 def test_approx_ranges_within_tolerance(spark, sf, con):
-    n = con.sql("SELECT count(*) FROM adjustment_changes").fetchone()[0]
+    n = con.execute("SELECT count(*) FROM adjustment_changes").fetchone()[0]
     r = range_jobs.key_ranges_approx(spark, sf).orderBy("range_no").collect()
     assert len(r) == 16 and r[0].lo is None and r[-1].hi is None
     for a, b in zip(r, r[1:]):
@@ -109,14 +109,14 @@ def test_approx_ranges_within_tolerance(spark, sf, con):
     for x in r:
         lo = "TRUE" if x.lo is None else f"adj_id >= {x.lo}"
         hi = "TRUE" if x.hi is None else f"adj_id < {x.hi}"
-        exact = con.sql(f"SELECT count(*) FROM adjustment_changes WHERE {lo} AND {hi}").fetchone()[0]
+        exact = con.execute(f"SELECT count(*) FROM adjustment_changes WHERE {lo} AND {hi}").fetchone()[0]
         assert x.n_rows == exact
 
 
 def test_scan_partitioned_tags_every_row_once(spark, sf, con):
     tagged = range_jobs.scan_partitioned(spark, sf)
     ranges = range_jobs.key_ranges_distinct(spark, sf).collect()
-    assert tagged.count() == con.sql("SELECT count(*) FROM adjustment_changes").fetchone()[0]
+    assert tagged.count() == con.execute("SELECT count(*) FROM adjustment_changes").fetchone()[0]
     per_range = {r.range_no: r.n_rows for r in tagged.groupBy("range_no").count().withColumnRenamed("count", "n_rows").collect()}
     assert {r.range_no: r.n_rows for r in ranges if r.n_rows} == per_range
 
@@ -128,8 +128,8 @@ def test_reconcile_labels_every_difference(spark, sf, con):
         "WITH last AS (" + apply_jobs._latest_sql("1, 2, 4") + ") SELECT "
         + apply_jobs.PAYLOAD_COLUMNS + " FROM last WHERE cdc_operation <> 1"
     )
-    replica = {(r[3], r[0], r[1]): r for r in con.sql(replica_sql).fetchall()}
-    source = {(r[3], r[0], r[1]): r for r in con.sql(
+    replica = {(r[3], r[0], r[1]): r for r in con.execute(replica_sql).fetchall()}
+    source = {(r[3], r[0], r[1]): r for r in con.execute(
         "SELECT " + apply_jobs.PAYLOAD_COLUMNS + " FROM adjustment_base").fetchall()}
     want = {}
     for k in set(source) | set(replica):
@@ -145,34 +145,34 @@ def test_reconcile_labels_every_difference(spark, sf, con):
 
 
 def test_streamed_replicas_match_sql(spark, sf, con):
-    want = _rows(con.sql(apply_jobs.APPLY_ADJUSTMENT_CHANGES_SQL).fetchall())
+    want = _rows(con.execute(apply_jobs.APPLY_ADJUSTMENT_CHANGES_SQL).fetchall())
     assert _rows(stream_jobs.replicate_adjustments(spark, sf).collect()) == want
     assert _rows(stream_jobs.restart_after_stop(spark, sf).collect()) == want
     assert _rows(table_jobs.apply_by_key_range(spark, sf).collect()) == want
 
 
 def test_resume_applies_only_changes_after_stored_offset(spark, sf, con):
-    stored = con.sql(
+    stored = con.execute(
         "SELECT last_offset FROM cdc_progress WHERE app_name = 'adj-replica' "
         "AND table_name = 'adjustment_changes'"
     ).fetchone()[0]
     sql = apply_jobs._applied_sql(f"AND cdc_start_lsn > unhex('{stored[2:]}')")
-    assert _rows(stream_jobs.resume_from_progress(spark, sf).collect()) == _rows(con.sql(sql).fetchall())
+    assert _rows(stream_jobs.resume_from_progress(spark, sf).collect()) == _rows(con.execute(sql).fetchall())
 
 
 def test_customer_replica_and_split_match_sql(spark, sf, con):
     latest = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY c_custkey ORDER BY
         cdc_start_lsn DESC, cdc_seqval DESC, cdc_operation DESC) AS rn
         FROM cust_changes WHERE cdc_operation IN (1, 2, 4)) t WHERE rn = 1 AND cdc_operation <> 1"""
-    full = con.sql(f"SELECT c_custkey, c_name, c_address, c_nationkey, c_phone, c_acctbal, "
+    full = con.execute(f"SELECT c_custkey, c_name, c_address, c_nationkey, c_phone, c_acctbal, "
                    f"c_mktsegment, c_comment FROM ({latest})").fetchall()
     assert _rows(stream_jobs.replicate_customers(spark, sf).collect()) == _rows(full)
-    person = con.sql(f"SELECT c_custkey, c_name, c_acctbal, c_mktsegment FROM ({latest})").fetchall()
+    person = con.execute(f"SELECT c_custkey, c_name, c_acctbal, c_mktsegment FROM ({latest})").fetchall()
     assert _rows(stream_jobs.split_customer_person(spark, sf).collect()) == _rows(person)
 
 
 def test_logs_keep_every_row(spark, sf, con):
-    n_cust = con.sql("SELECT count(*) FROM cust_changes").fetchone()[0]
+    n_cust = con.execute("SELECT count(*) FROM cust_changes").fetchone()[0]
     streamed = stream_jobs.change_stream(spark, sf)
     assert streamed.count() == n_cust
     raw = offset_jobs.read_table(spark, sf, "cust_changes")
@@ -180,10 +180,10 @@ def test_logs_keep_every_row(spark, sf, con):
 
 
 def test_fan_out_and_all_tables_report_sizes(spark, sf, con):
-    n = con.sql("SELECT count(*) FROM adjustment_changes").fetchone()[0]
-    replica = con.sql(f"SELECT count(*), sum(adj_amt) FROM ({apply_jobs.APPLY_ADJUSTMENT_CHANGES_SQL})").fetchone()
+    n = con.execute("SELECT count(*) FROM adjustment_changes").fetchone()[0]
+    replica = con.execute(f"SELECT count(*), sum(adj_amt) FROM ({apply_jobs.APPLY_ADJUSTMENT_CHANGES_SQL})").fetchone()
     fan = {r.sink: r.row_count for r in stream_jobs.fan_out_sinks(spark, sf).collect()}
-    sizes = [(bytes(o), c) for o, c in con.sql(
+    sizes = [(bytes(o), c) for o, c in con.execute(
         "SELECT cdc_start_lsn, count(*) FROM adjustment_changes GROUP BY 1 ORDER BY 1").fetchall()]
     assert fan == {"append": n, "replica": replica[0], "counts": len(_greedy(sizes, 50000))}
     report = {r.target_table: (r.row_count, r.amount_total)
@@ -194,14 +194,14 @@ def test_fan_out_and_all_tables_report_sizes(spark, sf, con):
 
 
 def test_load_refuses_nothing_on_clean_snapshot(spark, sf, con):
-    base = con.sql("SELECT count(*) FROM adjustment_base").fetchone()[0]
+    base = con.execute("SELECT count(*) FROM adjustment_base").fetchone()[0]
     assert stream_jobs.load_adjustment_replica(spark, sf).count() == base
 
 
 def test_commit_offsets_moves_one_row(spark, sf, con):
-    newest = con.sql("SELECT '0x' || lower(hex(max(cdc_start_lsn))) FROM adjustment_changes").fetchone()[0]
+    newest = con.execute("SELECT '0x' || lower(hex(max(cdc_start_lsn))) FROM adjustment_changes").fetchone()[0]
     rows = {(r.app_name, r.table_name): r.last_offset for r in table_jobs.commit_offsets(spark, sf).collect()}
-    stored = {(a, t): o for a, t, o in con.sql("SELECT * FROM cdc_progress").fetchall()}
+    stored = {(a, t): o for a, t, o in con.execute("SELECT * FROM cdc_progress").fetchall()}
     assert rows[("adj-replica", "adjustment_changes")] == newest
     del rows[("adj-replica", "adjustment_changes")], stored[("adj-replica", "adjustment_changes")]
     assert rows == stored
@@ -209,4 +209,4 @@ def test_commit_offsets_moves_one_row(spark, sf, con):
 
 def test_hot_keys_match_sql(spark, sf, con):
     got = [tuple(r) for r in change_jobs.hot_keys(spark, sf).collect()]
-    assert got == [tuple(r) for r in con.sql(change_jobs.HOT_KEYS_SQL).fetchall()]
+    assert got == [tuple(r) for r in con.execute(change_jobs.HOT_KEYS_SQL).fetchall()]
