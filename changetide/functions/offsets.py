@@ -54,6 +54,19 @@ def offset_bytes(text: str | bytes | None, width: int = OFFSET_BYTES) -> bytes |
     return raw
 
 
+def offset_value(value):
+    """A bound for comparisons: binary offsets from text or bytes, other values as given.
+
+    Offset columns need not be binary; a custom source may use a number or a
+    timestamp, whose values are compared as they are.
+    """
+    if isinstance(value, (bytes, bytearray)) or (
+        isinstance(value, str) and value[:2].lower() == "0x"
+    ):
+        return offset_bytes(value)
+    return value
+
+
 def bytes_to_text(raw: bytes | None) -> str | None:
     """Python twin of ``offset_to_text`` for values already on the driver."""
     return None if raw is None else "0x" + bytes(raw).hex()

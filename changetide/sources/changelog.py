@@ -13,21 +13,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.offsets import offset_bytes, offset_to_text, text_to_offset
+from ..functions.offsets import offset_bytes, offset_to_text, offset_value, text_to_offset
 from ..operators.ranges import assign_ranges, to_predicates
 
 
 def between(df: DataFrame, offset: str, start=None, end=None) -> DataFrame:
     """Rows with ``start < offset <= end``; a missing bound is open.
 
-    Bounds are offset text or bytes.  The filter is a plain comparison, so it
-    is pushed into the Parquet scan and prunes row groups by their statistics.
+    Bounds are binary offsets (as text or bytes) or plain values of the
+    offset column.  The filter is a plain comparison, so it is pushed into
+    the Parquet scan and prunes row groups by their statistics.
     """
     c = F.col(offset)
     if start is not None:
-        df = df.where(c > F.lit(offset_bytes(start)))
+        df = df.where(c > F.lit(offset_value(start)))
     if end is not None:
-        df = df.where(c <= F.lit(offset_bytes(end)))
+        df = df.where(c <= F.lit(offset_value(end)))
     return df
 
 
@@ -88,10 +89,14 @@ def tag_ranges(df: DataFrame, key, bounds: list, name: str = "range_no") -> Data
 
 @dataclass(frozen=True)
 class JdbcChangeSource:
-    """A change table in a database, read with one task per key range.
-
-    ``binary_literal`` renders an offset for the database's SQL (for example
-    ``0x...`` or ``X'...'``).  Connection properties are kept out of ``repr``.
+    """A change table in a database, read per offset range and per key range.
+
+    ``spark.read.jdbc`` with ``predicates`` opens one task per key range, and
+    the offset bounds are part of the pushed-down subquery, so the database
+    returns only the increment.  ``binary_literal`` renders a binary offset
+    for the database's SQL (for example ``0x{hex}`` or ``X'{hex}'``); numeric
+    offsets are rendered as numbers.  Connection properties stay out of
+    ``repr``.
     """
 
     url: str
@@ -104,7 +109,13 @@ class JdbcChangeSource:
         return f"JdbcChangeSource(table={self.table!r}, offset={self.offset!r})"
 
     def _lit(self, value) -> str:
-        return self.binary_literal.format(hex=offset_bytes(value).hex())
+        if isinstance(value, (bytes, bytearray)) or (
+            isinstance(value, str) and value[:2].lower() == "0x"
+        ):
+            return self.binary_literal.format(hex=offset_bytes(value).hex())
+        if isinstance(value, (int, float)) and not isinstance(value, bool):
+            return repr(value)
+        return "'" + str(value).replace("'", "''") + "'"
 
     def query(self, start=None, end=None) -> str:
         conds = []
@@ -118,6 +129,7 @@ class JdbcChangeSource:
     def read(
         self, spark: SparkSession, start=None, end=None, bounds=None, key_sql=None
     ) -> DataFrame:
+        """Rows with ``start < offset <= end``; one task per key range when ``bounds`` are given."""
         props = dict(self.properties or {})
         if bounds is None:
             return spark.read.jdbc(self.url, self.query(start, end), properties=props)
@@ -127,3 +139,19 @@ class JdbcChangeSource:
             predicates=to_predicates(bounds, key_sql),
             properties=props,
         )
+
+    def transaction_sizes(self, spark: SparkSession, after, limit: int) -> list:
+        """The first ``limit`` ``(offset, rows)`` pairs after ``after``, computed in the database.
+
+        The group-by and the top-k run inside the database, so only at most
+        ``limit`` small rows travel to Spark; a feed plans its batches from
+        them without reading the change rows themselves.
+        """
+        where = "" if after is None else f" WHERE {self.offset} > {self._lit(after)}"
+        query = (
+            f"(SELECT {self.offset} AS o, COUNT(*) AS n FROM {self.table}{where} "
+            f"GROUP BY {self.offset}) sizes"
+        )
+        props = dict(self.properties or {})
+        sizes = spark.read.jdbc(self.url, query, properties=props).toDF("o", "n")
+        return [(r["o"], int(r["n"])) for r in sizes.orderBy("o").limit(limit).collect()]

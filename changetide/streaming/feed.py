@@ -72,7 +72,9 @@ class ChangeFeed:
     """A change source read in bounded, transaction-aligned batches.
 
     ``source`` is a callable returning the (lazy) source DataFrame, so each
-    step re-reads the source and sees newly landed rows.
+    step re-reads the source and sees newly landed rows.  ``sizes``, when
+    given, returns the first ``limit`` ``(offset, rows)`` pairs after a
+    cursor; a database source uses it to plan batches inside the database.
     """
 
     def __init__(
@@ -83,9 +85,11 @@ class ChangeFeed:
         progress: ProgressStore | None = None,
         app_name: str | None = None,
         table_name: str | None = None,
+        sizes: Callable[[object, int], list] | None = None,
     ):
         self.spark = spark
         self.source = source
+        self.sizes = sizes
         self.spec = spec
         self.progress = progress
         self.app_name = app_name
@@ -117,9 +121,12 @@ class ChangeFeed:
         because batches are read by offset range.
         """
         off = self.spec.offset
-        sizes = transaction_sizes(self._rows().select(off), off)
         limit = window_size(self.spec.max_events)
-        window = plan_window(sizes, off, self.cursor, limit)
+        if self.sizes is not None:
+            window = self.sizes(self.cursor, limit)
+        else:
+            sizes = transaction_sizes(self._rows().select(off), off)
+            window = plan_window(sizes, off, self.cursor, limit)
         try:
             return cut_batches(
                 window,
