@@ -1,3 +1,5 @@
+import contextlib
+import io
 from decimal import Decimal
 
 import pytest
@@ -117,5 +119,9 @@ def test_split_targets_hold_the_same_keys(spark):
 
 def test_conflate_plan_limits_rows_before_the_shuffle(spark):
     changes = spark.createDataFrame(to_spark_rows(random_log(2)), CHANGE_SCHEMA)
-    plan = conflate(changes, SPEC)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        conflate(changes, SPEC).explain()
+    plan = out.getvalue()
+    assert plan.index("WindowGroupLimit") > plan.index("Window ")
+    assert plan.count("WindowGroupLimit") == 2

@@ -65,3 +65,24 @@ def test_append_log_keeps_every_row_and_copy(spark):
     drain(feed, append_sink(f"{folder}/log"), f"{folder}/checkpoint")
     got = spark.read.schema(CHANGE_SCHEMA).parquet(f"{folder}/log")
     assert got.exceptAll(source()).count() == 0 and source().exceptAll(got).count() == 0
+
+
+def test_await_markers_sees_a_marker_once_the_stream_applies_it(spark):
+    from changetide.streaming.feed import await_idle
+    from changetide.streaming.markers import await_markers
+
+    folder, path, base = _setup(spark, seed=24)
+    source = lambda: spark.read.schema(CHANGE_SCHEMA).parquet(path)
+    table, _ = KeyedTable.create(spark, f"{folder}/replica", base, SPEC.keys, "k1", 4)
+    marker = spark.createDataFrame([(99, "marker")], "k1 long, k2 string")
+    assert not await_markers(table.read, marker, SPEC.keys, retries=1, interval_seconds=0)
+    spark.createDataFrame(
+        [(b"\xff" * 10, b"\x00" * 10, 2, 99, "marker", Decimal("0"), "end of script")], CHANGE_SCHEMA
+    ).write.mode("append").parquet(path)
+    feed = ChangeFeed(spark, source, SourceSpec("lsn", max_events=50))
+    query = feed.start(replica_sink(table, SPEC), f"{folder}/checkpoint", poll_seconds=0)
+    try:
+        assert await_markers(table.read, marker, SPEC.keys, retries=60, interval_seconds=1)
+    finally:
+        feed.draining = True
+        await_idle([query], [feed])
