@@ -8,17 +8,21 @@ blocks.  ``*_SQL`` constants state the results in plain SQL.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.offsets import offset_bytes
 from ..operators import changes as ch
 from ..operators.apply import apply_changes, delete_keys, upsert
-from ..operators.reconcile import reconcile
+from ..operators.reconcile import reconcile, row_counts
 from ..sources.changelog import between
 from ..sources.tables import read_table
 from ..spec import ADJUSTMENT_SPEC
 
+log = logging.getLogger(__name__)
+
 PAYLOAD_COLUMNS = (
     "bill_ent_id, adj_id, ver, client_id, adj_typ_ref_id, is_cr_adj, bill_ent_schd_id, "
     "adj_amt, descr, post_dt, orig_rcpt_id, nsf_rsn_ref_id, whld_typ_ref_id, src_typ_ref_id, "
@@ -170,8 +174,14 @@ STATE_AS_OF_SQL = _applied_sql(
 
 
 def reconcile_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot versus a replica built from the change table alone, key by key."""
+    """Snapshot versus a replica built from the change table alone, key by key.
+
+    Row counts are compared first (two cheap counts, logged), then every
+    cell through one full outer join on the key.
+    """
     base, changes = _inputs(spark, data_dir)
     empty = base.where(F.lit(False))
     replica = apply_changes(empty, changes, ADJUSTMENT_SPEC)
+    n_source, n_replica = row_counts(base, replica)
+    log.info("reconcile adjustments: %d source rows, %d replica rows", n_source, n_replica)
     return reconcile(base, replica, ADJUSTMENT_SPEC.keys)
