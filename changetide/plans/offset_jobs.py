@@ -1,8 +1,9 @@
 """Jobs over commit offsets: rendering, lookup, budgets, scans and backlog.
 
 Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame, except
-where a budget loop must look at one offset before choosing the next; those
-run one small Spark job per step and return the collected batch bounds.
+the drain plans: a batch end depends on the previous one, so they cut
+batches from bounded windows of per-transaction counts (one Spark job per
+window) and return the collected batch bounds.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from ..functions.offsets import (
 )
 from ..operators import batching
 from ..operators.sizing import broadcast_if_small
+from ..sinks.storage import run_folder
 from ..sources.changelog import between, read_after_progress, stored_offset, with_offset_metadata
 from ..sources.tables import read_table
+from ..streaming.feed import ChangeFeed, SourceSpec, drain
 
 LSN = "cdc_start_lsn"
 
@@ -126,7 +129,7 @@ FROM adjustment_changes GROUP BY cdc_start_lsn HAVING count(*) > {DEFAULT_MAX_EV
 """
 
 
-def _batches_frame(spark, batches, as_text=True) -> DataFrame:
+def _batches_frame(spark, batches) -> DataFrame:
     schema = T.StructType(
         [
             T.StructField("batch_no", T.IntegerType(), False),
@@ -450,13 +453,21 @@ def await_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_as_change_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared events table cut into soft-capped batches with its timestamp as offset.
+    """The shared events table streamed through a custom source spec, its timestamp as offset.
 
-    Rows with a null timestamp are never delivered; rows sharing a timestamp
-    are never split.
+    The spec names ``ts`` as the offset column and a soft budget of 500 rows;
+    the feed streams the table in those batches (rows with a null timestamp
+    are never delivered, rows sharing a timestamp are never split) and the
+    result lists each delivered batch with the rows the sink received.
     """
-    events = read_table(spark, data_dir, "events").where(F.col("ts").isNotNull())
-    plan = drain_plan(events, "ts", 500)
+    folder = run_folder(spark, "events-stream")
+    received: dict[int, int] = {}
+    feed = ChangeFeed(spark, lambda: read_table(spark, data_dir, "events"), SourceSpec("ts", 500))
+
+    def count_rows(batch: DataFrame, batch_id: int) -> None:
+        received[len(received) + 1] = batch.count()
+
+    drain(feed, count_rows, f"{folder}/checkpoint")
     schema = T.StructType(
         [
             T.StructField("batch_no", T.IntegerType(), False),
@@ -464,4 +475,6 @@ def events_as_change_source(spark: SparkSession, data_dir: str) -> DataFrame:
             T.StructField("n_rows", T.LongType(), False),
         ]
     )
-    return spark.createDataFrame([(b.batch_no, b.end, int(b.n_rows)) for b in plan], schema)
+    return spark.createDataFrame(
+        [(no, end, received[no]) for no, _, end, _ in feed.batches], schema
+    )
