@@ -14,8 +14,6 @@ onto the driver; only the P-1 boundary keys are collected.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +23,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _search(key: Column, bounds: list, lo: int, hi: int) -> Column:
+    """Number of ``bounds[lo:hi]`` at or below ``key`` plus ``lo``: a balanced comparison tree.
+
+    Each row takes about log2(P) comparisons instead of P-1, which matters
+    when the number of ranges follows a large cluster's partition count.
+    """
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key >= bounds[mid], _search(key, bounds, mid + 1, hi)).otherwise(
+        _search(key, bounds, lo, mid)
+    )
+
+
 def global_positions(
     df: DataFrame, order_cols: list[str], name: str = "pos", n: int | None = None
 ) -> DataFrame:
@@ -71,8 +83,7 @@ def global_positions(
                 *[F.lit(v).cast(t).alias(c) for v, t, c in zip(values, types, order_cols)]
             )
 
-        terms = [F.when(key >= bound(b), 1).otherwise(0) for b in bounds]
-        rng = reduce(lambda a, b: a + b, terms)
+        rng = _search(key, [bound(b) for b in bounds], 0, len(bounds))
     else:
         rng = F.lit(0)
     tagged = df.withColumn("__range", rng.cast("int"))
@@ -99,8 +110,8 @@ def assign_ranges(key: Column, bounds: list) -> Column:
     key = _col(key)
     if not bounds:
         return F.lit(1)
-    terms = [F.when(key >= F.lit(b), 1).otherwise(0) for b in bounds]
-    return (F.lit(1) + reduce(lambda a, b: a + b, terms)).cast("int")
+    # A null key fails every comparison and lands in range 1.
+    return (_search(key, [F.lit(b) for b in bounds], 0, len(bounds)) + 1).cast("int")
 
 
 def _ranges_frame(spark: SparkSession, bounds: list, key_type: T.DataType) -> DataFrame:
