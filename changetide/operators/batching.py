@@ -169,26 +169,36 @@ def plan_window(sizes: DataFrame, offset: str, after, limit: int = PLAN_AHEAD) -
     return [(r[0], int(r[1])) for r in sizes.orderBy(offset).limit(limit).collect()]
 
 
-def plan_batches(
-    sizes: DataFrame, offset: str, cap: int, rule: str = "soft", start=None
-) -> list[Batch]:
+def iter_batches(sizes: DataFrame, offset: str, cap: int, rule: str = "soft", start=None):
     """Successive batch bounds over a per-transaction size table, as a stream drains.
 
-    The first batch of a fresh stream (``start`` None) holds the smallest
-    offset alone.  Each planning job fetches a bounded window of
-    transactions and cuts every batch that is certain inside it, so a drain
-    costs one job per ``PLAN_AHEAD`` transactions rather than one per batch.
-    Callers should persist ``sizes`` so the jobs do not rescan the source.
+    Yields one list of ``Batch`` per planning job.  The first batch of a
+    fresh stream (``start`` None) holds the smallest offset alone.  Each job
+    fetches a bounded window of transactions and cuts every batch that is
+    certain inside it, so a drain costs one job per window rather than one
+    per batch, and the driver holds one window at a time.  Callers should
+    persist ``sizes`` so the jobs do not rescan the source.
     """
-    batches: list[Batch] = []
+    done = 0
     cur = start
     while True:
         limit = window_size(cap)
         window = plan_window(sizes, offset, cur, limit)
         complete = len(window) < limit
-        ends = cut_batches(window, cap, rule, cur is None and not batches, complete)
+        ends = cut_batches(window, cap, rule, cur is None and done == 0, complete)
+        chunk = []
         for end, n in ends:
-            batches.append(Batch(len(batches) + 1, cur, end, n))
+            done += 1
+            chunk.append(Batch(done, cur, end, n))
             cur = end
+        if chunk:
+            yield chunk
         if not ends or (complete and cur == window[-1][0]):
-            return batches
+            return
+
+
+def plan_batches(
+    sizes: DataFrame, offset: str, cap: int, rule: str = "soft", start=None
+) -> list[Batch]:
+    """All batch bounds of a drain as one list (for small backlogs and tests)."""
+    return [b for chunk in iter_batches(sizes, offset, cap, rule, start) for b in chunk]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.offsets import (
-    bytes_to_text,
     offset_bytes,
     offset_increment,
     offset_to_text,
@@ -24,6 +23,7 @@ from ..operators.sizing import broadcast_if_small
 from ..sinks.storage import run_folder
 from ..sources.changelog import between, read_after_progress, stored_offset, with_offset_metadata
 from ..sources.tables import read_table
+from ..streaming.batch_log import BatchLog
 from ..streaming.feed import ChangeFeed, SourceSpec, drain
 
 LSN = "cdc_start_lsn"
@@ -129,35 +129,50 @@ FROM adjustment_changes GROUP BY cdc_start_lsn HAVING count(*) > {DEFAULT_MAX_EV
 """
 
 
-def _batches_frame(spark, batches) -> DataFrame:
-    schema = T.StructType(
+def _log_schema(offset_type) -> T.StructType:
+    return T.StructType(
         [
             T.StructField("batch_no", T.IntegerType(), False),
-            T.StructField("start_offset", T.StringType(), True),
-            T.StructField("end_offset", T.StringType(), True),
+            T.StructField("start_offset", offset_type, True),
+            T.StructField("end_offset", offset_type, True),
             T.StructField("n_rows", T.LongType(), False),
         ]
     )
-    rows = [
-        (b.batch_no, bytes_to_text(b.start), bytes_to_text(b.end), int(b.n_rows))
-        for b in batches
-    ]
-    return spark.createDataFrame(rows, schema)
 
 
-def drain_plan(changes: DataFrame, offset: str, cap: int, rule: str = "soft"):
-    """Batch bounds of draining ``changes`` as a capped stream would, from the start."""
+def drain_log(spark, changes: DataFrame, offset: str, cap: int, folder: str, rule="soft"):
+    """Batch bounds of draining ``changes`` as a capped stream would, as a logged table.
+
+    Batches are planned window by window from the per-transaction counts
+    (persisted once) and appended to a batch log, so the driver never holds
+    more than one window of them.
+    """
+    log = BatchLog(spark, f"{folder}/batches", _log_schema(changes.schema[offset].dataType))
     sizes = batching.transaction_sizes(changes.select(offset), offset).persist()
     try:
-        return batching.plan_batches(sizes, offset, cap, rule)
+        for chunk in batching.iter_batches(sizes, offset, cap, rule):
+            for b in chunk:
+                log.add((b.batch_no, b.start, b.end, int(b.n_rows)))
     finally:
         sizes.unpersist()
+    return log.read()
+
+
+def batch_bounds(spark: SparkSession, data_dir: str, cap: int = DEFAULT_MAX_EVENTS) -> DataFrame:
+    """Soft-capped drain of the adjustment changes with offsets as text."""
+    folder = run_folder(spark, "bounded-batches")
+    log = drain_log(spark, _changes(spark, data_dir), LSN, cap, folder)
+    return log.select(
+        "batch_no",
+        offset_to_text("start_offset").alias("start_offset"),
+        offset_to_text("end_offset").alias("end_offset"),
+        "n_rows",
+    )
 
 
 def bounded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive transaction-aligned batches under the default soft row budget."""
-    plan = drain_plan(_changes(spark, data_dir), LSN, DEFAULT_MAX_EVENTS)
-    return _batches_frame(spark, plan)
+    return batch_bounds(spark, data_dir, DEFAULT_MAX_EVENTS)
 
 
 def offset_to_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,15 +441,14 @@ MARKER_CLIENT = 990
 def await_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each marker row, the soft-capped batch that first delivers it.
 
-    The batch bounds come from the drain plan; each marker's batch is the
-    number of batch ends before its offset, plus one.  Markers are few and
+    The batch bounds come from the logged drain plan; each marker row is
+    matched to the batch whose offset range holds it.  Markers are few and
     size-checked before they are broadcast against the bounds.
     """
     changes = _changes(spark, data_dir)
-    plan = drain_plan(changes, LSN, DEFAULT_MAX_EVENTS)
-    bounds = _batches_frame(spark, plan).select(
-        "batch_no", text_to_offset("start_offset").alias("__lo"), text_to_offset("end_offset").alias("__hi")
-    )
+    bounds = drain_log(
+        spark, changes, LSN, DEFAULT_MAX_EVENTS, run_folder(spark, "await-markers")
+    ).select("batch_no", F.col("start_offset").alias("__lo"), F.col("end_offset").alias("__hi"))
     markers = changes.where(
         (F.col("cdc_operation") == 2)
         & (F.col("bill_ent_id") == MARKER_ENTITY)
@@ -457,24 +471,13 @@ def events_as_change_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The spec names ``ts`` as the offset column and a soft budget of 500 rows;
     the feed streams the table in those batches (rows with a null timestamp
-    are never delivered, rows sharing a timestamp are never split) and the
-    result lists each delivered batch with the rows the sink received.
+    are never delivered, rows sharing a timestamp are never split) and logs
+    each delivered batch.
     """
     folder = run_folder(spark, "events-stream")
-    received: dict[int, int] = {}
-    feed = ChangeFeed(spark, lambda: read_table(spark, data_dir, "events"), SourceSpec("ts", 500))
-
-    def count_rows(batch: DataFrame, batch_id: int) -> None:
-        received[len(received) + 1] = batch.count()
-
-    drain(feed, count_rows, f"{folder}/checkpoint")
-    schema = T.StructType(
-        [
-            T.StructField("batch_no", T.IntegerType(), False),
-            T.StructField("end_ts", T.TimestampNTZType(), True),
-            T.StructField("n_rows", T.LongType(), False),
-        ]
-    )
-    return spark.createDataFrame(
-        [(no, end, received[no]) for no, _, end, _ in feed.batches], schema
+    log = BatchLog(spark, f"{folder}/batches", _log_schema(T.TimestampNTZType()))
+    feed = ChangeFeed(
+        spark, lambda: read_table(spark, data_dir, "events"), SourceSpec("ts", 500), log=log
     )
+    drain(feed, lambda batch, batch_id: None, f"{folder}/checkpoint")
+    return log.read().select("batch_no", F.col("end_offset").alias("end_ts"), "n_rows")

@@ -21,7 +21,7 @@ def key_ranges_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranges_sql(keys_from: str, rows_from: str, key: str, p: int) -> str:
-    """Reference statement of the distinct-key range rule over ``key``."""
+    """The distinct-key range rule over ``key`` as one SQL statement."""
     return f"""
 WITH k AS (SELECT DISTINCT {key} AS k FROM {keys_from} WHERE {key} IS NOT NULL),
 n AS (SELECT count(*) AS n FROM k),

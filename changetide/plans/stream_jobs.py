@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.offsets import bytes_to_text, offset_to_text
+from ..functions.offsets import offset_to_text
 from ..sinks.keyed_table import KeyedTable
 from ..sinks.progress import ProgressStore
 from ..sinks.storage import run_folder
 from ..sources.tables import ADJUSTMENT_CHANGES, CUSTOMER_CHANGES, CUSTOMER_PAYLOAD, read_table
 from ..spec import ADJUSTMENT_KEYS, ADJUSTMENT_SPEC, CUSTOMER_SPEC, parse_key_list
+from ..streaming.batch_log import BatchLog
 from ..streaming.feed import DEFAULT_MAX_EVENTS, ChangeFeed, SourceSpec, await_idle, drain
 from ..streaming.replication import Replication, replicate_many
 from ..streaming.sinks import (
@@ -29,6 +30,7 @@ from ..streaming.sinks import (
     callback_sink,
     console_sink,
     counts_sink,
+    fan_out,
     replica_sink,
     split_sink,
     transformed,
@@ -46,10 +48,14 @@ def _source(spark, data_dir, name):
     return lambda: read_table(spark, data_dir, name)
 
 
-def _adjustment_replica(spark, data_dir, folder) -> KeyedTable:
+def _adjustment_replica(spark, data_dir, folder, validate=False) -> KeyedTable:
+    """The replica seeded from the snapshot, whose keys are unique by construction.
+
+    ``validate`` refuses (and reports) rows with null or repeated keys.
+    """
     base = read_table(spark, data_dir, "adjustment_base")
     table, _ = KeyedTable.create(
-        spark, f"{folder}/replica", base, ADJUSTMENT_KEYS, "bill_ent_id", BUCKETS
+        spark, f"{folder}/replica", base, ADJUSTMENT_KEYS, "bill_ent_id", BUCKETS, validate=validate
     )
     return table
 
@@ -67,7 +73,7 @@ def load_adjustment_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     the table's ``_rejected`` folder.
     """
     folder = run_folder(spark, "load-adjustment-replica")
-    return _adjustment_replica(spark, data_dir, folder).read()
+    return _adjustment_replica(spark, data_dir, folder, validate=True).read()
 
 
 def _replicate_adjustments(
@@ -211,22 +217,18 @@ def append_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 _BATCH_LOG = T.StructType(
     [
         T.StructField("batch_no", T.IntegerType()),
-        T.StructField("start_offset", T.StringType()),
-        T.StructField("end_offset", T.StringType()),
+        T.StructField("start_offset", T.BinaryType()),
+        T.StructField("end_offset", T.BinaryType()),
         T.StructField("n_rows", T.LongType()),
     ]
 )
 
 
-def _batch_log(spark, feed: ChangeFeed) -> DataFrame:
-    rows = [(b, bytes_to_text(s), bytes_to_text(e), n) for b, s, e, n in feed.batches]
-    return spark.createDataFrame(rows, _BATCH_LOG)
-
-
 def print_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print each micro-batch to the console while replicating; return the batch log."""
     folder = run_folder(spark, "print-batches")
     table = _adjustment_replica(spark, data_dir, folder)
+    log = BatchLog(spark, f"{folder}/batches", _BATCH_LOG)
     feed = ChangeFeed(
         spark,
         _source(spark, data_dir, "adjustment_changes"),
@@ -234,16 +236,19 @@ def print_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         _progress(spark, folder),
         "console",
         "adjustment_changes",
+        log=log,
+    )
+    drain(
+        feed,
+        fan_out(console_sink(), replica_sink(table, ADJUSTMENT_SPEC, f"{folder}/rejected")),
+        f"{folder}/checkpoint",
+    )
+    return log.read().select(
+        "batch_no",
+        offset_to_text("start_offset").alias("start_offset"),
+        offset_to_text("end_offset").alias("end_offset"),
+        "n_rows",
     )
-    printed = console_sink()
-    apply = replica_sink(table, ADJUSTMENT_SPEC, f"{folder}/rejected")
-
-    def sink(batch, batch_id):
-        printed(batch, batch_id)
-        apply(batch, batch_id)
-
-    drain(feed, sink, f"{folder}/checkpoint")
-    return _batch_log(spark, feed)
 
 
 def normalize_source_codes(batch: DataFrame) -> DataFrame:
@@ -407,7 +412,8 @@ def replicate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             seed = spark.createDataFrame([], changes.select(*payload).schema)
         slice_column = (row["partition_by"] or "").strip() or keys[0]
         target, _ = KeyedTable.create(
-            spark, f"{folder}/{row['target_table']}", seed, keys, slice_column, BUCKETS
+            spark, f"{folder}/{row['target_table']}", seed, keys, slice_column, BUCKETS,
+            validate=False,
         )
         spec = ADJUSTMENT_SPEC.with_keys(*keys)
         jobs.append(

@@ -29,7 +29,8 @@ def apply_by_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "adjustment_changes")
     bounds = distinct_key_bounds(changes.select("bill_ent_id"), "bill_ent_id", RANGE_SLICES)
     table, _ = KeyedTable.create(
-        spark, f"{folder}/replica", base, ADJUSTMENT_KEYS, "bill_ent_id", bounds=bounds
+        spark, f"{folder}/replica", base, ADJUSTMENT_KEYS, "bill_ent_id", bounds=bounds,
+        validate=False,
     )
     table.apply(changes, ADJUSTMENT_SPEC)
     return table.read()

@@ -90,25 +90,21 @@ class KeyedTable:
         slice_column: str,
         n_slices: int = 32,
         bounds: list | None = None,
+        validate: bool = True,
     ) -> tuple["KeyedTable", DataFrame]:
         """Create the table from ``rows``; return it and the rows it refused.
 
-        Rows with a null key column, and every row of a key that occurs more
-        than once, are not loaded: they are written to ``<path>/_rejected``
-        with a reason and returned, so nothing is dropped silently.
+        With ``validate``, rows with a null key column and every row of a key
+        that occurs more than once are not loaded: they are written to
+        ``<path>/_rejected`` with a reason and returned, so nothing is dropped
+        silently.  Without it (a seed whose keys are trusted, as a snapshot
+        taken from a keyed source), the rows are loaded as they are, which
+        saves a shuffle of the whole seed.
         """
         keys = tuple(keys)
         if bounds is not None:
             n_slices = len(bounds) + 1
         table = cls(spark, path.rstrip("/"), keys, slice_column, n_slices, bounds, rows.schema)
-        null_key = F.lit(False)
-        for k in keys:
-            null_key = null_key | F.col(k).isNull()
-        copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-        checked = rows.withColumn(
-            "reject_reason",
-            F.when(null_key, F.lit("null key")).when(copies > 1, F.lit("repeated key")),
-        )
         meta = spark.createDataFrame(
             [
                 (
@@ -122,7 +118,20 @@ class KeyedTable:
             _META,
         )
         meta.coalesce(1).write.mode("errorifexists").parquet(f"{table.path}/_table")
-        checked = checked.persist()
+        if not validate:
+            name = table._write_slices(rows, 1)
+            table._publish(1, {s: name for s in range(n_slices)})
+            reason = T.StructField("reject_reason", T.StringType())
+            rejected = spark.createDataFrame([], T.StructType(rows.schema.fields + [reason]))
+            return table, rejected
+        null_key = F.lit(False)
+        for k in keys:
+            null_key = null_key | F.col(k).isNull()
+        copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        checked = rows.withColumn(
+            "reject_reason",
+            F.when(null_key, F.lit("null key")).when(copies > 1, F.lit("repeated key")),
+        ).persist()
         try:
             checked.where(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(
                 f"{table.path}/_rejected"

@@ -1,0 +1,40 @@
+"""A table of delivered batches, one row per batch.
+
+Rows are buffered on the driver only up to ``flush_every`` and then appended
+to a Parquet table with Spark, so a long drain never holds its whole batch
+history in driver memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, flush_every: int = 1000):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.flush_every = flush_every
+        self._buffer: list[tuple] = []
+
+    def add(self, row: tuple) -> None:
+        self._buffer.append(row)
+        if len(self._buffer) >= self.flush_every:
+            self.flush()
+
+    def flush(self) -> None:
+        if self._buffer:
+            self.spark.createDataFrame(self._buffer, self.schema).coalesce(1).write.mode(
+                "append"
+            ).parquet(self.path)
+            self._buffer = []
+
+    def read(self) -> DataFrame:
+        """Every logged row (flushes first)."""
+        self.flush()
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except Exception:
+            return self.spark.createDataFrame([], self.schema)

@@ -23,6 +23,7 @@ and ``drain`` stops the query.
 from __future__ import annotations
 
 import threading
+from collections import deque
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -38,6 +39,7 @@ from ..operators.batching import (
     window_size,
 )
 from ..sinks.progress import ProgressStore
+from .batch_log import BatchLog
 from ..sources.changelog import between
 
 DEFAULT_MAX_EVENTS = 50000
@@ -75,6 +77,8 @@ class ChangeFeed:
     step re-reads the source and sees newly landed rows.  ``sizes``, when
     given, returns the first ``limit`` ``(offset, rows)`` pairs after a
     cursor; a database source uses it to plan batches inside the database.
+    ``log`` records every delivered batch (number, start, end, rows) in a
+    table; ``batches`` keeps only the most recent ``history`` of them.
     """
 
     def __init__(
@@ -86,6 +90,8 @@ class ChangeFeed:
         app_name: str | None = None,
         table_name: str | None = None,
         sizes: Callable[[object, int], list] | None = None,
+        history: int = 10000,
+        log: BatchLog | None = None,
     ):
         self.spark = spark
         self.source = source
@@ -101,7 +107,11 @@ class ChangeFeed:
         self.halted = threading.Event()
         self.draining = False
         self._planned: list[tuple[object, int]] = []
-        self.batches: list[tuple[int, object, object, int]] = []
+        # Recent batches (number, start, end, rows) for monitoring; bounded so
+        # a long-running stream does not grow the driver's memory.
+        self.batches: deque[tuple[int, object, object, int]] = deque(maxlen=history)
+        self.delivered = 0
+        self.log = log
         self._lock = threading.Lock()
 
     def _rows(self) -> DataFrame:
@@ -171,12 +181,15 @@ class ChangeFeed:
                 sink(batch, batch_id)
             finally:
                 batch.unpersist()
-            self.batches.append((len(self.batches) + 1, self.cursor, end, int(n)))
-            if halt_before_commit is not None and halt_before_commit(len(self.batches)):
+            self.delivered += 1
+            self.batches.append((self.delivered, self.cursor, end, int(n)))
+            if halt_before_commit is not None and halt_before_commit(self.delivered):
                 self.halted.set()
                 return False
             if self.progress is not None and self.app_name is not None:
                 self.progress.commit(self.app_name, self.table_name, end)
+            if self.log is not None:
+                self.log.add((self.delivered, self.cursor, end, int(n)))
             self.cursor = end
             return True
 

@@ -67,10 +67,7 @@ def test_bounded_batches_match_greedy_drain(spark, sf, con):
         if cap == 50000:
             got = offset_jobs.bounded_batches(spark, sf).orderBy("batch_no").collect()
         else:
-            plan = offset_jobs.drain_plan(
-                offset_jobs.read_table(spark, sf, "adjustment_changes"), "cdc_start_lsn", cap
-            )
-            got = offset_jobs._batches_frame(spark, plan).orderBy("batch_no").collect()
+            got = offset_jobs.batch_bounds(spark, sf, cap).orderBy("batch_no").collect()
         assert [tuple(r) for r in got] == want
 
 
