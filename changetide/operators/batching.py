@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.offsets import offset_to_text
+from .ranges import global_positions, running_total
 
 
 def first_offset(df: DataFrame, offset: str) -> DataFrame:
@@ -202,3 +203,91 @@ def plan_batches(
 ) -> list[Batch]:
     """All batch bounds of a drain as one list (for small backlogs and tests)."""
     return [b for chunk in iter_batches(sizes, offset, cap, rule, start) for b in chunk]
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an iterative plan into the session's checkpoint folder."""
+    return df.checkpoint(eager=True)
+
+
+def drain_bounds(changes: DataFrame, offset: str, cap: int) -> DataFrame:
+    """Soft-capped drain of a whole change table as a distributed plan.
+
+    Batch 1 is the first transaction alone; every later batch ends at the
+    transaction holding row ``c + cap``, where ``c`` is the running row
+    count at the previous end (or at the last transaction).  So:
+
+    1. per-transaction counts and their running total ``upto`` (a
+       distributed prefix sum);
+    2. ``next`` of every transaction: the transaction whose rows contain
+       ``upto + cap``, found with an equi-join on row buckets (sized from the
+       mean transaction, so a bucket holds a few transactions) and an
+       interval test;
+    3. the chain from the first transaction by pointer doubling: round j
+       adds the nodes 2^j..2^(j+1)-1 steps away and squares the jump table,
+       so a drain of B batches takes about log2(B) rounds of joins, each
+       checkpointed to cut the lineage.
+
+    Nothing is collected but a few scalars.  Returns ``(batch_no,
+    start_offset, end_offset, n_rows)`` with offsets in their own type.
+    """
+    sizes = transaction_sizes(changes.select(offset), offset)
+    n_txn = sizes.count()
+    txn = _checkpointed(
+        running_total(sizes, [offset], F.col("n_rows"), "upto", n=n_txn).select(
+            offset, "n_rows", "upto"
+        )
+    )
+    total, first = txn.agg(F.max("upto"), F.min("upto")).first()
+    if total is None:
+        return txn.select(
+            F.lit(None).cast("int").alias("batch_no"),
+            F.col(offset).alias("start_offset"),
+            F.col(offset).alias("end_offset"),
+            F.col("n_rows").cast("long"),
+        ).where(F.lit(False))
+    bucket = max(1, -(-4 * total // n_txn))
+    x = F.least(F.col("upto") + F.lit(cap), F.lit(total))
+    targets = txn.where(F.col("upto") < total).select(
+        F.col("upto").alias("node"), x.alias("x"), F.floor((x - 1) / bucket).alias("b")
+    )
+    cover = txn.select(
+        F.col("upto").alias("u"),
+        (F.col("upto") - F.col("n_rows")).alias("lo"),
+    ).withColumn(
+        "b",
+        F.explode(F.sequence(F.floor(F.col("lo") / bucket), F.floor((F.col("u") - 1) / bucket))),
+    )
+    jump = _checkpointed(
+        targets.join(cover, "b")
+        .where((F.col("x") > F.col("lo")) & (F.col("x") <= F.col("u")))
+        .select("node", F.col("u").alias("nxt"))
+    )
+    spark = changes.sparkSession
+    reach = spark.createDataFrame([(int(first),)], "node long")
+    while True:
+        step = reach.join(jump, "node").select(F.col("nxt").alias("node"))
+        step = _checkpointed(step)
+        if step.limit(1).count() == 0:
+            break
+        reach = _checkpointed(reach.unionByName(step))
+        a, b = jump.alias("a"), jump.alias("b")
+        jump = _checkpointed(
+            a.join(b, F.col("a.nxt") == F.col("b.node")).select(
+                F.col("a.node").alias("node"), F.col("b.nxt").alias("nxt")
+            )
+        )
+    ends = global_positions(reach, ["node"], "batch_no").join(
+        txn.select(F.col("upto").alias("node"), F.col(offset).alias("end_offset")), "node"
+    )
+    prev = ends.select(
+        (F.col("batch_no") + 1).alias("batch_no"),
+        F.col("node").alias("prev_node"),
+        F.col("end_offset").alias("start_offset"),
+    )
+    return ends.join(prev, "batch_no", "left").select(
+        F.col("batch_no").cast("int").alias("batch_no"),
+        "start_offset",
+        "end_offset",
+        (F.col("node") - F.coalesce(F.col("prev_node"), F.lit(0))).cast("long").alias("n_rows"),
+    )

@@ -37,25 +37,15 @@ def _search(key: Column, bounds: list, lo: int, hi: int) -> Column:
     )
 
 
-def global_positions(
-    df: DataFrame, order_cols: list[str], name: str = "pos", n: int | None = None
-) -> DataFrame:
-    """``df`` plus a 1-based position in the global order of ``order_cols``.
+def _sampled_ranges(df: DataFrame, order_cols: list[str], n: int) -> Column:
+    """Range number of each row, from boundaries picked once from a seeded sample.
 
-    A distributed rank with no single-partition window: boundaries of about
-    ``spark.sql.shuffle.partitions`` ranges are picked once from a seeded
-    sample (its size is bounded by the range count, not by the data), every
-    row gets its range by comparing with those literal boundaries, rows are
-    numbered inside their range, and the sizes of the earlier ranges are
-    added.  The range of a row depends only on its values, so recomputing a
-    lost partition gives the same positions.  Rows equal in ``order_cols``
-    get consecutive positions in an unspecified order, so callers order by
-    columns that identify rows (or their exact copies).
+    The sample is bounded by the number of ranges (about
+    ``spark.sql.shuffle.partitions``), not by the data, and the range of a
+    row depends only on its values, so a recomputed partition agrees.
     """
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if n is None:
-        n = df.count()
     key = F.struct(*[F.col(c) for c in order_cols])
     bounds = []
     if n > 0 and parts > 1:
@@ -75,33 +65,66 @@ def global_positions(
             {picked[i] for i in range(step, len(picked), step)},
             key=lambda t: tuple((v is not None, v) for v in t),
         )
-    if bounds:
-        types = [df.schema[c].dataType for c in order_cols]
-
-        def bound(values):
-            return F.struct(
-                *[F.lit(v).cast(t).alias(c) for v, t, c in zip(values, types, order_cols)]
-            )
-
-        rng = _search(key, [bound(b) for b in bounds], 0, len(bounds))
-    else:
-        rng = F.lit(0)
-    tagged = df.withColumn("__range", rng.cast("int"))
-    w_local = Window.partitionBy("__range").orderBy(*order_cols)
-    local = tagged.withColumn("__local", F.row_number().over(w_local))
-    sizes = tagged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+    if not bounds:
+        return F.lit(0)
+    types = [df.schema[c].dataType for c in order_cols]
+
+    def bound(values):
+        return F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(values, types, order_cols)])
+
+    return _search(key, [bound(b) for b in bounds], 0, len(bounds))
+
+
+def running_total(
+    df: DataFrame,
+    order_cols: list[str],
+    value: Column,
+    name: str,
+    n: int | None = None,
+) -> DataFrame:
+    """``df`` plus the running total of ``value`` in the global order of ``order_cols``.
+
+    A distributed prefix sum with no single-partition window: rows get a
+    sampled range, a window sums inside each range, and the totals of the
+    earlier ranges (one row per range, so a bounded broadcast) are added.
+    Rows equal in ``order_cols`` are summed in an unspecified order, so
+    callers order by columns that identify rows (or their exact copies).
+    """
+    if n is None:
+        n = df.count()
+    tagged = df.withColumn("__range", _sampled_ranges(df, order_cols, n).cast("int")).withColumn(
+        "__value", value
+    )
+    w_local = (
+        Window.partitionBy("__range")
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = tagged.withColumn("__local", F.sum("__value").over(w_local))
+    totals = tagged.groupBy("__range").agg(F.sum("__value").alias("__total"))
     # One row per range: a tiny table, so its window and broadcast are bounded.
     w = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(
-        "__range", F.coalesce(F.sum("__size").over(w), F.lit(0)).alias("__before")
+    starts = totals.select(
+        "__range", F.coalesce(F.sum("__total").over(w), F.lit(0)).alias("__before")
     )
     return (
         local.join(F.broadcast(starts), "__range")
         .withColumn(name, (F.col("__before") + F.col("__local")).cast("long"))
-        .drop("__range", "__local", "__before")
+        .drop("__range", "__local", "__before", "__value")
     )
 
 
+def global_positions(
+    df: DataFrame, order_cols: list[str], name: str = "pos", n: int | None = None
+) -> DataFrame:
+    """``df`` plus a 1-based position in the global order of ``order_cols``.
+
+    The running count of rows, from ``running_total``: no step pulls the
+    rows into one task or onto the driver.
+    """
+    return running_total(df, order_cols, F.lit(1), name, n)
+
+
 def assign_ranges(key: Column, bounds: list) -> Column:
     """Range number (1-based) of ``key`` given the P-1 sorted inner boundaries.
 

@@ -140,16 +140,24 @@ def _log_schema(offset_type) -> T.StructType:
     )
 
 
+# Transactions above which a drain plan is computed distributed rather than
+# cut window by window on the driver.
+DISTRIBUTED_DRAIN_FROM = 1_000_000
+
+
 def drain_log(spark, changes: DataFrame, offset: str, cap: int, folder: str, rule="soft"):
-    """Batch bounds of draining ``changes`` as a capped stream would, as a logged table.
+    """Batch bounds of draining ``changes`` as a capped stream would, as a table.
 
-    Batches are planned window by window from the per-transaction counts
-    (persisted once) and appended to a batch log, so the driver never holds
-    more than one window of them.
+    Up to ``DISTRIBUTED_DRAIN_FROM`` transactions, batches are cut window by
+    window from the per-transaction counts (persisted once) and appended to
+    a batch log, so the driver holds one window at a time.  Beyond that the
+    soft-capped plan is computed as a distributed pointer-doubling plan.
     """
-    log = BatchLog(spark, f"{folder}/batches", _log_schema(changes.schema[offset].dataType))
     sizes = batching.transaction_sizes(changes.select(offset), offset).persist()
     try:
+        if rule == "soft" and sizes.count() > DISTRIBUTED_DRAIN_FROM:
+            return batching.drain_bounds(changes, offset, cap)
+        log = BatchLog(spark, f"{folder}/batches", _log_schema(changes.schema[offset].dataType))
         for chunk in batching.iter_batches(sizes, offset, cap, rule):
             for b in chunk:
                 log.add((b.batch_no, b.start, b.end, int(b.n_rows)))

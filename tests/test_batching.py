@@ -90,3 +90,17 @@ def test_cut_batches_waits_for_a_certain_end_and_respects_rules():
     else:
         raise AssertionError("a hard budget must stall on the 9-row transaction")
     assert cut_batches(sizes[:4], 5, "hard", False, True) == [(2, 4), (4, 5)]
+
+
+def test_distributed_drain_equals_windowed_drain(spark):
+    from changetide.operators.batching import drain_bounds
+
+    sizes = _sizes(3)
+    df = _frame(spark, sizes)
+    for cap in (1, 9, 40, 100_000):
+        want = [(b.batch_no, b.start, b.end, b.n_rows)
+                for b in plan_batches(transaction_sizes(df, "lsn"), "lsn", cap, "soft")]
+        got = [(r.batch_no, r.start_offset, r.end_offset, r.n_rows)
+               for r in drain_bounds(df, "lsn", cap).orderBy("batch_no").collect()]
+        norm = lambda rows: [(a, None if b is None else bytes(b), bytes(c), n) for a, b, c, n in rows]
+        assert norm(got) == norm(want)

@@ -54,4 +54,4 @@ def test_feed_over_a_database_plans_in_the_database(spark, tmp_path):
     assert {(r.k, r.v) for r in table.read().collect()} == want
     assert sum(b[3] for b in feed.batches) == df.count()
     # soft budget: fewer than 25 rows precede the last (4-row) transaction of a batch
-    assert all(b[3] < 25 + 4 for b in feed.batches[1:])
+    assert all(b[3] < 25 + 4 for b in list(feed.batches)[1:])
