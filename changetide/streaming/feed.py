@@ -29,6 +29,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.offsets import offset_to_text
 from ..operators.batching import (
@@ -44,6 +45,8 @@ from ..sources.changelog import between
 
 DEFAULT_MAX_EVENTS = 50000
 DEFAULT_POLL_SECONDS = 60
+# First probe width after a binary cursor, in offset units; it adapts.
+INITIAL_SPAN = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -112,6 +115,8 @@ class ChangeFeed:
         self.batches: deque[tuple[int, object, object, int]] = deque(maxlen=history)
         self.delivered = 0
         self.log = log
+        # Width in offset units of the range a plan probes first.
+        self._span = INITIAL_SPAN
         self._lock = threading.Lock()
 
     def _rows(self) -> DataFrame:
@@ -121,29 +126,61 @@ class ChangeFeed:
         return df.where(F.col(self.spec.offset).isNotNull())
 
     def _plan(self) -> list[tuple[object, int]]:
-        """Ends of the next batches, from one bounded job over transaction sizes.
-
-        One job counts rows per offset after the cursor and returns the first
-        ``window_size(max_events)`` transactions (a bounded top-k); the budget rule then
-        cuts as many whole batches from them as are certain.  A batch whose
-        end might lie past the fetched window waits for the next planning
-        job.  Rows that land later inside a planned range are still read,
-        because batches are read by offset range.
+        """Ends of the next batches, from bounded jobs over transaction sizes.
+
+        A job counts rows per offset in a probe range after the cursor and
+        returns at most ``window_size(max_events)`` transactions (a bounded
+        top-k); the budget rule then cuts every batch that is certain inside
+        them.  For binary offsets the probe range is ``(cursor, cursor +
+        span]``, pushed into the scan, so a plan reads about one batch worth
+        of offsets instead of the whole backlog; the span grows eightfold
+        until a batch is certain, and is remembered (halved when a probe
+        filled the window) for the next plan.  Rows
+        that land later inside a planned range are still read, because
+        batches are read by offset range.
         """
         off = self.spec.offset
         limit = window_size(self.spec.max_events)
         if self.sizes is not None:
             window = self.sizes(self.cursor, limit)
-        else:
-            sizes = transaction_sizes(self._rows().select(off), off)
-            window = plan_window(sizes, off, self.cursor, limit)
+            return self._cut(window, complete=len(window) < limit)
+        rows = self._rows().select(off)
+        binary = isinstance(rows.schema[off].dataType, T.BinaryType)
+        if self.cursor is None and binary:
+            # A fresh stream's first batch is the first transaction alone.
+            first = rows.agg(F.min(off)).first()[0]
+            if first is None:
+                return []
+            return [(bytes(first), rows.where(F.col(off) == F.lit(bytes(first))).count())]
+        if not binary:
+            window = plan_window(transaction_sizes(rows, off), off, self.cursor, limit)
+            return self._cut(window, complete=len(window) < limit)
+        width = len(self.cursor)
+        top = (1 << (8 * width)) - 1
+        start = int.from_bytes(self.cursor, "big")
+        span = self._span
+        while True:
+            hi = min(top, start + span)
+            hi_bytes = hi.to_bytes(width, "big")
+            probe = rows.where(F.col(off) <= F.lit(hi_bytes))
+            window = plan_window(transaction_sizes(probe, off), off, self.cursor, limit)
+            full = len(window) >= limit
+            beyond = hi < top and rows.where(F.col(off) > F.lit(hi_bytes)).limit(1).count() > 0
+            ends = self._cut(window, complete=not full and not beyond)
+            if ends or not (full or beyond):
+                # A probe that filled the window read more than it used.
+                self._span = max(1, span // 2) if full else span
+                return ends
+            span *= 8
+
+    def _cut(self, window: list, complete: bool) -> list[tuple[object, int]]:
         try:
             return cut_batches(
                 window,
                 self.spec.max_events,
                 self.spec.rule,
                 first_alone=self.cursor is None,
-                complete=len(window) < limit,
+                complete=complete,
             )
         except StalledBudget as err:
             raise StalledStream(str(err)) from err
