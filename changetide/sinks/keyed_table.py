@@ -23,7 +23,6 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,26 +197,33 @@ class KeyedTable:
 
     # ----------------------------------------------------------------- reads
     def read(self, slices=None, version: int | None = None) -> DataFrame:
-        """Current rows (or those of ``slices`` only), read with partition pruning."""
+        """Current rows (or those of ``slices`` only) in one scan with partition pruning.
+
+        The data folders a version refers to are read together under one
+        base path; their names and the slice folders become partition
+        columns, so the filter on (folder, slice) prunes whole folders.
+        """
         layout = self._layout(version)
         wanted = set(layout) if slices is None else set(slices)
         by_folder: dict[str, list[int]] = {}
         for s in sorted(wanted):
             if s in layout:
                 by_folder.setdefault(layout[s], []).append(s)
-        out = self.spark.createDataFrame([], self.schema)
-        for folder, ss in sorted(by_folder.items()):
-            try:
-                part = (
-                    self.spark.read.schema(self._data_schema())
-                    .parquet(f"{self.path}/data/{folder}")
-                    .where(F.col(SLICE).isin(ss))
-                    .drop(SLICE)
-                )
-            except AnalysisException:
-                continue
-            out = out.unionByName(part)
-        return out
+        if not by_folder:
+            return self.spark.createDataFrame([], self.schema)
+        schema = T.StructType(
+            list(self._data_schema().fields) + [T.StructField("v", T.StringType())]
+        )
+        base = f"{self.path}/data"
+        rows = (
+            self.spark.read.schema(schema)
+            .option("basePath", base)
+            .parquet(*[f"{base}/{folder}" for folder in sorted(by_folder)])
+        )
+        keep = F.lit(False)
+        for folder, ss in by_folder.items():
+            keep = keep | ((F.col("v") == folder[len("v="):]) & F.col(SLICE).isin(ss))
+        return rows.where(keep).select(*self.schema.fieldNames())
 
     # ---------------------------------------------------------------- writes
     def apply(

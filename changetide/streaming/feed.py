@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from ..functions.offsets import offset_to_text
 from ..operators.batching import (
+    PLAN_AHEAD,
     StalledBudget,
     cut_batches,
     plan_window,
@@ -45,7 +46,7 @@ from ..sources.changelog import between
 
 DEFAULT_MAX_EVENTS = 50000
 DEFAULT_POLL_SECONDS = 60
-# First probe width after a binary cursor, in offset units; it adapts.
+# Fallback first probe width after a binary cursor, in offset units.
 INITIAL_SPAN = 1 << 40
 
 
@@ -115,8 +116,9 @@ class ChangeFeed:
         self.batches: deque[tuple[int, object, object, int]] = deque(maxlen=history)
         self.delivered = 0
         self.log = log
-        # Width in offset units of the range a plan probes first.
-        self._span = INITIAL_SPAN
+        # Width in offset units of the range a plan probes first; estimated
+        # on the first plan and adapted after every plan.
+        self._span: int | None = None
         self._lock = threading.Lock()
 
     def _rows(self) -> DataFrame:
@@ -158,7 +160,10 @@ class ChangeFeed:
         width = len(self.cursor)
         top = (1 << (8 * width)) - 1
         start = int.from_bytes(self.cursor, "big")
+        if self._span is None:
+            self._span = self._estimate_span(rows, off, start, limit)
         span = self._span
+        wanted = self._rows_per_probe()
         while True:
             hi = min(top, start + span)
             hi_bytes = hi.to_bytes(width, "big")
@@ -168,11 +173,31 @@ class ChangeFeed:
             beyond = hi < top and rows.where(F.col(off) > F.lit(hi_bytes)).limit(1).count() > 0
             ends = self._cut(window, complete=not full and not beyond)
             if ends or not (full or beyond):
-                # A probe that filled the window read more than it used.
-                self._span = max(1, span // 2) if full else span
+                # Aim the next probe at about ``wanted`` rows.
+                got = max(1, sum(n for _, n in window))
+                factor = min(8.0, max(0.5, wanted / got)) if not full else 0.5
+                self._span = max(1, int(span * factor))
                 return ends
             span *= 8
 
+    def _estimate_span(self, rows: DataFrame, off: str, start: int, limit: int) -> int:
+        """A first probe width covering about ``_rows_per_probe`` rows, from one pass.
+
+        Run once per feed: the rows after the cursor and their largest
+        offset give the mean offset distance per row.
+        """
+        agg = rows.where(F.col(off) > F.lit(self.cursor)).agg(
+            F.count(F.lit(1)).alias("n"), F.max(off).alias("hi")
+        ).first()
+        if not agg["n"]:
+            return INITIAL_SPAN
+        distance = int.from_bytes(bytes(agg["hi"]), "big") - start
+        return max(1, distance * self._rows_per_probe() // agg["n"])
+
+    def _rows_per_probe(self) -> int:
+        """Rows a probe aims at: two batches, and at least one planning window."""
+        return max(2 * self.spec.max_events, PLAN_AHEAD)
+
     def _cut(self, window: list, complete: bool) -> list[tuple[object, int]]:
         try:
             return cut_batches(
@@ -268,16 +293,19 @@ def await_idle(queries: list, feeds: list[ChangeFeed], timeout: float = 3600.0)
     deadline = time.monotonic() + timeout
     try:
         while True:
-            for q in queries:
+            for q, f in zip(queries, feeds):
                 if not q.isActive:
                     err = q.exception()
                     if err is not None:
                         raise err
+                elif f.idle.is_set() or f.halted.is_set():
+                    # A drained query stops at once instead of ticking idle triggers.
+                    q.stop()
             if all(f.idle.is_set() or f.halted.is_set() for f in feeds):
                 return
             if time.monotonic() > deadline:
                 raise TimeoutError("change feeds did not drain in time")
-            queries[0].awaitTermination(0.2)
+            time.sleep(0.2)
     finally:
         for q in queries:
             if q.isActive:
