@@ -4,7 +4,7 @@ Plain Parquet has no MERGE, so the replica is kept as immutable versions:
 
     <path>/_table/       one row: key columns, slice column, slicing, schema
     <path>/_manifest/    appended rows (version, slice, data folder)
-    <path>/data/v=N-ID/  the slices rewritten by version N (``__slice=K/`` folders);
+    <path>/data/__data=N-ID/  the slices rewritten by version N (``__slice=K/`` folders);
                          ID is unique per write attempt, so a retried write never
                          meets the leftovers of a failed one
 
@@ -33,6 +33,8 @@ from ..operators.ranges import assign_ranges
 from ..spec import ChangeSpec
 
 SLICE = "__slice"
+# Partition column formed by the names of the data folders.
+DATA = "__data"
 
 _META = T.StructType(
     [
@@ -177,7 +179,7 @@ class KeyedTable:
 
     def _write_slices(self, rows: DataFrame, version: int) -> str:
         """Write ``rows`` into a fresh data folder for ``version``; return its name."""
-        name = f"v={version}-{uuid.uuid4().hex[:12]}"
+        name = f"{DATA}={version}-{uuid.uuid4().hex[:12]}"
         (
             rows.withColumn(SLICE, self.slice_of())
             .hint("rebalance", SLICE)
@@ -212,7 +214,7 @@ class KeyedTable:
         if not by_folder:
             return self.spark.createDataFrame([], self.schema)
         schema = T.StructType(
-            list(self._data_schema().fields) + [T.StructField("v", T.StringType())]
+            list(self._data_schema().fields) + [T.StructField(DATA, T.StringType())]
         )
         base = f"{self.path}/data"
         rows = (
@@ -222,7 +224,7 @@ class KeyedTable:
         )
         keep = F.lit(False)
         for folder, ss in by_folder.items():
-            keep = keep | ((F.col("v") == folder[len("v="):]) & F.col(SLICE).isin(ss))
+            keep = keep | ((F.col(DATA) == folder[len(DATA) + 1 :]) & F.col(SLICE).isin(ss))
         return rows.where(keep).select(*self.schema.fieldNames())
 
     # ---------------------------------------------------------------- writes
