@@ -29,6 +29,11 @@ from ..functions.offsets import offset_to_text
 from .ranges import global_positions, running_total
 
 
+# Largest top-k merge (partitions x cap rows) done in one task; beyond it the
+# budget is computed from a distributed running total.
+TOP_K_MERGE_ROWS = 5_000_000
+
+
 def first_offset(df: DataFrame, offset: str) -> DataFrame:
     """One row: the smallest offset (ending a fresh stream's first batch) and its rows.
 
@@ -73,13 +78,18 @@ def next_offset_plan(
     if cap < 1:
         raise ValueError("cap must be positive")
     sizes = transaction_sizes(_window_after(df, offset, start, inclusive), offset)
-    # Every transaction holds at least one row, so only the first `cap`
-    # transactions can end the batch: a bounded top-k.
-    head = sizes.orderBy(offset).limit(cap)
-    w = Window.orderBy(offset).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = head.withColumn("__upto", F.sum("n_rows").over(w)).withColumn(
-        "__before", F.col("__upto") - F.col("n_rows")
-    )
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if parts * cap <= TOP_K_MERGE_ROWS:
+        # Every transaction holds at least one row, so only the first `cap`
+        # transactions can end the batch: a bounded top-k, whose final merge
+        # takes at most `cap` rows from each partition.
+        head = sizes.orderBy(offset).limit(cap)
+        w = Window.orderBy(offset).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = head.withColumn("__upto", F.sum("n_rows").over(w))
+    else:
+        # Too many partitions for one merge task: a distributed running total.
+        running = running_total(sizes, [offset], F.col("n_rows"), "__upto")
+    running = running.withColumn("__before", F.col("__upto") - F.col("n_rows"))
     if rule == "hard":
         ok = running.where(F.col("__upto") <= cap)
     else:

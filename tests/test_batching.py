@@ -104,3 +104,15 @@ def test_distributed_drain_equals_windowed_drain(spark):
                for r in drain_bounds(df, "lsn", cap).orderBy("batch_no").collect()]
         norm = lambda rows: [(a, None if b is None else bytes(b), bytes(c), n) for a, b, c, n in rows]
         assert norm(got) == norm(want)
+
+
+def test_budget_from_running_total_equals_top_k(spark, monkeypatch):
+    import changetide.operators.batching as batching
+
+    sizes = _sizes(4)
+    df = _frame(spark, sizes)
+    start = sorted(sizes)[5].to_bytes(10, "big")
+    cases = [(cap, rule) for cap in (3, 40, 10_000) for rule in ("hard", "soft")]
+    top_k = [next_offset(df, "lsn", start, cap, rule) for cap, rule in cases]
+    monkeypatch.setattr(batching, "TOP_K_MERGE_ROWS", 0)
+    assert [next_offset(df, "lsn", start, cap, rule) for cap, rule in cases] == top_k
