@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.offsets import offset_to_text
-from .ranges import global_positions, running_total
+from .ranges import first_at_or_after, global_positions, running_total
 
 
 # Largest top-k merge (partitions x cap rows) done in one task; beyond it the
@@ -230,9 +230,8 @@ def drain_bounds(changes: DataFrame, offset: str, cap: int) -> DataFrame:
     1. per-transaction counts and their running total ``upto`` (a
        distributed prefix sum);
     2. ``next`` of every transaction: the transaction whose rows contain
-       ``upto + cap``, found with an equi-join on row buckets (sized from the
-       mean transaction, so a bucket holds a few transactions) and an
-       interval test;
+       ``upto + cap``, i.e. the first transaction end at or after it, found
+       by one sorted pass (an as-of lookup that compares no pairs);
     3. the chain from the first transaction by pointer doubling: round j
        adds the nodes 2^j..2^(j+1)-1 steps away and squares the jump table,
        so a drain of B batches takes about log2(B) rounds of joins, each
@@ -256,22 +255,17 @@ def drain_bounds(changes: DataFrame, offset: str, cap: int) -> DataFrame:
             F.col(offset).alias("end_offset"),
             F.col("n_rows").cast("long"),
         ).where(F.lit(False))
-    bucket = max(1, -(-4 * total // n_txn))
     x = F.least(F.col("upto") + F.lit(cap), F.lit(total))
-    targets = txn.where(F.col("upto") < total).select(
-        F.col("upto").alias("node"), x.alias("x"), F.floor((x - 1) / bucket).alias("b")
-    )
-    cover = txn.select(
-        F.col("upto").alias("u"),
-        (F.col("upto") - F.col("n_rows")).alias("lo"),
-    ).withColumn(
-        "b",
-        F.explode(F.sequence(F.floor(F.col("lo") / bucket), F.floor((F.col("u") - 1) / bucket))),
-    )
+    targets = txn.where(F.col("upto") < total).select(F.col("upto").alias("node"), x.alias("x"))
+    # The transaction holding row x is the first transaction end at or after x.
     jump = _checkpointed(
-        targets.join(cover, "b")
-        .where((F.col("x") > F.col("lo")) & (F.col("x") <= F.col("u")))
-        .select("node", F.col("u").alias("nxt"))
+        first_at_or_after(
+            targets,
+            txn.select(F.col("upto").alias("x"), F.col("upto").alias("end")),
+            "x",
+            "end",
+            "nxt",
+        ).select("node", "nxt")
     )
     spark = changes.sparkSession
     reach = spark.createDataFrame([(int(first),)], "node long")

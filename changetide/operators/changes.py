@@ -100,26 +100,27 @@ def surviving_upserts(df: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 
 def op_counts(df: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """One row of counts per operation code and cancelled upserts."""
-    op = F.col(spec.operation)
-    flagged = df.join(
-        _last_delete(df, spec), list(spec.keys), "left"
-    )
-    pos = [spec.offset] + ([spec.sequence] if spec.sequence else [])
-    cancelled = (
-        op.isin(*spec.upsert_ops)
-        & F.col("__last_delete").isNotNull()
-        & (F.struct(*[F.col(c) for c in pos]) < F.col("__last_delete"))
+    """One row of counts per operation code and cancelled upserts.
+
+    The change rows need no shuffle for their counts; only the upserts are
+    joined with the newest delete of their key.  Both feed one aggregate
+    through a union, so the result is a single row without a cross join.
+    """
+    op = F.col("__op")
+    rows = df.select(F.col(spec.operation).alias("__op"), F.lit(False).alias("__cancel"))
+    cancelled = upserts_before_delete(df, spec).select(
+        F.lit(None).cast("int").alias("__op"), F.lit(True).alias("__cancel")
     )
+    row = ~F.col("__cancel")
     known = (1, 2, 3, 4)
-    return flagged.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(op == 1).alias("n_deletes"),
-        F.count_if(op == 2).alias("n_inserts"),
-        F.count_if(op == 3).alias("n_before"),
-        F.count_if(op == 4).alias("n_after"),
-        F.count_if(op.isNull() | ~op.isin(*known)).alias("n_other"),
-        F.count_if(cancelled).alias("n_cancelled"),
+    return rows.unionByName(cancelled).agg(
+        F.count_if(row).alias("n_rows"),
+        F.count_if(row & (op == 1)).alias("n_deletes"),
+        F.count_if(row & (op == 2)).alias("n_inserts"),
+        F.count_if(row & (op == 3)).alias("n_before"),
+        F.count_if(row & (op == 4)).alias("n_after"),
+        F.count_if(row & (op.isNull() | ~op.isin(*known))).alias("n_other"),
+        F.count_if(F.col("__cancel")).alias("n_cancelled"),
     )
 
 

@@ -114,6 +114,58 @@ def running_total(
     )
 
 
+def first_at_or_after(
+    queries: DataFrame, points: DataFrame, pos: str, value: str, name: str
+) -> DataFrame:
+    """For each query row, ``value`` of the first point at or after its ``pos``.
+
+    An as-of lookup without comparing pairs: queries and points are sorted
+    together by position (points after queries on ties), cut into sampled
+    ranges, and a forward window inside each range finds the next point;
+    a query with no point left in its range takes the first point of the
+    next range that has one, from a table with one row per range (bounded,
+    so its broadcast is too).  ``points`` has columns ``pos`` and ``value``.
+    """
+    events = queries.withColumn("__kind", F.lit(0)).withColumn(
+        "__point", F.lit(None).cast(points.schema[value].dataType)
+    ).unionByName(
+        points.select(F.col(pos), F.col(value).alias("__point")).withColumn("__kind", F.lit(1)),
+        allowMissingColumns=True,
+    )
+    n = events.count()
+    ranged = events.withColumn(
+        "__range", _sampled_ranges(events, [pos, "__kind"], n).cast("int")
+    )
+    ahead = (
+        Window.partitionBy("__range")
+        .orderBy(pos, "__kind")
+        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    local = ranged.withColumn("__next", F.first("__point", ignorenulls=True).over(ahead))
+    # One row per range: the first point of each range, and for each range
+    # the first point of any later range (a window over the tiny table).
+    own = ranged.where(F.col("__kind") == 1).groupBy("__range").agg(
+        F.min(F.struct(pos, "__point"))["__point"].alias("__own")
+    )
+    carry = (
+        ranged.select("__range")
+        .distinct()
+        .join(own, "__range", "left")
+        .select(
+            "__range",
+            F.first("__own", ignorenulls=True)
+            .over(Window.orderBy("__range").rowsBetween(1, Window.unboundedFollowing))
+            .alias("__carry"),
+        )
+    )
+    return (
+        local.where(F.col("__kind") == 0)
+        .join(F.broadcast(carry), "__range", "left")
+        .withColumn(name, F.coalesce("__next", "__carry"))
+        .drop("__kind", "__point", "__range", "__next", "__carry")
+    )
+
+
 def global_positions(
     df: DataFrame, order_cols: list[str], name: str = "pos", n: int | None = None
 ) -> DataFrame:

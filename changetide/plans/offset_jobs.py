@@ -384,7 +384,7 @@ def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in CHANGE_TABLES:
         sizes = batching.transaction_sizes(_changes(spark, data_dir, name), LSN)
         mine = progress.where(F.col("table_name") == name)
-        newest = sizes.agg(F.max(LSN).alias("__newest"))
+        newest = sizes.agg(F.max(LSN)).first()[0]
         pending = (
             sizes.join(
                 broadcast_if_small(mine.select("app_name", "table_name", "__o"), 10000),
@@ -396,12 +396,11 @@ def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(
             mine.select("app_name", "table_name")
             .join(pending, ["app_name", "table_name"], "left")
-            .crossJoin(newest)
             .select(
                 "app_name",
                 "table_name",
                 F.coalesce("pending_rows", F.lit(0)).cast("long").alias("pending_rows"),
-                offset_to_text("__newest").alias("newest_offset"),
+                offset_to_text(F.lit(newest).cast("binary")).alias("newest_offset"),
             )
         )
     other = progress.where(~F.col("table_name").isin(*CHANGE_TABLES)).select(

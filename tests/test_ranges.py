@@ -72,3 +72,16 @@ def test_explicit_ranges_count_inclusive_bounds(spark):
     df = spark.createDataFrame([(0,), (4,), (5,), (10,), (None,)], "k long")
     r = explicit_range_counts(df, "k", [(0, 4), (5, 5), (20, 30)]).orderBy("range_no").collect()
     assert [x.n_rows for x in r] == [2, 1, 0]
+
+
+def test_first_at_or_after_matches_brute_force(spark):
+    from changetide.operators.ranges import first_at_or_after
+
+    rng = random.Random(11)
+    points = sorted(set(rng.sample(range(0, 5000), 300)))
+    queries = [rng.randrange(0, 5200) for _ in range(400)] + points[:20]
+    q = spark.createDataFrame([(i, x) for i, x in enumerate(queries)], "id long, x long")
+    p = spark.createDataFrame([(x, x * 10) for x in points], "x long, v long")
+    got = {r.id: r.nxt for r in first_at_or_after(q, p, "x", "v", "nxt").collect()}
+    want = {i: next((pt * 10 for pt in points if pt >= x), None) for i, x in enumerate(queries)}
+    assert got == want
