@@ -115,21 +115,26 @@ def running_total(
 
 
 def first_at_or_after(
-    queries: DataFrame, points: DataFrame, pos: str, value: str, name: str
+    queries: DataFrame, points: DataFrame, pos: str, value: str, name: str, strict: bool = False
 ) -> DataFrame:
     """For each query row, ``value`` of the first point at or after its ``pos``.
 
-    An as-of lookup without comparing pairs: queries and points are sorted
-    together by position (points after queries on ties), cut into sampled
+    With ``strict`` the point must lie strictly after.  An as-of lookup
+    without comparing pairs: queries and points are sorted together by
+    position (on ties points come after queries, or before with
+    ``strict``), cut into sampled
     ranges, and a forward window inside each range finds the next point;
     a query with no point left in its range takes the first point of the
     next range that has one, from a table with one row per range (bounded,
     so its broadcast is too).  ``points`` has columns ``pos`` and ``value``.
     """
-    events = queries.withColumn("__kind", F.lit(0)).withColumn(
+    query_kind, point_kind = (1, 0) if strict else (0, 1)
+    events = queries.withColumn("__kind", F.lit(query_kind)).withColumn(
         "__point", F.lit(None).cast(points.schema[value].dataType)
     ).unionByName(
-        points.select(F.col(pos), F.col(value).alias("__point")).withColumn("__kind", F.lit(1)),
+        points.select(F.col(pos), F.col(value).alias("__point")).withColumn(
+            "__kind", F.lit(point_kind)
+        ),
         allowMissingColumns=True,
     )
     n = events.count()
@@ -144,7 +149,7 @@ def first_at_or_after(
     local = ranged.withColumn("__next", F.first("__point", ignorenulls=True).over(ahead))
     # One row per range: the first point of each range, and for each range
     # the first point of any later range (a window over the tiny table).
-    own = ranged.where(F.col("__kind") == 1).groupBy("__range").agg(
+    own = ranged.where(F.col("__kind") == point_kind).groupBy("__range").agg(
         F.min(F.struct(pos, "__point"))["__point"].alias("__own")
     )
     carry = (
@@ -159,7 +164,7 @@ def first_at_or_after(
         )
     )
     return (
-        local.where(F.col("__kind") == 0)
+        local.where(F.col("__kind") == query_kind)
         .join(F.broadcast(carry), "__range", "left")
         .withColumn(name, F.coalesce("__next", "__carry"))
         .drop("__kind", "__point", "__range", "__next", "__carry")

@@ -19,7 +19,7 @@ from ..functions.offsets import (
     text_to_offset,
 )
 from ..operators import batching
-from ..operators.sizing import broadcast_if_small
+from ..operators.ranges import first_at_or_after, running_total
 from ..sinks.storage import run_folder
 from ..sources.changelog import between, read_after_progress, stored_offset, with_offset_metadata
 from ..sources.tables import read_table
@@ -28,6 +28,9 @@ from ..streaming.feed import ChangeFeed, SourceSpec, drain
 
 LSN = "cdc_start_lsn"
 
+# Largest side broadcast into a theta join (comparisons per row of the other side).
+THETA_JOIN_ROWS = 64
+
 # Default row budget of a micro-batch.
 DEFAULT_MAX_EVENTS = 50000
 
@@ -373,33 +376,50 @@ CHANGE_TABLES = ("adjustment_changes", "cust_changes")
 def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored progress row, rows still waiting after its offset and the newest offset.
 
-    Change rows are counted per offset first; the progress rows (one per
-    replication job, size-checked before broadcasting) are then matched to
-    the offsets after them.
+    Rows are counted per offset.  A few progress rows (a checked bound) meet
+    the per-offset counts in a broadcast join; beyond that bound each
+    progress row finds the first transaction after its stored offset with
+    an as-of lookup over running totals, which compares no pairs.
     """
     progress = read_table(spark, data_dir, "cdc_progress").withColumn(
         "__o", text_to_offset("last_offset")
     )
     parts = []
     for name in CHANGE_TABLES:
-        sizes = batching.transaction_sizes(_changes(spark, data_dir, name), LSN)
+        changes = _changes(spark, data_dir, name)
+        total, newest = changes.agg(F.count(F.lit(1)), F.max(LSN)).first()
         mine = progress.where(F.col("table_name") == name)
-        newest = sizes.agg(F.max(LSN)).first()[0]
-        pending = (
-            sizes.join(
-                broadcast_if_small(mine.select("app_name", "table_name", "__o"), 10000),
-                F.col("__o").isNull() | (F.col(LSN) > F.col("__o")),
+        stored = mine.where(F.col("__o").isNotNull()).select(
+            "app_name", "table_name", F.col("__o").alias("__stored")
+        )
+        sizes = batching.transaction_sizes(changes, LSN)
+        if stored.limit(THETA_JOIN_ROWS + 1).count() <= THETA_JOIN_ROWS:
+            # Few progress rows (checked): each transaction meets them in a
+            # broadcast join, at most THETA_JOIN_ROWS comparisons per row.
+            after = (
+                sizes.join(F.broadcast(stored), F.col(LSN) > F.col("__stored"))
+                .groupBy("app_name", "table_name")
+                .agg(F.sum("n_rows").alias("__after"))
+                .select("app_name", "table_name", (F.lit(total) - F.col("__after")).alias("__done"))
             )
-            .groupBy("app_name", "table_name")
-            .agg(F.sum("n_rows").alias("pending_rows"))
+        else:
+            txn = running_total(sizes, [LSN], F.col("n_rows"), "upto")
+            after = first_at_or_after(
+                stored.withColumnRenamed("__stored", LSN),
+                txn.select(LSN, (F.col("upto") - F.col("n_rows")).alias("__done")),
+                LSN,
+                "__done",
+                "__done",
+                strict=True,
+            ).select("app_name", "table_name", "__done")
+        pending = F.when(F.col("__o").isNull(), F.lit(total)).otherwise(
+            F.lit(total) - F.coalesce(F.col("__done"), F.lit(total))
         )
         parts.append(
-            mine.select("app_name", "table_name")
-            .join(pending, ["app_name", "table_name"], "left")
-            .select(
+            mine.join(after, ["app_name", "table_name"], "left").select(
                 "app_name",
                 "table_name",
-                F.coalesce("pending_rows", F.lit(0)).cast("long").alias("pending_rows"),
+                pending.cast("long").alias("pending_rows"),
                 offset_to_text(F.lit(newest).cast("binary")).alias("newest_offset"),
             )
         )
@@ -448,27 +468,30 @@ MARKER_CLIENT = 990
 def await_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each marker row, the soft-capped batch that first delivers it.
 
-    The batch bounds come from the logged drain plan; each marker row is
-    matched to the batch whose offset range holds it.  Markers are few and
-    size-checked before they are broadcast against the bounds.
+    The batch bounds come from the logged drain plan; each marker row finds
+    the first batch end at or after its offset with an as-of lookup.
     """
     changes = _changes(spark, data_dir)
-    bounds = drain_log(
+    ends = drain_log(
         spark, changes, LSN, DEFAULT_MAX_EVENTS, run_folder(spark, "await-markers")
-    ).select("batch_no", F.col("start_offset").alias("__lo"), F.col("end_offset").alias("__hi"))
+    ).select(F.col("end_offset").alias(LSN), "batch_no")
     markers = changes.where(
         (F.col("cdc_operation") == 2)
         & (F.col("bill_ent_id") == MARKER_ENTITY)
         & (F.col("client_id") == MARKER_CLIENT)
     ).select("adj_id", LSN)
-    found = bounds.join(
-        broadcast_if_small(markers, 100000),
-        (F.col("__lo").isNull() | (F.col(LSN) > F.col("__lo"))) & (F.col(LSN) <= F.col("__hi")),
-    )
-    first = found.groupBy("adj_id").agg(F.min(F.struct("batch_no", LSN)).alias("m"))
+    # A marker's batch is the first batch whose end is at or after its offset.
+    if markers.limit(THETA_JOIN_ROWS + 1).count() <= THETA_JOIN_ROWS:
+        # Few markers (checked): a broadcast join against the batch ends.
+        found = ends.join(F.broadcast(markers.withColumnRenamed(LSN, "__m")), F.col(LSN) >= F.col("__m"))
+        found = found.groupBy("adj_id", "__m").agg(F.min("batch_no").alias("__batch"))
+        found = found.withColumnRenamed("__m", LSN)
+    else:
+        found = first_at_or_after(markers, ends, LSN, "batch_no", "__batch")
+    first = found.groupBy("adj_id").agg(F.min(F.struct("__batch", LSN)).alias("m"))
     return first.select(
         "adj_id",
-        F.col("m.batch_no").cast("int").alias("batch_no"),
+        F.col("m.__batch").cast("int").alias("batch_no"),
         offset_to_text(F.col("m")[LSN]).alias("marker_offset"),
     )
 
