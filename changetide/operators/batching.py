@@ -37,13 +37,18 @@ TOP_K_MERGE_ROWS = 5_000_000
 def first_offset(df: DataFrame, offset: str) -> DataFrame:
     """One row: the smallest offset (ending a fresh stream's first batch) and its rows.
 
-    On an empty table the offset is null and the count 0.
+    The minimum is one aggregate; its rows are counted through a join with
+    that single row, broadcast, so no per-offset grouping is shuffled.  On
+    an empty table the offset is null and the count 0.
     """
-    first = df.agg(F.min(offset).alias("__first"))
-    counts = df.groupBy(offset).agg(F.count(F.lit(1)).alias("__n"))
-    return first.join(counts, first["__first"] == counts[offset], "left").select(
-        F.col("__first").alias("first_offset"),
-        F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("n_rows"),
+    first = df.agg(F.min(offset).alias("first_offset"))
+    at_first = (
+        df.join(F.broadcast(first), F.col(offset) == F.col("first_offset"))
+        .groupBy("first_offset")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    return first.join(at_first, "first_offset", "left").select(
+        "first_offset", F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("n_rows")
     )
 
 
