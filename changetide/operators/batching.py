@@ -11,11 +11,16 @@ soft  -- the largest offset whose rank (1 + rows strictly between ``start``
          and it) is within the cap.  The last transaction is taken whole, so
          a batch may overshoot, but the stream always advances.
 
-Both only look at the first ``cap`` rows after ``start``: the cap bounds the
-candidate offsets, so the budget is found by a top-k over the per-transaction
-counts (map-side partial aggregation and a per-task top-k) followed by a
-running sum over at most ``cap`` transactions.  Only one offset and one count
-reach the driver.
+Both only look at the first ``cap`` transactions after ``start``, because
+each holds at least one row: the budget is a top-k over the per-transaction
+counts (map-side partial aggregation, a per-task top-k) followed by a running
+sum over at most ``cap`` rows, or, when partitions x cap would make the final
+merge too large for one task, a distributed running total.  Only one offset
+and one count reach the driver.
+
+Draining a whole table is a chain of such steps.  ``iter_batches`` cuts it
+window by window (one bounded job per window); ``drain_bounds`` computes the
+whole chain as a distributed plan for large backlogs.
 """
 
 from __future__ import annotations
