@@ -1,0 +1 @@
+"""Column expressions over commit offsets: text forms, parsing, increments."""

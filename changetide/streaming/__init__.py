@@ -1,0 +1 @@
+"""Change feeds on Structured Streaming, batch sinks, batch logs, replication and marker waits."""
