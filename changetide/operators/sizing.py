@@ -1,9 +1,9 @@
 """Size checks that guard broadcasts.
 
 A broadcast ships one side of a join to every task, so it is only safe when
-that side has a proven bound.  ``broadcast_if_small`` measures the bound
-(counting at most ``max_rows + 1`` rows) and otherwise leaves the join to the
-planner, which then shuffles both sides.
+that side has a proven bound.  ``at_most`` measures the bound by counting at
+most ``max_rows + 1`` rows; callers broadcast only when it holds and take a
+plan without a broadcast otherwise.
 """
 
 from __future__ import annotations
@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if at_most(df, max_rows) else df

@@ -20,6 +20,7 @@ from ..functions.offsets import (
 )
 from ..operators import batching
 from ..operators.ranges import first_at_or_after, running_total
+from ..operators.sizing import at_most
 from ..sinks.storage import run_folder
 from ..sources.changelog import between, read_after_progress, stored_offset, with_offset_metadata
 from ..sources.tables import read_table
@@ -393,7 +394,7 @@ def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
             "app_name", "table_name", F.col("__o").alias("__stored")
         )
         sizes = batching.transaction_sizes(changes, LSN)
-        if stored.limit(THETA_JOIN_ROWS + 1).count() <= THETA_JOIN_ROWS:
+        if at_most(stored, THETA_JOIN_ROWS):
             # Few progress rows (checked): each transaction meets them in a
             # broadcast join, at most THETA_JOIN_ROWS comparisons per row.
             after = (
@@ -481,7 +482,7 @@ def await_markers(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("client_id") == MARKER_CLIENT)
     ).select("adj_id", LSN)
     # A marker's batch is the first batch whose end is at or after its offset.
-    if markers.limit(THETA_JOIN_ROWS + 1).count() <= THETA_JOIN_ROWS:
+    if at_most(markers, THETA_JOIN_ROWS):
         # Few markers (checked): a broadcast join against the batch ends.
         found = ends.join(F.broadcast(markers.withColumnRenamed(LSN, "__m")), F.col(LSN) >= F.col("__m"))
         found = found.groupBy("adj_id", "__m").agg(F.min("batch_no").alias("__batch"))
