@@ -1,36 +1,36 @@
 """Where jobs keep their tables, checkpoints and progress.
 
-Everything a replication job writes lives under one folder per run, taken
-from the cluster's shared checkpoint folder (``spark.checkpoint.dir``), so
-that a restarted driver or a replacement executor sees the same files.  Only
-a local session with no such setting falls back to a fresh temporary folder,
-which is what tests use.
+Everything a job writes lives under one folder per run, taken from the
+cluster's shared checkpoint folder (``spark.checkpoint.dir``), so that a
+restarted driver or a replacement executor sees the same files.  A session
+without that setting uses its warehouse folder, which Spark shares as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job state: ``spark.checkpoint.dir`` of the session."""
+    """The session's shared folder: its checkpoint folder, or else its warehouse folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="changetide-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError(
-        "set spark.checkpoint.dir to a folder every executor and the driver can reach"
-    )
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a shared folder and read back, which cuts its lineage.
+
+    Later steps read the files, so a lost executor costs no recomputation of
+    what came before.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
