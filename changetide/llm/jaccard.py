@@ -51,6 +51,19 @@ def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+#: A set in a packet of shingles (0: several sets), and how many of the shingles are its own.
+_OWNER = np.dtype([("node", "<i8"), ("tokens", "<i4")])
+
+
+def _packet(tokens: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> tuple[bytes, bytes]:
+    """Shingles by owner, 5 bytes each, and the table of their owners."""
+    order = np.argsort(owners, kind="stable")
+    own, sizes = np.unique(owners, return_counts=True)
+    table = np.zeros(len(own), _OWNER)
+    table["node"], table["tokens"] = np.where(own < 0, 0, nodes[own]) if len(own) else 0, sizes
+    return tokens[order].view(np.uint8).reshape(-1, 8)[:, :5].tobytes(), table.tobytes()
+
+
 def _dealt(docs: DataFrame, buckets: int) -> DataFrame:
     """Shingles of all documents dealt to buckets, 5 bytes each, beside a row per document.
 
@@ -61,7 +74,7 @@ def _dealt(docs: DataFrame, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for part in slices(texts, 16 << 20):
+            for part in slices(texts, 8 << 20):
                 sets = [s for own in slices(texts[part], 1 << 20) for s in shingle_sets(texts[part][own])]
                 nodes = np.array([_node(s) if len(s) else 0 for s in sets], np.int64)
                 _, first = np.unique(nodes, return_index=True)
@@ -88,16 +101,18 @@ def _dealt(docs: DataFrame, buckets: int) -> DataFrame:
                         "owners": pa.nulls(size, pa.binary()),
                     }
                 )
-                tokens, owners = tokens[begins], np.where(many, 0, nodes[first][owners[begins]])
+                tokens, owners = tokens[begins], np.where(many, -1, owners[begins])
                 edges = np.searchsorted(tokens, [np.uint64(i * 2**64 // buckets) for i in range(buckets)])
-                pieces = list(zip(edges, np.append(edges[1:], len(tokens))))
-                low = tokens.view(np.uint8).reshape(-1, 8)[:, :5] if len(tokens) else tokens
+                packets = [
+                    _packet(tokens[a:b], owners[a:b], nodes[first])
+                    for a, b in zip(edges, np.append(edges[1:], len(tokens)))
+                ]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "bucket": pa.array(np.arange(buckets), pa.int32()),
                         **{k: pa.nulls(buckets, pa.int64()) for k in ("doc_id", "node", "size", "shared")},
-                        "tokens": pa.array([low[a:b].tobytes() for a, b in pieces], pa.binary()),
-                        "owners": pa.array([owners[a:b].tobytes() for a, b in pieces], pa.binary()),
+                        "tokens": pa.array([p[0] for p in packets], pa.binary()),
+                        "owners": pa.array([p[1] for p in packets], pa.binary()),
                     }
                 )
 
@@ -112,7 +127,8 @@ def _counted(rows: pa.Table) -> pa.Table:
     tokens = np.zeros((len(data), 8), np.uint8)
     tokens[:, :5] = data
     tokens = tokens.view(np.int64).ravel()
-    owners = np.frombuffer(b"".join(packed["owners"].to_pylist()), np.int64)
+    table = np.frombuffer(b"".join(packed["owners"].to_pylist()), _OWNER)
+    owners = np.repeat(table["node"], table["tokens"])
     order = np.lexsort((owners, tokens))
     tokens, owners = tokens[order], owners[order]
     begins = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])[: len(tokens)])

@@ -74,7 +74,7 @@ def _stretches(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), [t or b"" for t in batch.column(1).to_pylist()]
-            for part in slices(texts, 16 << 20):
+            for part in slices(texts, 8 << 20):
                 found = []
                 for own in slices(texts[part], 1 << 20):
                     some = texts[part][own]
