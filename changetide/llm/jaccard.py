@@ -25,14 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetide.llm.graph import components, forest
+from changetide.llm.graph import components
 from changetide.llm.shingles import mixed, shingle_sets
-from changetide.llm.texts import map_texts, slices
+from changetide.llm.texts import map_texts, slices, text_slices
 from changetide.sinks.storage import materialised
 
 #: Sets in a block of a tile.
 BLOCK = 2048
-_BITS = 2048
+_BITS = 4096
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -73,9 +73,8 @@ def _dealt(docs: DataFrame, buckets: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in slices(texts, 8 << 20):
-                sets = [s for own in slices(texts[part], 1 << 20) for s in shingle_sets(texts[part][own])]
+            for part, texts in text_slices(batch.column(1), 8 << 20):
+                sets = [s for own in slices(texts, 1 << 20) for s in shingle_sets(texts[own])]
                 nodes = np.array([_node(s) if len(s) else 0 for s in sets], np.int64)
                 _, first = np.unique(nodes, return_index=True)
                 first = first[nodes[first] != 0]
@@ -120,34 +119,65 @@ def _dealt(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
-def _counted(rows: pa.Table) -> pa.Table:
-    """The documents of a bucket, and for each set the shingles it shares there."""
-    packed = rows.filter(rows["tokens"].is_valid())
-    data = np.frombuffer(b"".join(packed["tokens"].to_pylist()), np.uint8).reshape(-1, 5)
-    tokens = np.zeros((len(data), 8), np.uint8)
-    tokens[:, :5] = data
-    tokens = tokens.view(np.int64).ravel()
-    table = np.frombuffer(b"".join(packed["owners"].to_pylist()), _OWNER)
-    owners = np.repeat(table["node"], table["tokens"])
-    order = np.lexsort((owners, tokens))
-    tokens, owners = tokens[order], owners[order]
-    begins = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])[: len(tokens)])
-    ends = np.append(begins[1:], len(tokens))
-    several = np.repeat((owners[begins] != owners[ends - 1]) if len(tokens) else begins, ends - begins)
-    nodes, shared = np.unique(owners[several.astype(bool) & (owners != 0)], return_counts=True)
+def _counted(parts: int):
+    """The documents of a bucket, and how many shingles each set shares there, packed by part."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        packed = rows.filter(rows["tokens"].is_valid())
+        data = np.frombuffer(b"".join(packed["tokens"].to_pylist()), np.uint8).reshape(-1, 5)
+        tokens = np.zeros((len(data), 8), np.uint8)
+        tokens[:, :5] = data
+        tokens = tokens.view(np.int64).ravel()
+        table = np.frombuffer(b"".join(packed["owners"].to_pylist()), _OWNER)
+        owners = np.repeat(table["node"], table["tokens"])
+        order = np.lexsort((owners, tokens))
+        tokens, owners = tokens[order], owners[order]
+        begins = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])[: len(tokens)])
+        ends = np.append(begins[1:], len(tokens))[: len(begins)]
+        # a shingle that came for several sets at once has owner 0 and is shared by any other
+        several = owners[begins] != owners[ends - 1]
+        mine = np.repeat(several, ends - begins) & (owners != 0)
+        nodes, shared = np.unique(owners[mine], return_counts=True)
+        counts = np.zeros(len(nodes), _OWNER)
+        counts["node"], counts["tokens"] = nodes, shared
+        order = np.argsort(nodes % parts, kind="stable")
+        own, starts = np.unique(nodes[order] % parts, return_index=True)
+        pieces = [x.tobytes() for x in np.split(counts[order], starts[1:])] if len(own) else []
+        none = pa.nulls(len(own), pa.int64())
+        found = pa.table([pa.array(own, pa.int32()), none, none, none, none, pa.array(pieces, pa.binary())], _COUNTED)
+        docs = rows.filter(rows["size"].is_valid())
+        docs = pa.table([docs[c] for c in ("bucket", "doc_id", "node", "size", "shared", "tokens")], _COUNTED)
+        return pa.concat_tables([docs, found])
+
+    return run
+
+
+_COUNTED = ["part", "doc_id", "node", "size", "shared", "counts"]
+
+
+def _summed(rows: pa.Table) -> pa.Table:
+    """The documents of a part, and for each set all shingles it shares."""
+    counts = np.frombuffer(b"".join(x for x in rows["counts"].to_pylist() if x), _OWNER)
+    nodes, place = np.unique(counts["node"], return_inverse=True)
+    shared = np.bincount(place, counts["tokens"], len(nodes)).astype(np.int64)
     none = pa.nulls(len(nodes), pa.int64())
-    found = pa.table({"doc_id": none, "node": pa.array(nodes), "size": none, "shared": pa.array(shared)})
-    return pa.concat_tables([rows.filter(rows["size"].is_valid()).select(found.column_names), found])
+    found = pa.table([none, pa.array(nodes), none, pa.array(shared)], _COUNTED[1:5])
+    return pa.concat_tables([rows.filter(rows["size"].is_valid()).select(_COUNTED[1:5]), found])
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """node and packed shingles of every document."""
+    """node, size, bitmap signature and packed shingles of every document."""
 
     def run(rows, texts):
         sets = shingle_sets(texts)
-        return {"node": [_node(s) if len(s) else None for s in sets], "shingles": [s.tobytes() for s in sets]}
+        return {
+            "node": [_node(s) if len(s) else None for s in sets],
+            "size": [len(s) for s in sets],
+            "signature": [x.tobytes() for x in _signatures(sets)],
+            "shingles": [s.tobytes() for s in sets],
+        }
 
-    return map_texts(docs, [], run, "node long, shingles binary")
+    return map_texts(docs, [], run, "node long, size long, signature binary, shingles binary")
 
 
 def _first_shingles(percent: int):
@@ -163,7 +193,7 @@ def _first_shingles(percent: int):
 
 
 def _compared(percent: int):
-    """Links among rows (node, shingles, head, head_shingles)."""
+    """Links among rows (a, its shingles, b, its shingles)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,38 +211,40 @@ def _compared(percent: int):
     return run
 
 
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough."""
+    own = sets.select(F.col("node").alias("a"), F.col("shingles").alias("own"))
+    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
+    joined = pairs.join(own, "a").join(other, "b").select("a", "own", "b", "other")
+    return joined.mapInArrow(_compared(percent), "a long, b long")
+
+
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     """A bitmap for every set in which each shingle sets the bit of its hash."""
     bits = np.zeros((len(sets), _BITS), bool)
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    bits[rows, np.concatenate(sets) % np.uint64(_BITS)] = True
+    bits[rows, np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(_BITS)] = True
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def block_links(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between two blocks (node, root, shingles) that join different roots.
+def block_candidates(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs of two blocks (node, root, size, signature) with different roots that may be links.
 
-    Once a link joins two roots, their other pairs need no comparison.
+    Bits that only one signature has stand for shingles that only its set has,
+    which bounds the overlap from above.
     """
-    if left.empty or right.empty:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    own = [np.frombuffer(s, np.uint64) for s in left["shingles"]]
-    other = [np.frombuffer(s, np.uint64) for s in right["shingles"]]
-    bits, roots = _signatures(other), right["root"].to_numpy().copy()
-    sizes, found = np.array([len(s) for s in other]), []
-    own_roots = left["root"].to_numpy().copy()
-    for i, (shingles, signature) in enumerate(zip(own, _signatures(own))):
-        n = len(shingles)
-        missing = np.bitwise_count(signature & ~bits).sum(axis=1)
-        extra = np.bitwise_count(bits & ~signature).sum(axis=1)
-        bound = np.minimum(n - missing.astype(int), sizes - extra)
-        for j in np.flatnonzero(100 * bound >= percent * (n + sizes - bound)):
-            if roots[j] != own_roots[i] and _linked(shingles, other[j], percent):
-                found.append((left["node"].iat[i], right["node"].iat[j]))
-                old, new = roots[j], own_roots[i]
-                roots[roots == old] = new
-                own_roots[own_roots == old] = new
-    return tuple(np.array(found, np.int64).reshape(-1, 2).T)
+    matrix = lambda rows: np.frombuffer(b"".join(rows["signature"]), np.uint64).reshape(-1, _BITS // 64)
+    bits, roots, sizes = matrix(right), right["root"].to_numpy(), right["size"].to_numpy()
+    nodes, pairs = right["node"].to_numpy(), [np.zeros((2, 0), np.int64)]
+    for node, root, n, own in zip(left["node"], left["root"], left["size"], matrix(left)):
+        able = np.flatnonzero((roots != root) & (100 * np.minimum(sizes, n) >= percent * np.maximum(sizes, n)))
+        missing = np.bitwise_count(own & ~bits[able]).sum(axis=1, dtype=np.int64)
+        extra = np.bitwise_count(bits[able] & ~own).sum(axis=1, dtype=np.int64)
+        bound = np.minimum(n - missing, sizes[able] - extra)
+        other = nodes[able[100 * bound >= percent * (n + sizes[able] - bound)]]
+        pairs.append(np.stack([np.minimum(node, other), np.maximum(node, other)]))
+    a, b = np.concatenate(pairs, axis=1)
+    return pd.DataFrame({"a": a, "b": b})
 
 
 def _tile_links(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -239,10 +271,11 @@ def _tile_links(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: in
     blocks = left.select(*keys, "node", "root", "side").unionAll(right.select(*keys, "node", "root", "side"))
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        a, b = block_links(rows[rows["side"] == 0], rows[rows["side"] == 1], percent)
-        return pd.DataFrame(dict(zip("ab", forest(a, b))))
+        return block_candidates(rows[rows["side"] == 0], rows[rows["side"] == 1], percent)
 
-    return blocks.join(sets, "node").groupBy(*keys).applyInPandas(run, "a long, b long")
+    signed = blocks.join(sets.select("node", "size", "signature"), "node")
+    pairs = signed.groupBy(*keys).applyInPandas(run, "a long, b long").distinct()
+    return _links(pairs, sets, percent)
 
 
 def jaccard_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -256,9 +289,10 @@ def jaccard_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     spark = docs.sparkSession
     buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    found = _dealt(docs, buckets).groupBy("bucket").applyInArrow(
-        _counted, "doc_id long, node long, size long, shared long"
-    )
+    columns = "doc_id long, node long, size long, shared long"
+    counted = _dealt(docs, buckets).groupBy("bucket")
+    counted = counted.applyInArrow(_counted(buckets), f"part int, {columns}, counts binary")
+    found = counted.groupBy("part").applyInArrow(_summed, columns)
     found = materialised(found, "shingle-counts")
     known = found.where("size is not null").select("doc_id", F.when(F.col("size") > 0, F.col("node")).alias("node"), "size").distinct()
     per_node = found.where("node != 0").groupBy("node").agg(
@@ -268,15 +302,12 @@ def jaccard_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     wanted = candidates.select(F.col("doc_id").alias("_id"))
     texts = docs.join(wanted, F.col("doc_id") == F.col("_id"), "left_semi")
     sets = materialised(_sets(texts).join(candidates.select("node"), "node").dropDuplicates(["node"]), "shingle-sets")
-    first = sets.mapInArrow(_first_shingles(percent), "token long, node long")
+    first = sets.select("node", "shingles").mapInArrow(_first_shingles(percent), "token long, node long")
     heads = first.groupBy("token").agg(F.min("node").alias("head"), F.max("node").alias("last"))
     tiles = first.join(heads.where("head != last"), "token").select("head", "node").distinct()
     tiles = materialised(tiles, "tiles")
-    paired = tiles.where("head != node").join(sets, "node").join(
-        sets.toDF("head", "head_shingles"), "head"
-    )
-    paired = paired.select("node", "shingles", "head", "head_shingles")
-    near = materialised(paired.mapInArrow(_compared(percent), "a long, b long"), "links")
+    stars = tiles.where("head != node").toDF("a", "b")
+    near = materialised(_links(stars, sets, percent), "links")
     roots = materialised(components(near), "roots")
     rest = _tile_links(tiles, sets, roots, percent)
     roots = components(near.unionAll(rest))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetide.llm.texts import slices
+from changetide.llm.texts import slices, text_slices
 from changetide.llm.windows import WindowHashes, anchored
 from changetide.sinks.storage import materialised
 
@@ -73,11 +73,11 @@ def _stretches(parts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), [t or b"" for t in batch.column(1).to_pylist()]
-            for part in slices(texts, 8 << 20):
+            ids = batch.column(0).to_numpy()
+            for part, texts in text_slices(batch.column(1), 8 << 20):
                 found = []
-                for own in slices(texts[part], 1 << 20):
-                    some = texts[part][own]
+                for own in slices(texts, 1 << 20):
+                    some = texts[own]
                     ends = np.cumsum([len(t) for t in some])
                     hashes = WindowHashes(b"".join(some))
                     begins, counts, anchors = anchored(hashes, ends, WINDOW)
@@ -87,7 +87,7 @@ def _stretches(parts: int):
                     found.append((anchors, stretch, own.start + which, start, counts))
                 anchors, stretch, which, start, counts = map(np.concatenate, zip(*found))
                 docs = ids[part]
-                sums = np.array([zlib.crc32(t) for t in texts[part]], "<u4")
+                sums = np.array([zlib.crc32(t) for t in texts], "<u4")
                 known = _first_docs([anchors, stretch], docs[which])[1] < docs[which]
                 spans = np.zeros(known.sum(), _SPAN)
                 spans["doc"], spans["sum"] = docs[which[known]], sums[which[known]]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +32,26 @@ def spaced_words(text: bytes | None) -> list[bytes]:
 
 def slices(texts: list[bytes | None], max_bytes: int = 4 << 20) -> Iterator[slice]:
     """Consecutive slices of about ``max_bytes`` of text, a longer text alone."""
+    yield from _cuts([len(t or b"") for t in texts], max_bytes)
+
+
+def _cuts(sizes: list[int], max_bytes: int) -> Iterator[slice]:
     start = size = 0
-    for i, text in enumerate(texts):
-        own = len(text or b"") + 64
-        if size and size + own > max_bytes:
+    for i, own in enumerate(sizes):
+        if size and size + own + 64 > max_bytes:
             yield slice(start, i)
             start, size = i, 0
-        size += own
-    if start < len(texts):
-        yield slice(start, len(texts))
+        size += own + 64
+    if start < len(sizes):
+        yield slice(start, len(sizes))
+
+
+def text_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[slice, list]]:
+    """Slices of an Arrow column of texts with their values; only one is in Python at a time."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
+    for part in _cuts(sizes, max_bytes):
+        yield part, column.slice(part.start, part.stop - part.start).to_pylist()
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -57,13 +69,12 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(len(columns)).to_pylist()
-            for part in slices(texts):
+            for part, texts in text_slices(batch.column(len(columns))):
                 size = part.stop - part.start
                 rows = [
                     batch.column(i).slice(part.start, size).to_pylist() for i in range(len(columns))
                 ]
-                out = function(rows, texts[part])
+                out = function(rows, texts)
                 yield pa.RecordBatch.from_pydict(
                     {
                         f.name: pa.array(out[f.name], type=f.type, from_pandas=False)

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changetide.llm.texts import slices
+from changetide.llm.texts import text_slices
 
 _CACHED_CHUNKS = 400_000
 
@@ -61,9 +61,8 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = ChunkEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for own in slices(texts, 1 << 20):
-                ids = [data + end for data in encoder.encode([t or "" for t in texts[own]])]
+            for own, texts in text_slices(batch.column(1), 1 << 20):
+                ids = [data + end for data in encoder.encode([t or "" for t in texts])]
                 sizes = np.array([len(data) // 4 for data in ids])
                 ends = np.cumsum(sizes)
                 flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
