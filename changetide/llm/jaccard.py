@@ -6,9 +6,9 @@ narrows down in exact steps:
 1. A partner shares at least ``threshold`` of a set's shingles.  Shingles are
    dealt out by hash and counted; sets with too few shared ones are done.
 2. In the order of their hashes, partners share one of their first shingles.
-   All sets with such a shingle form a tile, named after its smallest node.
-3. Every set is compared with its tiles' smallest nodes.  This links large
-   groups of near copies without comparing all their pairs.
+   Twice, every set is compared with one such partner, the smallest.  This
+   links large groups of near copies without comparing all their pairs.
+3. All sets with such a shingle form a tile, unless they are linked by now.
 4. What is not yet linked to its tile's smallest node meets the rest of the
    tile, in blocks of bounded size.  Set sizes and the bit counts of hashed
    bitmap signatures bound the overlap from above; pairs that could reach the
@@ -247,17 +247,27 @@ def block_candidates(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> p
     return pd.DataFrame({"a": a, "b": b})
 
 
-def _tile_links(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _mixed(first: DataFrame, roots: DataFrame) -> DataFrame:
+    """token, node and root, for the shingles whose sets are not all linked yet."""
+    rooted = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ends = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return rooted.join(ends.where("low < high").select("token"), "token")
+
+
+def _star_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between each set and one other that shares a shingle: the smallest of another root."""
+    heads = rows.groupBy("token").agg(F.min(F.struct("root", "node")).alias("head"))
+    pairs = rows.join(heads, "token").where("root != head.root").groupBy(F.col("node").alias("a"))
+    pairs = pairs.agg(F.min("head").alias("head")).select("a", F.col("head.node").alias("b"))
+    return materialised(_links(pairs, sets, percent), "star-links")
+
+
+def _tile_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between what is not in its tile head's component and the whole tile."""
-    rooted = tiles.join(roots.toDF("node", "root"), "node", "left").join(
-        roots.toDF("head", "head_root"), "head", "left"
-    )
-    rooted = rooted.select(
-        "head",
-        "node",
-        F.coalesce("root", "node").alias("root"),
-        (F.coalesce("root", "node") != F.coalesce("head_root", "head")).alias("apart"),
-    )
+    heads = rows.groupBy("token").agg(F.min(F.struct("root", "node")).alias("head"))
+    rooted = rows.join(heads, "token").select(
+        F.col("head.node").alias("head"), "node", "root", (F.col("root") != F.col("head.root")).alias("apart")
+    ).distinct()
     counts = rooted.groupBy("head").agg(
         F.ceil(F.sum(F.col("apart").cast("int")) / BLOCK).alias("rows"),
         F.ceil(F.count("*") / BLOCK).alias("columns"),
@@ -303,13 +313,12 @@ def jaccard_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = docs.join(wanted, F.col("doc_id") == F.col("_id"), "left_semi")
     sets = materialised(_sets(texts).join(candidates.select("node"), "node").dropDuplicates(["node"]), "shingle-sets")
     first = sets.select("node", "shingles").mapInArrow(_first_shingles(percent), "token long, node long")
-    heads = first.groupBy("token").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-    tiles = first.join(heads.where("head != last"), "token").select("head", "node").distinct()
-    tiles = materialised(tiles, "tiles")
-    stars = tiles.where("head != node").toDF("a", "b")
-    near = materialised(_links(stars, sets, percent), "links")
+    first = materialised(first, "first-shingles")
+    near = _star_links(first.withColumn("root", F.col("node")), sets, percent)
+    rooted = _mixed(first, components(near))
+    near = materialised(near.unionAll(_star_links(rooted, sets, percent)), "links")
     roots = materialised(components(near), "roots")
-    rest = _tile_links(tiles, sets, roots, percent)
+    rest = _tile_links(_mixed(first, roots), sets, percent)
     roots = components(near.unionAll(rest))
     placed = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
