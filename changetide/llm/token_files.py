@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from changetide.llm.texts import text_slices
 
 _CACHED_CHUNKS = 400_000
+#: A character with an id of its own; chunks that hold it are encoded alone.
+_MARK = "\x00"
 
 
 class ChunkEncoder:
@@ -33,6 +36,7 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        (self.mark,) = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -40,13 +44,31 @@ class ChunkEncoder:
         if len(self.known) > _CACHED_CHUNKS:
             self.known.clear()
         chunks = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*chunks).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(
-            zip(new, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True)
-        )
+        new = set().union(*chunks).difference(self.known)
+        odd = [c for c in new if _MARK in c]
+        plain = list(new.difference(odd))
+        for i in range(0, len(plain), 2000):
+            self._learn(plain[i : i + 2000], f" {_MARK} ")
+        for chunk in odd:
+            self._learn([chunk], "")
         return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
 
+    def _learn(self, chunks: list[str], between: str) -> None:
+        """Encode chunks together; the mark between them has an id that no chunk has."""
+        ids = self.tokenizer.encode(between.join(chunks), add_special_tokens=False).ids
+        ids = np.array(ids, "<u4")
+        ends = np.flatnonzero(ids == self.mark) if between else np.zeros(0, int)
+        begins = np.append(0, ends + 1)
+        data = ids.tobytes()
+        for chunk, a, b in zip(chunks, begins.tolist(), [*ends.tolist(), len(ids)], strict=True):
+            self.known[chunk] = data[4 * a : 4 * b]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> ChunkEncoder:
+    """One encoder for all tasks of a worker, so that its cache stays warm."""
+    return ChunkEncoder(path)
+
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
     """Write doc_id, ids, part and part_start of every document to ``path``.
@@ -59,7 +81,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = ChunkEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, start = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for own, texts in text_slices(batch.column(1), 1 << 20):
                 ids = [data + end for data in encoder.encode([t or "" for t in texts])]
