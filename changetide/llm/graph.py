@@ -58,3 +58,13 @@ def components(edges: DataFrame) -> DataFrame:
                 roots = after.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
                 return after.toDF("node", "root").unionAll(roots)
         current = after
+
+
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """node and root after more links (a, b); only the components that they touch are worked on."""
+    ends = links.join(roots.toDF("a", "low"), "a", "left").join(roots.toDF("b", "high"), "b", "left")
+    ends = ends.select(F.coalesce("low", "a").alias("a"), F.coalesce("high", "b").alias("b"))
+    top = components(ends.where("a != b").distinct())
+    moved = roots.join(top.toDF("root", "top"), "root", "left")
+    moved = moved.select("node", F.coalesce("top", "root").alias("root"))
+    return materialised(moved.unionAll(top.join(roots, "node", "left_anti")), "roots")

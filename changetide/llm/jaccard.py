@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetide.llm.graph import components
+from changetide.llm.graph import components, merged
 from changetide.llm.shingles import mixed, shingle_sets
 from changetide.llm.texts import map_texts, slices, text_slices
 from changetide.sinks.storage import materialised
@@ -314,12 +314,9 @@ def jaccard_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = materialised(_sets(texts).join(candidates.select("node"), "node").dropDuplicates(["node"]), "shingle-sets")
     first = sets.select("node", "shingles").mapInArrow(_first_shingles(percent), "token long, node long")
     first = materialised(first, "first-shingles")
-    near = _star_links(first.withColumn("root", F.col("node")), sets, percent)
-    rooted = _mixed(first, components(near))
-    near = materialised(near.unionAll(_star_links(rooted, sets, percent)), "links")
-    roots = materialised(components(near), "roots")
-    rest = _tile_links(_mixed(first, roots), sets, percent)
-    roots = components(near.unionAll(rest))
+    roots = materialised(components(_star_links(first.withColumn("root", F.col("node")), sets, percent)), "roots")
+    roots = merged(roots, _star_links(_mixed(first, roots), sets, percent))
+    roots = merged(roots, _tile_links(_mixed(first, roots), sets, percent))
     placed = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(smallest, "root", "left").select(
