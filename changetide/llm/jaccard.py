@@ -6,7 +6,7 @@ narrows down in exact steps:
 1. A partner shares at least ``threshold`` of a set's shingles.  Shingles are
    dealt out by hash and counted; sets with too few shared ones are done.
 2. In the order of their hashes, partners share one of their first shingles.
-   Twice, every set is compared with one such partner, the smallest.  This
+   A few times, every set is compared with one such partner, the smallest.  This
    links large groups of near copies without comparing all their pairs.
 3. All sets with such a shingle form a tile, unless they are linked by now.
 4. What is not yet linked to its tile's smallest node meets the rest of the
@@ -33,6 +33,8 @@ from changetide.sinks.storage import materialised
 #: Sets in a block of a tile.
 BLOCK = 2048
 _BITS = 4096
+#: Times that each set is compared with one partner before tiles are built.
+_STARS = 4
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -315,7 +317,8 @@ def jaccard_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     first = sets.select("node", "shingles").mapInArrow(_first_shingles(percent), "token long, node long")
     first = materialised(first, "first-shingles")
     roots = materialised(components(_star_links(first.withColumn("root", F.col("node")), sets, percent)), "roots")
-    roots = merged(roots, _star_links(_mixed(first, roots), sets, percent))
+    for _ in range(_STARS - 1):
+        roots = merged(roots, _star_links(_mixed(first, roots), sets, percent))
     roots = merged(roots, _tile_links(_mixed(first, roots), sets, percent))
     placed = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
