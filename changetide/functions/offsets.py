@@ -30,7 +30,7 @@ def offset_to_text(c, width: int = OFFSET_BYTES) -> Column:
 def text_to_offset(c, width: int = OFFSET_BYTES) -> Column:
     """Parse '0x'/'0X' plus exactly ``2*width`` hex digits (any case); else null."""
     c = _col(c)
-    pattern = f"^0[xX][0-9a-fA-F]{{{2 * width}}}$"
+    pattern = rf"^0[xX][0-9a-fA-F]{{{2 * width}}}\z"
     return F.when(c.rlike(pattern), F.unhex(F.substring(c, 3, 2 * width)))
 
 

@@ -283,14 +283,14 @@ class ChangeFeed:
         return writer.trigger(processingTime=f"{interval} seconds").start()
 
 
-def await_idle(queries: list, feeds: list[ChangeFeed], timeout: float = 3600.0) -> None:
+def await_idle(queries: list, feeds: list[ChangeFeed], timeout: float | None = None) -> None:
     """Wait until every feed has drained its source, then stop every query.
 
-    A query that fails stops all the others and re-raises its error.
+    ``timeout`` is in seconds; by default a drain takes as long as it needs.  A query that fails stops all the others and re-raises its error.
     """
     import time
 
-    deadline = time.monotonic() + timeout
+    deadline = None if timeout is None else time.monotonic() + timeout
     try:
         while True:
             for q, f in zip(queries, feeds):
@@ -303,7 +303,7 @@ def await_idle(queries: list, feeds: list[ChangeFeed], timeout: float = 3600.0)
                     q.stop()
             if all(f.idle.is_set() or f.halted.is_set() for f in feeds):
                 return
-            if time.monotonic() > deadline:
+            if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError("change feeds did not drain in time")
             time.sleep(0.2)
     finally:

@@ -50,3 +50,8 @@ def test_python_twins():
     assert offset_bytes("0x00000326D9FB89C20000") == bytes.fromhex("00000326d9fb89c20000")
     assert bytes_to_text(bytes.fromhex("00000326d9fb89c20000")) == "0x00000326d9fb89c20000"
     assert offset_bytes(None) is None
+
+
+def test_offset_text_with_a_final_newline_is_refused(spark):
+    df = spark.createDataFrame([("0x" + "0a" * 10 + "\n",)], "t string")
+    assert df.select(text_to_offset("t").alias("b")).first().b is None
