@@ -34,30 +34,43 @@ def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in ends], ["a", "b"])
 
 
+def _heads(edges: DataFrame, turn: int) -> DataFrame:
+    """node and head of every node in edges: the least of the node and its neighbours.
+
+    Even turns go by the nodes themselves, which finishes stars around a small
+    node at once.  Odd turns go by a new hash, which shortens long chains; there
+    the head is then renamed to the smallest node that has it.
+    """
+    rank = lambda node: F.struct((F.xxhash64(node, F.lit(turn)) if turn % 2 else node).alias("rank"), node.alias("node"))
+    both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min(rank(F.col("b"))).alias("least"))
+    heads = least.select(F.col("a").alias("node"), F.least("least", rank(F.col("a")))["node"].alias("head"))
+    if turn % 2:
+        names = heads.groupBy("head").agg(F.min("node").alias("name"))
+        heads = heads.join(names, "head").select("node", F.col("name").alias("head"))
+    return heads
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node and root (smallest node reachable) of every node in edges (a long, b long).
 
-    Edges of a task are first thinned to a forest.  Then each node's
-    neighbours are linked to the smallest of them, for the larger and for the
-    smaller neighbours in turn, until all edges lead to a root.  Edges with a
-    null end are ignored; a node whose only edge is to itself is its own root.
+    Edges of a task are first thinned to a forest.  Then, turn by turn, every
+    node moves into its head and only edges between different heads go on, so
+    the work shrinks from turn to turn.  At the end the heads are followed back.
+    Edges with a null end are ignored; a node whose only edge is to itself is
+    its own root and may be missing.
     """
-    edges = edges.select("a", "b").where("a is not null and b is not null")
-    current = materialised(edges.mapInArrow(_thinned, "a long, b long"), "edges")
-    while True:
-        both = current.unionAll(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = larger.distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("low"))
-        linked = larger.join(least, "a")
-        smaller = linked.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        after = materialised(smaller.unionAll(least.toDF("a", "b")).distinct(), "edges")
-        if after.join(after.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty():
-            if after.groupBy("a").count().where("count > 1").isEmpty():
-                roots = after.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-                return after.toDF("node", "root").unionAll(roots)
-        current = after
+    thin = lambda rows: materialised(rows.mapInArrow(_thinned, "a long, b long"), "edges")
+    edges, turns = thin(edges.select("a", "b").where("a is not null and b is not null")), []
+    while not turns or not edges.isEmpty():
+        heads = materialised(_heads(edges, len(turns)), "heads")
+        turns.append(heads)
+        moved = edges.join(heads.toDF("a", "low"), "a").join(heads.toDF("b", "high"), "b")
+        edges = thin(moved.where("low != high").select(F.col("low").alias("a"), F.col("high").alias("b")).distinct())
+    roots = turns.pop().toDF("node", "root")
+    while turns:
+        roots = turns.pop().join(roots.toDF("head", "root"), "head", "left").select("node", F.coalesce("root", "head").alias("root"))
+    return roots
 
 
 def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
