@@ -12,7 +12,9 @@ narrows down in exact steps:
 4. What is not yet linked to its tile's smallest node meets the rest of the
    tile, in blocks of bounded size.  Set sizes and the bit counts of hashed
    bitmap signatures bound the overlap from above; pairs that could reach the
-   threshold are decided by intersecting their sorted shingles.
+   threshold are decided by intersecting their sorted shingles.  At first each
+   set is only compared with its most promising partner in a block, which
+   links most of a group; then all pairs follow that are still apart.
 """
 
 from __future__ import annotations
@@ -34,7 +36,9 @@ from changetide.sinks.storage import materialised
 BLOCK = 2048
 _BITS = 4096
 #: Times that each set is compared with one partner before tiles are built.
-_STARS = 4
+_STARS = 3
+#: Times that each set in a tile is compared with its most promising partner only.
+_NEAREST = 2
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -229,11 +233,12 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def block_candidates(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> pd.DataFrame:
+def block_candidates(left: pd.DataFrame, right: pd.DataFrame, percent: int, nearest: bool = False) -> pd.DataFrame:
     """Pairs of two blocks (node, root, size, signature) with different roots that may be links.
 
     Bits that only one signature has stand for shingles that only its set has,
-    which bounds the overlap from above.
+    which bounds the overlap from above.  With ``nearest``, only the pair with
+    the highest bound is returned for each row of ``left``.
     """
     matrix = lambda rows: np.frombuffer(b"".join(rows["signature"]), np.uint64).reshape(-1, _BITS // 64)
     bits, roots, sizes = matrix(right), right["root"].to_numpy(), right["size"].to_numpy()
@@ -243,7 +248,11 @@ def block_candidates(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> p
         missing = np.bitwise_count(own & ~bits[able]).sum(axis=1, dtype=np.int64)
         extra = np.bitwise_count(bits[able] & ~own).sum(axis=1, dtype=np.int64)
         bound = np.minimum(n - missing, sizes[able] - extra)
-        other = nodes[able[100 * bound >= percent * (n + sizes[able] - bound)]]
+        union = n + sizes[able] - bound
+        close = np.flatnonzero(100 * bound >= percent * union)
+        if nearest and len(close):
+            close = close[[np.argmax(bound[close] / union[close])]]
+        other = nodes[able[close]]
         pairs.append(np.stack([np.minimum(node, other), np.maximum(node, other)]))
     a, b = np.concatenate(pairs, axis=1)
     return pd.DataFrame({"a": a, "b": b})
@@ -264,8 +273,8 @@ def _star_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialised(_links(pairs, sets, percent), "star-links")
 
 
-def _tile_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between what is not in its tile head's component and the whole tile."""
+def _tile_links(rows: DataFrame, sets: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Links between what is not in its tile head's component and the whole tile, or its nearest there."""
     heads = rows.groupBy("token").agg(F.min(F.struct("root", "node")).alias("head"))
     rooted = rows.join(heads, "token").select(
         F.col("head.node").alias("head"), "node", "root", (F.col("root") != F.col("head.root")).alias("apart")
@@ -283,7 +292,7 @@ def _tile_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     blocks = left.select(*keys, "node", "root", "side").unionAll(right.select(*keys, "node", "root", "side"))
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        return block_candidates(rows[rows["side"] == 0], rows[rows["side"] == 1], percent)
+        return block_candidates(rows[rows["side"] == 0], rows[rows["side"] == 1], percent, nearest)
 
     signed = blocks.join(sets.select("node", "size", "signature"), "node")
     pairs = signed.groupBy(*keys).applyInPandas(run, "a long, b long").distinct()
@@ -319,7 +328,8 @@ def jaccard_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     roots = materialised(components(_star_links(first.withColumn("root", F.col("node")), sets, percent)), "roots")
     for _ in range(_STARS - 1):
         roots = merged(roots, _star_links(_mixed(first, roots), sets, percent))
-    roots = merged(roots, _tile_links(_mixed(first, roots), sets, percent))
+    for turn in range(_NEAREST + 1):
+        roots = merged(roots, _tile_links(_mixed(first, roots), sets, percent, nearest=turn < _NEAREST))
     placed = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(smallest, "root", "left").select(
