@@ -8,8 +8,11 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Width of a commit offset in bytes; its text form is '0x' plus 2 digits a byte.
 OFFSET_BYTES = 10
@@ -34,9 +37,15 @@ def text_to_offset(c, width: int = OFFSET_BYTES) -> Column:
     return F.when(c.rlike(pattern), F.unhex(F.substring(c, 3, 2 * width)))
 
 
-def offset_literal(text: str | bytes | None, width: int = OFFSET_BYTES) -> Column:
-    """A binary literal from an offset given as text ('0x...') or bytes."""
-    return F.lit(offset_bytes(text, width))
+def offset_literal(value, data_type: T.DataType) -> Column:
+    """A literal to compare with an offset column of ``data_type``.
+
+    A timestamp without time zone is written out as text first, because a plain
+    literal of it would shift with the session's time zone.
+    """
+    if isinstance(data_type, T.TimestampNTZType) and isinstance(value, datetime):
+        return F.lit(value.isoformat(sep=" ")).cast(data_type)
+    return F.lit(offset_value(value))
 
 
 def offset_bytes(text: str | bytes | None, width: int = OFFSET_BYTES) -> bytes | None:

@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.offsets import offset_to_text
+from ..functions.offsets import offset_literal, offset_to_text
 from .ranges import first_at_or_after, global_positions, running_total
 
 
@@ -65,8 +65,8 @@ def transaction_sizes(df: DataFrame, offset: str) -> DataFrame:
 def _window_after(df: DataFrame, offset: str, start, inclusive: bool) -> DataFrame:
     if start is None:
         return df
-    c = F.col(offset)
-    return df.where(c >= F.lit(start)) if inclusive else df.where(c > F.lit(start))
+    c, bound = F.col(offset), offset_literal(start, df.schema[offset].dataType)
+    return df.where(c >= bound) if inclusive else df.where(c > bound)
 
 
 def next_offset_plan(
@@ -147,6 +147,9 @@ class StalledBudget(RuntimeError):
 def cut_batches(sizes: list, cap: int, rule: str, first_alone: bool, complete: bool) -> list:
     """Greedy batch ends ``(offset, n_rows)`` over ordered ``(offset, rows)`` pairs.
 
+    ``rule`` is 'soft', 'hard' or 'alone': as 'hard', but a transaction larger
+    than ``cap`` becomes a batch of its own instead of stalling the stream.
+
     ``first_alone`` makes the first transaction a batch of its own (a fresh
     stream).  When ``complete`` is False the pairs are only a window of what
     follows, so a batch that could extend past the window is not cut.
@@ -167,6 +170,8 @@ def cut_batches(sizes: list, cap: int, rule: str, first_alone: bool, complete: b
             j += 1
         if j == len(sizes) and not complete:
             break
+        if last is None and rule == "alone":
+            last, j = (sizes[i][0], int(sizes[i][1])), i + 1
         if last is None:
             raise StalledBudget(f"a transaction exceeds the budget of {cap} rows")
         ends.append(last)
@@ -186,7 +191,7 @@ def window_size(cap: int) -> int:
 def plan_window(sizes: DataFrame, offset: str, after, limit: int = PLAN_AHEAD) -> list:
     """The first ``limit`` ``(offset, rows)`` pairs after ``after``: one bounded top-k job."""
     if after is not None:
-        sizes = sizes.where(F.col(offset) > F.lit(after))
+        sizes = sizes.where(F.col(offset) > offset_literal(after, sizes.schema[offset].dataType))
     return [(r[0], int(r[1])) for r in sizes.orderBy(offset).limit(limit).collect()]
 
 

@@ -82,7 +82,7 @@ def _replicate_adjustments(
     feed = ChangeFeed(
         spark,
         _source(spark, data_dir, "adjustment_changes"),
-        SourceSpec(LSN, DEFAULT_MAX_EVENTS),
+        SourceSpec(LSN, DEFAULT_MAX_EVENTS, rule="alone"),
         store,
         app_name,
         "adjustment_changes",
@@ -410,7 +410,9 @@ def replicate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             seed = read_table(spark, data_dir, seed_name)
         else:
             seed = spark.createDataFrame([], changes.select(*payload).schema)
-        slice_column = (row["partition_by"] or "").strip() or keys[0]
+        slice_column = (row["partition_by"] or "").strip()
+        if slice_column not in keys:  # an update could move a row to another slice
+            slice_column = keys[0]
         target, _ = KeyedTable.create(
             spark, f"{folder}/{row['target_table']}", seed, keys, slice_column, BUCKETS,
             validate=False,

@@ -103,6 +103,8 @@ class KeyedTable:
         saves a shuffle of the whole seed.
         """
         keys = tuple(keys)
+        if slice_column not in keys:
+            raise ValueError(f"rows are sliced by a key column, which {slice_column!r} is not")
         if bounds is not None:
             n_slices = len(bounds) + 1
         table = cls(spark, path.rstrip("/"), keys, slice_column, n_slices, bounds, rows.schema)

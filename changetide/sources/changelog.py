@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.offsets import offset_bytes, offset_to_text, offset_value, text_to_offset
+from ..functions.offsets import offset_bytes, offset_literal, offset_to_text, offset_value, text_to_offset
 from ..operators.ranges import assign_ranges, to_predicates
 
 
@@ -24,11 +24,11 @@ def between(df: DataFrame, offset: str, start=None, end=None) -> DataFrame:
     offset column.  The filter is a plain comparison, so it is pushed into
     the Parquet scan and prunes row groups by their statistics.
     """
-    c = F.col(offset)
+    c, data_type = F.col(offset), df.schema[offset].dataType
     if start is not None:
-        df = df.where(c > F.lit(offset_value(start)))
+        df = df.where(c > offset_literal(start, data_type))
     if end is not None:
-        df = df.where(c <= F.lit(offset_value(end)))
+        df = df.where(c <= offset_literal(end, data_type))
     return df
 
 

@@ -57,8 +57,9 @@ class SourceSpec:
     offset        -- column whose order is commit order; rows sharing a value
                      form one transaction and are never split
     max_events    -- row budget of a batch
-    rule          -- 'soft' (the last transaction is taken whole) or 'hard'
-                     (a transaction above the budget stalls the stream)
+    rule          -- 'soft' (the last transaction is taken whole), 'hard'
+                     (a transaction above the budget stalls the stream) or
+                     'alone' (such a transaction is a batch of its own)
     columns       -- projection of the source, or None for all columns
     offset_text   -- renders an offset column for progress and logs
     """

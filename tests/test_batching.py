@@ -92,6 +92,31 @@ def test_cut_batches_waits_for_a_certain_end_and_respects_rules():
     assert cut_batches(sizes[:4], 5, "hard", False, True) == [(2, 4), (4, 5)]
 
 
+def test_only_a_single_transaction_exceeds_the_alone_rule():
+    from changetide.operators.batching import cut_batches
+
+    sizes = [(1, 2), (2, 3), (3, 9), (4, 4), (5, 2), (6, 5)]
+    assert cut_batches(sizes, 5, "alone", False, True) == [(2, 5), (3, 9), (4, 4), (5, 2), (6, 5)]
+
+
+def test_timestamp_bounds_do_not_shift_with_the_session_time_zone(spark):
+    from datetime import datetime
+
+    from changetide.operators.batching import plan_window, transaction_sizes
+    from changetide.sources.changelog import between
+
+    times = [datetime(2024, 5, 1, hour) for hour in range(6)]
+    table = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert between(table, "ts", times[1], times[4]).count() == 3
+            assert plan_window(transaction_sizes(table, "ts"), "ts", times[3]) == [(t, 1) for t in times[4:]]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_distributed_drain_equals_windowed_drain(spark):
     from changetide.operators.batching import drain_bounds
 
