@@ -11,34 +11,23 @@ soft  -- the largest offset whose rank (1 + rows strictly between ``start``
          and it) is within the cap.  The last transaction is taken whole, so
          a batch may overshoot, but the stream always advances.
 
-Both only look at the first ``cap`` transactions after ``start``, because
-each holds at least one row: the budget is a top-k over the per-transaction
-counts (map-side partial aggregation, a per-task top-k) followed by a running
-sum over at most ``cap`` rows, or, when partitions x cap would make the final
-merge too large for one task, a distributed running total.  Only one offset
-and one count reach the driver.
-
-Draining a whole table is a chain of such steps.  ``iter_batches`` cuts it
-window by window (one bounded job per window); ``drain_bounds`` computes the
-whole chain as a distributed plan for large backlogs.
+Rows are counted per transaction and summed up in offset order, both as
+distributed steps; only scalars reach the driver.  Draining a whole table is a
+chain of such steps, which ``drain_bounds`` computes as a distributed plan.
+A live stream cuts its next batches from a bounded window of transactions
+(``plan_window`` and ``cut_batches``).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.offsets import offset_literal, offset_to_text
+from ..sinks.storage import materialised
 from .ranges import first_at_or_after, global_positions, running_total
 
 
-# Largest top-k merge (partitions x cap rows) done in one task; beyond it the
-# budget is computed from a distributed running total.
-TOP_K_MERGE_ROWS = 5_000_000
-
-
 def first_offset(df: DataFrame, offset: str) -> DataFrame:
     """One row: the smallest offset (ending a fresh stream's first batch) and its rows.
 
@@ -69,54 +58,48 @@ def _window_after(df: DataFrame, offset: str, start, inclusive: bool) -> DataFra
     return df.where(c >= bound) if inclusive else df.where(c > bound)
 
 
-def next_offset_plan(
-    df: DataFrame,
-    offset: str,
-    start,
-    cap: int,
-    rule: str = "soft",
-    inclusive: bool = False,
+def next_offsets(
+    df: DataFrame, offset: str, probes: list[tuple], rule: str = "soft", inclusive: bool = False
 ) -> DataFrame:
-    """One row ``(next_offset, n_rows)`` for the budget ``rule`` after ``start``.
+    """``(start, cap, next_offset, n_rows)`` for each ``(start, cap)`` in ``probes``.
 
     ``start`` is the current offset (exclusive unless ``inclusive``), or None
     for a fresh stream.  ``n_rows`` is the number of rows the batch would
     hold; ``next_offset`` is null (and ``n_rows`` 0) when there is no batch.
+    The table is read and summed up once, however many probes there are.
     """
     if rule not in ("soft", "hard"):
         raise ValueError("rule must be 'soft' or 'hard'")
-    if cap < 1:
+    if any(cap < 1 for _, cap in probes):
         raise ValueError("cap must be positive")
-    sizes = transaction_sizes(_window_after(df, offset, start, inclusive), offset)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if parts * cap <= TOP_K_MERGE_ROWS:
-        # Every transaction holds at least one row, so only the first `cap`
-        # transactions can end the batch: a bounded top-k, whose final merge
-        # takes at most `cap` rows from each partition.
-        head = sizes.orderBy(offset).limit(cap)
-        w = Window.orderBy(offset).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = head.withColumn("__upto", F.sum("n_rows").over(w))
-    else:
-        # Too many partitions for one merge task: a distributed running total.
-        running = running_total(sizes, [offset], F.col("n_rows"), "__upto")
-    running = running.withColumn("__before", F.col("__upto") - F.col("n_rows"))
-    if rule == "hard":
-        ok = running.where(F.col("__upto") <= cap)
-    else:
-        ok = running.where(F.col("__before") + 1 <= cap)
-    picked = ok.agg(F.max(F.struct(offset, "__upto")).alias("__m"))
-    return picked.select(
-        F.col("__m")[offset].alias("next_offset"),
-        F.coalesce(F.col("__m")["__upto"], F.lit(0)).cast("long").alias("n_rows"),
-    )
-
-
-def next_offset(
-    df: DataFrame, offset: str, start, cap: int, rule: str = "soft", inclusive: bool = False
-):
-    """``(next_offset, n_rows)`` on the driver; ``(None, 0)`` if nothing follows."""
-    row = next_offset_plan(df, offset, start, cap, rule, inclusive).first()
-    return (row["next_offset"], row["n_rows"]) if row else (None, 0)
+    starts, kind = [start for start, _ in probes], df.schema[offset].dataType
+    lowest = None if None in starts else min(starts)
+    sizes = transaction_sizes(_window_after(df, offset, lowest, inclusive), offset)
+    running = running_total(sizes, [offset], F.col("n_rows"), "__upto")
+    literals = [F.lit(None).cast(kind) if s is None else offset_literal(s, kind) for s in starts]
+    follows = [
+        F.lit(True) if s is None else (F.col(offset) >= x if inclusive else F.col(offset) > x)
+        for s, x in zip(starts, literals)
+    ]
+    before = F.col("__upto") - F.col("n_rows")
+    skipped = running.agg(*[F.min(F.when(f, before)).alias(f"p{i}") for i, f in enumerate(follows)]).first()
+    ends = []
+    for follow, (_, cap), done in zip(follows, probes, skipped):
+        last = F.lit((done or 0) + cap)
+        fits = F.col("__upto") <= last if rule == "hard" else before < last
+        size = (F.col("__upto") - F.lit(done or 0)).alias("n")
+        ends.append(F.max(F.when(follow & fits, F.struct(F.col(offset).alias("end"), size))))
+    found = running.agg(*[end.alias(f"p{i}") for i, end in enumerate(ends)])
+    rows = [
+        F.struct(
+            start.alias("start"),
+            F.lit(cap).cast("int").alias("cap"),
+            F.col(f"p{i}.end").alias("next_offset"),
+            F.coalesce(f"p{i}.n", F.lit(0)).cast("long").alias("n_rows"),
+        )
+        for i, (start, (_, cap)) in enumerate(zip(literals, probes))
+    ]
+    return found.select(F.inline(F.array(*rows)))
 
 
 def oversized_transactions(df: DataFrame, offset: str, cap: int) -> DataFrame:
@@ -128,14 +111,6 @@ def oversized_transactions(df: DataFrame, offset: str, cap: int) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Batch:
-    batch_no: int
-    start: object
-    end: object
-    n_rows: int
-
-
 # Transactions fetched by one planning job; bounds what reaches the driver.
 PLAN_AHEAD = 20000
 
@@ -195,46 +170,6 @@ def plan_window(sizes: DataFrame, offset: str, after, limit: int = PLAN_AHEAD) -
     return [(r[0], int(r[1])) for r in sizes.orderBy(offset).limit(limit).collect()]
 
 
-def iter_batches(sizes: DataFrame, offset: str, cap: int, rule: str = "soft", start=None):
-    """Successive batch bounds over a per-transaction size table, as a stream drains.
-
-    Yields one list of ``Batch`` per planning job.  The first batch of a
-    fresh stream (``start`` None) holds the smallest offset alone.  Each job
-    fetches a bounded window of transactions and cuts every batch that is
-    certain inside it, so a drain costs one job per window rather than one
-    per batch, and the driver holds one window at a time.  Callers should
-    persist ``sizes`` so the jobs do not rescan the source.
-    """
-    done = 0
-    cur = start
-    while True:
-        limit = window_size(cap)
-        window = plan_window(sizes, offset, cur, limit)
-        complete = len(window) < limit
-        ends = cut_batches(window, cap, rule, cur is None and done == 0, complete)
-        chunk = []
-        for end, n in ends:
-            done += 1
-            chunk.append(Batch(done, cur, end, n))
-            cur = end
-        if chunk:
-            yield chunk
-        if not ends or (complete and cur == window[-1][0]):
-            return
-
-
-def plan_batches(
-    sizes: DataFrame, offset: str, cap: int, rule: str = "soft", start=None
-) -> list[Batch]:
-    """All batch bounds of a drain as one list (for small backlogs and tests)."""
-    return [b for chunk in iter_batches(sizes, offset, cap, rule, start) for b in chunk]
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterative plan into the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
-
-
 def drain_bounds(changes: DataFrame, offset: str, cap: int) -> DataFrame:
     """Soft-capped drain of a whole change table as a distributed plan.
 
@@ -250,18 +185,14 @@ def drain_bounds(changes: DataFrame, offset: str, cap: int) -> DataFrame:
     3. the chain from the first transaction by pointer doubling: round j
        adds the nodes 2^j..2^(j+1)-1 steps away and squares the jump table,
        so a drain of B batches takes about log2(B) rounds of joins, each
-       checkpointed to cut the lineage.
+       written to cut the lineage.
 
     Nothing is collected but a few scalars.  Returns ``(batch_no,
     start_offset, end_offset, n_rows)`` with offsets in their own type.
     """
     sizes = transaction_sizes(changes.select(offset), offset)
-    n_txn = sizes.count()
-    txn = _checkpointed(
-        running_total(sizes, [offset], F.col("n_rows"), "upto", n=n_txn).select(
-            offset, "n_rows", "upto"
-        )
-    )
+    txn = running_total(sizes, [offset], F.col("n_rows"), "upto")
+    txn = materialised(txn.select(offset, "n_rows", "upto"), "transactions")
     total, first = txn.agg(F.max("upto"), F.min("upto")).first()
     if total is None:
         return txn.select(
@@ -273,29 +204,19 @@ def drain_bounds(changes: DataFrame, offset: str, cap: int) -> DataFrame:
     x = F.least(F.col("upto") + F.lit(cap), F.lit(total))
     targets = txn.where(F.col("upto") < total).select(F.col("upto").alias("node"), x.alias("x"))
     # The transaction holding row x is the first transaction end at or after x.
-    jump = _checkpointed(
-        first_at_or_after(
-            targets,
-            txn.select(F.col("upto").alias("x"), F.col("upto").alias("end")),
-            "x",
-            "end",
-            "nxt",
-        ).select("node", "nxt")
-    )
+    ends = txn.select(F.col("upto").alias("x"), F.col("upto").alias("end"))
+    jump = first_at_or_after(targets, ends, "x", "end", "nxt").select("node", "nxt")
+    jump = materialised(jump, "jumps")
     spark = changes.sparkSession
     reach = spark.createDataFrame([(int(first),)], "node long")
     while True:
         step = reach.join(jump, "node").select(F.col("nxt").alias("node"))
-        step = _checkpointed(step)
-        if step.limit(1).count() == 0:
+        step = materialised(step, "steps")
+        if step.isEmpty():
             break
-        reach = _checkpointed(reach.unionByName(step))
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = _checkpointed(
-            a.join(b, F.col("a.nxt") == F.col("b.node")).select(
-                F.col("a.node").alias("node"), F.col("b.nxt").alias("nxt")
-            )
-        )
+        reach = reach.unionByName(step)
+        jump = jump.toDF("node", "via").join(jump.toDF("via", "nxt"), "via").select("node", "nxt")
+        jump = materialised(jump, "jumps")
     ends = global_positions(reach, ["node"], "batch_no").join(
         txn.select(F.col("upto").alias("node"), F.col(offset).alias("end_offset")), "node"
     )

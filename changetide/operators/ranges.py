@@ -7,9 +7,9 @@ exactly one range, which ``assign_ranges`` implements with plain comparisons
 (no join, no UDF).
 
 Ranks over distinct keys come from ``global_positions``, a distributed rank:
-cut the order into sampled ranges, number the rows inside each range and add
-the sizes of the earlier ranges.  No step pulls the keys into one task or
-onto the driver; only the P-1 boundary keys are collected.
+partition the rows by range, number them inside each range and add the sizes
+of the earlier ranges.  No step pulls the keys into one task or onto the
+driver; only the P-1 boundary keys are collected.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sinks.storage import materialised
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,64 +39,28 @@ def _search(key: Column, bounds: list, lo: int, hi: int) -> Column:
     )
 
 
-def _sampled_ranges(df: DataFrame, order_cols: list[str], n: int) -> Column:
-    """Range number of each row, from boundaries picked once from a seeded sample.
+def _in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """``df`` with the number of its range in the order of ``order_cols`` as ``__range``.
 
-    The sample is bounded by the number of ranges (about
-    ``spark.sql.shuffle.partitions``), not by the data, and the range of a
-    row depends only on its values, so a recomputed partition agrees.
+    Spark picks the ranges and deals the rows out.  The numbered rows are
+    written once, so every later step sees the same ranges.
     """
-    spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    key = F.struct(*[F.col(c) for c in order_cols])
-    bounds = []
-    if n > 0 and parts > 1:
-        per_range = 64
-        fraction = min(1.0, parts * per_range * 2.0 / n)
-        sample = df.select(key.alias("__k")).sample(False, fraction, seed=20260302)
-        # At most about parts * 128 rows: sorted on the driver, nulls first as in Spark.
-        picked = sorted(
-            (
-                tuple(bytes(v) if isinstance(v, bytearray) else v for v in r["__k"])
-                for r in sample.collect()
-            ),
-            key=lambda t: tuple((v is not None, v) for v in t),
-        )
-        step = max(1, len(picked) // parts)
-        bounds = sorted(
-            {picked[i] for i in range(step, len(picked), step)},
-            key=lambda t: tuple((v is not None, v) for v in t),
-        )
-    if not bounds:
-        return F.lit(0)
-    types = [df.schema[c].dataType for c in order_cols]
-
-    def bound(values):
-        return F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(values, types, order_cols)])
-
-    return _search(key, [bound(b) for b in bounds], 0, len(bounds))
+    ranged = df.repartitionByRange(*order_cols).withColumn("__range", F.spark_partition_id())
+    return materialised(ranged, "ranges")
 
 
 def running_total(
-    df: DataFrame,
-    order_cols: list[str],
-    value: Column,
-    name: str,
-    n: int | None = None,
+    df: DataFrame, order_cols: list[str], value: Column, name: str
 ) -> DataFrame:
     """``df`` plus the running total of ``value`` in the global order of ``order_cols``.
 
-    A distributed prefix sum with no single-partition window: rows get a
-    sampled range, a window sums inside each range, and the totals of the
-    earlier ranges (one row per range, so a bounded broadcast) are added.
+    A distributed prefix sum with no single-partition window over the rows:
+    they are cut into ranges, a window sums inside each range, and the totals
+    of the earlier ranges (one row per range, so a bounded broadcast) are added.
     Rows equal in ``order_cols`` are summed in an unspecified order, so
     callers order by columns that identify rows (or their exact copies).
     """
-    if n is None:
-        n = df.count()
-    tagged = df.withColumn("__range", _sampled_ranges(df, order_cols, n).cast("int")).withColumn(
-        "__value", value
-    )
+    tagged = _in_ranges(df.withColumn("__value", value), order_cols)
     w_local = (
         Window.partitionBy("__range")
         .orderBy(*order_cols)
@@ -122,8 +88,8 @@ def first_at_or_after(
     With ``strict`` the point must lie strictly after.  An as-of lookup
     without comparing pairs: queries and points are sorted together by
     position (on ties points come after queries, or before with
-    ``strict``), cut into sampled
-    ranges, and a forward window inside each range finds the next point;
+    ``strict``), cut into ranges, and a forward window inside each range
+    finds the next point;
     a query with no point left in its range takes the first point of the
     next range that has one, from a table with one row per range (bounded,
     so its broadcast is too).  ``points`` has columns ``pos`` and ``value``.
@@ -137,10 +103,7 @@ def first_at_or_after(
         ),
         allowMissingColumns=True,
     )
-    n = events.count()
-    ranged = events.withColumn(
-        "__range", _sampled_ranges(events, [pos, "__kind"], n).cast("int")
-    )
+    ranged = _in_ranges(events, [pos, "__kind"])
     ahead = (
         Window.partitionBy("__range")
         .orderBy(pos, "__kind")
@@ -171,15 +134,13 @@ def first_at_or_after(
     )
 
 
-def global_positions(
-    df: DataFrame, order_cols: list[str], name: str = "pos", n: int | None = None
-) -> DataFrame:
+def global_positions(df: DataFrame, order_cols: list[str], name: str = "pos") -> DataFrame:
     """``df`` plus a 1-based position in the global order of ``order_cols``.
 
     The running count of rows, from ``running_total``: no step pulls the
     rows into one task or onto the driver.
     """
-    return running_total(df, order_cols, F.lit(1), name, n)
+    return running_total(df, order_cols, F.lit(1), name)
 
 
 def assign_ranges(key: Column, bounds: list) -> Column:
@@ -215,7 +176,7 @@ def _bounds_of_distinct(distinct: DataFrame, n: int, parallelism: int) -> list:
         return []
     c = n // parallelism
     wanted = [j * c + 1 for j in range(1, parallelism)]
-    ranked = global_positions(distinct, ["__k"], "__pos", n=n)
+    ranked = global_positions(distinct, ["__k"], "__pos")
     rows = ranked.where(F.col("__pos").isin(wanted)).select("__pos", "__k").collect()
     by_pos = {r["__pos"]: r["__k"] for r in rows}
     return [by_pos[p] for p in wanted]
@@ -300,7 +261,7 @@ def ntile_ranges(df: DataFrame, key: str, tiles: int) -> DataFrame:
     tile = F.when(pos <= big, F.floor((pos - 1) / F.lit(q + 1)) + 1)
     if q > 0:
         tile = tile.otherwise(F.lit(m) + F.floor((pos - F.lit(big) - 1) / F.lit(q)) + 1)
-    ranked = global_positions(distinct, ["__k"], "__pos", n=n)
+    ranked = global_positions(distinct, ["__k"], "__pos")
     return (
         ranked.groupBy(tile.cast("int").alias("tile"))
         .agg(

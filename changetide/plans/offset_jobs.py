@@ -1,9 +1,7 @@
 """Jobs over commit offsets: rendering, lookup, budgets, scans and backlog.
 
-Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame, except
-the drain plans: a batch end depends on the previous one, so they cut
-batches from bounded windows of per-transaction counts (one Spark job per
-window) and return the collected batch bounds.
+Every job takes ``(spark, data_dir)`` and returns a DataFrame.  Jobs that need
+running totals in offset order write intermediate tables when they are called.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from ..functions.offsets import (
 )
 from ..operators import batching
 from ..operators.ranges import first_at_or_after, running_total
-from ..operators.sizing import at_most
 from ..sinks.storage import run_folder
 from ..sources.changelog import between, read_after_progress, stored_offset, with_offset_metadata
 from ..sources.tables import read_table
@@ -29,9 +26,6 @@ from ..streaming.feed import ChangeFeed, SourceSpec, drain
 
 LSN = "cdc_start_lsn"
 
-# Largest side broadcast into a theta join (comparisons per row of the other side).
-THETA_JOIN_ROWS = 64
-
 # Default row budget of a micro-batch.
 DEFAULT_MAX_EVENTS = 50000
 
@@ -59,25 +53,14 @@ PROBE_CAPS = (100, 50000)
 
 
 def _next_offset_table(spark, data_dir, rule, inclusive):
-    changes = _changes(spark, data_dir).select(LSN)
-    parts = []
-    for start in PROBE_STARTS:
-        for cap in PROBE_CAPS:
-            plan = batching.next_offset_plan(
-                changes, LSN, offset_bytes(start), cap, rule=rule, inclusive=inclusive
-            )
-            parts.append(
-                plan.select(
-                    F.lit(start).alias("start_offset"),
-                    F.lit(cap).cast("int").alias("cap"),
-                    offset_to_text("next_offset").alias("next_offset"),
-                    "n_rows",
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    probes = [(offset_bytes(start), cap) for start in PROBE_STARTS for cap in PROBE_CAPS]
+    found = batching.next_offsets(_changes(spark, data_dir), LSN, probes, rule, inclusive)
+    return found.select(
+        offset_to_text("start").alias("start_offset"),
+        "cap",
+        offset_to_text("next_offset").alias("next_offset"),
+        "n_rows",
+    )
 
 
 def next_offset_hard_cap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,37 +127,9 @@ def _log_schema(offset_type) -> T.StructType:
     )
 
 
-# Transactions above which a drain plan is computed distributed rather than
-# cut window by window on the driver.
-DISTRIBUTED_DRAIN_FROM = 1_000_000
-
-
-def drain_log(spark, changes: DataFrame, offset: str, cap: int, folder: str, rule="soft"):
-    """Batch bounds of draining ``changes`` as a capped stream would, as a table.
-
-    Up to ``DISTRIBUTED_DRAIN_FROM`` transactions, batches are cut window by
-    window from the per-transaction counts (persisted once) and appended to
-    a batch log, so the driver holds one window at a time.  Beyond that the
-    soft-capped plan is computed as a distributed pointer-doubling plan.
-    """
-    sizes = batching.transaction_sizes(changes.select(offset), offset).persist()
-    try:
-        if rule == "soft" and sizes.count() > DISTRIBUTED_DRAIN_FROM:
-            return batching.drain_bounds(changes, offset, cap)
-        log = BatchLog(spark, f"{folder}/batches", _log_schema(changes.schema[offset].dataType))
-        for chunk in batching.iter_batches(sizes, offset, cap, rule):
-            for b in chunk:
-                log.add((b.batch_no, b.start, b.end, int(b.n_rows)))
-    finally:
-        sizes.unpersist()
-    return log.read()
-
-
 def batch_bounds(spark: SparkSession, data_dir: str, cap: int = DEFAULT_MAX_EVENTS) -> DataFrame:
     """Soft-capped drain of the adjustment changes with offsets as text."""
-    folder = run_folder(spark, "bounded-batches")
-    log = drain_log(spark, _changes(spark, data_dir), LSN, cap, folder)
-    return log.select(
+    return batching.drain_bounds(_changes(spark, data_dir), LSN, cap).select(
         "batch_no",
         offset_to_text("start_offset").alias("start_offset"),
         offset_to_text("end_offset").alias("end_offset"),
@@ -377,9 +332,7 @@ CHANGE_TABLES = ("adjustment_changes", "cust_changes")
 def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored progress row, rows still waiting after its offset and the newest offset.
 
-    Rows are counted per offset.  A few progress rows (a checked bound) meet
-    the per-offset counts in a broadcast join; beyond that bound each
-    progress row finds the first transaction after its stored offset with
+    Each progress row finds the first transaction after its stored offset with
     an as-of lookup over running totals, which compares no pairs.
     """
     progress = read_table(spark, data_dir, "cdc_progress").withColumn(
@@ -390,34 +343,14 @@ def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         changes = _changes(spark, data_dir, name)
         total, newest = changes.agg(F.count(F.lit(1)), F.max(LSN)).first()
         mine = progress.where(F.col("table_name") == name)
-        stored = mine.where(F.col("__o").isNotNull()).select(
-            "app_name", "table_name", F.col("__o").alias("__stored")
-        )
-        sizes = batching.transaction_sizes(changes, LSN)
-        if at_most(stored, THETA_JOIN_ROWS):
-            # Few progress rows (checked): each transaction meets them in a
-            # broadcast join, at most THETA_JOIN_ROWS comparisons per row.
-            after = (
-                sizes.join(F.broadcast(stored), F.col(LSN) > F.col("__stored"))
-                .groupBy("app_name", "table_name")
-                .agg(F.sum("n_rows").alias("__after"))
-                .select("app_name", "table_name", (F.lit(total) - F.col("__after")).alias("__done"))
-            )
-        else:
-            txn = running_total(sizes, [LSN], F.col("n_rows"), "upto")
-            after = first_at_or_after(
-                stored.withColumnRenamed("__stored", LSN),
-                txn.select(LSN, (F.col("upto") - F.col("n_rows")).alias("__done")),
-                LSN,
-                "__done",
-                "__done",
-                strict=True,
-            ).select("app_name", "table_name", "__done")
+        txn = running_total(batching.transaction_sizes(changes, LSN), [LSN], F.col("n_rows"), "upto")
+        done = txn.select(F.col(LSN).alias("__o"), (F.col("upto") - F.col("n_rows")).alias("__done"))
+        placed = first_at_or_after(mine, done, "__o", "__done", "__before", strict=True)
         pending = F.when(F.col("__o").isNull(), F.lit(total)).otherwise(
-            F.lit(total) - F.coalesce(F.col("__done"), F.lit(total))
+            F.lit(total) - F.coalesce(F.col("__before"), F.lit(total))
         )
         parts.append(
-            mine.join(after, ["app_name", "table_name"], "left").select(
+            placed.select(
                 "app_name",
                 "table_name",
                 pending.cast("long").alias("pending_rows"),
@@ -469,26 +402,18 @@ MARKER_CLIENT = 990
 def await_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each marker row, the soft-capped batch that first delivers it.
 
-    The batch bounds come from the logged drain plan; each marker row finds
+    The batch bounds come from the drain plan; each marker row finds
     the first batch end at or after its offset with an as-of lookup.
     """
     changes = _changes(spark, data_dir)
-    ends = drain_log(
-        spark, changes, LSN, DEFAULT_MAX_EVENTS, run_folder(spark, "await-markers")
-    ).select(F.col("end_offset").alias(LSN), "batch_no")
+    ends = batching.drain_bounds(changes, LSN, DEFAULT_MAX_EVENTS)
+    ends = ends.select(F.col("end_offset").alias(LSN), "batch_no")
     markers = changes.where(
         (F.col("cdc_operation") == 2)
         & (F.col("bill_ent_id") == MARKER_ENTITY)
         & (F.col("client_id") == MARKER_CLIENT)
     ).select("adj_id", LSN)
-    # A marker's batch is the first batch whose end is at or after its offset.
-    if at_most(markers, THETA_JOIN_ROWS):
-        # Few markers (checked): a broadcast join against the batch ends.
-        found = ends.join(F.broadcast(markers.withColumnRenamed(LSN, "__m")), F.col(LSN) >= F.col("__m"))
-        found = found.groupBy("adj_id", "__m").agg(F.min("batch_no").alias("__batch"))
-        found = found.withColumnRenamed("__m", LSN)
-    else:
-        found = first_at_or_after(markers, ends, LSN, "batch_no", "__batch")
+    found = first_at_or_after(markers, ends, LSN, "batch_no", "__batch")
     first = found.groupBy("adj_id").agg(F.min(F.struct("__batch", LSN)).alias("m"))
     return first.select(
         "adj_id",

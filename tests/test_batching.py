@@ -3,10 +3,11 @@ import random
 from pyspark.sql import functions as F
 
 from changetide.operators.batching import (
+    cut_batches,
+    drain_bounds,
     first_offset,
-    next_offset,
+    next_offsets,
     oversized_transactions,
-    plan_batches,
     transaction_sizes,
 )
 
@@ -24,6 +25,10 @@ def _frame(spark, sizes):
     return spark.createDataFrame(rows, "lsn binary")
 
 
+def _number(offset):
+    return None if offset is None else int.from_bytes(offset, "big")
+
+
 def _brute(sizes, start, cap, rule, inclusive=False):
     best, before = None, 0
     for o in sorted(sizes):
@@ -41,24 +46,33 @@ def test_next_offset_matches_brute_force(spark):
     sizes = _sizes(1)
     df = _frame(spark, sizes)
     offsets = sorted(sizes)
-    for start in [0, offsets[3], offsets[30], offsets[-1]]:
-        for cap in [1, 7, 50, 10_000]:
-            for rule in ("hard", "soft"):
-                for inclusive in (False, True):
-                    got = next_offset(df, "lsn", start.to_bytes(10, "big"), cap, rule, inclusive)
-                    want = _brute(sizes, start, cap, rule, inclusive)
-                    if want is None:
-                        assert got == (None, 0)
-                    else:
-                        assert (int.from_bytes(got[0], "big"), got[1]) == want
+    starts = [0, offsets[3], offsets[30], offsets[-1]]
+    probes = [(start, cap) for start in starts for cap in (1, 7, 50, 10_000)]
+    for rule in ("hard", "soft"):
+        for inclusive in (False, True):
+            asked = [(start.to_bytes(10, "big"), cap) for start, cap in probes]
+            rows = next_offsets(df, "lsn", asked, rule, inclusive).collect()
+            got = {(_number(r.start), r.cap): (_number(r.next_offset), r.n_rows) for r in rows}
+            want = {p: _brute(sizes, *p, rule, inclusive) or (None, 0) for p in probes}
+            assert got == want
+
+
+def test_a_fresh_stream_counts_from_the_first_row(spark):
+    df = _frame(spark, {3: 2, 5: 4})
+    rows = next_offsets(df, "lsn", [(None, 2), (None, 6)], "hard").collect()
+    assert [(r.start, _number(r.next_offset), r.n_rows) for r in rows] == [(None, 3, 2), (None, 5, 6)]
+    empty = next_offsets(df.where(F.lit(False)), "lsn", [(None, 2)]).first()
+    assert (empty.next_offset, empty.n_rows) == (None, 0)
 
 
 def test_soft_cap_always_advances_hard_cap_can_stall(spark):
     sizes = {10: 100, 20: 1}
     df = _frame(spark, sizes)
-    assert next_offset(df, "lsn", (1).to_bytes(10, "big"), 50, "hard") == (None, 0)
-    end, n = next_offset(df, "lsn", (1).to_bytes(10, "big"), 50, "soft")
-    assert int.from_bytes(end, "big") == 10 and n == 100
+    start = (1).to_bytes(10, "big")
+    stalled = next_offsets(df, "lsn", [(start, 50)], "hard").first()
+    assert (stalled.next_offset, stalled.n_rows) == (None, 0)
+    moved = next_offsets(df, "lsn", [(start, 50)], "soft").first()
+    assert (_number(moved.next_offset), moved.n_rows) == (10, 100)
     big = oversized_transactions(df, "lsn", 50).collect()
     assert [(r.offset, r.n_rows) for r in big] == [("0x" + (10).to_bytes(10, "big").hex(), 100)]
 
@@ -66,11 +80,11 @@ def test_soft_cap_always_advances_hard_cap_can_stall(spark):
 def test_drain_plan_covers_every_row_once(spark):
     sizes = _sizes(2)
     df = _frame(spark, sizes)
-    plan = plan_batches(transaction_sizes(df, "lsn"), "lsn", 25, "soft")
-    assert plan[0].start is None and int.from_bytes(plan[0].end, "big") == min(sizes)
+    plan = drain_bounds(df, "lsn", 25).orderBy("batch_no").collect()
+    assert plan[0].start_offset is None and _number(plan[0].end_offset) == min(sizes)
     assert sum(b.n_rows for b in plan) == sum(sizes.values())
     for a, b in zip(plan, plan[1:]):
-        assert a.end == b.start
+        assert a.end_offset == b.start_offset
     first = first_offset(df, "lsn").first()
     assert first.n_rows == sizes[min(sizes)]
     empty = first_offset(df.where(F.lit(False)), "lsn").first()
@@ -78,7 +92,7 @@ def test_drain_plan_covers_every_row_once(spark):
 
 
 def test_cut_batches_waits_for_a_certain_end_and_respects_rules():
-    from changetide.operators.batching import StalledBudget, cut_batches
+    from changetide.operators.batching import StalledBudget
 
     sizes = [(1, 3), (2, 1), (3, 4), (4, 1), (5, 9)]
     assert cut_batches(sizes, 5, "soft", True, True) == [(1, 3), (3, 5), (5, 10)]
@@ -93,8 +107,6 @@ def test_cut_batches_waits_for_a_certain_end_and_respects_rules():
 
 
 def test_only_a_single_transaction_exceeds_the_alone_rule():
-    from changetide.operators.batching import cut_batches
-
     sizes = [(1, 2), (2, 3), (3, 9), (4, 4), (5, 2), (6, 5)]
     assert cut_batches(sizes, 5, "alone", False, True) == [(2, 5), (3, 9), (4, 4), (5, 2), (6, 5)]
 
@@ -117,27 +129,12 @@ def test_timestamp_bounds_do_not_shift_with_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_distributed_drain_equals_windowed_drain(spark):
-    from changetide.operators.batching import drain_bounds
-
+def test_drain_plan_equals_batches_cut_one_by_one(spark):
     sizes = _sizes(3)
     df = _frame(spark, sizes)
-    for cap in (1, 9, 40, 100_000):
-        want = [(b.batch_no, b.start, b.end, b.n_rows)
-                for b in plan_batches(transaction_sizes(df, "lsn"), "lsn", cap, "soft")]
-        got = [(r.batch_no, r.start_offset, r.end_offset, r.n_rows)
-               for r in drain_bounds(df, "lsn", cap).orderBy("batch_no").collect()]
-        norm = lambda rows: [(a, None if b is None else bytes(b), bytes(c), n) for a, b, c, n in rows]
-        assert norm(got) == norm(want)
-
-
-def test_budget_from_running_total_equals_top_k(spark, monkeypatch):
-    import changetide.operators.batching as batching
-
-    sizes = _sizes(4)
-    df = _frame(spark, sizes)
-    start = sorted(sizes)[5].to_bytes(10, "big")
-    cases = [(cap, rule) for cap in (3, 40, 10_000) for rule in ("hard", "soft")]
-    top_k = [next_offset(df, "lsn", start, cap, rule) for cap, rule in cases]
-    monkeypatch.setattr(batching, "TOP_K_MERGE_ROWS", 0)
-    assert [next_offset(df, "lsn", start, cap, rule) for cap, rule in cases] == top_k
+    for cap in (1, 40, 100_000):
+        got = drain_bounds(df, "lsn", cap).orderBy("batch_no").collect()
+        want = cut_batches(sorted(sizes.items()), cap, "soft", True, True)
+        assert [r.batch_no for r in got] == list(range(1, len(want) + 1))
+        assert [(_number(r.end_offset), r.n_rows) for r in got] == want
+    assert drain_bounds(df.where(F.lit(False)), "lsn", 5).isEmpty()

@@ -207,11 +207,3 @@ def test_commit_offsets_moves_one_row(spark, sf, con):
 def test_hot_keys_match_sql(spark, sf, con):
     got = [tuple(r) for r in change_jobs.hot_keys(spark, sf).collect()]
     assert got == [tuple(r) for r in con.execute(change_jobs.HOT_KEYS_SQL).fetchall()]
-
-
-def test_backlog_and_markers_agree_on_both_join_paths(spark, sf, monkeypatch):
-    joined = _rows(offset_jobs.replication_backlog(spark, sf).collect())
-    markers = _rows(offset_jobs.await_markers(spark, sf).collect())
-    monkeypatch.setattr(offset_jobs, "THETA_JOIN_ROWS", 0)
-    assert _rows(offset_jobs.replication_backlog(spark, sf).collect()) == joined
-    assert _rows(offset_jobs.await_markers(spark, sf).collect()) == markers
