@@ -195,7 +195,7 @@ def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer change table read as a stream with its declared schema, drained."""
     folder = run_folder(spark, "change-stream")
     feed = _customer_feed(spark, data_dir, _progress(spark, folder), "cust-stream")
-    drain(feed, append_sink(f"{folder}/log"), f"{folder}/checkpoint")
+    drain(feed, append_sink(f"{folder}/log", LSN), f"{folder}/checkpoint")
     return spark.read.schema(CUSTOMER_CHANGES).parquet(f"{folder}/log")
 
 
@@ -210,7 +210,7 @@ def append_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         "audit-append",
         "adjustment_changes",
     )
-    drain(feed, append_sink(f"{folder}/audit"), f"{folder}/checkpoint")
+    drain(feed, append_sink(f"{folder}/audit", LSN), f"{folder}/checkpoint")
     return spark.read.schema(ADJUSTMENT_CHANGES).parquet(f"{folder}/audit")
 
 
@@ -356,7 +356,7 @@ def fan_out_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     plans = [
-        (feed("fan-out-append"), append_sink(f"{folder}/append")),
+        (feed("fan-out-append"), append_sink(f"{folder}/append", LSN)),
         (feed("fan-out-replica"), replica_sink(table, ADJUSTMENT_SPEC, f"{folder}/rejected")),
         (feed("fan-out-counts"), counts_sink(f"{folder}/counts", ADJUSTMENT_SPEC)),
     ]

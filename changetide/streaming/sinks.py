@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..functions.offsets import offset_literal
 from ..operators.apply import split_null_keys
 from ..operators.changes import op_counts
 from ..sinks.keyed_table import KeyedTable
@@ -31,23 +34,59 @@ def transformed(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink
     return run
 
 
-def _set_aside(bad: DataFrame, path: str | None, batch_id: int) -> None:
-    if path is not None:
-        bad.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+def _table_at(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def append_sink(path: str, offset: str) -> Sink:
+    """Append every row of each batch exactly once, metadata included, to a Parquet table.
+
+    A stream that stopped between the write and the commit delivers the same
+    rows again, perhaps in batches with other ends.  So a new sink first leaves
+    out what the table already holds, copy by copy, until its batches pass the
+    newest ``offset`` there; from then on it only appends.
+    """
+    opened, held = False, None
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        nonlocal opened, held
+        if not opened:
+            opened, held = True, _table_at(batch.sparkSession, path, batch.schema)
+        if held is not None:
+            first = batch.agg(F.min(offset)).first()[0]
+            earlier = held.where(F.col(offset) >= offset_literal(first, batch.schema[offset].dataType))
+            if earlier.isEmpty():
+                held = None
+            else:
+                batch = batch.exceptAll(earlier)
+        batch.write.mode("append").parquet(path)
+
+    return run
+
+
+def _rejects(path: str | None, spec: ChangeSpec) -> Sink:
+    return (lambda batch, batch_id: None) if path is None else append_sink(path, spec.offset)
 
 
 def replica_sink(table: KeyedTable, spec: ChangeSpec, rejected_path: str | None = None) -> Sink:
     """Apply each batch to a keyed replica in offset order.
 
     Rows with a null key column cannot be matched by key, so they are set
-    aside (appended to ``rejected_path`` with their batch id) rather than
-    applied.  Whether there are any is learnt in the same job that finds the
+    aside (appended to ``rejected_path``, each once) rather than applied.  Whether there are any is learnt in the same job that finds the
     touched slices.
     """
 
+    set_aside = _rejects(rejected_path, spec)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         _, bad = split_null_keys(batch, spec.keys)
-        table.apply(batch, spec, on_null_keys=lambda: _set_aside(bad, rejected_path, batch_id))
+        table.apply(batch, spec, on_null_keys=lambda: set_aside(bad, batch_id))
 
     return run
 
@@ -61,25 +100,18 @@ def split_sink(
     the same keys.
     """
 
+    set_aside = _rejects(rejected_path, spec)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         _, bad = split_null_keys(batch, spec.keys)
         first, *rest = list(tables.values())
-        first.apply(batch, spec, on_null_keys=lambda: _set_aside(bad, rejected_path, batch_id))
+        first.apply(batch, spec, on_null_keys=lambda: set_aside(bad, batch_id))
         for table in rest:
             table.apply(batch, spec)
 
     return run
 
 
-def append_sink(path: str) -> Sink:
-    """Append every row of each batch, metadata included, to a Parquet table."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(path)
-
-    return run
-
-
 def console_sink(num_rows: int = 20, truncate: bool = True, log: list | None = None) -> Sink:
     """Print each batch like Spark's console sink; optionally record its size."""
 

@@ -62,11 +62,24 @@ def test_append_log_keeps_every_row_and_copy(spark):
     folder, path, _ = _setup(spark, seed=23)
     source = lambda: spark.read.schema(CHANGE_SCHEMA).parquet(path)
     feed = ChangeFeed(spark, source, SourceSpec("lsn", max_events=25))
-    drain(feed, append_sink(f"{folder}/log"), f"{folder}/checkpoint")
+    drain(feed, append_sink(f"{folder}/log", "lsn"), f"{folder}/checkpoint")
     got = spark.read.schema(CHANGE_SCHEMA).parquet(f"{folder}/log")
     assert got.exceptAll(source()).count() == 0 and source().exceptAll(got).count() == 0
 
 
+def test_append_log_keeps_every_row_once_after_a_stop_before_the_commit(spark):
+    folder, path, _ = _setup(spark, seed=25)
+    source = lambda: spark.read.schema(CHANGE_SCHEMA).parquet(path)
+    store = ProgressStore(spark, f"{folder}/progress")
+    store.create_if_missing()
+    # the restarted stream has a smaller budget, so its batches end elsewhere
+    for budget, stop in ((30, lambda n: n == 2), (12, None)):
+        feed = ChangeFeed(spark, source, SourceSpec("lsn", max_events=budget), store, "app", "src")
+        drain(feed, append_sink(f"{folder}/log", "lsn"), f"{folder}/ck{budget}", halt_before_commit=stop)
+    got = spark.read.schema(CHANGE_SCHEMA).parquet(f"{folder}/log")
+    assert got.count() == source().count() and source().exceptAll(got).isEmpty()
+
+
 def test_await_markers_sees_a_marker_once_the_stream_applies_it(spark):
     from changetide.streaming.feed import await_idle
     from changetide.streaming.markers import await_markers
