@@ -30,6 +30,15 @@ def test_round_trip(spark, tmp_path):
     assert sums == {r.start: zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in got}
 
 
+def test_chunks_have_the_ids_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = ["it's", "a", "É", "e\u0301", "İ", "क़", "ŉ", "ß", "12", "½", "<|endoftext|>", "x>", "\x00", "", "'", "Σ", "가"]
+    text = " ".join(w + end for w in words for end in ("", ",", "...", ",'", ").\x00", "&&&$", ".a", "!\u0338"))
+    (ids,) = token_files.ChunkEncoder(path).encode([text])
+    whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, "<u4").tolist() == whole
+
+
 def test_no_documents(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([], "doc_id long, text string")
