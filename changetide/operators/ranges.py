@@ -88,7 +88,7 @@ def first_at_or_after(
     With ``strict`` the point must lie strictly after.  An as-of lookup
     without comparing pairs: queries and points are sorted together by
     position (on ties points come after queries, or before with
-    ``strict``), cut into ranges, and a forward window inside each range
+    ``strict``), cut into ranges, and a backward window inside each range
     finds the next point;
     a query with no point left in its range takes the first point of the
     next range that has one, from a table with one row per range (bounded,
@@ -104,12 +104,13 @@ def first_at_or_after(
         allowMissingColumns=True,
     )
     ranged = _in_ranges(events, [pos, "__kind"])
+    # Backwards, as Spark computes a frame that ends at the current row in one pass.
     ahead = (
         Window.partitionBy("__range")
-        .orderBy(pos, "__kind")
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.col(pos).desc(), F.col("__kind").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.withColumn("__next", F.first("__point", ignorenulls=True).over(ahead))
+    local = ranged.withColumn("__next", F.last("__point", ignorenulls=True).over(ahead))
     # One row per range: the first point of each range, and for each range
     # the first point of any later range (a window over the tiny table).
     own = ranged.where(F.col("__kind") == point_kind).groupBy("__range").agg(
