@@ -5,9 +5,10 @@ membership pattern, which leaves a small table.  A min-cost flow routes the
 words of each pattern to the sources' targets; the second and third use of a
 text cost more than the first, so repetition is spread before it deepens.
 Each pattern then takes whole passes over its documents and, for what is
-left, the documents whose seeded hash lies below a cut, and a few more that
-fit the rest best.  The decision for a
-document needs only its pattern's row, so texts are never shuffled.
+left, goes through them in the order of a seeded hash and takes every one that
+still fits.  This comes down to a few stretches of the order with a greatest
+size each.  The decision for a document needs only its pattern's row, so texts
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from changetide.sinks.storage import materialised
 
 #: Places in the seeded order have 63 bits; their first 13 name a bucket, in which the cut is found.
 _BUCKET_BITS = 50
-#: Documents that fill what the cut leaves open, the longest that fits each time.
-_FILLERS = 4
+_FIRST, _LAST = -(2**63), 2**63 - 1
 
 
 def word_count(text: Column) -> Column:
@@ -97,6 +97,53 @@ def flow(patterns: dict[str, int], members: dict[str, list], quotas: dict, repea
     return given
 
 
+def _next_cuts(units: DataFrame, gaps: DataFrame) -> DataFrame:
+    """How far each pattern can go on before a unit that fits its gap alone no longer fits.
+
+    ``gaps`` has pattern, after and gap.  The result has pattern, cut (the last
+    place reached) and words; patterns without a fitting unit have no row.
+    """
+    fitting = units.join(F.broadcast(gaps), "pattern").where("place > after and size <= gap")
+    filled = fitting.groupBy("pattern", "bucket", "gap").agg(F.sum("size").alias("size"))
+    up_to = Window.partitionBy("pattern")
+    reached = filled.withColumn("upto", F.sum("size").over(up_to.orderBy("bucket")))
+    edges = reached.groupBy("pattern").agg(
+        F.min(F.when(F.col("upto") > F.col("gap"), F.col("bucket"))).alias("edge"),
+        F.coalesce(F.max(F.when(F.col("upto") <= F.col("gap"), F.col("upto"))), F.lit(0)).alias("words"),
+    )
+    edges = materialised(edges, "mix-edges")
+    inside = fitting.join(F.broadcast(edges), "pattern").where("bucket = edge")
+    inside = inside.withColumn("upto", F.sum("size").over(up_to.orderBy("place")))
+    taken = inside.where("words + upto <= gap").groupBy("pattern")
+    taken = taken.agg(F.max("place").alias("cut"), F.max("upto").alias("upto"))
+    before = F.col("edge") * F.lit(2**_BUCKET_BITS) - 1
+    return edges.join(F.broadcast(taken), "pattern", "left").select(
+        "pattern",
+        F.coalesce("cut", before, F.lit(_LAST)).alias("cut"),
+        (F.col("words") + F.coalesce("upto", F.lit(0))).alias("words"),
+    )
+
+
+def _stretches(units: DataFrame, needs: dict[str, int]) -> dict[str, list[tuple[int, int, int]]]:
+    """Stretches (after, cut, most) of the order, in which a pattern takes all units up to size ``most``.
+
+    Together they are what one walk through the order takes if it skips each
+    unit that is larger than what is still needed.
+    """
+    found: dict[str, list] = {p: [] for p in needs}
+    open_ = {p: (_FIRST, need) for p, need in needs.items() if need > 0}
+    while open_:
+        gaps = [(p, *at) for p, at in open_.items()]
+        gaps = units.sparkSession.createDataFrame(gaps, "pattern string, after long, gap long")
+        before, open_ = open_, {}
+        for row in _next_cuts(units, gaps).collect():
+            after, gap = before[row.pattern]
+            found[row.pattern].append((after, row.cut, gap))
+            if row.words < gap and row.cut < _LAST:
+                open_[row.pattern] = (row.cut, gap - row.words)
+    return found
+
+
 def with_uses(
     docs: DataFrame, sources: Column, size: Column, quotas: dict, max_repeats: int = 3, seed: int = 1
 ) -> DataFrame:
@@ -108,61 +155,32 @@ def with_uses(
     """
     key = F.to_json(F.array_sort(F.array_distinct(sources)))
     order = F.shiftright(F.xxhash64(F.lit(seed), F.col("doc_id")), 1)
-    bucket = F.shiftright(order, _BUCKET_BITS)
-    rows = docs.select(
-        key.alias("pattern"), size.alias("size"), order.alias("place"), bucket.alias("bucket")
-    )
-    rows = materialised(rows.where("size > 0"), "mix-sizes")
-    filled = rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("size"))
-    sums = filled.groupBy("pattern").agg(F.sum("size").alias("size")).collect()
+    rows = docs.select(key.alias("pattern"), order.alias("place"), size.alias("size")).where("size > 0")
+    units = rows.groupBy("pattern", "place").agg(F.sum("size").alias("size"), F.min("size").alias("least"))
+    units = materialised(units.withColumn("bucket", F.shiftright("place", _BUCKET_BITS)), "mix-sizes")
+    sums = units.groupBy("pattern").agg(F.sum("size").alias("size")).collect()
     patterns = {r.pattern: r.size for r in sums}
     given = flow(patterns, {p: json.loads(p) for p in patterns}, quotas, max_repeats)
+    found = _stretches(units, {p: given[p] % n for p, n in patterns.items()})
+
+    def inside(place: Column, size: Column) -> Column:
+        return F.exists("_taken", lambda t: (place > t.after) & (place <= t.cut) & (size <= t.most))
+
     spark = docs.sparkSession
-    rest = {p: given[p] % n for p, n in patterns.items()}
-    needs = F.broadcast(spark.createDataFrame([*rest.items()], "pattern string, need long"))
-    up_to = Window.partitionBy("pattern")
-    reached = filled.withColumn("upto", F.sum("size").over(up_to.orderBy("bucket")))
-    edge = (
-        reached.join(needs, "pattern")
-        .where("need > 0 and upto >= need and upto - size < need")
-        .select("pattern", "bucket", (F.col("need") - F.col("upto") + F.col("size")).alias("left"))
-    )
-    inside = rows.join(F.broadcast(edge), ["pattern", "bucket"])
-    inside = inside.withColumn("upto", F.sum("size").over(up_to.orderBy("place")))
-    taken = inside.where("upto <= left").groupBy("pattern")
-    taken = taken.agg(F.max("place").alias("cut"), F.max("upto").alias("upto"))
-    before = F.col("bucket") * F.lit(2**_BUCKET_BITS) - 1
-    cuts = edge.join(F.broadcast(taken), "pattern", "left").select(
-        "pattern",
-        F.coalesce("cut", before).alias("cut"),
-        (F.col("left") - F.coalesce("upto", F.lit(0))).alias("gap"),
-    )
-    edges = {r.pattern: [r.cut, r.gap, []] for r in cuts.collect()}
-    for _ in range(_FILLERS):
-        open_ = [(p, *e) for p, e in edges.items() if e[1] > 0]
-        if not open_:
-            break
-        gaps = spark.createDataFrame(open_, "pattern string, cut long, gap long, picked array<long>")
-        fitting = rows.join(F.broadcast(gaps), "pattern").where(
-            (F.col("place") > F.col("cut"))
-            & (F.col("size") <= F.col("gap"))
-            & ~F.array_contains("picked", F.col("place"))
-        )
-        fills = fitting.groupBy("pattern").agg(F.max(F.struct("size", "place")).alias("fill"))
-        for row in fills.collect():
-            edges[row.pattern][1] -= row.fill.size
-            edges[row.pattern][2].append(row.fill.place)
-    rules = [
-        (p, given[p] // n, *((edges[p][0], edges[p][2]) if p in edges else (None, [])))
-        for p, n in patterns.items()
-    ]
-    rules = F.broadcast(
-        spark.createDataFrame(rules, "_pattern string, _passes long, _cut long, _fills array<long>")
+    schema = "_pattern string, _passes long, _taken array<struct<after: long, cut: long, most: long>>"
+    rules = spark.createDataFrame([(p, given[p] // n, found[p]) for p, n in patterns.items()], schema)
+    # Rows of a repeated id may each be small enough where all of them together are not.
+    repeated = units.where("least < size").join(F.broadcast(rules), F.col("pattern") == F.col("_pattern"))
+    apart = repeated.where(inside(F.col("place"), F.col("least")) & ~inside(F.col("place"), F.col("size")))
+    skipped: dict[str, list[int]] = {p: [] for p in patterns}
+    for row in apart.select("pattern", "place").collect():
+        skipped[row.pattern].append(row.place)
+    rules = spark.createDataFrame(
+        [(p, given[p] // n, found[p], skipped[p]) for p, n in patterns.items()], f"{schema}, _skipped array<long>"
     )
-    picked = (order <= F.col("_cut")) | F.array_contains("_fills", order)
-    extra = F.coalesce(picked.cast("long"), F.lit(0))
+    extra = (inside(order, size) & ~F.array_contains("_skipped", order)).cast("long")
     uses = F.when(size > 0, F.col("_passes") + extra)
-    joined = docs.join(rules, key == F.col("_pattern"), "left")
+    joined = docs.join(F.broadcast(rules), key == F.col("_pattern"), "left")
     return joined.select(*[docs[f"`{c}`"] for c in docs.columns], F.coalesce(uses, F.lit(0)).alias("_uses"))
 
 

@@ -41,3 +41,27 @@ def test_overlapping_sources(spark):
     docs = spark.createDataFrame([(i, ["a"] if i % 2 else ["b", "a"]) for i in range(400)], "doc_id long, s array<string>")
     used = mixing.with_uses(docs, F.col("s"), F.lit(10).cast("long"), {"a": 3000, "b": 1000}).collect()
     assert sum(10 * r._uses for r in used) == 4000
+
+
+def test_long_documents_do_not_end_the_mix(spark):
+    sizes = {i: 100 for i in range(1000)} | {i: 100_000 for i in range(1000, 1010)}
+    docs = spark.createDataFrame([*sizes.items()], "doc_id long, size long")
+    used = mixing.with_uses(docs, F.array(F.lit("a")), F.col("size"), {"a": 90_000}).collect()
+    assert sum(r.size * r._uses for r in used) == 90_000
+
+
+def test_mix_takes_every_document_that_still_fits(spark):
+    rows = [(i % 900, "ab"[i % 2], 1 + i * i % 997) for i in range(1000)] + [(None, "a", 400)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    place = F.shiftright(F.xxhash64(F.lit(1), F.col("doc_id")), 1)
+    quotas = {"a": 30_011, "b": 777}
+    used = mixing.with_uses(docs, F.array("source"), F.col("size"), quotas).withColumn("place", place).collect()
+    for source, gap in quotas.items():
+        units = {}
+        for r in used:
+            if r.source == source:
+                units.setdefault(r.place, []).append(r)
+        for _, same in sorted(units.items()):
+            fits = sum(r.size for r in same) <= gap
+            gap -= fits * sum(r.size for r in same)
+            assert {r._uses for r in same} == {int(fits)}
