@@ -46,7 +46,7 @@ NOTICES = {
     "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
 }
-VOCABULARY = r"(?i)licen[sc]e|spdx|copyright|permission (is|to)|redistribut|free software"
+VOCABULARY = r"(?i)licen[sc]e|released\W+under|spdx|copyright|permission (is|to)|redistribut|free software"
 
 
 def templates() -> list[tuple[str, str]]:

@@ -3,10 +3,11 @@
 from changetide.llm import licenses
 
 
-def test_every_template_finds_itself():
-    scanner = licenses.LicenseScanner(licenses.templates())
-    for name, text in licenses.templates():
-        assert scanner.match(text)[0] == name, text
+def test_every_template_finds_itself(spark):
+    known = licenses.templates()
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(known)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license, r.different_words) for r in licenses.license_notices(docs).collect())
+    assert got == [(i, name, 0) for i, (name, _) in enumerate(known)]
 
 
 def test_documents_of_every_kind(spark):
