@@ -1,14 +1,16 @@
 """License notices in documents, found by conditional compression.
 
-Adjacent lines that use license vocabulary form a candidate block.  A block
-is compressed alone and with each template as a raw zstandard dictionary; the
-template that saves most explains the block best.  The best templates are
-then confirmed by the exact difference of their wording from the block's.
+The text around license vocabulary is compared with templates word by word, so
+line breaks and other text beside a notice do not matter.  A stretch of words
+counts if its exact difference from a template's wording is small.  It is then
+compressed alone and with the template as a raw zstandard dictionary; of
+overlapping stretches, the one whose template saves most is the notice.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cached_property
 
@@ -46,7 +48,10 @@ NOTICES = {
     "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
 }
-VOCABULARY = r"(?i)licen[sc]e|released\W+under|spdx|copyright|permission (is|to)|redistribut|free software"
+#: Every template has some of these words; texts without them are not searched.
+VOCABULARY = r"(?i)licen[sc]e|released\W+under|spdx|copyright|permission\W+(is|to)|redistribut|free\W+software"
+#: Words may go on after a dot or hyphen, also when a line ends at the hyphen.
+_WORD = re.compile(r"[A-Za-z0-9]+(?:(?:[.-]|-[ \t\r]*\n[^A-Za-z0-9\n]*)[A-Za-z0-9]+)*")
 
 
 def templates() -> list[tuple[str, str]]:
@@ -55,18 +60,23 @@ def templates() -> list[tuple[str, str]]:
     return named + list(NOTICES.items())
 
 
-def _words(text: str) -> list[str]:
-    return [w for w in re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", text.lower()) if w not in ("the", "a")]
+def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """Words in lower case without articles, and where each begins and ends."""
+    found = [(re.sub(r"-\s[^a-z0-9]*", "-", m[0].lower()), m.span()) for m in _WORD.finditer(text)]
+    found = [f for f in found if f[0] not in ("the", "a")]
+    return [w for w, _ in found], [at for _, at in found]
 
 
 class LicenseScanner:
-    """Best template of a block, with a memory for recurring blocks."""
+    """Finds the wording of templates in texts."""
 
-    def __init__(self, known: list[tuple[str, str]], finalists: int = 8, max_difference: float = 0.1):
-        self.known, self.finalists, self.max_difference = known, finalists, max_difference
+    def __init__(self, known: list[tuple[str, str]], max_difference: float = 0.1):
+        self.known, self.max_difference = known, max_difference
+        covered = all(re.search(VOCABULARY, t) for _, t in known)
+        self.vocabulary = VOCABULARY if covered else r"[A-Za-z0-9]"
 
     def __getstate__(self) -> dict:
-        return {k: getattr(self, k) for k in ("known", "finalists", "max_difference")}
+        return {k: getattr(self, k) for k in ("known", "max_difference", "vocabulary")}
 
     @cached_property
     def _plain(self) -> zstandard.ZstdCompressor:
@@ -79,50 +89,89 @@ class LicenseScanner:
         return [zstandard.ZstdCompressor(level=3, dict_data=d) for d in dictionaries]
 
     @cached_property
-    def _seen(self) -> dict[str, tuple | None]:
-        return {}
-
-    def match(self, block: str) -> tuple[str, float, int] | None:
-        """License, share of bytes saved and differing words; None if no wording is confirmed."""
-        if block not in self._seen:
-            if len(self._seen) > 50_000:
-                self._seen.clear()
-            self._seen[block] = self._match(block)
-        return self._seen[block]
-
-    def _match(self, block: str) -> tuple[str, float, int] | None:
-        data, words = block.encode(), _words(block)
-        alone = len(self._plain.compress(data))
-        saved = [1 - len(c.compress(data)) / alone for c in self._primed]
-        ranked = sorted(range(len(saved)), key=lambda i: (-saved[i], i))[: self.finalists]
+    def _wanted(self) -> list[list[str]]:
+        return [_words(t)[0] for _, t in self.known]
+
+    @cached_property
+    def _pieces(self) -> dict[str, list[tuple[list[str], int, int]]]:
+        """Pieces of all templates by first word, with template and offset.
+
+        A template is cut into one piece more than the words that may differ,
+        so each notice holds at least one piece unchanged.
+        """
+        pieces: dict[str, list] = {}
+        for i, wanted in enumerate(self._wanted):
+            n = int(self.max_difference * len(wanted)) + 1
+            cuts = [len(wanted) * k // n for k in range(n + 1)]
+            for begin, end in zip(cuts, cuts[1:]):
+                if begin < end:
+                    pieces.setdefault(wanted[begin], []).append((wanted[begin:end], i, begin))
+        return pieces
+
+    def _regions(self, text: str) -> Iterator[str]:
+        """Parts of a text that are near license vocabulary, room for the longest template on both sides."""
+        room, begin, end = 2 * max((len(t) for _, t in self.known), default=0), 0, 0
+        for hit in re.finditer(self.vocabulary, text):
+            if hit.start() - room > end:
+                if end:
+                    yield text[begin:end]
+                begin = hit.start() - room
+            end = hit.end() + room
+        if end:
+            yield text[begin:end]
+
+    def _closest(self, wanted: list[str], words: list[str]) -> tuple[int, int, int] | None:
+        """Differing words, begin and end of the stretch of ``words`` that is closest to ``wanted``."""
+        parts = [m for m in SequenceMatcher(None, wanted, words, False).get_matching_blocks() if m.size]
         best = None
-        for i in ranked:
-            wanted = _words(self.known[i][1])
-            parts = [m for m in SequenceMatcher(None, wanted, words, False).get_matching_blocks() if m.size]
-            if not parts:
-                continue
-            span = parts[-1].b + parts[-1].size - parts[0].b
-            common = sum(m.size for m in parts)
-            different = len(wanted) - common + span - common
-            numbers = [w for w in wanted if w[0].isdigit()]
-            if different <= self.max_difference * len(wanted) and set(numbers) <= set(words):
-                if best is None or (different, -len(wanted)) < best[0]:
-                    best = (different, -len(wanted)), (self.known[i][0], saved[i], different)
-        return best and best[1]
+        for i, first in enumerate(parts):
+            common = 0
+            for last in parts[i:]:
+                common += last.size
+                end = last.b + last.size
+                option = (len(wanted) + end - first.b - 2 * common, first.b, end)
+                best = min(best or option, option)
+        return best
+
+    def _confirmed(self, words: list[str]) -> set[tuple[int, int, int, int]]:
+        """Begin, end, template and differing words of all stretches close enough to a template."""
+        found, tried = set(), {}
+        for at, word in enumerate(words):
+            for piece, i, offset in self._pieces.get(word, ()):
+                if words[at : at + len(piece)] != piece:
+                    continue
+                wanted, start = self._wanted[i], at - offset
+                spare = int(self.max_difference * len(wanted))
+                if i in tried and abs(start - tried[i]) <= spare:
+                    continue
+                tried[i] = start
+                low = max(start - 2 * spare, 0)
+                window = words[low : start + len(wanted) + 2 * spare]
+                different, begin, end = self._closest(wanted, window)
+                numbers = {w for w in wanted if w[0].isdigit()}
+                if different <= spare and numbers <= set(window[begin:end]):
+                    found.add((low + begin, low + end, i, different))
+        return found
 
     def scan(self, text: str) -> list[tuple[str, float, int, str]]:
-        """Matches in the candidate blocks of a text: each line alone, then adjacent lines together."""
-        lines, found, run = text.split("\n"), [], []
-        for line in [*lines, ""]:
-            if line and re.search(VOCABULARY, line):
-                run.append(line)
-                continue
-            own = [(line_, self.match(line_)) for line_ in run]
-            if len(run) > 1 and not any(m for _, m in own):
-                own = [(" ".join(run), self.match(" ".join(run)))]
-            found += [(*m, block) for block, m in own if m]
-            run = []
-        return found
+        """License, share of bytes saved, differing words and wording of every notice, in order."""
+        notices = []
+        for region in self._regions(text):
+            words, places = _words(region)
+            options = []
+            for begin, end, i, different in self._confirmed(words):
+                notice = region[places[begin][0] : places[end - 1][1]]
+                notice += re.match(r"[^\w\s]*", region[places[end - 1][1] :])[0]
+                alone = len(self._plain.compress(notice.encode()))
+                saved = alone - len(self._primed[i].compress(notice.encode()))
+                row = (self.known[i][0], saved / alone, different, notice.replace("\n", " "))
+                options.append((-saved, different, begin, end, i, row))
+            chosen: list[tuple] = []
+            for _, _, begin, end, _, row in sorted(options):
+                if all(end <= b or begin >= e for b, e, _ in chosen):
+                    chosen.append((begin, end, row))
+            notices += [row for _, _, row in sorted(chosen)]
+        return notices
 
 
 def license_notices(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -139,4 +188,4 @@ def license_notices(docs: DataFrame, known: list[tuple[str, str]] | None = None)
         return {name: [f[k] for f in found] for k, name in enumerate(names)}
 
     schema = "doc_id bigint, license string, saved double, different_words bigint, notice string"
-    return map_texts(docs.where(F.col("text").rlike(VOCABULARY)), ["doc_id"], run, schema)
+    return map_texts(docs.where(F.col("text").rlike(scanner.vocabulary)), ["doc_id"], run, schema)

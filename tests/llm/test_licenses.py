@@ -1,5 +1,7 @@
 """License notices in made-up documents."""
 
+import textwrap
+
 from changetide.llm import licenses
 
 
@@ -10,6 +12,30 @@ def test_every_template_finds_itself(spark):
     assert got == [(i, name, 0) for i, (name, _) in enumerate(known)]
 
 
+def test_templates_without_license_vocabulary(spark):
+    docs = spark.createDataFrame([(1, "Note: do as you like with it."), (2, "Do as told.")], "doc_id long, text string")
+    got = licenses.license_notices(docs, [("own", "Do as you like")]).collect()
+    assert [(r.doc_id, r.license, r.notice) for r in got] == [(1, "own", "do as you like")]
+
+
+def test_notices_over_several_lines():
+    scanner = licenses.LicenseScanner(licenses.templates())
+    for name, text in licenses.templates():
+        for width in (30, 72):
+            lines = textwrap.wrap(text, width)
+            assert [n[0] for n in scanner.scan("\n".join(lines))] == [name], text
+            commented = "int a;\n/*\n * " + "\n * ".join(lines) + "\n */\nint b;"
+            assert [n[0] for n in scanner.scan(commented)] == [name], text
+    mit = licenses.NOTICES["MIT"].replace("conditions: ", "conditions:\n\n")
+    assert [n[0] for n in scanner.scan("MIT License\n\nCopyright (c) 2020 A\n\n" + mit)] == ["MIT"]
+
+
+def test_every_notice_of_a_line():
+    scanner = licenses.LicenseScanner(licenses.templates())
+    line = "Code: Licensed under the MIT License. Texts: Licensed under CC BY 4.0. " + licenses.NOTICES["ISC"]
+    assert [(n[0], n[2]) for n in scanner.scan(line)] == [("MIT", 0), ("CC-BY-4.0", 0), ("ISC", 0)]
+
+
 def test_documents_of_every_kind(spark):
     mit = licenses.NOTICES["MIT"]
     rows = [
