@@ -12,13 +12,16 @@ from changetide.llm import (
     embeddings,
     jaccard,
     licenses,
+    line_frequency,
+    manifest,
     mixing,
     repeats,
     token_files,
     toxicity,
+    whitening,
 )
 from changetide.llm import token_counts as token_counting
-from changetide.sinks.storage import run_folder
+from changetide.sinks.storage import materialised, run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -120,3 +123,65 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("begins").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether it stands without the lines its source repeats."""
+    report = line_frequency.line_report(_table(spark, data_dir, "documents"))
+    return report.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_removed_words",
+    )
+
+
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in the manifest of its table, checked against a copy with altered texts.
+
+    In the copy about a fifth of the documents, chosen by checksum, have their
+    text in lower case; the manifest must find just those that this changes.
+    """
+    docs = _table(spark, data_dir, "documents")
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    digests = docs.select(
+        "doc_id",
+        "source",
+        manifest.row_digest(*row, F.col("text")).alias("leaf"),
+        F.when(
+            altered, manifest.row_digest(*row, F.translate("text", _UPPER, _LOWER))
+        ).alias("claimed"),
+    )
+    proofs = manifest.manifest(digests, "leaf", "source", "doc_id", ["doc_id"], "claimed")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+#: Whitened coordinates that are returned for each embedding.
+COMPONENTS = 16
+WHITENED = """vec_id long, component int, n long, deviation long,
+    whitened double, explained double, identity_error double"""
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding, a row for each."""
+    vectors = materialised(whitening.usable_vectors(_table(spark, data_dir, "embeddings")).select("vec_id", "x"), "vectors")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    k = min(COMPONENTS, len(model.variances))
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances[:k]])
+    coordinates = whitening.whitened(vectors, model, k, ["vec_id"])
+    return coordinates.select("vec_id", "deviation", F.posexplode("whitened").alias("_at", "whitened")).select(
+        "vec_id",
+        (F.col("_at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("_at")].alias("explained"),
+        F.lit(whitening.identity_error(vectors, model, k)).alias("identity_error"),
+    )
