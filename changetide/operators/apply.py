@@ -35,7 +35,8 @@ from . import changes as ch
 MODES = ("ordered", "deletes_first", "upserts_first")
 
 
-def _null_keys(df: DataFrame, keys) -> F.Column:
+def null_keys(keys) -> F.Column:
+    """Whether any key column of a row is null."""
     cond = F.lit(False)
     for k in keys:
         cond = cond | F.col(k).isNull()
@@ -115,5 +116,5 @@ def split_null_keys(df: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
     Null keys never match in the joins, so they are set aside rather than
     applied.
     """
-    bad = _null_keys(df, keys)
+    bad = null_keys(keys)
     return df.where(~bad), df.where(bad)

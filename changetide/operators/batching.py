@@ -13,19 +13,21 @@ soft  -- the largest offset whose rank (1 + rows strictly between ``start``
 
 Rows are counted per transaction and summed up in offset order, both as
 distributed steps; only scalars reach the driver.  Draining a whole table is a
-chain of such steps, which ``drain_bounds`` computes as a distributed plan.
-A live stream cuts its next batches from a bounded window of transactions
-(``plan_window`` and ``cut_batches``).
+chain of such steps, which ``drain_plan`` computes as a distributed plan.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.offsets import offset_literal, offset_to_text
 from ..sinks.storage import materialised
-from .ranges import first_at_or_after, global_positions, running_total
+from .ranges import in_ranges, running_total
 
 
 def first_offset(df: DataFrame, offset: str) -> DataFrame:
@@ -111,123 +113,148 @@ def oversized_transactions(df: DataFrame, offset: str, cap: int) -> DataFrame:
     )
 
 
-# Transactions fetched by one planning job; bounds what reaches the driver.
-PLAN_AHEAD = 20000
+# Rows that the search for the entry points of ranges fetches at a time.
+_FETCHED = 1_000_000
 
 
-class StalledBudget(RuntimeError):
-    """A hard budget met a transaction larger than itself."""
+@dataclass(frozen=True)
+class _Batches:
+    """How transactions in offset order fall into batches of ``cap`` rows.
 
+    ``before`` holds the rows ahead of each transaction.  The batch that begins
+    at row b goes on up to the first transaction whose ``key`` is b + cap or more.
+    """
 
-def cut_batches(sizes: list, cap: int, rule: str, first_alone: bool, complete: bool) -> list:
-    """Greedy batch ends ``(offset, n_rows)`` over ordered ``(offset, rows)`` pairs.
+    before: np.ndarray
+    key: np.ndarray
+    cap: int
 
-    ``rule`` is 'soft', 'hard' or 'alone': as 'hard', but a transaction larger
-    than ``cap`` becomes a batch of its own instead of stalling the stream.
+    @classmethod
+    def of(cls, sizes: np.ndarray, start: int, cap: int, rule: str) -> "_Batches":
+        before = start + np.cumsum(sizes) - sizes
+        return cls(before, before if rule == "soft" else before + sizes - 1, cap)
 
-    ``first_alone`` makes the first transaction a batch of its own (a fresh
-    stream).  When ``complete`` is False the pairs are only a window of what
-    follows, so a batch that could extend past the window is not cut.
-    """
-    soft = rule == "soft"
-    ends, i = [], 0
-    if first_alone and sizes:
-        ends.append((sizes[0][0], int(sizes[0][1])))
-        i = 1
-    while i < len(sizes):
-        before, j, last = 0, i, None
-        while j < len(sizes):
-            n = int(sizes[j][1])
-            if (before + 1 > cap) if soft else (before + n > cap):
-                break
-            before += n
-            last = (sizes[j][0], before)
-            j += 1
-        if j == len(sizes) and not complete:
-            break
-        if last is None and rule == "alone":
-            last, j = (sizes[i][0], int(sizes[i][1])), i + 1
-        if last is None:
-            raise StalledBudget(f"a transaction exceeds the budget of {cap} rows")
-        ends.append(last)
-        i = j
-    return ends
-
-
-def window_size(cap: int) -> int:
-    """Transactions per planning job: enough for at least one whole batch.
-
-    A batch takes at most ``cap`` transactions (each holds a row), so
-    ``cap + 1`` of them always decide where the next batch ends.
-    """
-    return max(PLAN_AHEAD, cap + 1)
+    def first_from(self, threshold: int) -> int:
+        return int(np.searchsorted(self.key, threshold))
 
+    def following(self) -> np.ndarray:
+        """For each transaction, the one that begins the next batch if it begins one."""
+        ends = np.searchsorted(self.key, self.before + self.cap)
+        return np.maximum(ends, np.arange(len(ends)) + 1)
 
-def plan_window(sizes: DataFrame, offset: str, after, limit: int = PLAN_AHEAD) -> list:
-    """The first ``limit`` ``(offset, rows)`` pairs after ``after``: one bounded top-k job."""
-    if after is not None:
-        sizes = sizes.where(F.col(offset) > offset_literal(after, sizes.schema[offset].dataType))
-    return [(r[0], int(r[1])) for r in sizes.orderBy(offset).limit(limit).collect()]
+    def last_begun(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each transaction as a begin: the begin of the last batch here, and the batches until then."""
+        size = len(self.before)
+        jump = self.following()
+        steps = (jump < size).astype(np.int64)
+        jump = np.where(jump < size, jump, np.arange(size))
+        while (steps[jump] > 0).any():
+            steps, jump = steps + steps[jump], jump[jump]
+        return jump, steps
 
 
-def drain_bounds(changes: DataFrame, offset: str, cap: int) -> DataFrame:
-    """Soft-capped drain of a whole change table as a distributed plan.
+def drain_plan(
+    changes: DataFrame, offset: str, caps: list[int], rule: str = "soft", first_alone: bool = True
+) -> DataFrame:
+    """The batches in which streams with the row budgets ``caps`` drain a change table.
 
-    Batch 1 is the first transaction alone; every later batch ends at the
-    transaction holding row ``c + cap``, where ``c`` is the running row
-    count at the previous end (or at the last transaction).  So:
+    With ``first_alone``, as for a fresh stream, batch 1 is the first transaction
+    alone.  With ``rule`` 'soft' a batch takes whole transactions while fewer than ``cap`` rows precede the last one;
+    with 'alone' it takes as many as fit into ``cap`` rows, or a larger one alone.
 
-    1. per-transaction counts and their running total ``upto`` (a
-       distributed prefix sum);
-    2. ``next`` of every transaction: the transaction whose rows contain
-       ``upto + cap``, i.e. the first transaction end at or after it, found
-       by one sorted pass (an as-of lookup that compares no pairs);
-    3. the chain from the first transaction by pointer doubling: round j
-       adds the nodes 2^j..2^(j+1)-1 steps away and squares the jump table,
-       so a drain of B batches takes about log2(B) rounds of joins, each
-       written to cut the lineage.
+    Where a batch ends depends on all batches before it, so the transactions
+    are cut into ranges of offsets.  One pass over each range finds, for every
+    transaction that may begin a batch there, where the last batch of the range
+    begins.  With that the entry point of each range follows from the one
+    before it, and a second pass lists the batches of all ranges at once.  A
+    table that fits into one range needs only the second pass.
 
-    Nothing is collected but a few scalars.  Returns ``(batch_no,
-    start_offset, end_offset, n_rows)`` with offsets in their own type.
+    Returns ``(cap, batch_no, start_offset, end_offset, n_rows)`` with offsets
+    in their own type; an empty table has no batches.
     """
-    sizes = transaction_sizes(changes.select(offset), offset)
-    txn = running_total(sizes, [offset], F.col("n_rows"), "upto")
-    txn = materialised(txn.select(offset, "n_rows", "upto"), "transactions")
-    total, first = txn.agg(F.max("upto"), F.min("upto")).first()
-    if total is None:
-        return txn.select(
-            F.lit(None).cast("int").alias("batch_no"),
-            F.col(offset).alias("start_offset"),
-            F.col(offset).alias("end_offset"),
-            F.col("n_rows").cast("long"),
-        ).where(F.lit(False))
-    x = F.least(F.col("upto") + F.lit(cap), F.lit(total))
-    targets = txn.where(F.col("upto") < total).select(F.col("upto").alias("node"), x.alias("x"))
-    # The transaction holding row x is the first transaction end at or after x.
-    ends = txn.select(F.col("upto").alias("x"), F.col("upto").alias("end"))
-    jump = first_at_or_after(targets, ends, "x", "end", "nxt").select("node", "nxt")
-    jump = materialised(jump, "jumps")
-    spark = changes.sparkSession
-    reach = spark.createDataFrame([(int(first),)], "node long")
-    while True:
-        step = reach.join(jump, "node").select(F.col("nxt").alias("node"))
-        step = materialised(step, "steps")
-        if step.isEmpty():
-            break
-        reach = reach.unionByName(step)
-        jump = jump.toDF("node", "via").join(jump.toDF("via", "nxt"), "via").select("node", "nxt")
-        jump = materialised(jump, "jumps")
-    ends = global_positions(reach, ["node"], "batch_no").join(
-        txn.select(F.col("upto").alias("node"), F.col(offset).alias("end_offset")), "node"
-    )
-    prev = ends.select(
-        (F.col("batch_no") + 1).alias("batch_no"),
-        F.col("node").alias("prev_node"),
-        F.col("end_offset").alias("start_offset"),
+    if rule not in ("soft", "alone"):
+        raise ValueError("rule must be 'soft' or 'alone'")
+    caps, kind = sorted(set(caps)), changes.schema[offset].dataType.simpleString()
+    sizes = transaction_sizes(changes.where(F.col(offset).isNotNull()), offset)
+    ranged = in_ranges(sizes.select(F.col(offset).alias("o"), "n_rows"), ["o"])
+    # One row per range, of which there are as many as shuffle partitions.
+    parts = (
+        ranged.groupBy("__range")
+        .agg(F.sum("n_rows").alias("n"), F.max("o").alias("last"), F.min_by("n_rows", "o").alias("first"))
+        .orderBy("__range")
+        .collect()
     )
-    return ends.join(prev, "batch_no", "left").select(
-        F.col("batch_no").cast("int").alias("batch_no"),
-        "start_offset",
-        "end_offset",
-        (F.col("node") - F.coalesce(F.col("prev_node"), F.lit(0))).cast("long").alias("n_rows"),
+    start, previous = {}, {}
+    total, last = 0, None
+    for part in parts:
+        start[part["__range"]], previous[part["__range"]] = total, last
+        total, last = total + part["n"], part["last"]
+    final = parts[-1]["__range"] if parts else None
+
+    def leave(block: pd.DataFrame) -> pd.DataFrame:
+        block, number = block.sort_values("o"), int(block["__range"].iloc[0])
+        found = []
+        for cap in caps:
+            batches = _Batches.of(block["n_rows"].to_numpy(), start[number], cap, rule)
+            begins, steps = batches.last_begun()
+            # A batch that began before this range ends among its first ``cap`` rows.
+            n = batches.first_from(start[number] + cap) + 2
+            found.append(
+                pd.DataFrame({"key": batches.key, "next": batches.before[begins] + cap, "n": steps + 1})[:n].assign(cap=cap)
+            )
+        return pd.concat(found).assign(range=number)
+
+    # Per budget, the row from which on a transaction begins a batch, and the batches so far, for each range.
+    entries = {cap: {} for cap in caps}
+    reached = {cap: (parts[0]["first"], 1) if first_alone else (0, 0) for cap in caps if parts}
+    exits = None
+    if len(parts) > 1:
+        exits = ranged.groupBy("__range").applyInPandas(leave, "key long, next long, n long, cap int, range int")
+        exits = materialised(exits, "batch-exits")
+    at_once = max(1, _FETCHED // sum(caps))
+    for i in range(0, len(parts), at_once):
+        numbers = [part["__range"] for part in parts[i : i + at_once]]
+        if exits is not None:
+            fetched = exits.where(F.col("range").between(numbers[0], numbers[-1])).toPandas()
+            tables = {k: t.sort_values("key") for k, t in fetched.groupby(["range", "cap"])}
+        for number in numbers:
+            for cap in caps:
+                threshold, done = entries[cap][number] = reached[cap]
+                if exits is not None:
+                    table = tables[number, cap]
+                    at = int(np.searchsorted(table["key"].to_numpy(), threshold))
+                    if at < len(table):
+                        reached[cap] = int(table["next"].iloc[at]), done + int(table["n"].iloc[at])
+
+    def listed(block: pd.DataFrame) -> pd.DataFrame:
+        """Each begin of a batch, which is the end of the one before it too."""
+        block, number = block.sort_values("o"), int(block["__range"].iloc[0])
+        offsets, rows = block["o"].tolist(), []
+        for cap in caps:
+            batches = _Batches.of(block["n_rows"].to_numpy(), start[number], cap, rule)
+            following, (threshold, done) = batches.following(), entries[cap][number]
+            if start[number] == 0 and first_alone:
+                rows.append((cap, 1, None, None, 0, None))
+            at = batches.first_from(threshold)
+            while at < len(offsets):
+                bound, row = offsets[at - 1] if at else previous[number], int(batches.before[at])
+                rows.append((cap, done + 1, bound, None, row, None))
+                if done:
+                    rows.append((cap, done, None, bound, None, row))
+                at, done = int(following[at]), done + 1
+            if number == final:
+                rows.append((cap, done, None, offsets[-1], None, total))
+        found = pd.DataFrame(rows, columns=["cap", "batch_no", "start_offset", "end_offset", "a", "b"])
+        return found.astype({"a": "Int64", "b": "Int64"})
+
+    schema = f"cap int, batch_no int, start_offset {kind}, end_offset {kind}, a long, b long"
+    return (
+        ranged.groupBy("__range")
+        .applyInPandas(listed, schema)
+        .groupBy("cap", "batch_no")
+        .agg(
+            F.max("start_offset").alias("start_offset"),
+            F.max("end_offset").alias("end_offset"),
+            (F.max("b") - F.max("a")).alias("n_rows"),
+        )
     )

@@ -39,7 +39,7 @@ def _search(key: Column, bounds: list, lo: int, hi: int) -> Column:
     )
 
 
-def _in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
+def in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
     """``df`` with the number of its range in the order of ``order_cols`` as ``__range``.
 
     Spark picks the ranges and deals the rows out.  The numbered rows are
@@ -60,7 +60,7 @@ def running_total(
     Rows equal in ``order_cols`` are summed in an unspecified order, so
     callers order by columns that identify rows (or their exact copies).
     """
-    tagged = _in_ranges(df.withColumn("__value", value), order_cols)
+    tagged = in_ranges(df.withColumn("__value", value), order_cols)
     w_local = (
         Window.partitionBy("__range")
         .orderBy(*order_cols)
@@ -103,7 +103,7 @@ def first_at_or_after(
         ),
         allowMissingColumns=True,
     )
-    ranged = _in_ranges(events, [pos, "__kind"])
+    ranged = in_ranges(events, [pos, "__kind"])
     # Backwards, as Spark computes a frame that ends at the current row in one pass.
     ahead = (
         Window.partitionBy("__range")

@@ -6,9 +6,10 @@ running totals in offset order write intermediate tables when they are called.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.offsets import (
     offset_bytes,
@@ -21,14 +22,11 @@ from ..operators.ranges import first_at_or_after, running_total
 from ..sinks.storage import run_folder
 from ..sources.changelog import between, read_after_progress, stored_offset, with_offset_metadata
 from ..sources.tables import read_table
-from ..streaming.batch_log import BatchLog
-from ..streaming.feed import ChangeFeed, SourceSpec, drain
+from ..streaming.batches import DEFAULT_MAX_EVENTS, Cut, TransactionBatches
+from ..streaming.source import change_rows, run_to_end
 
 LSN = "cdc_start_lsn"
 
-# Default row budget of a micro-batch.
-DEFAULT_MAX_EVENTS = 50000
-
 
 def _changes(spark, data_dir, name="adjustment_changes"):
     return read_table(spark, data_dir, name)
@@ -116,20 +114,9 @@ FROM adjustment_changes GROUP BY cdc_start_lsn HAVING count(*) > {DEFAULT_MAX_EV
 """
 
 
-def _log_schema(offset_type) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("batch_no", T.IntegerType(), False),
-            T.StructField("start_offset", offset_type, True),
-            T.StructField("end_offset", offset_type, True),
-            T.StructField("n_rows", T.LongType(), False),
-        ]
-    )
-
-
 def batch_bounds(spark: SparkSession, data_dir: str, cap: int = DEFAULT_MAX_EVENTS) -> DataFrame:
     """Soft-capped drain of the adjustment changes with offsets as text."""
-    return batching.drain_bounds(_changes(spark, data_dir), LSN, cap).select(
+    return batching.drain_plan(_changes(spark, data_dir), LSN, [cap]).select(
         "batch_no",
         offset_to_text("start_offset").alias("start_offset"),
         offset_to_text("end_offset").alias("end_offset"),
@@ -406,7 +393,7 @@ def await_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     the first batch end at or after its offset with an as-of lookup.
     """
     changes = _changes(spark, data_dir)
-    ends = batching.drain_bounds(changes, LSN, DEFAULT_MAX_EVENTS)
+    ends = batching.drain_plan(changes, LSN, [DEFAULT_MAX_EVENTS])
     ends = ends.select(F.col("end_offset").alias(LSN), "batch_no")
     markers = changes.where(
         (F.col("cdc_operation") == 2)
@@ -423,17 +410,48 @@ def await_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_as_change_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared events table streamed through a custom source spec, its timestamp as offset.
+    """The shared events table as a change stream with its timestamp as offset.
 
-    The spec names ``ts`` as the offset column and a soft budget of 500 rows;
-    the feed streams the table in those batches (rows with a null timestamp
-    are never delivered, rows sharing a timestamp are never split) and logs
-    each delivered batch.
+    The cut names ``ts`` as the offset column and a soft budget of 500 rows, so
+    rows with a null timestamp are never delivered and rows sharing a timestamp
+    are never split.  The table of delivered batches is returned.
     """
     folder = run_folder(spark, "events-stream")
-    log = BatchLog(spark, f"{folder}/batches", _log_schema(T.TimestampNTZType()))
-    feed = ChangeFeed(
-        spark, lambda: read_table(spark, data_dir, "events"), SourceSpec("ts", 500), log=log
+    checkpoint = f"{folder}/checkpoint"
+    events = change_rows(spark, data_dir, "events")
+    batches = TransactionBatches(
+        spark, lambda rows, batch: None, Cut("ts", 500, "soft"), f"{folder}/batches", checkpoint
+    )
+    run_to_end(events, batches, checkpoint)
+    log = batches.log(events.schema["ts"].dataType)
+    return log.select("batch_no", F.col("end_offset").alias("end_ts"), "n_rows")
+
+
+def replication_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches of each stream of the table map under its own row budget.
+
+    Streams over one source share a plan, whatever their budgets.  A source that
+    is no change table has no batches.
+    """
+    mapping = read_table(spark, data_dir, "replication_map").select(
+        "target_table", "source_table", F.coalesce("max_events", F.lit(DEFAULT_MAX_EVENTS)).alias("cap")
     )
-    drain(feed, lambda batch, batch_id: None, f"{folder}/checkpoint")
-    return log.read().select("batch_no", F.col("end_offset").alias("end_ts"), "n_rows")
+    found = []
+    for name in CHANGE_TABLES:
+        streams = mapping.where(F.col("source_table") == name)
+        caps = [r["cap"] for r in streams.select("cap").distinct().collect()]
+        if caps:
+            plan = batching.drain_plan(_changes(spark, data_dir, name), LSN, caps, "alone")
+            found.append(streams.join(plan, "cap"))
+    if not found:
+        return spark.createDataFrame([], REPLICATION_BATCHES)
+    return reduce(DataFrame.unionByName, found).select(
+        "target_table",
+        "batch_no",
+        offset_to_text("start_offset").alias("start_offset"),
+        offset_to_text("end_offset").alias("end_offset"),
+        "n_rows",
+    )
+
+
+REPLICATION_BATCHES = "target_table string, batch_no int, start_offset string, end_offset string, n_rows long"

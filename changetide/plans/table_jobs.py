@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.ranges import distinct_key_bounds
-from ..sinks.keyed_table import KeyedTable
+from ..operators.apply import apply_changes
+from ..operators.changes import applied
+from ..operators.ranges import assign_ranges, distinct_key_bounds
 from ..sinks.progress import ProgressStore
-from ..sinks.storage import run_folder
+from ..sinks.storage import materialised, run_folder
 from ..sources.tables import read_table
 from ..spec import ADJUSTMENT_KEYS, ADJUSTMENT_SPEC
 
@@ -19,21 +20,20 @@ RANGE_SLICES = 16
 def apply_by_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the changes to the snapshot slice by slice over billing-entity ranges.
 
-    The snapshot is stored in 16 range slices cut from the changes' distinct
-    billing entities; each slice is applied on its own (keys never cross a
-    slice, because the slice column is part of the key) and only slices that
+    Changes and snapshot are cut into 16 ranges at the same bounds.  The range is
+    part of every key, so each range is applied on its own, and only ranges that
     hold changes are rewritten.  The result equals a single apply.
     """
-    folder = run_folder(spark, "apply-by-key-range")
     base = read_table(spark, data_dir, "adjustment_base")
     changes = read_table(spark, data_dir, "adjustment_changes")
     bounds = distinct_key_bounds(changes.select("bill_ent_id"), "bill_ent_id", RANGE_SLICES)
-    table, _ = KeyedTable.create(
-        spark, f"{folder}/replica", base, ADJUSTMENT_KEYS, "bill_ent_id", bounds=bounds,
-        validate=False,
-    )
-    table.apply(changes, ADJUSTMENT_SPEC)
-    return table.read()
+    cut = assign_ranges("bill_ent_id", bounds)
+    changes, base = changes.withColumn("__range", cut), base.withColumn("__range", cut)
+    touched = [r[0] for r in applied(changes, ADJUSTMENT_SPEC).select("__range").distinct().collect()]
+    changed = F.col("__range").isin(touched)
+    spec = ADJUSTMENT_SPEC.with_keys("__range", *ADJUSTMENT_KEYS)
+    rewritten = materialised(apply_changes(base.where(changed), changes, spec), "applied-ranges")
+    return base.where(~changed).unionByName(rewritten).drop("__range")
 
 
 # Application and table whose offset is committed after a full replication.

@@ -1,26 +1,25 @@
-"""A keyed replica table on Parquet, split into slices by one key column.
-
-Plain Parquet has no MERGE, so the replica is kept as immutable versions:
-
-    <path>/_table/       one row: key columns, slice column, slicing, schema
-    <path>/_manifest/    appended rows (version, slice, data folder)
-    <path>/data/__data=N-ID/  the slices rewritten by version N (``__slice=K/`` folders);
-                         ID is unique per write attempt, so a retried write never
-                         meets the leftovers of a failed one
-
-A slice is either a hash bucket (``pmod(xxhash64(column), n)``) or a key
-range.  Applying a batch touches only the slices of the changed keys: they
-are read, changed and written to a new data folder, and one manifest append
-publishes the new version.  Untouched slices are never rewritten, files that
-are being read are never overwritten, and a failure before the manifest
-append leaves the previous version intact.  The key columns are recorded with
-the table, so a sink can look them up.
+"""A keyed replica: a Parquet table partitioned into slices of its keys.
+
+A slice is a hash bucket of one key column.  Applying a batch reads and
+overwrites only the partitions of the changed keys.  ``slices_for`` sizes slices
+to the table: many small ones cost a file each, few large ones are rewritten for
+a single change.
+
+Each row remembers the position (offset, sequence, operation) of the change it
+came from, and a deleted key stays as a row that is marked as gone.  The newest
+position of a key wins, whenever its change arrives.  So a change that lands late
+cannot undo a newer one, and a batch that is applied again changes nothing.
+
+The key columns and the slicing are recorded in the metadata of the table's
+columns.  A table has one writer; a read that meets a slice while it is being
+replaced fails and can be repeated.  A lost executor costs nothing, as Spark swaps
+partitions after all tasks; a driver that dies during the swap can leave a slice
+missing, and the replica is then built anew from its snapshot and the stream.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,59 +27,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import changes as ch
-from ..operators.apply import apply_changes
-from ..operators.ranges import assign_ranges
+from ..operators.apply import MODES, null_keys
 from ..spec import ChangeSpec
+from .storage import overwrite_partitions
+
+SLICE, AT, GONE = "__slice", "__at", "__gone"
+#: Type of a change's position where offset and sequence are binary.
+POSITION = "struct<offset:binary,sequence:binary,operation:int>"
 
-SLICE = "__slice"
-# Partition column formed by the names of the data folders.
-DATA = "__data"
 
-_META = T.StructType(
-    [
-        T.StructField("keys", T.StringType()),
-        T.StructField("slice_column", T.StringType()),
-        T.StructField("n_slices", T.IntegerType()),
-        T.StructField("bounds", T.StringType()),
-        T.StructField("schema", T.StringType()),
-    ]
-)
-_MANIFEST = T.StructType(
-    [
-        T.StructField("version", T.IntegerType()),
-        T.StructField("slice", T.IntegerType()),
-        T.StructField("data_dir", T.StringType()),
-    ]
-)
+#: Rows that a slice is meant to hold: some hundred megabytes.
+SLICE_ROWS = 2_000_000
 
 
-@dataclass
+def slices_for(rows: DataFrame) -> int:
+    """A number of slices for a table of about as many rows as ``rows``."""
+    return 1 + rows.count() // SLICE_ROWS
+
+
+@dataclass(frozen=True)
 class KeyedTable:
     spark: SparkSession
     path: str
     keys: tuple[str, ...]
     slice_column: str
     n_slices: int
-    bounds: list | None
     schema: T.StructType
-    # Newest version and its layout as last published by this process.  A
-    # table has one writer (the stream that owns it), so the writer never
-    # needs to re-read its own manifest.
-    _version: int | None = None
-    _current: dict | None = None
+    position: T.DataType
 
-    # ---------------------------------------------------------------- layout
-    def slice_of(self, df: DataFrame | None = None) -> Column:
-        """The slice number of a row: hash bucket or key range."""
-        c = F.col(self.slice_column)
-        if self.bounds is not None:
-            return assign_ranges(c, self.bounds) - 1
-        return F.pmod(F.xxhash64(c), F.lit(self.n_slices)).cast("int")
+    def slice_of(self) -> Column:
+        """The slice of a row, by hash of its slice column."""
+        return F.pmod(F.xxhash64(self.slice_column), F.lit(self.n_slices)).cast("int")
 
-    def _data_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(SLICE, T.IntegerType())])
-
-    # -------------------------------------------------------------- creation
     @classmethod
     def create(
         cls,
@@ -90,179 +68,110 @@ class KeyedTable:
         keys,
         slice_column: str,
         n_slices: int = 32,
-        bounds: list | None = None,
         validate: bool = True,
+        position: str = POSITION,
     ) -> tuple["KeyedTable", DataFrame]:
         """Create the table from ``rows``; return it and the rows it refused.
 
         With ``validate``, rows with a null key column and every row of a key
-        that occurs more than once are not loaded: they are written to
-        ``<path>/_rejected`` with a reason and returned, so nothing is dropped
-        silently.  Without it (a seed whose keys are trusted, as a snapshot
-        taken from a keyed source), the rows are loaded as they are, which
-        saves a shuffle of the whole seed.
+        that occurs more than once are not loaded.  They are written to
+        ``<path>/_rejected`` with a reason and returned.  Without it, for a
+        snapshot whose keys are unique by construction, rows are loaded as
+        they are, which saves a shuffle.  ``position`` is the type of a
+        change's offset, sequence and operation.
         """
-        keys = tuple(keys)
+        keys, path = tuple(keys), path.rstrip("/")
         if slice_column not in keys:
             raise ValueError(f"rows are sliced by a key column, which {slice_column!r} is not")
-        if bounds is not None:
-            n_slices = len(bounds) + 1
-        table = cls(spark, path.rstrip("/"), keys, slice_column, n_slices, bounds, rows.schema)
-        meta = spark.createDataFrame(
-            [
-                (
-                    ",".join(keys),
-                    slice_column,
-                    n_slices,
-                    json.dumps(bounds) if bounds is not None else None,
-                    rows.schema.json(),
-                )
-            ],
-            _META,
-        )
-        meta.coalesce(1).write.mode("errorifexists").parquet(f"{table.path}/_table")
-        if not validate:
-            name = table._write_slices(rows, 1)
-            table._publish(1, {s: name for s in range(n_slices)})
-            reason = T.StructField("reject_reason", T.StringType())
-            rejected = spark.createDataFrame([], T.StructType(rows.schema.fields + [reason]))
-            return table, rejected
-        null_key = F.lit(False)
-        for k in keys:
-            null_key = null_key | F.col(k).isNull()
-        copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        kind = spark.createDataFrame([], f"p {position}").schema["p"].dataType
+        table = cls(spark, path, keys, slice_column, n_slices, rows.schema, kind)
+        copies = F.count(F.lit(1)).over(Window.partitionBy(*keys)) if validate else F.lit(1)
         checked = rows.withColumn(
             "reject_reason",
-            F.when(null_key, F.lit("null key")).when(copies > 1, F.lit("repeated key")),
-        ).persist()
-        try:
-            checked.where(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(
-                f"{table.path}/_rejected"
-            )
-            good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-            name = table._write_slices(good, 1)
-        finally:
-            checked.unpersist()
-        table._publish(1, {s: name for s in range(n_slices)})
-        rejected = spark.read.schema(checked.schema).parquet(f"{table.path}/_rejected")
-        return table, rejected
+            F.when(null_keys(keys) if validate else F.lit(False), "null key").when(copies > 1, "repeated key"),
+        )
+        if validate:
+            checked.where("reject_reason IS NOT NULL").write.parquet(f"{path}/_rejected")
+        good = checked.where("reject_reason IS NULL").select(*rows.columns, table.slice_of().alias(SLICE), F.lit(False).alias(GONE))
+        # A row of nulls keeps the schema of a table without keys.
+        empty = spark.createDataFrame([(-1, True)], f"{SLICE} int, {GONE} boolean")
+        stored = good.unionByName(empty, allowMissingColumns=True).withColumn(AT, F.lit(None).cast(kind))
+        notes = {k: {"key": i} for i, k in enumerate(keys)}
+        notes[slice_column]["slices"] = n_slices
+        noted = [F.col(c).alias(c, metadata=notes[c]) if c in notes else F.col(c) for c in stored.columns]
+        overwrite_partitions(stored.select(*noted), path, SLICE)
+        if not validate:
+            return table, spark.createDataFrame([], checked.schema)
+        return table, spark.read.schema(checked.schema).parquet(f"{path}/_rejected")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
-        """Open an existing table; its key columns come from its own metadata."""
-        path = path.rstrip("/")
-        m = spark.read.schema(_META).parquet(f"{path}/_table").first()
-        bounds = json.loads(m["bounds"]) if m["bounds"] else None
-        schema = T.StructType.fromJson(json.loads(m["schema"]))
-        return cls(
-            spark, path, tuple(m["keys"].split(",")), m["slice_column"], m["n_slices"], bounds, schema
-        )
-
-    # ------------------------------------------------------------- versions
-    def _manifest(self) -> DataFrame:
-        return self.spark.read.schema(_MANIFEST).parquet(f"{self.path}/_manifest")
+        """Open an existing table; its keys and slices come from its columns' metadata."""
+        fields = {f.name: f for f in spark.read.parquet(path).schema}
+        position = fields.pop(AT).dataType
+        noted = sorted((f for f in fields.values() if "key" in f.metadata), key=lambda f: f.metadata["key"])
+        (sliced,) = [f for f in noted if "slices" in f.metadata]
+        schema = T.StructType([T.StructField(n, f.dataType) for n, f in fields.items() if n not in (SLICE, GONE)])
+        keys = tuple(f.name for f in noted)
+        return cls(spark, path.rstrip("/"), keys, sliced.name, sliced.metadata["slices"], schema, position)
+
+    def _stored(self, slices: list[int] | None) -> DataFrame:
+        """All rows, deleted keys included, of the table or of some slices."""
+        extra = [T.StructField(AT, self.position), T.StructField(GONE, T.BooleanType()), T.StructField(SLICE, T.IntegerType())]
+        rows = self.spark.read.schema(T.StructType([*self.schema.fields, *extra])).parquet(self.path)
+        return rows.where(F.col(SLICE) >= 0 if slices is None else F.col(SLICE).isin(slices))
+
+    def read(self, slices: list[int] | None = None) -> DataFrame:
+        """The current rows, or those of ``slices`` only, which reads just their partitions."""
+        return self._stored(slices).where(~F.col(GONE)).select(*self.schema.fieldNames())
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The slices that hold the keys of ``rows``; at most ``n_slices`` numbers."""
+        return [r[0] for r in rows.select(self.slice_of()).distinct().collect()]
 
-    def version(self) -> int:
-        if self._version is None:
-            row = self._manifest().agg(F.max("version").alias("v")).first()
-            self._version = int(row["v"]) if row["v"] is not None else 0
-        return self._version
-
-    def _layout(self, version: int | None = None) -> dict[int, str]:
-        """slice -> data folder for ``version`` (default newest); n_slices rows."""
-        if version is None and self._current is not None:
-            return dict(self._current)
-        v = self.version() if version is None else version
-        rows = self._manifest().where(F.col("version") == v).collect()
-        layout = {r["slice"]: r["data_dir"] for r in rows}
-        if version is None:
-            self._current = dict(layout)
-        return layout
-
-    def _write_slices(self, rows: DataFrame, version: int) -> str:
-        """Write ``rows`` into a fresh data folder for ``version``; return its name."""
-        name = f"{DATA}={version}-{uuid.uuid4().hex[:12]}"
-        (
-            rows.withColumn(SLICE, self.slice_of())
-            .hint("rebalance", SLICE)
-            .write.mode("errorifexists")
-            .partitionBy(SLICE)
-            .parquet(f"{self.path}/data/{name}")
-        )
-        return name
-
-    def _publish(self, version: int, layout: dict[int, str]) -> None:
-        rows = [(version, s, dv) for s, dv in sorted(layout.items())]
-        self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/_manifest"
-        )
-        self._version = version
-        self._current = dict(layout)
-
-    # ----------------------------------------------------------------- reads
-    def read(self, slices=None, version: int | None = None) -> DataFrame:
-        """Current rows (or those of ``slices`` only) in one scan with partition pruning.
-
-        The data folders a version refers to are read together under one
-        base path; their names and the slice folders become partition
-        columns, so the filter on (folder, slice) prunes whole folders.
-        """
-        layout = self._layout(version)
-        wanted = set(layout) if slices is None else set(slices)
-        by_folder: dict[str, list[int]] = {}
-        for s in sorted(wanted):
-            if s in layout:
-                by_folder.setdefault(layout[s], []).append(s)
-        if not by_folder:
-            return self.spark.createDataFrame([], self.schema)
-        schema = T.StructType(
-            list(self._data_schema().fields) + [T.StructField(DATA, T.StringType())]
-        )
-        base = f"{self.path}/data"
-        rows = (
-            self.spark.read.schema(schema)
-            .option("basePath", base)
-            .parquet(*[f"{base}/{folder}" for folder in sorted(by_folder)])
-        )
-        keep = F.lit(False)
-        for folder, ss in by_folder.items():
-            keep = keep | ((F.col(DATA) == folder[len(DATA) + 1 :]) & F.col(SLICE).isin(ss))
-        return rows.where(keep).select(*self.schema.fieldNames())
-
-    # ---------------------------------------------------------------- writes
     def apply(
-        self,
-        changes: DataFrame,
-        spec: ChangeSpec,
-        mode: str = "ordered",
-        on_null_keys=None,
-    ) -> int:
-        """Apply a batch of changes, rewriting only touched slices; return the new version.
-
-        One job finds the touched slices (at most ``n_slices`` numbers, so
-        collecting them is bounded) and whether any row has a null key
-        column; such rows never match a key, and ``on_null_keys`` is called
-        to set them aside.  A batch that touches nothing publishes nothing.
+        self, changes: DataFrame, spec: ChangeSpec, mode: str = "ordered", on_null_keys: Callable[[], None] | None = None
+    ) -> None:
+        """Apply a batch of changes; only the slices of its keys are overwritten.
+
+        ``mode`` 'ordered' leaves each key with its newest change.  The
+        order-blind modes look at one batch at a time: they remove its deleted
+        keys and put its newest upserts, in the order that their names tell.
+        Rows with a null key column match no key; if there are any,
+        ``on_null_keys`` is called to set them aside.
         """
-        relevant = ch.applied(changes, spec)
-        null_key = F.lit(False)
-        for k in spec.keys:
-            null_key = null_key | F.col(k).isNull()
-        found = relevant.select(
-            F.when(null_key, F.lit(-1)).otherwise(self.slice_of()).alias("s")
-        ).distinct().collect()
-        slices = {r["s"] for r in found}
-        if -1 in slices and on_null_keys is not None:
+        if mode not in MODES:
+            raise ValueError(f"unknown apply mode {mode!r}; expected one of {MODES}")
+        relevant, absent = ch.applied(changes, spec), null_keys(spec.keys)
+        found = relevant.select(F.when(absent, -1).otherwise(self.slice_of())).distinct().collect()
+        slices = [r[0] for r in found if r[0] >= 0]
+        if len(slices) < len(found) and on_null_keys is not None:
             on_null_keys()
-        touched = sorted(s for s in slices if s is not None and s >= 0)
-        if not touched:
-            return self.version()
-        layout = self._layout()
-        version = self.version() + 1
-        current = self.read(touched)
-        updated = apply_changes(current, relevant.where(~null_key), spec, mode)
-        name = self._write_slices(updated, version)
-        for s in touched:
-            layout[s] = name
-        self._publish(version, layout)
-        return version
+        if not slices:
+            return
+        removes = F.col(spec.operation).isin(*spec.delete_ops)
+        first = {"ordered": F.lit(0), "deletes_first": removes.cast("int"), "upserts_first": (~removes).cast("int")}[mode]
+        places = [F.col(c) for c in (spec.offset, spec.sequence or spec.offset, spec.operation)]
+        newest = Window.partitionBy(*spec.keys).orderBy(first, *[c.desc() for c in places])
+        new = (
+            relevant.where(~absent)
+            .withColumn("__rank", F.row_number().over(newest))
+            .where("__rank = 1")
+            .select(*self.schema.fieldNames(), F.struct(*places).cast(self.position).alias(AT), removes.alias(GONE))
+            .persist()
+        )
+        keys, stored = list(spec.keys), self._stored(slices)
+        later = F.coalesce(F.col(AT) >= F.col("__new"), F.lit(False)) if mode == "ordered" else F.lit(False)
+        marks = new.select(*keys, F.col(AT).alias("__new"))
+        kept = stored.join(marks, keys, "left").where(F.col("__new").isNull() | later)
+        if mode == "ordered":
+            beaten = stored.select(*keys, AT).join(marks, keys).where(later).select(*keys)
+            put = new.join(beaten, keys, "left_anti")
+        else:
+            put = new
+        try:
+            columns = [*self.schema.fieldNames(), AT, GONE, SLICE]
+            merged = kept.select(*columns).unionByName(put.withColumn(SLICE, self.slice_of()).select(*columns))
+            overwrite_partitions(merged, self.path, SLICE)
+        finally:
+            new.unpersist()

@@ -1,128 +1,57 @@
-"""Stored replication progress: ``(app_name, table_name) -> last_offset``.
+"""Stored replication progress: the last applied offset per application and table.
 
-The progress table is small (one row per replication job and table) and is
-kept as numbered, immutable versions ``v=N`` written by Spark, one write per
-commit, each attempt into its own ``attempt=ID`` folder so a retry never
-meets the leftovers of a failed write.  Every version holds a marker row (all
-names null), so even an empty version is visible; a failed commit leaves the
-previous version readable and a reader never sees half a table.  A commit upserts one row and never moves a stored offset backwards;
-any write error propagates, which fails the batch that tried to commit.
+Progress is a Parquet table to which each commit adds one row in a folder of its
+own, so that several streams can commit at once.  The offset of an application and table is the largest one committed, so a late or repeated
+commit never moves it back, and a commit that fails leaves the table as it was
+and fails the batch that made it.
 
-Offsets are stored as text, ``0x`` plus 20 lower-case hex digits, so they
-compare as strings in commit order.  Names are compared exactly.
+Offsets are stored as text, ``0x`` plus 20 lower-case hex digits.  Names are
+compared exactly.
 """
 
 from __future__ import annotations
 
-import re
-import threading
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.offsets import bytes_to_text, offset_bytes
+from ..functions.offsets import bytes_to_text, offset_bytes, text_to_offset
+from ..sources.changelog import stored_offset_value
 from ..sources.tables import PROGRESS
-
-_OFFSET_TEXT = re.compile(r"0[xX][0-9a-fA-F]{20}")
-_VERSIONED = T.StructType(
-    list(PROGRESS.fields)
-    + [T.StructField("v", T.IntegerType()), T.StructField("attempt", T.StringType())]
-)
+from .storage import table_at
 
 
 class ProgressStore:
-    """A versioned progress table at ``path``; safe for several feeds in one driver."""
+    """The progress table at ``path``, shared by any number of streams."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._lock = threading.Lock()
-        # Rows and version as last read or written by this process; the
-        # table is small (one row per job and table), so it fits the driver.
-        self._rows: dict | None = None
-        self._version: int | None = None
-
-    def _load(self) -> dict:
-        if self._rows is None:
-            v = self.version()
-            rows = self.read_version(v).collect() if v else []
-            self._rows = {(r["app_name"], r["table_name"]): r["last_offset"] for r in rows}
-            self._version = v
-        return self._rows
-
-    def read_version(self, v: int) -> DataFrame:
-        return (
-            self.spark.read.schema(_VERSIONED)
-            .parquet(f"{self.path}/v={v}")
-            .select(*PROGRESS.fieldNames())
-            .where(F.col("app_name").isNotNull() | F.col("table_name").isNotNull())
-        )
-
-    def version(self) -> int:
-        """Newest published version number, 0 if the table does not exist yet."""
-        if self._version is not None:
-            return self._version
-        try:
-            versions = self.spark.read.schema(_VERSIONED).parquet(self.path)
-            row = versions.agg(F.max("v").alias("v")).first()
-        except AnalysisException:
-            return 0
-        self._version = int(row["v"]) if row and row["v"] is not None else 0
-        return self._version
-
-    def exists(self) -> bool:
-        return self.version() > 0
-
-    def _write(self, rows: DataFrame, version: int) -> None:
-        marker = self.spark.createDataFrame([(None, None, None)], PROGRESS)
-        rows.select(*PROGRESS.fieldNames()).unionByName(marker).coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(f"{self.path}/v={version}/attempt={uuid.uuid4().hex[:12]}")
-        self._version = version
-        self._rows = None
 
     def create_if_missing(self, seed: DataFrame | None = None) -> None:
-        """Create version 1 (from ``seed`` rows, or empty) unless a version exists."""
-        with self._lock:
-            if self.version() > 0:
-                return
-            rows = seed if seed is not None else self.spark.createDataFrame([], PROGRESS)
-            self._write(rows.select(*PROGRESS.fieldNames()), 1)
+        """Create the table, from ``seed`` rows or empty, unless it exists."""
+        if table_at(self.spark, self.path, PROGRESS) is None:
+            rows = self.spark.createDataFrame([], PROGRESS) if seed is None else seed
+            self._add(rows)
+
+    def _add(self, rows: DataFrame) -> None:
+        rows.select(*PROGRESS.fieldNames()).coalesce(1).write.parquet(f"{self.path}/commit={uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
-        """The current progress rows."""
-        v = self.version()
-        if v == 0:
+        """One row per application and table; text that is no offset counts as the lowest."""
+        rows = table_at(self.spark, self.path, PROGRESS)
+        if rows is None:
             return self.spark.createDataFrame([], PROGRESS)
-        return self.read_version(v)
+        rank = F.struct(F.coalesce(text_to_offset("last_offset"), F.lit(b"")), F.col("last_offset"))
+        return rows.groupBy("app_name", "table_name").agg(F.max_by("last_offset", rank).alias("last_offset"))
 
     def get(self, app_name: str, table_name: str) -> bytes | None:
-        """The stored offset of ``(app_name, table_name)`` as bytes, or None if absent or unreadable."""
-        with self._lock:
-            text = self._load().get((app_name, table_name))
-        return _parse(text)
+        """The stored offset, or None if there is none or its text is no offset."""
+        found = stored_offset_value(self.read(), app_name, table_name)
+        return None if found is None else bytes(found)
 
     def commit(self, app_name: str, table_name: str, offset) -> None:
-        """Upsert the offset of ``(app_name, table_name)``; it only moves forward."""
-        new = offset_bytes(offset)
-        with self._lock:
-            rows = dict(self._load())
-            old = _parse(rows.get((app_name, table_name)))
-            if old is not None and old >= new:
-                return
-            rows[(app_name, table_name)] = bytes_to_text(new)
-            frame = self.spark.createDataFrame(
-                [(a, t, o) for (a, t), o in sorted(rows.items())], PROGRESS
-            )
-            self._write(frame, self.version() + 1)
-            self._rows = rows
-
-
-def _parse(text: str | None) -> bytes | None:
-    """Stored offset text ('0x'/'0X' and 20 hex digits of either case) as bytes."""
-    if text is None or not _OFFSET_TEXT.fullmatch(text):
-        return None
-    return bytes.fromhex(text[2:])
+        """Store ``offset`` unless a later one is stored."""
+        row = (app_name, table_name, bytes_to_text(offset_bytes(offset)))
+        self._add(self.spark.range(1).select(*[F.lit(v).alias(n) for v, n in zip(row, PROGRESS.fieldNames())]))

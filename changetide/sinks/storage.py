@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,3 +36,28 @@ def materialised(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def table_at(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Write ``rows`` into a Parquet table partitioned by ``column``.
+
+    Partitions that ``rows`` holds are replaced, the others stay.  Spark swaps
+    them once all tasks have ended, so ``rows`` may come from the table itself.
+    """
+    (
+        rows.hint("rebalance", column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )

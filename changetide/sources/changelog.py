@@ -139,19 +139,3 @@ class JdbcChangeSource:
             predicates=to_predicates(bounds, key_sql),
             properties=props,
         )
-
-    def transaction_sizes(self, spark: SparkSession, after, limit: int) -> list:
-        """The first ``limit`` ``(offset, rows)`` pairs after ``after``, computed in the database.
-
-        The group-by and the top-k run inside the database, so only at most
-        ``limit`` small rows travel to Spark; a feed plans its batches from
-        them without reading the change rows themselves.
-        """
-        where = "" if after is None else f" WHERE {self.offset} > {self._lit(after)}"
-        query = (
-            f"(SELECT {self.offset} AS o, COUNT(*) AS n FROM {self.table}{where} "
-            f"GROUP BY {self.offset}) sizes"
-        )
-        props = dict(self.properties or {})
-        sizes = spark.read.jdbc(self.url, query, properties=props).toDF("o", "n")
-        return [(r["o"], int(r["n"])) for r in sizes.orderBy("o").limit(limit).collect()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from typing import Callable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 
@@ -30,12 +31,18 @@ def await_markers(
     """Wait until every marker key is in the replica, checking at most ``retries`` times.
 
     Returns True once all markers have arrived and False when the retries
-    run out, so a caller decides whether a late marker is a failure.
+    run out, so a caller decides whether a late marker is a failure.  A check
+    whose files the stream replaces meanwhile finds nothing; the next one reads
+    the new files.
     """
     expected = markers.select(*list(keys)).distinct().count()
     for attempt in range(retries):
-        if markers_present(read_replica(), markers, keys).count() == expected:
-            return True
+        try:
+            if markers_present(read_replica(), markers, keys).count() == expected:
+                return True
+        except PySparkException as error:
+            if error.getCondition() != "FAILED_READ_FILE.FILE_NOT_EXIST" and "FILE_NOT_EXIST" not in str(error):
+                raise
         if attempt + 1 < retries:
             time.sleep(interval_seconds)
     return False

@@ -1,83 +1,70 @@
-"""Replication streams: a change feed, an optional transform and a keyed replica.
-
-``replicate`` starts one stream; ``replicate_many`` starts one per table
-pair, each with its own checkpoint and progress row, and ``await_idle``
-waits on all of them and stops all of them together.
-"""
+"""Replication streams: a change stream, an optional transform and a keyed replica."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.query import StreamingQuery
 
 from ..sinks.keyed_table import KeyedTable
 from ..sinks.progress import ProgressStore
 from ..spec import ChangeSpec
-from .feed import ChangeFeed, SourceSpec, await_idle
+from .batches import Cut, TransactionBatches
 from .sinks import replica_sink, transformed
+from .source import start
 
 
 @dataclass
 class Replication:
-    """One source-to-replica stream and its settings."""
+    """One source-to-replica stream and its settings.
+
+    ``folder`` holds the stream's checkpoint, its table of batches and the rows
+    that it had to set aside.
+    """
 
     name: str
-    source: Callable[[], DataFrame]
-    source_spec: SourceSpec
+    source: DataFrame
+    cut: Cut
     change_spec: ChangeSpec
     target: KeyedTable
-    checkpoint: str
+    folder: str
     progress: ProgressStore
     app_name: str
     table_name: str
     transform: Callable[[DataFrame], DataFrame] | None = None
+    mode: str = "ordered"
     poll_seconds: float = 60
-    rejected_path: str | None = None
+    checkpoint: str = "checkpoint"
+    stop_after: int | None = None
 
-    def __post_init__(self):
-        missing = [
-            n
-            for n, v in (
-                ("source", self.source),
-                ("target", self.target),
-                ("source spec", self.source_spec),
-                ("checkpoint", self.checkpoint),
-            )
-            if v is None
-        ]
-        if missing:
-            raise ValueError("a replication needs " + ", ".join(missing))
+    def batches(self, spark: SparkSession) -> TransactionBatches:
+        sink = replica_sink(self.target, self.change_spec, f"{self.folder}/rejected", self.mode)
+        if self.transform is not None:
+            sink = transformed(self.transform, sink)
+        return TransactionBatches(
+            spark, sink, self.cut, f"{self.folder}/batches", f"{self.folder}/{self.checkpoint}",
+            self.progress, self.app_name, self.table_name, self.stop_after,
+        )
 
 
-def replicate(spark: SparkSession, job: Replication, poll_seconds: float | None = None):
-    """Start ``job``; return ``(feed, streaming query)``."""
-    feed = ChangeFeed(
-        spark, job.source, job.source_spec, job.progress, job.app_name, job.table_name
-    )
-    sink = replica_sink(job.target, job.change_spec, job.rejected_path)
-    if job.transform is not None:
-        sink = transformed(job.transform, sink)
-    interval = job.poll_seconds if poll_seconds is None else poll_seconds
-    query = feed.start(sink, job.checkpoint, interval, query_name=job.name)
-    return feed, query
+def replicate(spark: SparkSession, job: Replication, follow: bool = False) -> StreamingQuery:
+    """Start ``job``: catch up and stop, or with ``follow`` go on every ``poll_seconds``."""
+    poll = job.poll_seconds if follow else None
+    return start(job.source, job.batches(spark), f"{job.folder}/{job.checkpoint}", poll, job.name)
 
 
-def replicate_many(spark: SparkSession, jobs: list[Replication], drain: bool = True) -> list:
-    """Run one stream per job; with ``drain`` wait until all are caught up, then stop all.
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries end; if one fails, stop the others and raise its error."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
-    Draining is a catch-up run, so it triggers without pauses; a long-running
-    deployment passes ``drain=False`` and keeps each job's poll interval.
-    Returns the feeds, whose ``batches`` record what each stream delivered.
-    """
-    started = []
-    for j in jobs:
-        feed, query = replicate(spark, j, 0 if drain else None)
-        feed.draining = drain
-        started.append((feed, query))
-    feeds = [f for f, _ in started]
-    queries = [q for _, q in started]
-    if drain:
-        await_idle(queries, feeds)
-    return feeds
+
+def replicate_many(spark: SparkSession, jobs: list[Replication]) -> None:
+    """Catch up with every source, one stream per job."""
+    await_all([replicate(spark, job) for job in jobs])

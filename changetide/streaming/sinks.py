@@ -1,156 +1,148 @@
-"""Batch sinks for change feeds: replica, split replica, append log, console, counts.
+"""Batch sinks: replica, split replica, entity totals, append log, console, counts, user code.
 
-A sink is a function ``(batch, batch_id) -> None``; the feed calls it once
-per micro-batch with the batch already persisted, so a sink that writes
-several targets reads the source once.  User code can be plugged in the same
-way (``callback_sink``), with an optional DataFrame transformation in front
-(``transformed``).
+A sink is a function ``(rows, batch) -> None``.  It may get the same batch again
+after a stop; what it writes then replaces what it wrote before.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.offsets import offset_literal
-from ..operators.apply import split_null_keys
+from ..operators.apply import null_keys
 from ..operators.changes import op_counts
 from ..sinks.keyed_table import KeyedTable
+from ..sinks.storage import overwrite_partitions, table_at
 from ..spec import ChangeSpec
+from .batches import Batch, Sink
 
-Sink = Callable[[DataFrame, int], None]
+#: Partition column of tables that keep each batch by itself.
+BATCH = "__batch"
 
 
 def transformed(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
     """Apply a user DataFrame transformation to each batch before ``sink``."""
+    return lambda rows, batch: sink(rows.transform(transform), batch)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        sink(batch.transform(transform), batch_id)
 
-    return run
-
-
-def _table_at(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing is there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def _keep(rows: DataFrame, batch: Batch, path: str) -> None:
+    overwrite_partitions(rows.withColumn(BATCH, F.lit(batch.number)), path, BATCH)
 
 
 def append_sink(path: str, offset: str) -> Sink:
-    """Append every row of each batch exactly once, metadata included, to a Parquet table.
+    """Keep every row of each batch exactly once, metadata included, in a Parquet table.
 
-    A stream that stopped between the write and the commit delivers the same
-    rows again, perhaps in batches with other ends.  So a new sink first leaves
-    out what the table already holds, copy by copy, until its batches pass the
-    newest ``offset`` there; from then on it only appends.
+    Each batch has a partition of its own, which a repeated delivery replaces.
+    A stream that goes on after the stored offset with an empty checkpoint may
+    have written one more batch than it stored; those rows are left out, copy by
+    copy.
     """
-    opened, held = False, None
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        nonlocal opened, held
-        if not opened:
-            opened, held = True, _table_at(batch.sparkSession, path, batch.schema)
-        if held is not None:
-            first = batch.agg(F.min(offset)).first()[0]
-            earlier = held.where(F.col(offset) >= offset_literal(first, batch.schema[offset].dataType))
-            if earlier.isEmpty():
-                held = None
-            else:
-                batch = batch.exceptAll(earlier)
-        batch.write.mode("append").parquet(path)
-
-    return run
 
+    def run(rows: DataFrame, batch: Batch) -> None:
+        if batch.resumed_after is not None:
+            schema = T.StructType([*rows.schema.fields, T.StructField(BATCH, T.IntegerType())])
+            held = table_at(rows.sparkSession, path, schema)
+            if held is not None:
+                held = held.where((F.col(BATCH) < batch.first) & (F.col(offset) > F.lit(batch.start)))
+                rows = rows.exceptAll(held.select(*rows.columns))
+        _keep(rows, batch, path)
 
-def _rejects(path: str | None, spec: ChangeSpec) -> Sink:
-    return (lambda batch, batch_id: None) if path is None else append_sink(path, spec.offset)
+    return run
 
 
-def replica_sink(table: KeyedTable, spec: ChangeSpec, rejected_path: str | None = None) -> Sink:
-    """Apply each batch to a keyed replica in offset order.
+def replica_sink(table: KeyedTable, spec: ChangeSpec, rejected_path: str | None = None, mode: str = "ordered") -> Sink:
+    """Apply each batch to a keyed replica; ``mode`` as in ``KeyedTable.apply``.
 
-    Rows with a null key column cannot be matched by key, so they are set
-    aside (appended to ``rejected_path``, each once) rather than applied.  Whether there are any is learnt in the same job that finds the
-    touched slices.
+    Rows with a null key column match no key; they are kept at ``rejected_path``.
     """
 
-    set_aside = _rejects(rejected_path, spec)
+    def run(rows: DataFrame, batch: Batch) -> None:
+        def set_aside() -> None:
+            if rejected_path is not None:
+                _keep(rows.where(null_keys(spec.keys)), batch, rejected_path)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        _, bad = split_null_keys(batch, spec.keys)
-        table.apply(batch, spec, on_null_keys=lambda: set_aside(bad, batch_id))
+        table.apply(rows, spec, mode, set_aside)
 
     return run
 
 
-def split_sink(
-    tables: dict[str, KeyedTable], spec: ChangeSpec, rejected_path: str | None = None
-) -> Sink:
+def split_sink(tables: dict[str, KeyedTable], spec: ChangeSpec, rejected_path: str | None = None) -> Sink:
     """Apply each batch to several replicas that each keep a column subset.
 
     Every replica takes the same winning event per key, so they always hold
     the same keys.
     """
+    first, *rest = tables.values()
+    return fan_out(replica_sink(first, spec, rejected_path), *[replica_sink(table, spec) for table in rest])
 
-    set_aside = _rejects(rejected_path, spec)
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        _, bad = split_null_keys(batch, spec.keys)
-        first, *rest = list(tables.values())
-        first.apply(batch, spec, on_null_keys=lambda: set_aside(bad, batch_id))
-        for table in rest:
-            table.apply(batch, spec)
 
-    return run
+#: How changed totals are written: a put or a removal, the last of which counts.
+_TOTALS = ChangeSpec(("entity",), "at", None, "op", (2,), (1,), ("at", "op"))
 
 
-def console_sink(num_rows: int = 20, truncate: bool = True, log: list | None = None) -> Sink:
-    """Print each batch like Spark's console sink; optionally record its size."""
+def totals_sink(replica: KeyedTable, spec: ChangeSpec, totals: KeyedTable, amount: str) -> Sink:
+    """Keep the number and the sum of each entity's rows current beside a replica.
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        print("-------------------------------------------")
-        print(f"Batch: {batch_id}")
-        print("-------------------------------------------")
-        batch.show(num_rows, truncate=truncate)
-        if log is not None:
-            log.append((batch_id, batch.count()))
+    Entities are the values of the replica's slice column.  After a batch the
+    totals of its entities are added up from their slices of the replica and
+    replaced.  They are never adjusted by a difference, so neither a batch that is
+    delivered again nor a stop between the two tables can count a row twice.
+    """
+    entity = replica.slice_column
+
+    def run(rows: DataFrame, batch: Batch) -> None:
+        replica.apply(rows, spec)
+        changed = rows.where(F.col(entity).isNotNull()).select(entity).distinct()
+        current = replica.read(replica.touched(changed)).groupBy(entity).agg(*totals_of(amount))
+        found = changed.join(current, entity, "left").select(
+            F.col(entity).alias("entity"),
+            "n_rows",
+            "total",
+            F.lit(batch.number).cast("long").alias("at"),
+            F.when(F.col("n_rows").isNull(), 1).otherwise(2).alias("op"),
+        )
+        totals.apply(found, _TOTALS, "deletes_first")
 
     return run
 
 
-def counts_sink(path: str, spec: ChangeSpec) -> Sink:
-    """Append one row of operation counts per batch, with the batch id."""
+def totals_of(amount: str) -> list[F.Column]:
+    """The aggregates that ``totals_sink`` keeps."""
+    return [F.count(F.lit(1)).alias("n_rows"), F.sum(amount).cast("decimal(38,4)").alias("total")]
+
+
+def console_sink(num_rows: int = 20, truncate: bool = True) -> Sink:
+    """Print each batch like Spark's console sink."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        op_counts(batch, spec).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "append"
-        ).parquet(path)
+    def run(rows: DataFrame, batch: Batch) -> None:
+        line = "-" * 43
+        print(f"{line}\nBatch: {batch.number}\n{line}")
+        rows.show(num_rows, truncate=truncate)
 
     return run
 
 
-def callback_sink(fn: Callable[[DataFrame, int, dict], None], options: dict) -> Sink:
-    """Hand each batch, its id and the sink options to user code."""
+def counts_sink(path: str, spec: ChangeSpec) -> Sink:
+    """Keep one row of operation counts per batch."""
+    return lambda rows, batch: _keep(op_counts(rows, spec), batch, path)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        fn(batch, batch_id, dict(options))
 
-    return run
+def callback_sink(fn: Callable[[DataFrame, int, dict], None], options: dict) -> Sink:
+    """Hand each batch, its number and the sink options to user code.
+
+    A batch that is delivered again has the number it had before.
+    """
+    return lambda rows, batch: fn(rows, batch.number, dict(options))
 
 
 def fan_out(*sinks: Sink) -> Sink:
-    """One sink that feeds several sinks from the same persisted batch."""
+    """One sink that feeds several sinks from the same batch."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        for s in sinks:
-            s(batch, batch_id)
+    def run(rows: DataFrame, batch: Batch) -> None:
+        for sink in sinks:
+            sink(rows, batch)
 
     return run

@@ -3,8 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from changetide.operators.batching import (
-    cut_batches,
-    drain_bounds,
+    drain_plan,
     first_offset,
     next_offsets,
     oversized_transactions,
@@ -80,7 +79,7 @@ def test_soft_cap_always_advances_hard_cap_can_stall(spark):
 def test_drain_plan_covers_every_row_once(spark):
     sizes = _sizes(2)
     df = _frame(spark, sizes)
-    plan = drain_bounds(df, "lsn", 25).orderBy("batch_no").collect()
+    plan = drain_plan(df, "lsn", [25]).orderBy("batch_no").collect()
     assert plan[0].start_offset is None and _number(plan[0].end_offset) == min(sizes)
     assert sum(b.n_rows for b in plan) == sum(sizes.values())
     for a, b in zip(plan, plan[1:]):
@@ -91,30 +90,9 @@ def test_drain_plan_covers_every_row_once(spark):
     assert empty.first_offset is None and empty.n_rows == 0
 
 
-def test_cut_batches_waits_for_a_certain_end_and_respects_rules():
-    from changetide.operators.batching import StalledBudget
-
-    sizes = [(1, 3), (2, 1), (3, 4), (4, 1), (5, 9)]
-    assert cut_batches(sizes, 5, "soft", True, True) == [(1, 3), (3, 5), (5, 10)]
-    assert cut_batches(sizes, 5, "soft", True, False) == [(1, 3), (3, 5)]
-    try:
-        cut_batches(sizes, 5, "hard", False, True)
-    except StalledBudget:
-        pass
-    else:
-        raise AssertionError("a hard budget must stall on the 9-row transaction")
-    assert cut_batches(sizes[:4], 5, "hard", False, True) == [(2, 4), (4, 5)]
-
-
-def test_only_a_single_transaction_exceeds_the_alone_rule():
-    sizes = [(1, 2), (2, 3), (3, 9), (4, 4), (5, 2), (6, 5)]
-    assert cut_batches(sizes, 5, "alone", False, True) == [(2, 5), (3, 9), (4, 4), (5, 2), (6, 5)]
-
-
 def test_timestamp_bounds_do_not_shift_with_the_session_time_zone(spark):
     from datetime import datetime
 
-    from changetide.operators.batching import plan_window, transaction_sizes
     from changetide.sources.changelog import between
 
     times = [datetime(2024, 5, 1, hour) for hour in range(6)]
@@ -124,17 +102,38 @@ def test_timestamp_bounds_do_not_shift_with_the_session_time_zone(spark):
         for name in ("America/New_York", "UTC"):
             spark.conf.set("spark.sql.session.timeZone", name)
             assert between(table, "ts", times[1], times[4]).count() == 3
-            assert plan_window(transaction_sizes(table, "ts"), "ts", times[3]) == [(t, 1) for t in times[4:]]
+            plan = drain_plan(table, "ts", [3]).orderBy("batch_no").collect()
+            assert [r.end_offset for r in plan] == [times[0], times[3], times[5]]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def _greedy(sizes, cap, rule, first_alone):
+    """Batch ends and sizes, cut one after another."""
+    ends, rows = [], 0
+    for i, (offset, n) in enumerate(sizes):
+        fits = rows < cap if rule == "soft" else rows + n <= cap
+        if i and (first_alone and i == 1 or not fits):
+            ends.append((sizes[i - 1][0], rows))
+            rows = 0
+        rows += n
+    return [*ends, (sizes[-1][0], rows)]
+
+
 def test_drain_plan_equals_batches_cut_one_by_one(spark):
-    sizes = _sizes(3)
-    df = _frame(spark, sizes)
-    for cap in (1, 40, 100_000):
-        got = drain_bounds(df, "lsn", cap).orderBy("batch_no").collect()
-        want = cut_batches(sorted(sizes.items()), cap, "soft", True, True)
-        assert [r.batch_no for r in got] == list(range(1, len(want) + 1))
-        assert [(_number(r.end_offset), r.n_rows) for r in got] == want
-    assert drain_bounds(df.where(F.lit(False)), "lsn", 5).isEmpty()
+    sizes = _sizes(3) | {10**6: 90}
+    df, caps = _frame(spark, sizes), [1, 7, 40, 100_000]
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        for one_range in ("true", "false"):  # all transactions in one range, then in several
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", one_range)
+            for rule, first_alone in (("soft", True), ("alone", True), ("alone", False)):
+                plan = drain_plan(df, "lsn", caps, rule, first_alone).orderBy("cap", "batch_no").collect()
+                for cap in caps:
+                    got = [r for r in plan if r.cap == cap]
+                    want = _greedy(sorted(sizes.items()), cap, rule, first_alone)
+                    assert [(_number(r.end_offset), r.n_rows) for r in got] == want
+                    assert [r.batch_no for r in got] == list(range(1, len(want) + 1))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    assert drain_plan(df.where(F.lit(False)), "lsn", [5]).isEmpty()

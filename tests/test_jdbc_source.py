@@ -1,6 +1,7 @@
 """Ranged reads of a change table through JDBC, on an embedded in-memory Derby database."""
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changetide.operators.ranges import assign_ranges
 from changetide.sources.changelog import JdbcChangeSource
@@ -31,27 +32,36 @@ def test_offset_and_key_ranges_read_every_row_once(spark):
     assert per_part.where(F.col("p") + 1 != F.col("r")).count() == 0
 
 
-def test_feed_over_a_database_plans_in_the_database(spark, tmp_path):
+def test_a_stream_follows_a_database_table(spark, tmp_path):
     from changetide.operators.apply import apply_changes
     from changetide.sinks.keyed_table import KeyedTable
     from changetide.spec import ChangeSpec
-    from changetide.streaming.feed import ChangeFeed, SourceSpec, drain
+    from changetide.streaming.batches import Cut, TransactionBatches
+    from changetide.streaming.markers import await_markers
     from changetide.streaming.sinks import replica_sink
+    from changetide.streaming.source import follow_database
 
     rows = [(lsn, i, [2, 4, 1][(lsn + i) % 3], (lsn * 3 + i) % 11, f"v{lsn}-{i}")
             for lsn in range(1, 30) for i in range(4)]
-    df = spark.createDataFrame(rows, "lsn long, seq long, op int, k long, v string")
-    df.write.jdbc(URL, "FEED_CHANGES", mode="overwrite", properties=PROPS)
-    src = JdbcChangeSource(URL, "FEED_CHANGES", "\"lsn\"", properties=PROPS)
-    spec = ChangeSpec(keys=("k",), offset="lsn", sequence="seq", operation="op",
-                      metadata=("lsn", "seq", "op"))
+    schema = "lsn long, seq long, op int, k long, v string"
+    write = lambda part, mode: spark.createDataFrame(part, schema).write.jdbc(
+        URL, "FOLLOWED", mode=mode, properties=PROPS)
+    write(rows[:60], "overwrite")
+    src = JdbcChangeSource(URL, "FOLLOWED", "\"lsn\"", properties=PROPS)
+    spec = ChangeSpec(keys=("k",), offset="lsn", sequence="seq", operation="op", metadata=("lsn", "seq", "op"))
     empty = spark.createDataFrame([], "k long, v string")
-    table, _ = KeyedTable.create(spark, str(tmp_path / "replica"), empty, ("k",), "k", 4)
-    feed = ChangeFeed(spark, lambda: src.read(spark), SourceSpec("lsn", max_events=25),
-                      sizes=lambda after, limit: src.transaction_sizes(spark, after, limit))
-    drain(feed, replica_sink(table, spec), str(tmp_path / "checkpoint"))
-    want = {(r.k, r.v) for r in apply_changes(empty, df, spec).collect()}
+    table, _ = KeyedTable.create(spark, str(tmp_path / "replica"), empty, ("k",), "k", 2,
+                                 position="struct<offset:bigint,sequence:bigint,operation:int>")
+    batches = TransactionBatches(spark, replica_sink(table, spec), Cut("lsn", 25), str(tmp_path / "batches"),
+                                 str(tmp_path / "checkpoint"))
+    delivered = lambda: batches.log(T.LongType()).agg(F.max("end_offset")).first()[0]
+    query = follow_database(spark, src, delivered, batches, str(tmp_path / "checkpoint"), 0)
+    try:
+        write([*rows[60:], (99, 0, 2, 99, "marker")], "append")
+        marker = spark.createDataFrame([(99,)], "k long")
+        assert await_markers(table.read, marker, ["k"], retries=60, interval_seconds=1)
+    finally:
+        query.stop()
+    want = {(r.k, r.v) for r in apply_changes(empty, src.read(spark), spec).collect()}
     assert {(r.k, r.v) for r in table.read().collect()} == want
-    assert sum(b[3] for b in feed.batches) == df.count()
-    # soft budget: fewer than 25 rows precede the last (4-row) transaction of a batch
-    assert all(b[3] < 25 + 4 for b in list(feed.batches)[1:])
+    assert all(b.n_rows <= 25 for b in batches.log(T.LongType()).collect())

@@ -1,14 +1,13 @@
-"""DML scenarios against a seeded destination, with their expected final rows stated.
+"""Short stories of changes on single keys, each with the row that must remain.
 
-Each scenario is a short script of inserts (I), updates (U: before and after
-image) and deletes (D) on its own keys.  The destination starts with seed
-rows for some keys, so inserts can meet an existing row.  Values are made up
-for the test.
+The stories are made up for this test around a small shelf of library books: a
+key is a shelf mark, its note is where the book is.  ``put`` is an insert,
+``move`` an update with both images, ``drop`` a delete.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pytest
 
 from changetide.operators.apply import apply_changes
 from changetide.spec import ChangeSpec
@@ -17,82 +16,48 @@ from helpers import CHANGE_SCHEMA, PAYLOAD_SCHEMA
 SPEC = ChangeSpec(keys=("k1", "k2"), offset="lsn", sequence="seq", operation="op",
                   metadata=("lsn", "seq", "op"))
 
-# key -> list of (transaction, statement, op, note); notes grow like "iT", "iTT", ...
-SCRIPTS = {
-    61: [(1, 0, "I", "iT"), (2, 0, "U", "iTT"), (3, 0, "D", None), (4, 0, "I", "iTT")],
-    62: [(5, 0, "I", "iT"), (6, 0, "D", None), (7, 0, "I", "iTT")],
-    65: [(8, 0, "I", "iT"), (9, 0, "D", None), (10, 0, "I", "iTT"), (11, 0, "U", "iTTT")],
-    74: [(12, 0, "I", "iT"), (13, 0, "U", "iTTT")],
-    76: [(14, 0, "I", "iT"), (15, 0, "U", "iTT"), (16, 0, "D", None), (17, 0, "I", "iTTT"),
-         (18, 0, "U", "iTTTy")],
-    # both keys change inside the same transactions, statements interleaved
-    72: [(19, 0, "I", "iT"), (19, 2, "D", None), (20, 0, "I", "iTT")],
-    73: [(19, 1, "I", "iT"), (19, 3, "D", None), (20, 1, "I", "iTT")],
-    # two changes of one key in one transaction: the sequence decides
-    80: [(21, 5, "U", "later"), (21, 4, "I", "earlier")],
-    # insert, update, delete: absent at the end
-    98: [(22, 0, "I", "iT"), (23, 0, "U", "iTT"), (24, 0, "D", None)],
-    # delete of a key that was never there does nothing
-    99: [(25, 0, "D", None)],
-    # delete, insert, update on a seeded key
-    100: [(26, 0, "D", None), (27, 0, "I", "new"), (28, 0, "U", "newer")],
-    # a sequence value reused by another transaction; the offset decides
-    101: [(30, 7, "I", "first"), (29, 7, "U", "ignored, older offset"), (31, 7, "U", "last")],
-    # update to nulls
-    102: [(32, 0, "U", None)],
+# name -> (where the book is before, [(transaction, statement, change, place)], where it is afterwards)
+STORIES = {
+    "lent once": ("shelf", [(3, 1, "move", "lent")], "lent"),
+    "lent and back": ("shelf", [(3, 2, "move", "lent"), (9, 1, "move", "shelf")], "shelf"),
+    "never touched": ("shelf", [], "shelf"),
+    "bought": (None, [(4, 1, "put", "new arrivals")], "new arrivals"),
+    "bought and sold": (None, [(4, 2, "put", "desk"), (8, 1, "drop", None)], None),
+    "sold": ("cellar", [(5, 1, "drop", None)], None),
+    "sold and bought back": ("cellar", [(5, 2, "drop", None), (7, 1, "put", "repair")], "repair"),
+    "moved without a record of its purchase": (None, [(6, 1, "move", "window")], "window"),
+    "bought though it was there": ("attic", [(6, 2, "put", "hall")], "hall"),
+    "sold though it was not there": (None, [(6, 3, "drop", None)], None),
+    "moved twice in one transaction": ("shelf", [(10, 8, "move", "van"), (10, 7, "move", "lift")], "van"),
+    "dropped and put in one transaction": ("shelf", [(11, 2, "put", "box"), (11, 1, "drop", None)], "box"),
+    "put and dropped in one transaction": (None, [(12, 1, "put", "box"), (12, 2, "drop", None)], None),
+    "told in the wrong order": ("shelf", [(14, 1, "drop", None), (13, 1, "move", "lent")], None),
+    "place forgotten": ("shelf", [(15, 1, "move", None)], None),
 }
-EXPECTED = {
-    61: "iTT", 62: "iTT", 65: "iTTT", 74: "iTTT", 76: "iTTTy", 72: "iTT", 73: "iTT",
-    80: "later", 100: "newer", 101: "last", 102: None,
-    # seeded keys untouched by any script keep their seed value
-    1: "seed", 2: "seed",
-}
-
-
-def _rows():
-    rows = []
-    for key, script in SCRIPTS.items():
-        for txn, stmt, kind, note in script:
-            lsn = txn.to_bytes(10, "big")
-            seq = stmt.to_bytes(10, "big")
-            amount = None if note is None else Decimal(len(note))
-            if kind == "U":
-                rows.append((lsn, seq, 3, key, "a", Decimal("-1"), "before image"))
-                rows.append((lsn, seq, 4, key, "a", amount, note))
-            elif kind == "I":
-                rows.append((lsn, seq, 2, key, "a", amount, note))
-            else:
-                rows.append((lsn, seq, 1, key, "a", Decimal("-1"), "old image"))
-    return rows
-
-
-def _seed(spark):
-    seeds = [(k, "a", Decimal("0"), "seed") for k in (1, 2, 61, 62, 65, 74, 100)]
-    seeds.append((61, "b", Decimal("0"), "differs in one key column"))
-    return spark.createDataFrame(seeds, PAYLOAD_SCHEMA)
-
-
-def _result(df):
-    return {(r.k1, r.k2): r.note for r in df.collect()}
-
-
-def test_scenarios_as_one_batch(spark):
-    changes = spark.createDataFrame(_rows(), CHANGE_SCHEMA)
-    got = _result(apply_changes(_seed(spark), changes, SPEC))
-    want = {(k, "a"): v for k, v in EXPECTED.items()}
-    want[(61, "b")] = "differs in one key column"
-    assert got == want
-
-
-def test_scenarios_one_batch_per_two_transactions_and_replayed(spark):
-    changes = spark.createDataFrame(_rows(), CHANGE_SCHEMA)
-    table = _seed(spark)
-    for lo in range(0, 33, 8):
-        part = changes.where(
-            (F.col("lsn") > F.lit(lo.to_bytes(10, "big")))
-            & (F.col("lsn") <= F.lit((lo + 8).to_bytes(10, "big")))
-        )
-        table = spark.createDataFrame(apply_changes(table, part, SPEC).collect(), PAYLOAD_SCHEMA)
-        table = spark.createDataFrame(apply_changes(table, part, SPEC).collect(), PAYLOAD_SCHEMA)
-    whole = _result(apply_changes(_seed(spark), changes, SPEC))
-    assert _result(table) == whole
+CODES = {"drop": [1], "put": [2], "move": [3, 4]}
+#: Its row remains, with no place.
+PLACE_IS_NULL = "place forgotten"
+
+
+def told():
+    """All changes, one story after the other."""
+    for mark, (_, story, _) in enumerate(STORIES.values()):
+        for transaction, statement, change, place in story:
+            for code in CODES[change]:
+                note = "an old image" if code in (1, 3) else place
+                yield transaction.to_bytes(10, "big"), statement.to_bytes(10, "big"), code, mark, "book", Decimal(code), note
+
+
+@pytest.mark.parametrize("per_batch", [100, 4])
+def test_every_story_ends_as_told(spark, per_batch):
+    shelf = [(mark, "book", Decimal(0), place) for mark, (place, *_) in enumerate(STORIES.values()) if place]
+    table = spark.createDataFrame([*shelf, (0, "map", Decimal(0), "differs in one key column")], PAYLOAD_SCHEMA)
+    changes = list(told())
+    for first in range(0, 16, per_batch):
+        batch = [c for c in changes if first <= int.from_bytes(c[0], "big") < first + per_batch]
+        for _ in range(2):  # a batch that comes twice changes nothing
+            rows = apply_changes(table, spark.createDataFrame(batch, CHANGE_SCHEMA), SPEC).collect()
+            table = spark.createDataFrame(rows, PAYLOAD_SCHEMA)
+    found = {(r.k1, r.k2): r.note for r in table.collect()}
+    want = {(mark, "book"): end for mark, (name, (_, _, end)) in enumerate(STORIES.items()) if end or name == PLACE_IS_NULL}
+    assert found == want | {(0, "map"): "differs in one key column"}

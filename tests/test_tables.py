@@ -1,6 +1,7 @@
-import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from changetide.sinks.keyed_table import KeyedTable
 from changetide.sinks.progress import ProgressStore
 from changetide.sinks.storage import run_folder
@@ -35,33 +36,31 @@ def test_apply_rewrites_only_touched_slices(spark):
          (lsn(2), b"\x00", 1, 5, "x", Decimal("5"), "seed")],
         CHANGE_SCHEMA,
     )
-    before = table._layout()
-    version = table.apply(changes, SPEC)
-    after = table._layout()
-    touched = {s for s in after if after[s] != before[s]}
-    assert 1 <= len(touched) <= 2
-    assert len({after[s] for s in touched}) == 1
-    assert version == 2
+    files = lambda: {r.f: r.s for r in spark.read.parquet(folder).select(
+        F.input_file_name().alias("f"), F.col("__slice").alias("s")).distinct().collect()}
+    before = files()
+    table.apply(changes, SPEC)
+    after = files()
+    assert {before[f] for f in before.keys() - after.keys()} == set(table.touched(changes))
+    assert len(table.touched(changes)) <= 2 < len(before)
     rows = {r.k1: r.note for r in table.read().collect()}
     assert rows[3] == "changed" and 5 not in rows and len(rows) == 39
-    assert table.read(version=1).count() == 40
-    assert table.apply(changes.limit(0), SPEC) == version
+    table.apply(changes, SPEC)
+    table.apply(changes.limit(0), SPEC)
+    assert {r.k1: r.note for r in table.read().collect()} == rows
 
 
-def test_range_sliced_table_matches_single_apply(spark):
-    base = [(k, "x", Decimal(k), None) for k in range(30)]
+def test_older_changes_do_not_undo_newer_ones(spark):
     folder = run_folder(spark, "keyed")
-    table, _ = KeyedTable.create(
-        spark, folder, spark.createDataFrame(base, PAYLOAD_SCHEMA), SPEC.keys, "k1", bounds=[10, 20]
-    )
-    changes = spark.createDataFrame(
-        [(lsn(1), b"\x00", 2, 25, "x", Decimal("1"), "new"), (lsn(2), b"\x00", 1, 25, "x", None, None),
-         (lsn(3), b"\x00", 2, 31, "y", Decimal("1"), "added")],
-        CHANGE_SCHEMA,
-    )
-    table.apply(changes, SPEC)
-    rows = {(r.k1, r.k2): r.note for r in table.read().collect()}
-    assert (25, "x") not in rows and rows[(31, "y")] == "added" and len(rows) == 30
+    table, _ = KeyedTable.create(spark, folder, spark.createDataFrame([], PAYLOAD_SCHEMA), SPEC.keys, "k1", 2)
+    change = lambda at, op, key, note: (lsn(at), b"\x00", op, key, "x", None, note)
+    for batch in (
+        [change(8, 2, 1, "new"), change(9, 1, 2, "gone")],
+        [change(3, 4, 1, "old"), change(4, 2, 2, "old"), change(5, 2, 3, "first")],
+        [change(6, 1, 3, "gone")],
+    ):
+        KeyedTable.open(spark, folder).apply(spark.createDataFrame(batch, CHANGE_SCHEMA), SPEC)
+    assert [(r.k1, r.note) for r in table.read().collect()] == [(1, "new")]
 
 
 def test_progress_commits_upsert_and_never_move_back(spark):
