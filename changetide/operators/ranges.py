@@ -135,6 +135,35 @@ def first_at_or_after(
     )
 
 
+def last_at_or_before(queries: DataFrame, points: DataFrame, pos: str, value: str, name: str) -> DataFrame:
+    """For each query row, ``value`` of the last point at or before its ``pos``.
+
+    The same lookup in the other direction: on ties points come before queries,
+    and a query with no point ahead of it in its range takes the last point of an
+    earlier range.
+    """
+    events = queries.withColumn("__kind", F.lit(1)).unionByName(
+        points.select(F.col(pos), F.col(value).alias("__point"), F.lit(0).alias("__kind")), allowMissingColumns=True
+    )
+    ranged = in_ranges(events, [pos, "__kind"])
+    so_far = (
+        Window.partitionBy("__range").orderBy(pos, "__kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = ranged.withColumn("__last", F.last("__point", ignorenulls=True).over(so_far))
+    # One row per range: its last point, and for each range the last one of any earlier range.
+    own = ranged.groupBy("__range").agg(
+        F.max(F.when(F.col("__kind") == 0, F.struct(pos, "__point")))["__point"].alias("__own")
+    )
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = own.select("__range", F.last("__own", ignorenulls=True).over(earlier).alias("__carry"))
+    return (
+        local.where("__kind = 1")
+        .join(F.broadcast(carry), "__range", "left")
+        .withColumn(name, F.coalesce("__last", "__carry"))
+        .drop("__kind", "__point", "__range", "__last", "__carry")
+    )
+
+
 def global_positions(df: DataFrame, order_cols: list[str], name: str = "pos") -> DataFrame:
     """``df`` plus a 1-based position in the global order of ``order_cols``.
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from changetide.plans import apply_jobs, change_jobs, offset_jobs, range_jobs, stream_jobs, table_jobs
+from changetide.plans import apply_jobs, change_jobs, health_jobs, history_jobs, offset_jobs, range_jobs, stream_jobs, table_jobs
 
 
 @pytest.fixture(scope="module")
@@ -207,3 +207,66 @@ def test_commit_offsets_moves_one_row(spark, sf, con):
 def test_hot_keys_match_sql(spark, sf, con):
     got = [tuple(r) for r in change_jobs.hot_keys(spark, sf).collect()]
     assert got == [tuple(r) for r in con.execute(change_jobs.HOT_KEYS_SQL).fetchall()]
+
+
+@pytest.mark.parametrize("job, sql", [
+    (history_jobs.adjustment_history, history_jobs.ADJUSTMENT_HISTORY_SQL),
+    (history_jobs.field_audit_trail, history_jobs.FIELD_AUDIT_TRAIL_SQL),
+    (history_jobs.lost_changes, history_jobs.LOST_CHANGES_SQL),
+    (history_jobs.undo_changes, history_jobs.UNDO_CHANGES_SQL),
+    (health_jobs.late_arrivals, health_jobs.LATE_ARRIVALS_SQL),
+    (health_jobs.replica_freshness, health_jobs.REPLICA_FRESHNESS_SQL),
+    (stream_jobs.entity_balances, stream_jobs.ENTITY_BALANCES_SQL),
+])
+def test_history_and_health_jobs_match_sql(spark, sf, con, job, sql):
+    got = job(spark, sf).collect()
+    assert got and _rows(got) == _rows(con.execute(sql).fetchall())
+
+
+def test_versions_at_an_offset_are_the_table_as_of_it(spark, sf):
+    versions = history_jobs.adjustment_history(spark, sf).collect()
+    starts = sorted(v.valid_from_offset for v in versions if v.valid_from_offset)
+    middle = starts[len(starts) // 2]
+    valid = [v[:19] for v in versions
+             if (v.valid_from_offset or "") <= middle and (v.valid_to_offset or "1") > middle]
+    changes = offset_jobs.between(offset_jobs.read_table(spark, sf, "adjustment_changes"), "cdc_start_lsn", None, middle)
+    base = offset_jobs.read_table(spark, sf, "adjustment_base")
+    assert _rows(valid) == _rows(apply_jobs.apply_changes(base, changes, apply_jobs.ADJUSTMENT_SPEC).collect())
+
+
+def test_all_kinds_of_lost_changes_are_found(spark, tmp_path):
+    """A made-up log in which one insert, update and delete each do not fit."""
+    from decimal import Decimal
+
+    from changetide.sources.tables import ADJUSTMENT_CHANGES, ADJUSTMENT_PAYLOAD
+
+    def row(key, amount, schema, **meta):
+        values = {"client_id": 1, "bill_ent_id": 2, "adj_id": key, "adj_amt": Decimal(amount), **meta}
+        return tuple(values.get(name) for name in schema.fieldNames())
+
+    story = [(1, 2, 10, 5), (2, 4, 11, 5), (3, 1, 12, 7), (4, 3, 13, 7), (4, 4, 13, 8), (5, 1, 13, 8), (6, 1, 13, 8)]
+    changes = [row(key, amount, ADJUSTMENT_CHANGES, cdc_start_lsn=bytes([at]), cdc_seqval=b"s", cdc_operation=op)
+               for at, op, key, amount in story]
+    spark.createDataFrame(changes + changes[:2], ADJUSTMENT_CHANGES).write.parquet(f"{tmp_path}/adjustment_changes.parquet")
+    base = [row(key, 5, ADJUSTMENT_PAYLOAD) for key in (10, 12, 13)]
+    spark.createDataFrame(base, ADJUSTMENT_PAYLOAD).write.parquet(f"{tmp_path}/adjustment_base.parquet")
+    found = {(r.adj_id, r.cdc_operation, r.status) for r in history_jobs.lost_changes(spark, str(tmp_path)).collect()}
+    assert found == {(10, 2, "present"), (11, 4, "absent"), (12, 1, "different"), (13, 4, "different"), (13, 1, "absent")}
+
+
+def test_replication_batches_follow_each_target_budget(spark, sf, con):
+    got = {}
+    for r in offset_jobs.replication_batches(spark, sf).collect():
+        got.setdefault(r.target_table, []).append((r.batch_no, r.end_offset, r.n_rows))
+    want = {}
+    for source, target, cap in con.execute(
+        "SELECT source_table, target_table, coalesce(max_events, 50000) FROM replication_map").fetchall():
+        sizes = con.execute(f"SELECT cdc_start_lsn, count(*) FROM {source} GROUP BY 1 ORDER BY 1").fetchall()
+        ends, rows = [], 0
+        for i, (offset, n) in enumerate(sizes):
+            if i == 1 or i and rows + n > cap:
+                ends.append((len(ends) + 1, "0x" + bytes(sizes[i - 1][0]).hex(), rows))
+                rows = 0
+            rows += n
+        want[target] = [*ends, (len(ends) + 1, "0x" + bytes(sizes[-1][0]).hex(), rows)]
+    assert {t: sorted(batches) for t, batches in got.items()} == want
