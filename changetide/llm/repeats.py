@@ -245,6 +245,10 @@ def _cut(texts: pa.Table, rows: pa.Table) -> pa.Table:
     return pa.table(columns, ["doc_id", "begins", "ends", "kept"])
 
 
+#: Bytes of text for each bucket of anchors and each part of the documents; a task holds one at a time.
+PART_BYTES = 16 << 20
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, begins and ends of the removed byte ranges, and kept (the remaining bytes).
 
@@ -253,7 +257,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     without an id come after all others.  Repeated rows are treated alike.
     Only doc_id and text are read.
     """
-    parts = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(8, -(-size // PART_BYTES))
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), text.alias("text"))
     schema = "bucket int, part int, spans binary"
