@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from changetide.llm.texts import text_slices
 
-_CACHED_CHUNKS = 400_000
+_CACHED_CHUNKS = 1_000_000
 #: A character with an id of its own; chunks that hold it are encoded alone.
 _MARK = "\x00"
 
@@ -55,8 +55,8 @@ class ChunkEncoder:
 
     def _learn(self, chunks: list[str], between: str) -> None:
         """Encode chunks together; the mark between them has an id that no chunk has."""
-        ids = self.tokenizer.encode(between.join(chunks), add_special_tokens=False).ids
-        ids = np.array(ids, "<u4")
+        (found,) = self.tokenizer.encode_batch_fast([between.join(chunks)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
         ends = np.flatnonzero(ids == self.mark) if between else np.zeros(0, int)
         begins = np.append(0, ends + 1)
         data = ids.tobytes()
