@@ -155,23 +155,26 @@ def contamination(docs: DataFrame, items: DataFrame, max_words: int = MAX_WORDS)
             found = [automaton.hits(w) for w in words]
             return {
                 "doc_id": rows[0],
+                "text_id": rows[1],
                 "n_words": [len(w) for w in words],
                 "hits": [h for h, _ in found],
                 "items": [sorted(i) for _, i in found],
             }
 
-        schema = "doc_id bigint, n_words bigint, hits array<int>, items array<string>"
-        return map_texts(docs, ["doc_id"], run, schema)
+        schema = "doc_id bigint, text_id bigint, n_words bigint, hits array<int>, items array<string>"
+        return map_texts(named, ["doc_id", "text_id"], run, schema)
 
+    # Rows of one id may have different texts, whose hits must not be merged.
+    named = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     parts = [scan(a) for a in _automata(items, max_words)]
     if len(parts) == 1:
-        return parts[0]
-    merged = reduce(DataFrame.unionAll, parts).groupBy("doc_id", "n_words").agg(
+        return parts[0].drop("text_id")
+    merged = reduce(DataFrame.unionAll, parts).groupBy("doc_id", "text_id", "n_words").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         (F.count("*") / len(parts)).cast("int").alias("copies"),
     )
-    return merged.withColumn("copies", F.explode(F.expr("sequence(1, copies)"))).drop("copies")
+    return merged.withColumn("copies", F.explode(F.expr("sequence(1, copies)"))).drop("copies", "text_id")
 
 
 def is_contaminated(report: DataFrame, min_share: float = 0.05):

@@ -47,9 +47,10 @@ def cells(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndar
     """Home cell of each vector, and a table of which cells it must be copied to."""
     far = np.maximum(0, 2 - 2 * units @ pivots.T)  # squared distances
     home = far.argmin(axis=1)
-    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T))[home]
+    # From differences: products of nearly equal pivots would make them equal.
+    apart = np.stack([np.linalg.norm(pivots - p, axis=1) for p in pivots])[home]
     near = far[np.arange(len(far)), home][:, None]
-    copied = far - near <= 2 * (radius + 1e-9) * apart
+    copied = far - near <= 2 * (radius + 1e-9) * apart + 1e-12
     copied[np.arange(len(far)), home] = True
     return home, copied
 

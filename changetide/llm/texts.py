@@ -6,6 +6,7 @@ letters A-Z, so they agree with the same patterns applied to characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -46,12 +47,22 @@ def _cuts(sizes: list[int], max_bytes: int) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
+_LIBC = ctypes.CDLL(None)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system; a worker that waits for its next task would keep it."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
+
 def text_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[slice, list]]:
     """Slices of an Arrow column of texts with their values; only one is in Python at a time."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
     for part in _cuts(sizes, max_bytes):
         yield part, column.slice(part.start, part.stop - part.start).to_pylist()
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
 
 def map_texts(
@@ -60,11 +71,13 @@ def map_texts(
     function: Callable[[list, list[bytes | None]], dict[str, object]],
     schema: str,
     text_col: str = "text",
+    at_end: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Apply ``function(rows, texts)`` to bounded slices of whole texts.
 
     ``columns`` are handed over as one list per column and ``texts`` as bytes
     (None for null).  The function returns the output columns of ``schema``.
+    ``at_end`` runs at the end of each task and drops what the function has kept.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,6 +94,9 @@ def map_texts(
                         for f in arrow_schema
                     }
                 )
+        if at_end is not None:
+            at_end()
+            give_back_memory()
 
     chosen = docs.select(
         *[F.col(f"`{c}`") for c in columns], F.col(f"`{text_col}`").cast("binary").alias("_text")

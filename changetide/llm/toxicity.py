@@ -60,7 +60,7 @@ class ToxicityModel:
     def __init__(self, vocabulary: dict[bytes, int], params: dict[str, np.ndarray]):
         self.vocabulary = vocabulary
         self.params = params
-        self._forget()
+        self.forget()
 
     def __getstate__(self) -> dict:
         return {"vocabulary": self.vocabulary, "params": self.params}
@@ -68,7 +68,7 @@ class ToxicityModel:
     def __setstate__(self, state: dict) -> None:
         self.__init__(state["vocabulary"], state["params"])
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Empty the cache of words met so far; row 0 stands for no word."""
         self._rows: dict[bytes, int] = {}
         self._gates = np.zeros((1, self.params["gates_w"].shape[1]), np.float32)
@@ -84,7 +84,7 @@ class ToxicityModel:
     def _lookup(self, texts: list[list[bytes]]) -> np.ndarray:
         """Cache rows of all words, one text after another."""
         if len(self._rows) > _CACHED_WORDS:
-            self._forget()
+            self.forget()
         rows, new = self._rows, []
         for words in texts:
             for word in set(words).difference(rows):
@@ -318,7 +318,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(rows, texts):
         return {"doc_id": rows[0], "score": model.scores([plain_words(t) for t in texts])}
 
-    return map_texts(docs, ["doc_id"], run, "doc_id bigint, score double")
+    return map_texts(docs, ["doc_id"], run, "doc_id bigint, score double", at_end=model.forget)
 
 
 def non_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

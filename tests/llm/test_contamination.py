@@ -46,5 +46,13 @@ def test_documents_of_every_kind(spark):
     assert contamination.contamination(docs.limit(0), items.limit(0)).count() == 0
 
 
+def test_texts_of_one_id_keep_their_own_hits(spark):
+    items = spark.createDataFrame([(1, "red green"), (2, "blue white")], "item_id long, text string")
+    docs = spark.createDataFrame([(7, "red green x"), (7, "x blue white")], "doc_id long, text string")
+    for max_words in (contamination.MAX_WORDS, 2):  # one automaton, and one for each item
+        got = sorted((r["hits"], r["items"]) for r in contamination.contamination(docs, items, max_words).collect())
+        assert got == [([0, 1], ["1"]), ([1, 2], ["2"])]
+
+
 def test_cut_spans_keeps_short_passages():
     assert cut_spans("a, b. c d", [0, 2, 3], 1) == "a, b. "

@@ -25,3 +25,14 @@ def test_groups_equal_all_pairs(spark, monkeypatch, size):
     table = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, node int")
     assert sorted(map(tuple, embeddings.near_copies(table).collect())) == expected
     assert embeddings.near_copies(table.limit(0)).count() == 0
+
+
+def test_nearly_equal_pivots_lose_no_links():
+    rng = np.random.default_rng(6)
+    units = rng.normal(size=(400, 16)).astype(np.float32).astype(float)
+    units[1] = np.nextafter(units[0].astype(np.float32), np.float32(9)).astype(float)  # one step apart
+    units[2:200] = units[0] + 0.05 * rng.normal(size=(198, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    home, copied = embeddings.cells(units, units[:2], np.sqrt(2 - 2 * 0.95))
+    near = units @ units.T >= 0.95
+    assert len(set(home)) == 2 and all(copied[near[i], home[i]].all() for i in range(len(units)))
