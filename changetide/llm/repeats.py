@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetide.llm.texts import slices, text_slices
+from changetide.llm.texts import give_back_memory, slices, text_slices
 from changetide.llm.windows import WindowHashes, anchored
 from changetide.sinks.storage import materialised
 
@@ -74,7 +74,7 @@ def _stretches(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for part, texts in text_slices(batch.column(1), 8 << 20):
+            for part, texts in text_slices(batch.column(1), 4 << 20):
                 found = []
                 for own in slices(texts, 1 << 20):
                     some = texts[own]
@@ -136,6 +136,7 @@ def _judged(parts: int):
     """Spans of a bucket that an earlier document has whole, and those left open."""
 
     def run(rows: pa.Table) -> pa.Table:
+        give_back_memory()  # of the bucket before
         bucket = rows["bucket"][0].as_py()
         data = np.frombuffer(b"".join(x for x in rows["anchors"].to_pylist() if x), np.uint8).reshape(-1, 15)
         owners = np.frombuffer(b"".join(x for x in rows["owners"].to_pylist() if x), _OWNER)
@@ -175,6 +176,7 @@ def _by_document(texts: pa.Table, spans: np.ndarray) -> Iterator[tuple[bytes, np
 
 def _open_windows(texts: pa.Table, rows: pa.Table) -> pa.Table:
     """Hashes of the windows of open spans, for the buckets that asked."""
+    give_back_memory()
     spans = _spans(rows["spans"])
     counts = [len(x) // _SPAN.itemsize for x in rows["spans"].to_pylist()]
     buckets = np.repeat(rows["bucket"].to_numpy(), counts)[spans["open"]]
@@ -207,6 +209,7 @@ def _compared(parts: int):
     """Windows of a bucket that an earlier document has."""
 
     def run(rows: pa.Table) -> pa.Table:
+        give_back_memory()
         spans = _spans(rows["spans"])
         hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64)
         sizes = spans["count"].astype(np.int64)
@@ -228,6 +231,7 @@ def _compared(parts: int):
 
 def _cut(texts: pa.Table, rows: pa.Table) -> pa.Table:
     """Removed byte ranges and remaining bytes of every document of a part."""
+    give_back_memory()
     spans, begins, ends, kept = _spans(rows["spans"]), [], [], []
     spans = spans[~spans["open"]]
     for text, own in _by_document(texts, spans):
@@ -246,7 +250,7 @@ def _cut(texts: pa.Table, rows: pa.Table) -> pa.Table:
 
 
 #: Bytes of text for each bucket of anchors and each part of the documents; a task holds one at a time.
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
