@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.offsets import offset_to_text
 from ..operators.apply import apply_changes
 from ..operators.changes import applied
+from ..operators.ranges import first_at_or_after
 from ..sources.changelog import between
 from ..sources.tables import ADJUSTMENT_PAYLOAD, read_table
 from ..spec import ADJUSTMENT_KEYS, ADJUSTMENT_SPEC, OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, OP_UPDATE_BEFORE
@@ -217,3 +218,56 @@ SELECT CASE WHEN again THEN 'review' WHEN a.ver IS NULL THEN 'remove' ELSE 'put'
 FROM k LEFT JOIN a USING (client_id, bill_ent_id, adj_id) LEFT JOIN again USING (client_id, bill_ent_id, adj_id)
 """
 
+
+def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's number of adjustments and balance at the close of every day.
+
+    A day closes at the highest offset committed until then.  A key's last change
+    of a day tells how much the client's totals moved; running sums of these moves
+    give the totals, which hold until the client's next move.  So no day's table
+    is ever built.
+    """
+    times = read_table(spark, data_dir, "lsn_time_mapping").select("start_lsn", F.to_date("tran_end_time").alias("day"))
+    opened, closed = times.agg(F.min("day"), F.max("day")).first()
+    first, last = F.lit(opened).cast("date"), F.lit(closed).cast("date")
+    # One row per calendar day, so this window stays small; days that bring no higher offset close nothing new.
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    closings = times.groupBy("day").agg(F.max("start_lsn").alias(LSN)).withColumn("__top", F.max(LSN).over(before))
+    closings = closings.where(F.col("__top").isNull() | (F.col(LSN) > F.col("__top")))
+
+    changes = applied(read_table(spark, data_dir, "adjustment_changes"), ADJUSTMENT_SPEC)
+    days = first_at_or_after(changes.select(LSN).distinct(), closings, LSN, "day", "day").where("day IS NOT NULL")
+    moved = changes.select(*ADJUSTMENT_KEYS, *EVENT, "adj_amt").join(days, LSN)
+    base = read_table(spark, data_dir, "adjustment_base").select(*ADJUSTMENT_KEYS, "adj_amt", first.alias("day"))
+    # Snapshot rows have no offset, which sorts before all others.
+    event = F.struct(*EVENT, "adj_amt")
+    ends = moved.unionByName(base, allowMissingColumns=True).groupBy(*ADJUSTMENT_KEYS, "day").agg(F.max(event).alias("e"))
+    held = F.when(F.col("e.cdc_operation").isNull() | (F.col("e.cdc_operation") != OP_DELETE), F.col("e.adj_amt"))
+    key_days = Window.partitionBy(*ADJUSTMENT_KEYS).orderBy("day")
+    ends = ends.withColumn("now", held).withColumn("was", F.lag("now").over(key_days))
+    moves = ends.groupBy("client_id", "day").agg(
+        F.sum(F.col("now").isNotNull().cast("long") - F.col("was").isNotNull().cast("long")).alias("n"),
+        F.sum(F.coalesce("now", F.lit(0)) - F.coalesce("was", F.lit(0))).alias("amount"),
+    )
+    client_days = Window.partitionBy("client_id").orderBy("day")
+    totals = moves.select(
+        "client_id",
+        F.sum("n").over(client_days).alias("n_adjustments"),
+        F.sum("amount").over(client_days).cast("decimal(38,4)").alias("balance"),
+        F.sequence("day", F.coalesce(F.date_sub(F.lead("day").over(client_days), 1), last)).alias("days"),
+    )
+    return totals.where("n_adjustments > 0").select(F.explode("days").alias("day"), "client_id", "n_adjustments", "balance")
+
+
+DAILY_CLOSING_BALANCES_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(min(tran_end_time)::DATE, max(tran_end_time)::DATE, INTERVAL 1 DAY)) AS DATE) AS day
+           FROM lsn_time_mapping),
+c AS (SELECT day, max(start_lsn) AS closing FROM d JOIN lsn_time_mapping ON tran_end_time::DATE <= day GROUP BY day),
+e AS (SELECT client_id, bill_ent_id, adj_id, adj_amt, cdc_start_lsn AS o, cdc_seqval AS s, cdc_operation AS op
+      FROM adjustment_changes WHERE cdc_operation IN (1, 2, 4)
+      UNION ALL SELECT client_id, bill_ent_id, adj_id, adj_amt, NULL, NULL, 0 FROM adjustment_base),
+r AS (SELECT day, e.*, row_number() OVER (PARTITION BY day, client_id, bill_ent_id, adj_id
+        ORDER BY o DESC NULLS LAST, s DESC, op DESC) AS rn FROM e JOIN c ON o IS NULL OR o <= closing)
+SELECT day, client_id, count(*) AS n_adjustments, CAST(sum(adj_amt) AS DECIMAL(38, 4)) AS balance
+FROM r WHERE rn = 1 AND op <> 1 GROUP BY day, client_id
+"""

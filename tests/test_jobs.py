@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from changetide.plans import apply_jobs, change_jobs, health_jobs, history_jobs, offset_jobs, range_jobs, stream_jobs, table_jobs
+from changetide.plans import apply_jobs, change_jobs, feed_jobs, health_jobs, history_jobs, offset_jobs, range_jobs, stream_jobs, table_jobs
 
 
 @pytest.fixture(scope="module")
@@ -216,6 +216,10 @@ def test_hot_keys_match_sql(spark, sf, con):
     (history_jobs.undo_changes, history_jobs.UNDO_CHANGES_SQL),
     (health_jobs.late_arrivals, health_jobs.LATE_ARRIVALS_SQL),
     (health_jobs.replica_freshness, health_jobs.REPLICA_FRESHNESS_SQL),
+    (health_jobs.repair_replicas, health_jobs.REPAIR_REPLICAS_SQL),
+    (health_jobs.stalled_streams, health_jobs.STALLED_STREAMS_SQL),
+    (history_jobs.daily_closing_balances, history_jobs.DAILY_CLOSING_BALANCES_SQL),
+    (feed_jobs.transaction_feed, feed_jobs.TRANSACTION_FEED_SQL),
     (stream_jobs.entity_balances, stream_jobs.ENTITY_BALANCES_SQL),
 ])
 def test_history_and_health_jobs_match_sql(spark, sf, con, job, sql):
