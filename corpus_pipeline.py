@@ -4,6 +4,11 @@ Each stage takes (spark, docs, data_dir) and works on everything the one
 before it kept.  Its result is written as Parquet and read back, so a stage
 never recomputes its predecessors and survives lost executors.  All stages
 but the last return the columns of ``documents``.
+
+The filtering stages keep documents without text, as nothing speaks against
+them, and keep or drop equal rows together.  The source
+mix counts no words in a document without text; the token files hold its end
+token alone, and one entry for every row.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
