@@ -1,9 +1,13 @@
 """A keyed replica: a Parquet table partitioned into slices of its keys.
 
-A slice is a hash bucket of one key column.  Applying a batch reads and
-overwrites only the partitions of the changed keys.  ``slices_for`` sizes slices
-to the table: many small ones cost a file each, few large ones are rewritten for
-a single change.
+A slice is a hash bucket of one key column.  ``apply`` reads and overwrites only
+the partitions of the changed keys.  ``slices_for`` sizes slices to the table:
+many small ones cost a file each, few large ones are rewritten for a single change.
+
+A stream of small batches would rewrite the whole table again and again.
+``gather`` therefore adds the newest change of each key to a partition of its own,
+which ``read`` puts over the slices.  Once it holds as many rows as the slices, it
+is merged into them, so a change is rewritten a few times, however large the table.
 
 Each row remembers the position (offset, sequence, operation) of the change it
 came from, and a deleted key stays as a row that is marked as gone.  The newest
@@ -20,9 +24,9 @@ missing, and the replica is then built anew from its snapshot and the stream.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +36,10 @@ from ..spec import ChangeSpec
 from .storage import overwrite_partitions
 
 SLICE, AT, GONE = "__slice", "__at", "__gone"
+#: Number of the batch that a gathered change came with, where that counts and not its position.
+TURN = "__turn"
+#: The partition of changes that are not merged into their slices yet.
+GATHERED = -1
 #: Type of a change's position where offset and sequence are binary.
 POSITION = "struct<offset:binary,sequence:binary,operation:int>"
 
@@ -54,6 +62,8 @@ class KeyedTable:
     n_slices: int
     schema: T.StructType
     position: T.DataType
+    # Rows in the slices and rows gathered, as far as this writer has counted them.
+    sizes: dict[str, int] = field(default_factory=dict, compare=False, repr=False)
 
     def slice_of(self) -> Column:
         """The slice of a row, by hash of its slice column."""
@@ -93,13 +103,9 @@ class KeyedTable:
         if validate:
             checked.where("reject_reason IS NOT NULL").write.parquet(f"{path}/_rejected")
         good = checked.where("reject_reason IS NULL").select(*rows.columns, table.slice_of().alias(SLICE), F.lit(False).alias(GONE))
-        # A row of nulls keeps the schema of a table without keys.
-        empty = spark.createDataFrame([(-1, True)], f"{SLICE} int, {GONE} boolean")
-        stored = good.unionByName(empty, allowMissingColumns=True).withColumn(AT, F.lit(None).cast(kind))
-        notes = {k: {"key": i} for i, k in enumerate(keys)}
-        notes[slice_column]["slices"] = n_slices
-        noted = [F.col(c).alias(c, metadata=notes[c]) if c in notes else F.col(c) for c in stored.columns]
-        overwrite_partitions(stored.select(*noted), path, SLICE)
+        stored = good.unionByName(table._nothing_gathered(), allowMissingColumns=True)
+        stored = stored.withColumn(AT, F.lit(None).cast(kind))
+        overwrite_partitions(table._noted(stored), path, SLICE)
         if not validate:
             return table, spark.createDataFrame([], checked.schema)
         return table, spark.read.schema(checked.schema).parquet(f"{path}/_rejected")
@@ -107,7 +113,7 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """Open an existing table; its keys and slices come from its columns' metadata."""
-        fields = {f.name: f for f in spark.read.parquet(path).schema}
+        fields = {f.name: f for f in spark.read.parquet(path).schema if f.name != TURN}
         position = fields.pop(AT).dataType
         noted = sorted((f for f in fields.values() if "key" in f.metadata), key=lambda f: f.metadata["key"])
         (sliced,) = [f for f in noted if "slices" in f.metadata]
@@ -115,20 +121,76 @@ class KeyedTable:
         keys = tuple(f.name for f in noted)
         return cls(spark, path.rstrip("/"), keys, sliced.name, sliced.metadata["slices"], schema, position)
 
-    def _stored(self, slices: list[int] | None) -> DataFrame:
-        """All rows, deleted keys included, of the table or of some slices."""
-        extra = [T.StructField(AT, self.position), T.StructField(GONE, T.BooleanType()), T.StructField(SLICE, T.IntegerType())]
-        rows = self.spark.read.schema(T.StructType([*self.schema.fields, *extra])).parquet(self.path)
-        return rows.where(F.col(SLICE) >= 0 if slices is None else F.col(SLICE).isin(slices))
+    def _nothing_gathered(self) -> DataFrame:
+        """A row of nulls, which empties the partition of gathered changes and keeps the table's schema."""
+        return self.spark.range(1).select(F.lit(GATHERED).alias(SLICE), F.lit(True).alias(GONE))
+
+    def _noted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the keys and slices recorded in their columns, from which ``open`` takes them."""
+        notes = {k: {"key": i} for i, k in enumerate(self.keys)}
+        notes[self.slice_column]["slices"] = self.n_slices
+        return rows.select(*[F.col(c).alias(c, metadata=notes[c]) if c in notes else F.col(c) for c in rows.columns])
+
+    def _rows(self) -> DataFrame:
+        """All rows in the files, deleted keys and gathered changes included."""
+        extra = {AT: self.position, GONE: T.BooleanType(), TURN: T.LongType(), SLICE: T.IntegerType()}
+        schema = T.StructType([*self.schema.fields, *[T.StructField(name, kind) for name, kind in extra.items()]])
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def _stored(self, slices: list[int] | None = None) -> DataFrame:
+        """The rows of the slices, deleted keys included."""
+        return self._rows().where(F.col(SLICE) >= 0 if slices is None else F.col(SLICE).isin(slices))
+
+    def _gathered(self) -> DataFrame:
+        """The newest gathered change of each key."""
+        newest = Window.partitionBy(*self.keys).orderBy(F.desc(TURN), F.desc(AT))
+        rows = self._rows().where((F.col(SLICE) == GATHERED) & ~null_keys(self.keys))
+        return rows.withColumn("__rank", F.row_number().over(newest)).where("__rank = 1").drop("__rank")
 
-    def read(self, slices: list[int] | None = None) -> DataFrame:
-        """The current rows, or those of ``slices`` only, which reads just their partitions."""
-        return self._stored(slices).where(~F.col(GONE)).select(*self.schema.fieldNames())
+    def states(self) -> DataFrame:
+        """One row per key, deleted ones included, with the position of its newest change in ``__at``."""
+        return self._merged(self._stored(), self._gathered())
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.states().where(~F.col(GONE)).select(*self.schema.fieldNames())
 
     def touched(self, rows: DataFrame) -> list[int]:
         """The slices that hold the keys of ``rows``; at most ``n_slices`` numbers."""
         return [r[0] for r in rows.select(self.slice_of()).distinct().collect()]
 
+    def _newest(self, changes: DataFrame, spec: ChangeSpec, mode: str, turn: int | None) -> DataFrame:
+        """The change that counts of each key in a batch, as the table keeps it."""
+        removes = F.col(spec.operation).isin(*spec.delete_ops)
+        first = {"ordered": F.lit(0), "deletes_first": removes.cast("int"), "upserts_first": (~removes).cast("int")}[mode]
+        places = [F.col(c) for c in (spec.offset, spec.sequence or spec.offset, spec.operation)]
+        newest = Window.partitionBy(*spec.keys).orderBy(first, *[c.desc() for c in places])
+        return (
+            changes.where(~null_keys(spec.keys))
+            .withColumn("__rank", F.row_number().over(newest))
+            .where("__rank = 1")
+            .select(
+                *self.schema.fieldNames(),
+                F.struct(*places).cast(self.position).alias(AT),
+                removes.alias(GONE),
+                F.lit(None if mode == "ordered" else turn).cast("long").alias(TURN),
+            )
+        )
+
+    def _merged(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """Stored rows with ``new``, one change per key, put over them.
+
+        A change without a turn gives way to a stored row of a later position.
+        """
+        keys = list(self.keys)
+        later = F.col("__new.turn").isNull() & F.coalesce(F.col(AT) >= F.col("__new.at"), F.lit(False))
+        marks = new.select(*keys, F.struct(F.col(AT).alias("at"), F.col(TURN).alias("turn")).alias("__new"))
+        kept = stored.join(marks, keys, "left").where(F.col("__new").isNull() | later)
+        beaten = stored.where(F.col(AT).isNotNull()).select(*keys, AT).join(marks, keys).where(later).select(*keys)
+        columns = [*self.schema.fieldNames(), AT, GONE, SLICE]
+        put = new.join(beaten, keys, "left_anti").withColumn(SLICE, self.slice_of())
+        return kept.select(*columns).unionByName(put.select(*columns))
+
     def apply(
         self, changes: DataFrame, spec: ChangeSpec, mode: str = "ordered", on_null_keys: Callable[[], None] | None = None
     ) -> None:
@@ -140,8 +202,9 @@ class KeyedTable:
         Rows with a null key column match no key; if there are any,
         ``on_null_keys`` is called to set them aside.
         """
-        if mode not in MODES:
-            raise ValueError(f"unknown apply mode {mode!r}; expected one of {MODES}")
+        _check(mode)
+        if mode != "ordered":
+            self.merge_gathered()  # which came before this batch
         relevant, absent = ch.applied(changes, spec), null_keys(spec.keys)
         found = relevant.select(F.when(absent, -1).otherwise(self.slice_of())).distinct().collect()
         slices = [r[0] for r in found if r[0] >= 0]
@@ -149,29 +212,60 @@ class KeyedTable:
             on_null_keys()
         if not slices:
             return
-        removes = F.col(spec.operation).isin(*spec.delete_ops)
-        first = {"ordered": F.lit(0), "deletes_first": removes.cast("int"), "upserts_first": (~removes).cast("int")}[mode]
-        places = [F.col(c) for c in (spec.offset, spec.sequence or spec.offset, spec.operation)]
-        newest = Window.partitionBy(*spec.keys).orderBy(first, *[c.desc() for c in places])
-        new = (
-            relevant.where(~absent)
-            .withColumn("__rank", F.row_number().over(newest))
-            .where("__rank = 1")
-            .select(*self.schema.fieldNames(), F.struct(*places).cast(self.position).alias(AT), removes.alias(GONE))
-            .persist()
-        )
-        keys, stored = list(spec.keys), self._stored(slices)
-        later = F.coalesce(F.col(AT) >= F.col("__new"), F.lit(False)) if mode == "ordered" else F.lit(False)
-        marks = new.select(*keys, F.col(AT).alias("__new"))
-        kept = stored.join(marks, keys, "left").where(F.col("__new").isNull() | later)
-        if mode == "ordered":
-            beaten = stored.select(*keys, AT).join(marks, keys).where(later).select(*keys)
-            put = new.join(beaten, keys, "left_anti")
-        else:
-            put = new
+        new = self._newest(relevant, spec, mode, 0).persist()
         try:
-            columns = [*self.schema.fieldNames(), AT, GONE, SLICE]
-            merged = kept.select(*columns).unionByName(put.withColumn(SLICE, self.slice_of()).select(*columns))
-            overwrite_partitions(merged, self.path, SLICE)
+            overwrite_partitions(self._merged(self._stored(slices), new), self.path, SLICE)
         finally:
             new.unpersist()
+
+    def gather(
+        self,
+        changes: DataFrame,
+        spec: ChangeSpec,
+        mode: str = "ordered",
+        on_null_keys: Callable[[], None] | None = None,
+        turn: int = 0,
+        n_rows: int = 0,
+    ) -> None:
+        """Apply one of many small batches at a cost that does not grow with the table.
+
+        Reads see the batch at once.  ``mode`` and ``on_null_keys`` are those of
+        ``apply``.  In the order-blind modes a batch with a higher ``turn`` comes
+        later; one that is delivered again keeps its turn.  ``n_rows`` is the
+        size of the batch, as far as it is known.
+        """
+        _check(mode)
+        if not self.sizes:
+            self._count()
+        seen = Observation()
+        absent = F.count_if(null_keys(spec.keys)).alias("absent")
+        relevant = ch.applied(changes, spec).observe(seen, absent, F.count(F.lit(1)).alias("n"))
+        # One file for all but the largest batches.
+        dealt = relevant.repartition(1 + n_rows // SLICE_ROWS, *spec.keys)
+        newest = self._noted(self._newest(dealt, spec, mode, turn))
+        newest.write.mode("append").parquet(f"{self.path}/{SLICE}={GATHERED}")
+        if seen.get["absent"] and on_null_keys is not None:
+            on_null_keys()
+        self.sizes["gathered"] += seen.get["n"]
+        if self.sizes["gathered"] > max(self.sizes["stored"], SLICE_ROWS):
+            self.merge_gathered()
+
+    def _count(self) -> None:
+        counts = self._rows().groupBy((F.col(SLICE) == GATHERED).alias("g")).count().collect()
+        found = {r["g"]: r["count"] for r in counts}
+        # One row of nulls is always there.
+        self.sizes.update(stored=found.get(False, 0), gathered=found.get(True, 1) - 1)
+
+    def merge_gathered(self) -> None:
+        """Merge the gathered changes into their slices."""
+        self._count()
+        if not self.sizes["gathered"]:
+            return
+        merged = self.states().unionByName(self._nothing_gathered(), allowMissingColumns=True)
+        overwrite_partitions(self._noted(merged), self.path, SLICE)
+        self._count()
+
+
+def _check(mode: str) -> None:
+    if mode not in MODES:
+        raise ValueError(f"unknown apply mode {mode!r}; expected one of {MODES}")

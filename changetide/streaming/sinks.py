@@ -54,7 +54,7 @@ def append_sink(path: str, offset: str) -> Sink:
 
 
 def replica_sink(table: KeyedTable, spec: ChangeSpec, rejected_path: str | None = None, mode: str = "ordered") -> Sink:
-    """Apply each batch to a keyed replica; ``mode`` as in ``KeyedTable.apply``.
+    """Apply each batch to a keyed replica; ``mode`` as in ``KeyedTable.gather``.
 
     Rows with a null key column match no key; they are kept at ``rejected_path``.
     """
@@ -64,7 +64,7 @@ def replica_sink(table: KeyedTable, spec: ChangeSpec, rejected_path: str | None
             if rejected_path is not None:
                 _keep(rows.where(null_keys(spec.keys)), batch, rejected_path)
 
-        table.apply(rows, spec, mode, set_aside)
+        table.gather(rows, spec, mode, set_aside, batch.number, batch.n_rows)
 
     return run
 
@@ -96,7 +96,7 @@ def totals_sink(replica: KeyedTable, spec: ChangeSpec, totals: KeyedTable, amoun
     def run(rows: DataFrame, batch: Batch) -> None:
         replica.apply(rows, spec)
         changed = rows.where(F.col(entity).isNotNull()).select(entity).distinct()
-        current = replica.read(replica.touched(changed)).groupBy(entity).agg(*totals_of(amount))
+        current = replica.read().groupBy(entity).agg(*totals_of(amount))
         found = changed.join(current, entity, "left").select(
             F.col(entity).alias("entity"),
             "n_rows",

@@ -50,6 +50,27 @@ def test_apply_rewrites_only_touched_slices(spark):
     assert {r.k1: r.note for r in table.read().collect()} == rows
 
 
+def test_small_batches_leave_the_slices_alone_until_they_add_up(spark, monkeypatch):
+    base = [(k, "x", Decimal(k), "seed") for k in range(6)]
+    folder = run_folder(spark, "keyed")
+    table, _ = KeyedTable.create(spark, folder, spark.createDataFrame(base, PAYLOAD_SCHEMA), SPEC.keys, "k1", 2)
+    slices = lambda: {r.f for r in spark.read.parquet(folder).where("__slice >= 0").select(F.input_file_name().alias("f")).collect()}
+    notes = lambda: {r.k1: r.note for r in KeyedTable.open(spark, folder).read().collect()}
+    batch = lambda at, *rows: spark.createDataFrame(
+        [(lsn(at), b"\x00", op, key, "x", None, note) for op, key, note in rows], CHANGE_SCHEMA
+    )
+    before, want = slices(), {k: "seed" for k in range(6)}
+    table.gather(batch(5, (4, 1, "new"), (1, 2, None)), SPEC)
+    table.gather(batch(3, (4, 1, "late"), (2, 9, "first")), SPEC)
+    want |= {1: "new", 9: "first"}
+    del want[2]
+    assert slices() == before and notes() == want
+    monkeypatch.setattr("changetide.sinks.keyed_table.SLICE_ROWS", 4)
+    table.gather(batch(6, (4, 3, "a"), (4, 4, "b"), (4, 5, "c")), SPEC)
+    want |= {3: "a", 4: "b", 5: "c"}
+    assert not slices() & before and notes() == want and table.sizes["gathered"] == 0
+
+
 def test_older_changes_do_not_undo_newer_ones(spark):
     folder = run_folder(spark, "keyed")
     table, _ = KeyedTable.create(spark, folder, spark.createDataFrame([], PAYLOAD_SCHEMA), SPEC.keys, "k1", 2)
