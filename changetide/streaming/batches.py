@@ -62,6 +62,7 @@ class Batch:
     resumed_after: object
 
 
+#: A sink with a method ``landed(rows)`` is shown the rows of a landing before their first batch.
 Sink = Callable[[DataFrame, Batch], None]
 
 
@@ -104,6 +105,8 @@ class TransactionBatches:
         rows = landed.where(F.col(offset).isNotNull()).repartitionByRange(offset).sortWithinPartitions(offset)
         rows = materialised(rows, "landed")
         batches = self._batches(rows, landing)
+        if batches and hasattr(self.sink, "landed"):
+            self.sink.landed(between(rows, offset, batches[0].resumed_after))
         for batch in batches:
             self.sink(between(rows, offset, batch.start, batch.end), batch)
             if self.stop_after is not None and (batch.number >= self.stop_after or batch is batches[-1]):

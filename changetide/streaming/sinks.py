@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.apply import null_keys
-from ..operators.changes import op_counts
-from ..sinks.keyed_table import KeyedTable
-from ..sinks.storage import overwrite_partitions, table_at
+from ..operators.changes import applied, op_counts
+from ..sinks.keyed_table import AT, GONE, KeyedTable
+from ..sinks.storage import materialised, overwrite_partitions, table_at
+from ..sources.changelog import between
 from ..spec import ChangeSpec
 from .batches import Batch, Sink
 
@@ -83,30 +84,66 @@ def split_sink(tables: dict[str, KeyedTable], spec: ChangeSpec, rejected_path: s
 _TOTALS = ChangeSpec(("entity",), "at", None, "op", (2,), (1,), ("at", "op"))
 
 
-def totals_sink(replica: KeyedTable, spec: ChangeSpec, totals: KeyedTable, amount: str) -> Sink:
+class totals_sink:
     """Keep the number and the sum of each entity's rows current beside a replica.
 
-    Entities are the values of the replica's slice column.  After a batch the
-    totals of its entities are added up from their slices of the replica and
-    replaced.  They are never adjusted by a difference, so neither a batch that is
-    delivered again nor a stop between the two tables can count a row twice.
+    Entities are the values of the replica's slice column.  When rows land, one
+    pass over them and the replica finds the totals of a row's entity after each
+    row, so no batch has to read the replica.  Changes that the replica already has, or has
+    newer ones for, move nothing.  So neither a batch that is delivered again nor
+    a stop between the two tables can count a row twice.
     """
-    entity = replica.slice_column
 
-    def run(rows: DataFrame, batch: Batch) -> None:
-        replica.apply(rows, spec)
-        changed = rows.where(F.col(entity).isNotNull()).select(entity).distinct()
-        current = replica.read().groupBy(entity).agg(*totals_of(amount))
-        found = changed.join(current, entity, "left").select(
+    def __init__(self, replica: KeyedTable, spec: ChangeSpec, totals: KeyedTable, amount: str):
+        self.replica, self.spec, self.totals, self.amount = replica, spec, totals, amount
+
+    def landed(self, rows: DataFrame) -> None:
+        spec, keys, entity = self.spec, list(self.spec.keys), self.replica.slice_column
+        places = F.struct(spec.offset, spec.sequence or spec.offset, spec.operation).cast(self.replica.position)
+        removed = F.col(spec.operation).isin(*spec.delete_ops)
+        changes = applied(rows, spec).where(~null_keys(keys)).select(
+            *keys, F.col(self.amount).alias("amount"), places.alias(AT), removed.alias(GONE), F.lit(False).alias("held")
+        )
+        states = self.replica.states().select(*keys, F.col(self.amount).alias("amount"), AT, GONE, F.lit(True).alias("held"))
+        of_key = Window.partitionBy(*keys)
+        in_order = of_key.orderBy(F.col(AT).asc_nulls_first(), "held")
+        known = F.max(F.when(F.col("held"), F.col(AT))).over(of_key)
+        there = (~F.col(GONE)).cast("long")
+        counts = {
+            "rows": there,
+            "amounts": there * F.col("amount").isNotNull().cast("long"),
+            "total": F.when(~F.col(GONE), F.col("amount")).cast("decimal(38,4)"),
+        }
+        history = changes.unionByName(states).withColumn("known", known)
+        for name, value in counts.items():
+            value = F.coalesce(value, F.lit(0))
+            moved = value - F.coalesce(F.lag(value).over(in_order), F.lit(0))
+            new = F.col("known").isNull() | (F.col(AT) > F.col("known"))
+            history = history.withColumn(name, F.when(F.col("held"), value).when(new, moved).otherwise(F.lit(0)))
+        until = Window.partitionBy(entity).orderBy(F.desc("held"), F.col(AT).asc_nulls_first())
+        sums = {name: F.sum(name).over(until) for name in counts}
+        after = history.select(
             F.col(entity).alias("entity"),
-            "n_rows",
-            "total",
+            AT,
+            "held",
+            sums["rows"].alias("n_rows"),
+            F.when(sums["amounts"] > 0, sums["total"]).cast("decimal(38,4)").alias("total"),
+        )
+        after = after.where(~F.col("held")).select("entity", F.col(f"{AT}.offset").alias("offset"), AT, "n_rows", "total")
+        self.after = materialised(after.repartitionByRange("offset").sortWithinPartitions("offset"), "totals")
+
+    def __call__(self, rows: DataFrame, batch: Batch) -> None:
+        self.replica.gather(rows, self.spec, turn=batch.number, n_rows=batch.n_rows)
+        last = F.max_by(F.struct("n_rows", "total"), AT)
+        found = between(self.after, "offset", batch.start, batch.end).groupBy("entity").agg(last.alias("now"))
+        found = found.select(
+            "entity",
+            "now.n_rows",
+            "now.total",
             F.lit(batch.number).cast("long").alias("at"),
-            F.when(F.col("n_rows").isNull(), 1).otherwise(2).alias("op"),
+            F.when(F.col("now.n_rows") > 0, 2).otherwise(1).alias("op"),
         )
-        totals.apply(found, _TOTALS, "deletes_first")
-
-    return run
+        self.totals.gather(found, _TOTALS, "deletes_first", turn=batch.number, n_rows=batch.n_rows)
 
 
 def totals_of(amount: str) -> list[F.Column]:
