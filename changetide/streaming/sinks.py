@@ -7,7 +7,9 @@ after a stop; what it writes then replaces what it wrote before.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -176,10 +178,16 @@ def callback_sink(fn: Callable[[DataFrame, int, dict], None], options: dict) ->
 
 
 def fan_out(*sinks: Sink) -> Sink:
-    """One sink that feeds several sinks from the same batch."""
+    """One sink that feeds several sinks from the same batch, all at once.
+
+    The batch is done when all of them are; the first error is raised then.
+    """
 
     def run(rows: DataFrame, batch: Batch) -> None:
-        for sink in sinks:
-            sink(rows, batch)
+        with ThreadPoolExecutor(len(sinks)) as pool:
+            feed = inheritable_thread_target(rows.sparkSession)(lambda sink: sink(rows, batch))
+            running = [pool.submit(feed, sink) for sink in sinks]
+        for done in running:
+            done.result()
 
     return run
