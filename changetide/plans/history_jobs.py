@@ -29,18 +29,17 @@ def adjustment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Of a key's changes in one transaction the last one counts.  A version ends
     where the key's next change begins; a delete ends one and begins none.
     """
-    base = read_table(spark, data_dir, "adjustment_base").withColumn("__put", F.lit(True))
-    last = Window.partitionBy(*ADJUSTMENT_KEYS, LSN).orderBy(F.desc("cdc_seqval"), F.desc("cdc_operation"))
-    changes = applied(read_table(spark, data_dir, "adjustment_changes"), ADJUSTMENT_SPEC)
-    changes = changes.withColumn("__rank", F.row_number().over(last)).where("__rank = 1")
-    changes = changes.withColumn("__put", F.col("cdc_operation") != OP_DELETE)
-    versions = base.unionByName(changes.select(*PAYLOAD, LSN, "__put"), allowMissingColumns=True)
-    following = Window.partitionBy(*ADJUSTMENT_KEYS).orderBy(F.col(LSN).asc_nulls_first())
-    versions = versions.withColumn("__next", F.lead(LSN).over(following)).where("__put")
     times = read_table(spark, data_dir, "lsn_time_mapping")
-    begun = times.select(F.col("start_lsn").alias(LSN), F.col("tran_end_time").alias("valid_from"))
-    ended = times.select(F.col("start_lsn").alias("__next"), F.col("tran_end_time").alias("valid_to"))
-    return versions.join(begun, LSN, "left").join(ended, "__next", "left").select(
+    times = times.select(F.col("start_lsn").alias(LSN), F.col("tran_end_time").alias("valid_from"))
+    changes = applied(read_table(spark, data_dir, "adjustment_changes"), ADJUSTMENT_SPEC)
+    changes = changes.select(*PAYLOAD, *EVENT).join(times, LSN, "left")
+    versions = read_table(spark, data_dir, "adjustment_base").unionByName(changes, allowMissingColumns=True)
+    # The next change gives a version's end and its time, so whole rows are dealt out by key only once.
+    following = Window.partitionBy(*ADJUSTMENT_KEYS).orderBy(*[F.col(c).asc_nulls_first() for c in EVENT])
+    versions = versions.withColumn("__next", F.lead(LSN).over(following)).withColumn("valid_to", F.lead("valid_from").over(following))
+    last = F.col(LSN).isNull() | F.col("__next").isNull() | (F.col(LSN) != F.col("__next"))
+    put = F.col("cdc_operation").isNull() | (F.col("cdc_operation") != OP_DELETE)
+    return versions.where(last & put).select(
         *PAYLOAD,
         offset_to_text(LSN).alias("valid_from_offset"),
         offset_to_text("__next").alias("valid_to_offset"),

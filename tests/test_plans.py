@@ -22,3 +22,8 @@ def plan_of(spark, tmp_path, capsys):
 def test_undo_works_out_both_states_of_a_key_in_one_aggregate(plan_of):
     plan = plan_of(history_jobs.undo_changes)
     assert "Join" not in plan and plan.count("Exchange") == 1
+
+
+def test_history_deals_versions_out_by_key_once(plan_of):
+    plan = plan_of(history_jobs.adjustment_history)
+    assert plan.count("Exchange hashpartitioning(client_id") == 1 and plan.count("Join") == 1
