@@ -8,6 +8,7 @@ A stream of small batches would rewrite the whole table again and again.
 ``gather`` therefore adds the newest change of each key to a partition of its own,
 which ``read`` puts over the slices.  Once it holds as many rows as the slices, it
 is merged into them, so a change is rewritten a few times, however large the table.
+Several batches can be added at the same time, as each has a folder of its own there.
 
 Each row remembers the position (offset, sequence, operation) of the change it
 came from, and a deleted key stays as a row that is marked as gone.  The newest
@@ -23,6 +24,7 @@ missing, and the replica is then built anew from its snapshot and the stream.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -234,19 +236,28 @@ class KeyedTable:
         later; one that is delivered again keeps its turn.  ``n_rows`` is the
         size of the batch, as far as it is known.
         """
+        self.settle(self.add(changes, spec, mode, on_null_keys, turn, n_rows))
+
+    def add(self, changes, spec, mode="ordered", on_null_keys=None, turn=0, n_rows=0) -> int:
+        """``gather`` without merging, which may run for several batches at once; ``settle`` takes the result."""
         _check(mode)
-        if not self.sizes:
-            self._count()
         seen = Observation()
         absent = F.count_if(null_keys(spec.keys)).alias("absent")
         relevant = ch.applied(changes, spec).observe(seen, absent, F.count(F.lit(1)).alias("n"))
-        # One file for all but the largest batches.
-        dealt = relevant.repartition(1 + n_rows // SLICE_ROWS, *spec.keys)
+        # One task without a shuffle, and one file, for all but the largest batches.
+        dealt = relevant.coalesce(1) if n_rows <= SLICE_ROWS else relevant.repartition(1 + n_rows // SLICE_ROWS, *spec.keys)
         newest = self._noted(self._newest(dealt, spec, mode, turn))
-        newest.write.mode("append").parquet(f"{self.path}/{SLICE}={GATHERED}")
+        newest.write.parquet(f"{self.path}/{SLICE}={GATHERED}/{uuid.uuid4().hex}")
         if seen.get["absent"] and on_null_keys is not None:
             on_null_keys()
-        self.sizes["gathered"] += seen.get["n"]
+        return seen.get["n"]
+
+    def settle(self, added: int) -> None:
+        """Merge the gathered changes if they have added up, while no batch is being added."""
+        if self.sizes:
+            self.sizes["gathered"] += added
+        else:
+            self._count()
         if self.sizes["gathered"] > max(self.sizes["stored"], SLICE_ROWS):
             self.merge_gathered()
 

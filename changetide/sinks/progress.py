@@ -1,6 +1,6 @@
 """Stored replication progress: the last applied offset per application and table.
 
-Progress is a Parquet table to which each commit adds one row in a folder of its
+Progress is a Parquet table to which each commit adds a row per batch in a folder of its
 own, so that several streams can commit at once.  The offset of an application and table is the largest one committed, so a late or repeated
 commit never moves it back, and a commit that fails leaves the table as it was
 and fails the batch that made it.
@@ -51,7 +51,8 @@ class ProgressStore:
         found = stored_offset_value(self.read(), app_name, table_name)
         return None if found is None else bytes(found)
 
-    def commit(self, app_name: str, table_name: str, offset) -> None:
-        """Store ``offset`` unless a later one is stored."""
-        row = (app_name, table_name, bytes_to_text(offset_bytes(offset)))
-        self._add(self.spark.range(1).select(*[F.lit(v).alias(n) for v, n in zip(row, PROGRESS.fieldNames())]))
+    def commit(self, app_name: str, table_name: str, *offsets) -> None:
+        """Store the offsets of one or more batches; a later one that is stored already stays in force."""
+        rows = [(app_name, table_name, bytes_to_text(offset_bytes(offset))) for offset in offsets]
+        named = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, PROGRESS.fieldNames())]) for row in rows]
+        self._add(self.spark.range(1).select(F.inline(F.array(*named))))

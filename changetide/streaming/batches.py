@@ -2,21 +2,26 @@
 
 Spark's stream delivers rows as they land.  ``TransactionBatches`` cuts each such
 landing into batches under a row budget, in offset order and without splitting a
-transaction, and hands them to a sink one by one.  The bounds of a landing's
+transaction, and hands them to a sink, a few at the same time: a small batch leaves
+most of a cluster idle.  The bounds of a landing's
 batches are stored before the first of them runs.  If the stream stops on the
 way, Spark delivers the landing again and it falls into the same batches with the
 same numbers, which lets a sink replace what it wrote before.
 
-After each batch its end offset is stored as progress.  A stream that starts with
+The end offset of each batch is stored as progress once it and all before it are
+applied.  A stream that starts with
 an empty checkpoint goes on after the stored offset: it leaves out older rows of
 its first landing, which holds all files that are already there.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +32,10 @@ from ..sinks.storage import materialised, table_at
 from ..sources.changelog import between
 
 DEFAULT_MAX_EVENTS = 50000
+#: Batches that are applied at the same time.
+AT_ONCE = 12
+#: Column with the number of the file part that holds a landed row.
+PART = "__part"
 
 
 @dataclass(frozen=True)
@@ -62,8 +71,28 @@ class Batch:
     resumed_after: object
 
 
+#: Takes a batch, beside others.  What has to happen in the order of the batches it returns as a
+#: function, which is called when the batches taken with it are done too.
 #: A sink with a method ``landed(rows)`` is shown the rows of a landing before their first batch.
-Sink = Callable[[DataFrame, Batch], None]
+Sink = Callable[[DataFrame, Batch], Callable[[], None] | None]
+
+
+class _Landed:
+    """The rows of a landing in files by offset, so that a batch reads only the files that hold it."""
+
+    def __init__(self, rows: DataFrame, offset: str):
+        self.offset = offset
+        ranged = rows.where(F.col(offset).isNotNull()).repartitionByRange(offset).withColumn(PART, F.spark_partition_id())
+        self.stored = materialised(ranged.sortWithinPartitions(PART, offset), "landed", PART)
+        self.rows = self.stored.drop(PART)
+        # One row per file.
+        ends = self.stored.groupBy(PART).agg(F.max(offset).alias("last")).orderBy("last").collect()
+        self.parts, self.lasts = [r[PART] for r in ends], [r["last"] for r in ends]
+
+    def batch(self, batch: Batch) -> DataFrame:
+        first = 0 if batch.start is None else bisect_left(self.lasts, batch.start)
+        parts = self.parts[first : bisect_left(self.lasts, batch.end) + 1]
+        return between(self.stored.where(F.col(PART).between(parts[0], parts[-1])), self.offset, batch.start, batch.end).drop(PART)
 
 
 class TransactionBatches:
@@ -100,20 +129,29 @@ class TransactionBatches:
     def __call__(self, landed: DataFrame, landing: int) -> None:
         if self.stopped:
             return
-        offset = self.cut.offset
-        # In offset order, so that each batch reads only its own part of the files.
-        rows = landed.where(F.col(offset).isNotNull()).repartitionByRange(offset).sortWithinPartitions(offset)
-        rows = materialised(rows, "landed")
-        batches = self._batches(rows, landing)
+        rows = _Landed(landed, self.cut.offset)
+        batches = self._batches(rows.rows, landing)
         if batches and hasattr(self.sink, "landed"):
-            self.sink.landed(between(rows, offset, batches[0].resumed_after))
-        for batch in batches:
-            self.sink(between(rows, offset, batch.start, batch.end), batch)
-            if self.stop_after is not None and (batch.number >= self.stop_after or batch is batches[-1]):
-                self.stopped = True
-                return
-            if self.progress is not None:
-                self.progress.commit(self.app_name, self.table_name, batch.end)
+            self.sink.landed(between(rows.rows, self.cut.offset, batches[0].resumed_after))
+        if batches and self.stop_after is not None:
+            batches = batches[: max(1, self.stop_after - batches[0].number + 1)]
+            self.stopped = True
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            for i in range(0, len(batches), AT_ONCE):
+                together = batches[i : i + AT_ONCE]
+                self._apply(pool, rows, together)
+                ends = [b.end for b in together if not (self.stopped and b is batches[-1])]
+                if self.progress is not None and ends:
+                    self.progress.commit(self.app_name, self.table_name, *ends)
+
+    def _apply(self, pool: ThreadPoolExecutor, rows: _Landed, together: list[Batch]) -> None:
+        """Hand batches to the sink at the same time, then do what it left for their order."""
+        take = inheritable_thread_target(self.spark)(lambda batch: self.sink(rows.batch(batch), batch))
+        running = [pool.submit(take, batch) for batch in together]
+        wait(running)
+        for finish in [taken.result() for taken in running]:
+            if finish is not None:
+                finish()
 
     def _schema(self, kind: T.DataType) -> T.StructType:
         names = {"checkpoint": T.StringType(), "landing": T.LongType(), "batch_no": T.IntegerType()}

@@ -1,13 +1,15 @@
 """Batch sinks: replica, split replica, entity totals, append log, console, counts, user code.
 
-A sink is a function ``(rows, batch) -> None``.  It may get the same batch again
-after a stop; what it writes then replaces what it wrote before.
+A sink is a function of the rows and the batch.  It takes several batches at the same
+time; what it returns, if anything, is called in their order.  It may get the same batch
+again after a stop; what it writes then replaces what it wrote before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
@@ -40,7 +42,7 @@ def append_sink(path: str, offset: str) -> Sink:
 
     Each batch has a partition of its own, which a repeated delivery replaces.
     A stream that goes on after the stored offset with an empty checkpoint may
-    have written one more batch than it stored; those rows are left out, copy by
+    have written more batches than it stored; those rows are left out, copy by
     copy.
     """
 
@@ -62,12 +64,12 @@ def replica_sink(table: KeyedTable, spec: ChangeSpec, rejected_path: str | None
     Rows with a null key column match no key; they are kept at ``rejected_path``.
     """
 
-    def run(rows: DataFrame, batch: Batch) -> None:
+    def run(rows: DataFrame, batch: Batch) -> Callable[[], None]:
         def set_aside() -> None:
             if rejected_path is not None:
                 _keep(rows.where(null_keys(spec.keys)), batch, rejected_path)
 
-        table.gather(rows, spec, mode, set_aside, batch.number, batch.n_rows)
+        return partial(table.settle, table.add(rows, spec, mode, set_aside, batch.number, batch.n_rows))
 
     return run
 
@@ -134,8 +136,8 @@ class totals_sink:
         after = after.where(~F.col("held")).select("entity", F.col(f"{AT}.offset").alias("offset"), AT, "n_rows", "total")
         self.after = materialised(after.repartitionByRange("offset").sortWithinPartitions("offset"), "totals")
 
-    def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        self.replica.gather(rows, self.spec, turn=batch.number, n_rows=batch.n_rows)
+    def __call__(self, rows: DataFrame, batch: Batch) -> Callable[[], None]:
+        changed = self.replica.add(rows, self.spec, turn=batch.number, n_rows=batch.n_rows)
         last = F.max_by(F.struct("n_rows", "total"), AT)
         found = between(self.after, "offset", batch.start, batch.end).groupBy("entity").agg(last.alias("now"))
         found = found.select(
@@ -145,7 +147,13 @@ class totals_sink:
             F.lit(batch.number).cast("long").alias("at"),
             F.when(F.col("now.n_rows") > 0, 2).otherwise(1).alias("op"),
         )
-        self.totals.gather(found, _TOTALS, "deletes_first", turn=batch.number, n_rows=batch.n_rows)
+        counted = self.totals.add(found, _TOTALS, "deletes_first", turn=batch.number, n_rows=batch.n_rows)
+
+        def settle() -> None:
+            self.replica.settle(changed)
+            self.totals.settle(counted)
+
+        return settle
 
 
 def totals_of(amount: str) -> list[F.Column]:
@@ -154,14 +162,14 @@ def totals_of(amount: str) -> list[F.Column]:
 
 
 def console_sink(num_rows: int = 20, truncate: bool = True) -> Sink:
-    """Print each batch like Spark's console sink."""
+    """Print each batch like Spark's console sink, in order."""
 
-    def run(rows: DataFrame, batch: Batch) -> None:
+    def show(rows: DataFrame, number: int) -> None:
         line = "-" * 43
-        print(f"{line}\nBatch: {batch.number}\n{line}")
+        print(f"{line}\nBatch: {number}\n{line}")
         rows.show(num_rows, truncate=truncate)
 
-    return run
+    return lambda rows, batch: partial(show, rows, batch.number)
 
 
 def counts_sink(path: str, spec: ChangeSpec) -> Sink:
@@ -170,11 +178,15 @@ def counts_sink(path: str, spec: ChangeSpec) -> Sink:
 
 
 def callback_sink(fn: Callable[[DataFrame, int, dict], None], options: dict) -> Sink:
-    """Hand each batch, its number and the sink options to user code.
+    """Hand each batch, its number and the sink options to user code, one after the other.
 
     A batch that is delivered again has the number it had before.
     """
-    return lambda rows, batch: fn(rows, batch.number, dict(options))
+
+    def finish(rows: DataFrame, number: int) -> None:
+        fn(rows, number, dict(options))
+
+    return lambda rows, batch: partial(finish, rows, batch.number)
 
 
 def fan_out(*sinks: Sink) -> Sink:
@@ -183,11 +195,17 @@ def fan_out(*sinks: Sink) -> Sink:
     The batch is done when all of them are; the first error is raised then.
     """
 
-    def run(rows: DataFrame, batch: Batch) -> None:
+    def run(rows: DataFrame, batch: Batch) -> Callable[[], None]:
         with ThreadPoolExecutor(len(sinks)) as pool:
             feed = inheritable_thread_target(rows.sparkSession)(lambda sink: sink(rows, batch))
             running = [pool.submit(feed, sink) for sink in sinks]
-        for done in running:
-            done.result()
+        left = [done.result() for done in running]
+
+        def finish() -> None:
+            for function in left:
+                if function is not None:
+                    function()
+
+        return finish
 
     return run

@@ -1,6 +1,7 @@
 """Change streams over made-up logs: batches, late files, stops, restarts and totals."""
 
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,22 @@ def test_batches_stay_whole_and_late_files_do_not_undo_newer_changes(spark):
     assert s.store.get("app", "src") == offsets[-1] or late & {offsets[-1]}
 
 
+def test_batches_are_applied_together_and_finished_in_order(spark):
+    s = Setup(spark, seed=23)
+    s.land(s.log)
+    both, finished = Barrier(2, timeout=60), []
+
+    def sink(rows, batch):
+        if batch.number <= 2:
+            both.wait()  # breaks if the second batch waits for the first
+        n = rows.count()
+        return lambda: finished.append((batch.number, n))
+
+    batches = s.run(sink)
+    assert finished == [(b.batch_no, b.n_rows) for b in batches] and len(batches) > 3
+    assert s.store.get("app", "src") == batches[-1].end_offset
+
+
 def test_restart_with_empty_checkpoint_resumes_from_progress(spark):
     s = Setup(spark, seed=22)
     s.land(s.log)
