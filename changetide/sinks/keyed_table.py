@@ -8,7 +8,8 @@ A stream of small batches would rewrite the whole table again and again.
 ``gather`` therefore adds the newest change of each key to a partition of its own,
 which ``read`` puts over the slices.  Once it holds as many rows as the slices, it
 is merged into them, so a change is rewritten a few times, however large the table.
-Several batches can be added at the same time, as each has a folder of its own there.
+Several batches can be added at the same time: in one job if a column tells their
+rows apart, or in several, as each has a folder of its own there.
 
 Each row remembers the position (offset, sequence, operation) of the change it
 came from, and a deleted key stays as a row that is marked as gone.  The newest
@@ -46,13 +47,17 @@ GATHERED = -1
 POSITION = "struct<offset:binary,sequence:binary,operation:int>"
 
 
-#: Rows that a slice is meant to hold: some hundred megabytes.
+#: Rows that a new slice is meant to hold.  One task writes it.
+NEW_SLICE_ROWS = 500_000
+#: Rows that are gathered at least before they are merged.
 SLICE_ROWS = 2_000_000
+#: Rows that one task adds without a shuffle.
+TASK_ROWS = 100_000
 
 
 def slices_for(rows: DataFrame) -> int:
     """A number of slices for a table of about as many rows as ``rows``."""
-    return 1 + rows.count() // SLICE_ROWS
+    return 1 + rows.count() // NEW_SLICE_ROWS
 
 
 @dataclass(frozen=True)
@@ -143,15 +148,21 @@ class KeyedTable:
         """The rows of the slices, deleted keys included."""
         return self._rows().where(F.col(SLICE) >= 0 if slices is None else F.col(SLICE).isin(slices))
 
-    def _gathered(self) -> DataFrame:
-        """The newest gathered change of each key."""
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc(TURN), F.desc(AT))
-        rows = self._rows().where((F.col(SLICE) == GATHERED) & ~null_keys(self.keys))
-        return rows.withColumn("__rank", F.row_number().over(newest)).where("__rank = 1").drop("__rank")
-
     def states(self) -> DataFrame:
-        """One row per key, deleted ones included, with the position of its newest change in ``__at``."""
-        return self._merged(self._stored(), self._gathered())
+        """One row per key, deleted ones included, with the position of its newest change in ``__at``.
+
+        A gathered change with a turn beats a stored row, one without gives way to a
+        stored row of its own or a later position.  All rows are shuffled once for it.
+        """
+        gathered = F.col(SLICE) == GATHERED
+        # Rows that a snapshot repeats have equal ranks and stay, copies of a change have not.
+        ranked = self._rows().where(~gathered | ~null_keys(self.keys)).withColumn(
+            "__copy", F.when(gathered, F.monotonically_increasing_id())
+        )
+        newest = Window.partitionBy(*self.keys).orderBy(F.desc(TURN), F.desc(AT), F.asc_nulls_first("__copy"))
+        best = ranked.withColumn("__rank", F.rank().over(newest)).where("__rank = 1")
+        place = F.when(gathered, self.slice_of()).otherwise(F.col(SLICE)).alias(SLICE)
+        return best.select(*self.schema.fieldNames(), AT, GONE, place)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -161,12 +172,16 @@ class KeyedTable:
         """The slices that hold the keys of ``rows``; at most ``n_slices`` numbers."""
         return [r[0] for r in rows.select(self.slice_of()).distinct().collect()]
 
-    def _newest(self, changes: DataFrame, spec: ChangeSpec, mode: str, turn: int | None) -> DataFrame:
-        """The change that counts of each key in a batch, as the table keeps it."""
+    def _newest(self, changes: DataFrame, spec: ChangeSpec, mode: str, turn: int | str) -> DataFrame:
+        """The change that counts of each key in a batch, as the table keeps it.
+
+        ``turn`` is the batch's turn, or the column that holds it where there are several batches.
+        """
+        batch = [turn] if isinstance(turn, str) else []
         removes = F.col(spec.operation).isin(*spec.delete_ops)
         first = {"ordered": F.lit(0), "deletes_first": removes.cast("int"), "upserts_first": (~removes).cast("int")}[mode]
         places = [F.col(c) for c in (spec.offset, spec.sequence or spec.offset, spec.operation)]
-        newest = Window.partitionBy(*spec.keys).orderBy(first, *[c.desc() for c in places])
+        newest = Window.partitionBy(*batch, *spec.keys).orderBy(first, *[c.desc() for c in places])
         return (
             changes.where(~null_keys(spec.keys))
             .withColumn("__rank", F.row_number().over(newest))
@@ -175,7 +190,7 @@ class KeyedTable:
                 *self.schema.fieldNames(),
                 F.struct(*places).cast(self.position).alias(AT),
                 removes.alias(GONE),
-                F.lit(None if mode == "ordered" else turn).cast("long").alias(TURN),
+                (F.lit(None) if mode == "ordered" else F.col(turn) if batch else F.lit(turn)).cast("long").alias(TURN),
             )
         )
 
@@ -239,13 +254,16 @@ class KeyedTable:
         self.settle(self.add(changes, spec, mode, on_null_keys, turn, n_rows))
 
     def add(self, changes, spec, mode="ordered", on_null_keys=None, turn=0, n_rows=0) -> int:
-        """``gather`` without merging, which may run for several batches at once; ``settle`` takes the result."""
+        """``gather`` without merging, which may run for several batches at once; ``settle`` takes the result.
+
+        ``turn`` may name a column that tells the batches in ``changes`` apart.
+        """
         _check(mode)
         seen = Observation()
         absent = F.count_if(null_keys(spec.keys)).alias("absent")
         relevant = ch.applied(changes, spec).observe(seen, absent, F.count(F.lit(1)).alias("n"))
-        # One task without a shuffle, and one file, for all but the largest batches.
-        dealt = relevant.coalesce(1) if n_rows <= SLICE_ROWS else relevant.repartition(1 + n_rows // SLICE_ROWS, *spec.keys)
+        # One task without a shuffle, and one file, for a small batch.
+        dealt = relevant.coalesce(1) if n_rows <= TASK_ROWS else relevant
         newest = self._noted(self._newest(dealt, spec, mode, turn))
         newest.write.parquet(f"{self.path}/{SLICE}={GATHERED}/{uuid.uuid4().hex}")
         if seen.get["absent"] and on_null_keys is not None:

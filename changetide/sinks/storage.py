@@ -26,16 +26,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialised(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
+def materialised(df: DataFrame, name: str, partition: str | None = None, file_rows: int = 0) -> DataFrame:
     """``df`` written once to a shared folder and read back, which cuts its lineage.
 
     Later steps read the files, so a lost executor costs no recomputation of
     what came before.  With a column ``partition``, the last one, a filter on it
-    leaves out whole files.
+    leaves out whole files.  ``file_rows`` bounds the rows of a file, so that many
+    tasks can read a small part of the table.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path, partitionBy=partition)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path, partitionBy=partition)
     return spark.read.schema(df.schema).parquet(path)
 
 
