@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,5 +55,5 @@ class ProgressStore:
     def commit(self, app_name: str, table_name: str, *offsets) -> None:
         """Store the offsets of one or more batches; a later one that is stored already stays in force."""
         rows = [(app_name, table_name, bytes_to_text(offset_bytes(offset))) for offset in offsets]
-        named = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, PROGRESS.fieldNames())]) for row in rows]
-        self._add(self.spark.range(1).select(F.inline(F.array(*named))))
+        columns = zip(PROGRESS.fieldNames(), zip(*rows))
+        self._add(self.spark.createDataFrame(pa.table({name: list(values) for name, values in columns})))
