@@ -2,7 +2,7 @@
 
 Spark's stream delivers rows as they land.  ``TransactionBatches`` cuts each such
 landing into batches under a row budget, in offset order and without splitting a
-transaction, and hands them to a sink, a few at the same time: a small batch leaves
+transaction, and hands them to a sink, many at the same time: a small batch leaves
 most of a cluster idle.  The bounds of a landing's
 batches are stored before the first of them runs.  If the stream stops on the
 way, Spark delivers the landing again and it falls into the same batches with the
@@ -17,10 +17,13 @@ its first landing, which holds all files that are already there.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, wait
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +35,14 @@ from ..sinks.storage import materialised, table_at
 from ..sources.changelog import between
 
 DEFAULT_MAX_EVENTS = 50000
-#: Batches that are applied at the same time.
+#: Batches that are applied at the same time by a sink that takes them one by one.
 AT_ONCE = 12
+#: Rows of the batches that other sinks take in one run; a larger batch is a run of its own.
+RUN_ROWS = 2_000_000
+#: Column with the number of a row's batch.
+BATCH = "__batch"
+#: Rows of a file of landed rows.
+FILE_ROWS = 100_000
 #: Column with the number of the file part that holds a landed row.
 PART = "__part"
 
@@ -71,19 +80,13 @@ class Batch:
     resumed_after: object
 
 
-#: Takes a batch, beside others.  What has to happen in the order of the batches it returns as a
-#: function, which is called when the batches taken with it are done too.
-#: A sink with a method ``landed(rows)`` is shown the rows of a landing before their first batch.
-Sink = Callable[[DataFrame, Batch], Callable[[], None] | None]
-
-
 class _Landed:
     """The rows of a landing in files by offset, so that a batch reads only the files that hold it."""
 
     def __init__(self, rows: DataFrame, offset: str):
         self.offset = offset
         ranged = rows.where(F.col(offset).isNotNull()).repartitionByRange(offset).withColumn(PART, F.spark_partition_id())
-        self.stored = materialised(ranged.sortWithinPartitions(PART, offset), "landed", PART)
+        self.stored = materialised(ranged.sortWithinPartitions(PART, offset), "landed", PART, FILE_ROWS)
         self.rows = self.stored.drop(PART)
         # One row per file.
         ends = self.stored.groupBy(PART).agg(F.max(offset).alias("last")).orderBy("last").collect()
@@ -95,6 +98,80 @@ class _Landed:
         return between(self.stored.where(F.col(PART).between(parts[0], parts[-1])), self.offset, batch.start, batch.end).drop(PART)
 
 
+@dataclass(frozen=True)
+class Run:
+    """Consecutive batches of a landing.
+
+    One Spark job can take them all, as each row tells its batch.  So the time of a
+    stream follows its rows, not the number of its batches.
+    """
+
+    landed: _Landed
+    batches: list[Batch]
+    transform: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def n_rows(self) -> int:
+        return sum(batch.n_rows for batch in self.batches)
+
+    def of(self, batch: Batch) -> DataFrame:
+        """The rows of one batch."""
+        rows = self.landed.batch(batch)
+        return rows if self.transform is None else rows.transform(self.transform)
+
+    def rows(self) -> DataFrame:
+        """The rows of all batches, with the number of their batch as ``__batch``."""
+        if self.transform is not None:  # which may look at a batch as a whole
+            return reduce(DataFrame.union, [self.of(b).withColumn(BATCH, F.lit(b.number)) for b in self.batches])
+        first, last = self.batches[0], self.batches[-1]
+        return self.numbered(self.landed.batch(replace(last, start=first.start)), self.landed.offset)
+
+    def numbered(self, rows: DataFrame, offset: str) -> DataFrame:
+        """``rows`` of this run with the number of the batch that holds their offset."""
+        kind, key = rows.schema[offset].dataType, F.col(offset)
+        ends, first = [batch.end for batch in self.batches], self.batches[0].number
+        if isinstance(kind, T.TimestampType):  # local times may repeat
+            ends, key = [kind.toInternal(end) for end in ends], F.unix_micros(key)
+        ends = pd.Series(ends).to_numpy()
+
+        @F.pandas_udf("int")
+        def number(offsets: pd.Series) -> pd.Series:
+            return pd.Series(np.searchsorted(ends, offsets.to_numpy()) + first)
+
+        return rows.withColumn(BATCH, number(key))
+
+
+@dataclass(frozen=True)
+class Together:
+    """A sink that takes a run of batches at once; what ``take`` returns is as for other sinks."""
+
+    take: Callable[[Run], Callable[[], None] | None]
+
+
+#: Takes a batch, beside others.  What has to happen in the order of the batches it returns as a
+#: function, which is called when the batches taken with it are done too.
+#: A sink with a method ``landed(rows)`` is shown the rows of a landing before their first batch.
+Sink = Callable[[DataFrame, Batch], Callable[[], None] | None] | Together
+
+
+def hand_over(run: Run, sink: Sink) -> Callable[[], None]:
+    """Hand a run to ``sink``, as a whole or batch by batch; return what it left for the order of the batches."""
+    if isinstance(sink, Together):
+        left = [sink.take(run)]
+    else:
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            feed = inheritable_thread_target(run.landed.rows.sparkSession)(lambda batch: sink(run.of(batch), batch))
+            running = [pool.submit(feed, batch) for batch in run.batches]
+        left = [taken.result() for taken in running]
+
+    def finish() -> None:
+        for function in left:
+            if function is not None:
+                function()
+
+    return finish
+
+
 class TransactionBatches:
     """Hands landed rows to ``sink`` in whole transactions; pass it to ``foreachBatch``.
 
@@ -136,22 +213,23 @@ class TransactionBatches:
         if batches and self.stop_after is not None:
             batches = batches[: max(1, self.stop_after - batches[0].number + 1)]
             self.stopped = True
-        with ThreadPoolExecutor(AT_ONCE) as pool:
-            for i in range(0, len(batches), AT_ONCE):
-                together = batches[i : i + AT_ONCE]
-                self._apply(pool, rows, together)
-                ends = [b.end for b in together if not (self.stopped and b is batches[-1])]
-                if self.progress is not None and ends:
-                    self.progress.commit(self.app_name, self.table_name, *ends)
-
-    def _apply(self, pool: ThreadPoolExecutor, rows: _Landed, together: list[Batch]) -> None:
-        """Hand batches to the sink at the same time, then do what it left for their order."""
-        take = inheritable_thread_target(self.spark)(lambda batch: self.sink(rows.batch(batch), batch))
-        running = [pool.submit(take, batch) for batch in together]
-        wait(running)
-        for finish in [taken.result() for taken in running]:
-            if finish is not None:
-                finish()
+        for together in self._runs(batches):
+            hand_over(Run(rows, together), self.sink)()
+            ends = [b.end for b in together if not (self.stopped and b is batches[-1])]
+            if self.progress is not None and ends:
+                self.progress.commit(self.app_name, self.table_name, *ends)
+
+    def _runs(self, batches: list[Batch]) -> Iterator[list[Batch]]:
+        """The batches that the sink takes at the same time."""
+        whole, run, n_rows = isinstance(self.sink, Together), [], 0
+        for batch in batches:
+            if run and (n_rows + batch.n_rows > RUN_ROWS if whole else len(run) == AT_ONCE):
+                yield run
+                run, n_rows = [], 0
+            run.append(batch)
+            n_rows += batch.n_rows
+        if run:
+            yield run
 
     def _schema(self, kind: T.DataType) -> T.StructType:
         names = {"checkpoint": T.StringType(), "landing": T.LongType(), "batch_no": T.IntegerType()}

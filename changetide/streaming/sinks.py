@@ -1,6 +1,7 @@
 """Batch sinks: replica, split replica, entity totals, append log, console, counts, user code.
 
-A sink is a function of the rows and the batch.  It takes several batches at the same
+A sink is a function of the rows and the batch, or takes a run of many batches
+together.  It takes several batches at the same
 time; what it returns, if anything, is called in their order.  It may get the same batch
 again after a stop; what it writes then replaces what it wrote before.
 """
@@ -9,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
+from itertools import groupby
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
@@ -22,15 +25,20 @@ from ..sinks.keyed_table import AT, GONE, KeyedTable
 from ..sinks.storage import materialised, overwrite_partitions, table_at
 from ..sources.changelog import between
 from ..spec import ChangeSpec
-from .batches import Batch, Sink
+from .batches import BATCH, Batch, Run, Sink, Together, hand_over
 
-#: Partition column of tables that keep each batch by itself.
-BATCH = "__batch"
+#: Transformed batches in one job, as each has a part of its own in the plan.
+TRANSFORMED = 50
 
 
 def transformed(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
     """Apply a user DataFrame transformation to each batch before ``sink``."""
-    return lambda rows, batch: sink(rows.transform(transform), batch)
+
+    def take(run: Run) -> None:
+        for i in range(0, len(run.batches), TRANSFORMED):
+            hand_over(replace(run, batches=run.batches[i : i + TRANSFORMED], transform=transform), sink)()
+
+    return Together(take)
 
 
 def _keep(rows: DataFrame, batch: Batch, path: str) -> None:
@@ -64,14 +72,16 @@ def replica_sink(table: KeyedTable, spec: ChangeSpec, rejected_path: str | None
     Rows with a null key column match no key; they are kept at ``rejected_path``.
     """
 
-    def run(rows: DataFrame, batch: Batch) -> Callable[[], None]:
+    def take(run: Run) -> Callable[[], None]:
+        rows = run.rows()
+
         def set_aside() -> None:
             if rejected_path is not None:
-                _keep(rows.where(null_keys(spec.keys)), batch, rejected_path)
+                overwrite_partitions(rows.where(null_keys(spec.keys)), rejected_path, BATCH)
 
-        return partial(table.settle, table.add(rows, spec, mode, set_aside, batch.number, batch.n_rows))
+        return partial(table.settle, table.add(rows, spec, mode, set_aside, BATCH, run.n_rows))
 
-    return run
+    return Together(take)
 
 
 def split_sink(tables: dict[str, KeyedTable], spec: ChangeSpec, rejected_path: str | None = None) -> Sink:
@@ -164,12 +174,23 @@ def totals_of(amount: str) -> list[F.Column]:
 def console_sink(num_rows: int = 20, truncate: bool = True) -> Sink:
     """Print each batch like Spark's console sink, in order."""
 
-    def show(rows: DataFrame, number: int) -> None:
-        line = "-" * 43
-        print(f"{line}\nBatch: {number}\n{line}")
-        rows.show(num_rows, truncate=truncate)
+    def take(run: Run) -> Callable[[], None]:
+        rows, spark = run.rows(), run.landed.rows.sparkSession
+        in_order = Window.partitionBy(BATCH).orderBy(run.landed.offset)
+        # One more than is printed, which tells that there are more.
+        first = rows.withColumn("__rank", F.row_number().over(in_order)).where(F.col("__rank") <= num_rows + 1)
+        schema = T.StructType(rows.schema.fields[:-1])
 
-    return lambda rows, batch: partial(show, rows, batch.number)
+        def show() -> None:
+            line = "-" * 43
+            found = first.orderBy(BATCH, "__rank").toLocalIterator()
+            for number, batch in groupby(found, key=lambda row: row[BATCH]):
+                print(f"{line}\nBatch: {number}\n{line}")
+                spark.createDataFrame([row[:-2] for row in batch], schema).show(num_rows, truncate=truncate)
+
+        return show
+
+    return Together(take)
 
 
 def counts_sink(path: str, spec: ChangeSpec) -> Sink:
@@ -195,17 +216,16 @@ def fan_out(*sinks: Sink) -> Sink:
     The batch is done when all of them are; the first error is raised then.
     """
 
-    def run(rows: DataFrame, batch: Batch) -> Callable[[], None]:
+    def take(run: Run) -> Callable[[], None]:
         with ThreadPoolExecutor(len(sinks)) as pool:
-            feed = inheritable_thread_target(rows.sparkSession)(lambda sink: sink(rows, batch))
+            feed = inheritable_thread_target(run.landed.rows.sparkSession)(partial(hand_over, run))
             running = [pool.submit(feed, sink) for sink in sinks]
         left = [done.result() for done in running]
 
         def finish() -> None:
             for function in left:
-                if function is not None:
-                    function()
+                function()
 
         return finish
 
-    return run
+    return Together(take)

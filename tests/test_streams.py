@@ -1,6 +1,7 @@
 """Change streams over made-up logs: batches, late files, stops, restarts and totals."""
 
 from decimal import Decimal
+from pathlib import Path
 from threading import Barrier
 
 import pytest
@@ -11,9 +12,11 @@ from changetide.sinks.keyed_table import KeyedTable
 from changetide.sinks.progress import ProgressStore
 from changetide.sinks.storage import run_folder
 from changetide.spec import ChangeSpec
-from changetide.streaming.batches import Cut, TransactionBatches
+from changetide.streaming.batches import BATCH, Cut, Together, TransactionBatches
 from changetide.streaming.markers import await_markers
-from changetide.streaming.sinks import append_sink, callback_sink, counts_sink, fan_out, replica_sink, totals_of, totals_sink
+from changetide.streaming.sinks import (
+    append_sink, callback_sink, counts_sink, fan_out, replica_sink, totals_of, totals_sink, transformed,
+)
 from changetide.streaming.source import landed_rows, run_to_end, start
 from helpers import CHANGE_SCHEMA, PAYLOAD_SCHEMA, lsn, random_log, to_spark_rows
 
@@ -83,6 +86,26 @@ def test_batches_are_applied_together_and_finished_in_order(spark):
     assert s.store.get("app", "src") == batches[-1].end_offset
 
 
+def test_many_small_batches_are_written_to_a_replica_at_once(spark):
+    s = Setup(spark, seed=29)
+    s.land(s.log)
+    batches = s.run(replica_sink(s.table, SPEC), budget=1)
+    assert len(batches) > 10
+    written = [path for path in Path(s.table.path, "__slice=-1").iterdir() if path.is_dir()]
+    assert len(written) == 1
+    assert _dict(s.table.read()) == _dict(apply_changes(s.base, s.source(), SPEC))
+
+
+def test_a_run_tells_its_batches_apart_and_transforms_each_by_itself(spark):
+    s = Setup(spark, seed=30)
+    s.land(s.log)
+    runs = []
+    sink = Together(lambda run: runs.append({r[BATCH]: r["count"] for r in run.rows().groupBy(BATCH).count().collect()}))
+    batches = s.run(fan_out(sink, transformed(lambda rows: rows.limit(1), sink)))
+    sizes = {b.batch_no: b.n_rows for b in batches}
+    assert len(sizes) > 3 and sorted(runs, key=lambda run: sum(run.values())) == [dict.fromkeys(sizes, 1), sizes]
+
+
 def test_restart_with_empty_checkpoint_resumes_from_progress(spark):
     s = Setup(spark, seed=22)
     s.land(s.log)
