@@ -22,7 +22,7 @@ from ..operators.ranges import first_at_or_after, running_total
 from ..sinks.storage import run_folder
 from ..sources.changelog import between, read_after_progress, stored_offset, with_offset_metadata
 from ..sources.tables import read_table
-from ..streaming.batches import DEFAULT_MAX_EVENTS, Cut, TransactionBatches
+from ..streaming.batches import DEFAULT_MAX_EVENTS, Cut, Together, TransactionBatches
 from ..streaming.source import change_rows, run_to_end
 
 LSN = "cdc_start_lsn"
@@ -420,7 +420,7 @@ def events_as_change_source(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = f"{folder}/checkpoint"
     events = change_rows(spark, data_dir, "events")
     batches = TransactionBatches(
-        spark, lambda rows, batch: None, Cut("ts", 500, "soft"), f"{folder}/batches", checkpoint
+        spark, Together(lambda run: None), Cut("ts", 500, "soft"), f"{folder}/batches", checkpoint
     )
     run_to_end(events, batches, checkpoint)
     log = batches.log(events.schema["ts"].dataType)
