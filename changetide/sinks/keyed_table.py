@@ -5,8 +5,8 @@ the partitions of the changed keys.  ``slices_for`` sizes slices to the table:
 many small ones cost a file each, few large ones are rewritten for a single change.
 
 A stream of small batches would rewrite the whole table again and again.
-``gather`` therefore adds the newest change of each key to a partition of its own,
-which ``read`` puts over the slices.  Once it holds as many rows as the slices, it
+``gather`` therefore adds the changes to a partition of its own, of which ``read``
+puts the newest of each key over the slices.  Once it holds as many rows as the slices, it
 is merged into them, so a change is rewritten a few times, however large the table.
 Several batches can be added at the same time: in one job if a column tells their
 rows apart, or in several, as each has a folder of its own there.
@@ -180,18 +180,17 @@ class KeyedTable:
         batch = [turn] if isinstance(turn, str) else []
         removes = F.col(spec.operation).isin(*spec.delete_ops)
         first = {"ordered": F.lit(0), "deletes_first": removes.cast("int"), "upserts_first": (~removes).cast("int")}[mode]
-        places = [F.col(c) for c in (spec.offset, spec.sequence or spec.offset, spec.operation)]
-        newest = Window.partitionBy(*batch, *spec.keys).orderBy(first, *[c.desc() for c in places])
-        return (
-            changes.where(~null_keys(spec.keys))
-            .withColumn("__rank", F.row_number().over(newest))
-            .where("__rank = 1")
-            .select(
-                *self.schema.fieldNames(),
-                F.struct(*places).cast(self.position).alias(AT),
-                removes.alias(GONE),
-                (F.lit(None) if mode == "ordered" else F.col(turn) if batch else F.lit(turn)).cast("long").alias(TURN),
-            )
+        newest = Window.partitionBy(*batch, *spec.keys).orderBy(first, *[c.desc() for c in _places(spec)])
+        best = changes.where(~null_keys(spec.keys)).withColumn("__rank", F.row_number().over(newest)).where("__rank = 1")
+        return self._kept(best, spec, F.lit(None) if mode == "ordered" else F.col(turn) if batch else F.lit(turn))
+
+    def _kept(self, changes: DataFrame, spec: ChangeSpec, turn: Column) -> DataFrame:
+        """Changes as the table keeps them."""
+        return changes.select(
+            *self.schema.fieldNames(),
+            F.struct(*_places(spec)).cast(self.position).alias(AT),
+            F.col(spec.operation).isin(*spec.delete_ops).alias(GONE),
+            turn.cast("long").alias(TURN),
         )
 
     def _merged(self, stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -264,18 +263,25 @@ class KeyedTable:
         relevant = ch.applied(changes, spec).observe(seen, absent, F.count(F.lit(1)).alias("n"))
         # One task without a shuffle, and one file, for a small batch.
         dealt = relevant.coalesce(1) if n_rows <= TASK_ROWS else relevant
-        newest = self._noted(self._newest(dealt, spec, mode, turn))
-        newest.write.parquet(f"{self.path}/{SLICE}={GATHERED}/{uuid.uuid4().hex}")
+        if mode == "ordered":  # a read finds the newest change by its position, so all can stay
+            kept = self._kept(dealt.where(~null_keys(spec.keys)), spec, F.lit(None))
+        else:
+            kept = self._newest(dealt, spec, mode, turn)
+        self._noted(kept).write.parquet(f"{self.path}/{SLICE}={GATHERED}/{uuid.uuid4().hex}")
         if seen.get["absent"] and on_null_keys is not None:
             on_null_keys()
         return seen.get["n"]
 
-    def settle(self, added: int) -> None:
-        """Merge the gathered changes if they have added up, while no batch is being added."""
+    def note(self, added: int) -> None:
+        """Count the changes of a batch that has been added."""
         if self.sizes:
             self.sizes["gathered"] += added
         else:
             self._count()
+
+    def settle(self, added: int = 0) -> None:
+        """Merge the gathered changes if they have added up, while no batch is being added."""
+        self.note(added)
         if self.sizes["gathered"] > max(self.sizes["stored"], SLICE_ROWS):
             self.merge_gathered()
 
@@ -295,6 +301,11 @@ class KeyedTable:
         self._count()
 
 
+def _places(spec: ChangeSpec) -> list[Column]:
+    """The parts of a change's position."""
+    return [F.col(c) for c in (spec.offset, spec.sequence or spec.offset, spec.operation)]
+
+
 def _check(mode: str) -> None:
     if mode not in MODES:
         raise ValueError(f"unknown apply mode {mode!r}; expected one of {MODES}")

@@ -16,11 +16,11 @@ its first landing, which holds all files that are already there.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
+from threading import Lock
 
 import numpy as np
 import pandas as pd
@@ -37,13 +37,11 @@ from ..sources.changelog import between
 DEFAULT_MAX_EVENTS = 50000
 #: Batches that are applied at the same time by a sink that takes them one by one.
 AT_ONCE = 12
-#: Rows of the batches that other sinks take in one run; a larger batch is a run of its own.
-RUN_ROWS = 2_000_000
 #: Column with the number of a row's batch.
 BATCH = "__batch"
 #: Rows of a file of landed rows.
 FILE_ROWS = 100_000
-#: Column with the number of the file part that holds a landed row.
+#: Column with the number of the part that holds a landed row.
 PART = "__part"
 
 
@@ -81,21 +79,37 @@ class Batch:
 
 
 class _Landed:
-    """The rows of a landing in files by offset, so that a batch reads only the files that hold it."""
+    """The rows of a landing as the source has them.
+
+    Only their offsets are stored at once, which is what cutting them into batches takes.
+    For single batches the rows are stored too, in files that are sorted by offset, so that a
+    batch reads little beside its own rows.  Each task that reads the source writes a part of
+    its own there.  So nothing is shuffled, and parts overlap no more than the source's files do.
+    """
 
     def __init__(self, rows: DataFrame, offset: str):
-        self.offset = offset
-        ranged = rows.where(F.col(offset).isNotNull()).repartitionByRange(offset).withColumn(PART, F.spark_partition_id())
-        self.stored = materialised(ranged.sortWithinPartitions(PART, offset), "landed", PART, FILE_ROWS)
-        self.rows = self.stored.drop(PART)
-        # One row per file.
-        ends = self.stored.groupBy(PART).agg(F.max(offset).alias("last")).orderBy("last").collect()
-        self.parts, self.lasts = [r[PART] for r in ends], [r["last"] for r in ends]
+        self.offset, self.rows = offset, rows.where(F.col(offset).isNotNull())
+        self.offsets = materialised(self.rows.select(offset), "offsets")
+        self._lock, self._parts = Lock(), None
+
+    def _stored(self) -> tuple[DataFrame, list[Row]]:
+        """The stored rows, and the first and last offset of each part."""
+        with self._lock:  # several sinks may ask at once
+            if self._parts is None:
+                dealt = self.rows.withColumn(PART, F.spark_partition_id()).sortWithinPartitions(PART, self.offset)
+                stored = materialised(dealt, "landed", PART, FILE_ROWS)
+                ends = stored.groupBy(PART).agg(F.min(self.offset).alias("first"), F.max(self.offset).alias("last"))
+                self._parts = stored, ends.collect()
+            return self._parts
+
+    def between(self, start, end) -> DataFrame:
+        """The rows of many batches."""
+        return between(self.rows, self.offset, start, end)
 
     def batch(self, batch: Batch) -> DataFrame:
-        first = 0 if batch.start is None else bisect_left(self.lasts, batch.start)
-        parts = self.parts[first : bisect_left(self.lasts, batch.end) + 1]
-        return between(self.stored.where(F.col(PART).between(parts[0], parts[-1])), self.offset, batch.start, batch.end).drop(PART)
+        stored, parts = self._stored()
+        held = [p[PART] for p in parts if p["first"] <= batch.end and (batch.start is None or p["last"] > batch.start)]
+        return between(stored.where(F.col(PART).isin(held)), self.offset, batch.start, batch.end).drop(PART)
 
 
 @dataclass(frozen=True)
@@ -124,7 +138,7 @@ class Run:
         if self.transform is not None:  # which may look at a batch as a whole
             return reduce(DataFrame.union, [self.of(b).withColumn(BATCH, F.lit(b.number)) for b in self.batches])
         first, last = self.batches[0], self.batches[-1]
-        return self.numbered(self.landed.batch(replace(last, start=first.start)), self.landed.offset)
+        return self.numbered(self.landed.between(first.start, last.end), self.landed.offset)
 
     def numbered(self, rows: DataFrame, offset: str) -> DataFrame:
         """``rows`` of this run with the number of the batch that holds their offset."""
@@ -207,7 +221,7 @@ class TransactionBatches:
         if self.stopped:
             return
         rows = _Landed(landed, self.cut.offset)
-        batches = self._batches(rows.rows, landing)
+        batches = self._batches(rows.offsets, landing)
         if batches and hasattr(self.sink, "landed"):
             self.sink.landed(between(rows.rows, self.cut.offset, batches[0].resumed_after))
         if batches and self.stop_after is not None:
@@ -220,16 +234,14 @@ class TransactionBatches:
                 self.progress.commit(self.app_name, self.table_name, *ends)
 
     def _runs(self, batches: list[Batch]) -> Iterator[list[Batch]]:
-        """The batches that the sink takes at the same time."""
-        whole, run, n_rows = isinstance(self.sink, Together), [], 0
-        for batch in batches:
-            if run and (n_rows + batch.n_rows > RUN_ROWS if whole else len(run) == AT_ONCE):
-                yield run
-                run, n_rows = [], 0
-            run.append(batch)
-            n_rows += batch.n_rows
-        if run:
-            yield run
+        """The batches that the sink takes at the same time.
+
+        A landing is the unit that a stopped stream delivers again, so a sink that takes a run
+        gets all its batches: each run reads the landing.
+        """
+        at_once = max(1, len(batches)) if isinstance(self.sink, Together) else AT_ONCE
+        for i in range(0, len(batches), at_once):
+            yield batches[i : i + at_once]
 
     def _schema(self, kind: T.DataType) -> T.StructType:
         names = {"checkpoint": T.StringType(), "landing": T.LongType(), "batch_no": T.IntegerType()}

@@ -70,16 +70,20 @@ def replica_sink(table: KeyedTable, spec: ChangeSpec, rejected_path: str | None
     """Apply each batch to a keyed replica; ``mode`` as in ``KeyedTable.gather``.
 
     Rows with a null key column match no key; they are kept at ``rejected_path``.
+    What earlier landings have added up is merged before the first batch of a new one,
+    so catching up with a long log rewrites the replica once at most.
     """
 
     def take(run: Run) -> Callable[[], None]:
         rows = run.rows()
+        if run.batches[0].number == run.batches[0].first:
+            table.settle()
 
         def set_aside() -> None:
             if rejected_path is not None:
                 overwrite_partitions(rows.where(null_keys(spec.keys)), rejected_path, BATCH)
 
-        return partial(table.settle, table.add(rows, spec, mode, set_aside, BATCH, run.n_rows))
+        return partial(table.note, table.add(rows, spec, mode, set_aside, BATCH, run.n_rows))
 
     return Together(take)
 

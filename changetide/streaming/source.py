@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.query import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..sinks.storage import materialised
 from ..sources.changelog import JdbcChangeSource
 from ..sources.tables import SCHEMAS
 
@@ -84,7 +85,7 @@ def follow_database(
     def poll(_: DataFrame, tick: int) -> None:
         new = source.read(spark, start=position())
         if not new.isEmpty():
-            deliver(new, tick)
+            deliver(materialised(new, "polled"), tick)  # the table may change while its rows are delivered
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
     return start(ticks, poll, checkpoint, poll_seconds)

@@ -96,6 +96,19 @@ def test_many_small_batches_are_written_to_a_replica_at_once(spark):
     assert _dict(s.table.read()) == _dict(apply_changes(s.base, s.source(), SPEC))
 
 
+def test_a_replica_merges_a_landing_when_the_next_one_arrives(spark, monkeypatch):
+    monkeypatch.setattr("changetide.sinks.keyed_table.SLICE_ROWS", 4)
+    s = Setup(spark, seed=31)
+    written = lambda: {path.name for path in Path(s.table.path, "__slice=-1").iterdir() if path.is_dir()}
+    s.land(s.log[:30])
+    s.run(replica_sink(s.table, SPEC))
+    first = written()
+    s.land(s.log[30:])
+    s.run(replica_sink(s.table, SPEC))
+    assert len(first) == len(written()) == 1 and not first & written()
+    assert _dict(s.table.read()) == _dict(apply_changes(s.base, s.source(), SPEC))
+
+
 def test_a_run_tells_its_batches_apart_and_transforms_each_by_itself(spark):
     s = Setup(spark, seed=30)
     s.land(s.log)
